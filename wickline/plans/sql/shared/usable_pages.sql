@@ -1,0 +1,6 @@
+SELECT page_id, fetched_at, CASE WHEN json_type(body) = 'OBJECT' THEN body END AS body
+FROM (
+    SELECT page_id, make_timestamp(epoch_us(fetched_at)) AS fetched_at,
+           CASE WHEN http_status = 200 AND json_valid(payload) THEN payload::JSON END AS body
+    FROM catalog_pages
+)
