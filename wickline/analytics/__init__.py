@@ -1 +1 @@
-"""Market analytics on valid ticks and current candles."""
+"""Market analytics on ticks, of which only the valid ones count, and on current candles."""

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from wickline.functions.timestamps import DAY_MS, HOUR_MS, bucket_start
+from wickline.operators.ticks import only_valid
 from wickline.schemas import LONG, TIMESTAMP, record
 from wickline.sinks.partitioned import PartitionedTable, daily
 
@@ -19,7 +20,8 @@ def summary_table(spark: SparkSession, path: str) -> PartitionedTable:
 
 def hourly_summaries(ticks: DataFrame) -> DataFrame:
     """Per hour, the number of ticks and HyperLogLog sketches of its products and price levels."""
-    return ticks.groupBy(bucket_start(F.col("event_ms"), HOUR_MS).alias("hour_start")).agg(
+    hours = only_valid(ticks).groupBy(bucket_start(F.col("event_ms"), HOUR_MS).alias("hour_start"))
+    return hours.agg(
         F.count("*").alias("ticks"),
         F.hll_sketch_agg(F.xxhash64("product_id"), _SKETCH_BITS).alias("products"),
         F.hll_sketch_agg(F.xxhash64("product_id", "price"), _SKETCH_BITS).alias("levels"),

@@ -1,11 +1,11 @@
 """Other ways to condense ticks for a chart: by count, by standing time, by extremes, or in full."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickline.functions import market
 from wickline.functions.timestamps import MINUTE_MS, bucket_start, floor_div, floor_to
-from wickline.operators.ticks import TICK_ORDER, tick_series
+from wickline.operators.ticks import TICK_ORDER, only_valid, tick_series
 
 
 def tick_bars(ticks: DataFrame, ticks_per_bar: int = 50) -> DataFrame:
@@ -56,7 +56,8 @@ def downsample(ticks: DataFrame, bucket_ms: int = 5 * MINUTE_MS) -> DataFrame:
     }
     bucket = bucket_start(F.col("event_ms"), bucket_ms).alias("bucket_start")
     return (
-        ticks.groupBy("product_id", bucket)
+        only_valid(ticks)
+        .groupBy("product_id", bucket)
         .agg(*[marked.alias(name) for name, marked in marks.items()])
         .select("*", F.inline(F.array_distinct(F.array(*marks))))
         .withColumns({name: F.col(name)["seq"] == F.col("seq") for name in marks})
@@ -74,7 +75,8 @@ def price_paths(ticks: DataFrame) -> DataFrame:
     net_move = F.abs(F.element_at(prices, -1) - F.element_at(prices, 1))
     minute = bucket_start(F.col("event_ms"), MINUTE_MS).alias("window_start")
     return (
-        ticks.groupBy("product_id", minute)
+        only_valid(ticks)
+        .groupBy("product_id", minute)
         .agg(F.sort_array(F.collect_list(F.struct(*TICK_ORDER, "price")))["price"].alias("prices"))
         .withColumn("path_length", F.aggregate(moves, F.lit(0.0), lambda length, move: length + move))
         .withColumn("efficiency", F.try_divide(net_move, "path_length"))

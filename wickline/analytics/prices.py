@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wickline.functions.logic import computed_once
 from wickline.functions.timestamps import HOUR_MS, MINUTE_MS, bucket_start, utc_date
 from wickline.operators.ranking import top_k
-from wickline.operators.ticks import tick_series
+from wickline.operators.ticks import only_valid, tick_series
 
 
 def price_spikes(
@@ -21,35 +21,37 @@ def price_spikes(
     """Ticks that deviate by more than `threshold` from the median price of their neighbours.
 
     The neighbours are up to `reach` ticks on either side that are at most `within_ms` away.
+    Medians are costly, so stretches in which the price barely moves are ruled out first.
     """
     price, nearby = F.col("price"), F.col("nearby")
 
-    def neighbours(window: WindowSpec) -> dict[str, Column]:
-        def price_at(offset: int) -> Column:
-            distance_ms = F.abs(F.lead("event_ms", offset).over(window) - F.col("event_ms"))
-            return F.when(distance_ms <= within_ms, F.lead(price, offset).over(window))
-
-        return {"nearby": F.array(*[price_at(i) for i in range(-reach, reach + 1) if i])}
-
-    def deviation(base: Column) -> Column:
-        return (price - base) / base
+    def around(rows: DataFrame, window: WindowSpec) -> DataFrame:
+        # A spike is far from one of its neighbours, and all its neighbours have both in this frame.
+        wide = window.rowsBetween(-2 * reach, 2 * reach)
+        is_rough = F.max(price).over(wide) >= (1 + threshold) * F.min(price).over(wide)
+        others = [
+            F.collect_list(F.struct("event_ms", price)).over(window.rowsBetween(*side))
+            for side in ((-reach, -1), (1, reach))
+        ]
+        close = window.rowsBetween(-reach, reach)
+        is_suspect = (price >= (1 + threshold) * F.min(price).over(close)) | (
+            price <= (1 - threshold) * F.max(price).over(close)
+        )
+        rough = rows.withColumns({"is_rough": is_rough, "is_suspect": is_suspect}).where("is_rough")
+        return rough.withColumn("nearby", F.concat(*others)).where("is_suspect")
 
-    # The median lies between the extremes, so a tick that is close to both needs no median.
-    could_be_spike = (deviation(F.array_min(nearby)) > threshold) | (
-        deviation(F.array_max(nearby)) < -threshold
-    )
+    recent = F.filter(nearby, lambda n: F.abs(n["event_ms"] - F.col("event_ms")) <= within_ms)
     count = F.size(nearby)
     median = (F.get(nearby, F.shiftright(count - 1, 1)) + F.get(nearby, F.shiftright(count, 1))) / 2
     identity = ["seq", "product_id", "event_ms", "price"]
     return (
         tick_series(ticks, "price")
-        .with_neighbours(neighbours, before=reach, after=reach)
-        .rows.where(could_be_spike)
-        .select(*identity, computed_once(F.sort_array(F.array_compact(nearby)).alias("nearby")))
+        .padded(around, before=reach, after=reach)
+        .rows.select(*identity, computed_once(F.sort_array(recent["price"]).alias("nearby")))
         .select(
             *identity,
             median.alias("local_median"),
-            deviation(median).alias("deviation"),
+            ((price - median) / median).alias("deviation"),
             count.alias("neighbour_count"),
         )
         .where((F.col("neighbour_count") >= min_neighbours) & (F.abs("deviation") > threshold))
@@ -62,7 +64,7 @@ def frequent_levels(ticks: DataFrame, min_percent: float = 2, min_ticks: int = 5
     No more than 100 / `min_percent` prices can, so only that many need to meet the day's total.
     """
     keys = ["product_id", "tick_date"]
-    dated = ticks.withColumn("tick_date", utc_date(F.col("event_ms")))
+    dated = only_valid(ticks).withColumn("tick_date", utc_date(F.col("event_ms")))
     levels = dated.groupBy(*keys, "price").agg(F.count("*").alias("level_ticks"))
     days = dated.groupBy(*keys).agg(F.count("*").alias("tick_count"))
     return (
@@ -80,7 +82,7 @@ def balanced_sample(ticks: DataFrame, per_stratum: int = 20, seed: int = 0) -> D
     partitioning of the input matters.
     """
     keys = ["product_id", "hour_start"]
-    placed = ticks.withColumn("hour_start", bucket_start(F.col("event_ms"), HOUR_MS))
+    placed = only_valid(ticks).withColumn("hour_start", bucket_start(F.col("event_ms"), HOUR_MS))
     weight = F.count("*") / F.least(F.count("*"), F.lit(per_stratum))
     lots = placed.withColumn("lot", F.xxhash64(F.lit(seed), "seq"))
     return (

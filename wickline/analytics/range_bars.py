@@ -11,26 +11,27 @@ low for that slice, so there are few ways to enter a slice. The work is done in
 
 import math
 from collections.abc import Iterator
-from functools import partial
 from itertools import groupby
-from operator import attrgetter
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickline.operators.series import IS_SPLIT, SLICE
 from wickline.operators.ticks import TICK_ORDER, tick_series
 
+_KEYS = ("product_id", SLICE)
+_KEY_FIELDS = f"product_id string, {SLICE} int"
 _ENTRIES = (
-    "product_id string, slice_no long, lows array<double>, highs array<double>, "
+    f"{_KEY_FIELDS}, lows array<double>, highs array<double>, "
     "bars array<long>, exit_lows array<double>, exit_highs array<double>"
 )
-_STARTS = "product_id string, slice_no long, bars_before long, open_low double, open_high double"
+_STARTS = f"{_KEY_FIELDS}, bars long, low double, high double"
 _PIECES = (
-    "product_id string, slice_no long, bar_no long, first_ms long, last_ms long, price_open double, "
+    f"{_KEY_FIELDS}, bar_no long, first_ms long, last_ms long, price_open double, "
     "price_close double, price_high double, price_low double, tick_count long"
 )
 
@@ -44,27 +45,29 @@ class _Progress(NamedTuple):
 
 
 def cut_by_range(ticks: DataFrame, ratio: float = 1.005) -> DataFrame:
-    """Bars that are complete with the tick that makes their high at least `ratio` times their low."""
-    keys = ["product_id", "slice_no"]
-    slices = tick_series(ticks, "price").sliced.withColumn("slice_no", F.col(SLICE).cast("long"))
+    """Bars that end with the tick that makes their high at least `ratio` times their low."""
+    sliced = tick_series(ticks, "price").sliced
+    columns = [*_KEYS, *TICK_ORDER, "price"]
     starts = (
-        slices.where(IS_SPLIT)
-        .groupBy(*keys)
-        .applyInPandas(lambda rows: _entries(rows, ratio), _ENTRIES)
+        sliced.where(IS_SPLIT)
+        .select(*columns)
+        .groupBy(*_KEYS)
+        .applyInArrow(lambda rows: _entries(rows, ratio), _ENTRIES)
         .repartition("product_id")
-        .sortWithinPartitions(*keys)
-        .mapInPandas(partial(_chain, ratio=ratio), _STARTS)
+        .sortWithinPartitions(*_KEYS)
+        .mapInArrow(lambda batches: _chain(batches, ratio), _STARTS)
     )
     pieces = (
-        slices.join(starts, keys, "left")
-        .groupBy(*keys)
-        .applyInPandas(lambda rows: _cut(rows, ratio), _PIECES)
+        sliced.select(*columns)
+        .groupBy(*_KEYS)
+        .cogroup(starts.groupBy(*_KEYS))
+        .applyInArrow(lambda rows, start: _cut(rows, start, ratio), _PIECES)
     )
     return pieces.groupBy("product_id", "bar_no").agg(
         F.min("first_ms").alias("first_ms"),
         F.max("last_ms").alias("last_ms"),
-        F.min_by("price_open", "slice_no").alias("price_open"),
-        F.max_by("price_close", "slice_no").alias("price_close"),
+        F.min_by("price_open", SLICE).alias("price_open"),
+        F.max_by("price_close", SLICE).alias("price_close"),
         F.max("price_high").alias("price_high"),
         F.min("price_low").alias("price_low"),
         F.sum("tick_count").alias("tick_count"),
@@ -86,73 +89,88 @@ def _bar_end(prices: np.ndarray, start: int, bar: _Progress, ratio: float) -> in
     return None
 
 
-def _entries(rows: pd.DataFrame, ratio: float) -> pd.DataFrame:
+def _entries(rows: pa.Table, ratio: float) -> pa.Table:
     """For each tick that could close an inherited bar: the range so far, and what would follow."""
-    prices = rows.sort_values(list(TICK_ORDER))["price"].to_numpy()
+    _, prices = _in_order(rows)
     head = prices[: _bar_end(prices, 0, _Progress(), ratio)]
     lows, highs = np.minimum.accumulate(head), np.maximum.accumulate(head)
     records = np.flatnonzero(np.r_[True, (np.diff(lows) != 0) | (np.diff(highs) != 0)])
+    known: dict[int, _Progress] = {}
+    bars, exit_lows, exit_highs = zip(*[_walk(prices, i + 1, ratio, known) for i in records])
+    return _keyed_like(
+        rows,
+        lows=[lows[records]],
+        highs=[highs[records]],
+        bars=[bars],
+        exit_lows=[exit_lows],
+        exit_highs=[exit_highs],
+    )
+
 
-    # Walks from different starts soon meet at a common start and share the rest.
-    outcomes: dict[int, _Progress] = {}
-    for start in records + 1:
-        path = []
-        while start not in outcomes:
-            end = _bar_end(prices, start, _Progress(), ratio)
-            if end is None:
-                rest = prices[start:]
-                outcomes[start] = _Progress(0, rest.min(initial=math.inf), rest.max(initial=-math.inf))
-            else:
-                path.append(start)
-                start = end
-        for distance, earlier in enumerate(reversed(path), start=1):
-            outcomes[earlier] = outcomes[start]._replace(bars=outcomes[start].bars + distance)
-
-    followed = map(list, zip(*[outcomes[start] for start in records + 1]))
-    identity = rows["product_id"].iat[0], rows["slice_no"].iat[0]
-    return pd.DataFrame([(*identity, lows[records], highs[records], *followed)])
-
-
-def _chain(frames: Iterator[pd.DataFrame], ratio: float) -> Iterator[pd.DataFrame]:
-    summaries = (row for frame in frames for row in frame.itertuples(index=False))
-    for product_id, slices in groupby(summaries, attrgetter("product_id")):
+def _walk(prices: np.ndarray, start: int, ratio: float, known: dict[int, _Progress]) -> _Progress:
+    """The progress from a new bar at `start` to the end. Walks soon meet and share the rest."""
+    path = [start]
+    while path[-1] not in known:
+        if end := _bar_end(prices, path[-1], _Progress(), ratio):
+            path.append(end)
+        else:
+            rest = prices[path[-1] :]
+            known[path[-1]] = _Progress(0, rest.min(), rest.max()) if len(rest) else _Progress()
+    outcome = known[path[-1]]
+    for distance, earlier in enumerate(reversed(path)):
+        known[earlier] = outcome._replace(bars=outcome.bars + distance)
+    return known[start]
+
+
+def _chain(batches: Iterator[pa.RecordBatch], ratio: float) -> Iterator[pa.RecordBatch]:
+    summaries = (row for batch in batches for row in batch.to_pylist())
+    for product_id, slices in groupby(summaries, itemgetter("product_id")):
         progress, starts = _Progress(), []
         for entries in slices:
-            starts.append((product_id, entries.slice_no, *progress))
-            lows = np.minimum(entries.lows, progress.low)
-            highs = np.maximum(entries.highs, progress.high)
-            is_complete = highs >= ratio * lows
-            if is_complete[-1]:
-                taken = is_complete.argmax()
-                bars = progress.bars + 1 + entries.bars[taken]
-                progress = _Progress(bars, entries.exit_lows[taken], entries.exit_highs[taken])
-            else:
-                progress = _Progress(progress.bars, lows[-1], highs[-1])
-        yield pd.DataFrame(starts)
-
-
-def _cut(rows: pd.DataFrame, ratio: float) -> pd.DataFrame:
-    order = np.lexsort([rows[name].to_numpy() for name in reversed(TICK_ORDER)])
-    prices, times = rows["price"].to_numpy()[order], rows["event_ms"].to_numpy()[order]
-    bars, low, high = (rows[name].iat[0] for name in ("bars_before", "open_low", "open_high"))
-    inherited = _Progress() if pd.isna(bars) else _Progress(int(bars), low, high)
+            key = {"product_id": product_id, SLICE: np.int32(entries[SLICE])}
+            starts.append(key | progress._asdict())
+            progress = _after_slice(progress, entries, ratio)
+        yield pa.RecordBatch.from_pylist(starts)
+
+
+def _after_slice(before: _Progress, entries: dict, ratio: float) -> _Progress:
+    lows, highs = np.minimum(entries["lows"], before.low), np.maximum(entries["highs"], before.high)
+    is_complete = highs >= ratio * lows
+    if not is_complete[-1]:
+        return _Progress(before.bars, lows[-1], highs[-1])
+    taken = is_complete.argmax()
+    bars = before.bars + 1 + entries["bars"][taken]
+    return _Progress(bars, entries["exit_lows"][taken], entries["exit_highs"][taken])
+
 
+def _cut(rows: pa.Table, start: pa.Table, ratio: float) -> pa.Table:
+    times, prices = _in_order(rows)
+    inherited = _Progress(*[value.as_py() for name in _Progress._fields for value in start[name]])
     bounds, bar = [0], inherited
     while bounds[-1] < len(prices):
         bounds.append(_bar_end(prices, bounds[-1], bar, ratio) or len(prices))
         bar = _Progress()
     first, last = np.array(bounds[:-1]), np.array(bounds[1:]) - 1
-    return pd.DataFrame(
-        {
-            "product_id": rows["product_id"].iat[0],
-            "slice_no": rows["slice_no"].iat[0],
-            "bar_no": inherited.bars + 1 + np.arange(len(first)),
-            "first_ms": times[first],
-            "last_ms": times[last],
-            "price_open": prices[first],
-            "price_close": prices[last],
-            "price_high": np.maximum.reduceat(prices, first),
-            "price_low": np.minimum.reduceat(prices, first),
-            "tick_count": last - first + 1,
-        }
+    return _keyed_like(
+        rows,
+        bar_no=inherited.bars + 1 + np.arange(len(first)),
+        first_ms=times[first],
+        last_ms=times[last],
+        price_open=prices[first],
+        price_close=prices[last],
+        price_high=np.maximum.reduceat(prices, first),
+        price_low=np.minimum.reduceat(prices, first),
+        tick_count=last - first + 1,
     )
+
+
+def _in_order(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The times and prices of a slice."""
+    order = np.lexsort([rows[name].to_numpy() for name in reversed(TICK_ORDER)])
+    return rows["event_ms"].to_numpy()[order], rows["price"].to_numpy()[order]
+
+
+def _keyed_like(rows: pa.Table, **columns) -> pa.Table:
+    """The given columns behind the keys of the slice `rows`."""
+    length = len(next(iter(columns.values())))
+    return pa.table({key: pa.repeat(rows[key][0], length) for key in _KEYS} | columns)

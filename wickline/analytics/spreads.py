@@ -9,6 +9,7 @@ from wickline.functions.market import spread_bps
 from wickline.functions.timestamps import floor_div, utc_date, utc_hour_of_day
 from wickline.operators.joins import lookup_side
 from wickline.operators.ranking import order_statistics
+from wickline.operators.ticks import only_valid
 from wickline.session import TASK_ROWS
 from wickline.storage import materialize
 
@@ -26,7 +27,8 @@ def liquidity_profile(ticks: DataFrame) -> DataFrame:
     """Mean, exact median and greatest spread by product and hour of the day, with subtotals."""
     level = F.col("group_level")
     spreads = (
-        ticks.select("product_id", "event_ms", spread_bps().alias("bps"))
+        only_valid(ticks)
+        .select("product_id", "event_ms", spread_bps().alias("bps"))
         .withColumn("group_level", F.explode(F.lit(["product_hour", "product", "hour", "all"])))
         .withColumn("product_id", F.when(level.startswith("product"), F.col("product_id")))
         .withColumn("hour_of_day", F.when(level.endswith("hour"), utc_hour_of_day(F.col("event_ms"))))
@@ -52,7 +54,8 @@ def spread_quantiles(ticks: DataFrame) -> DataFrame:
     """The median and tail of each product's spread per day, from sketches that merge across tasks."""
     percents = (50, 90, 99)
     estimates = F.percentile_approx(spread_bps(), [p / 100 for p in percents], _SKETCH_ACCURACY)
-    return ticks.groupBy("product_id", utc_date(F.col("event_ms")).alias("tick_date")).agg(
+    days = only_valid(ticks).groupBy("product_id", utc_date(F.col("event_ms")).alias("tick_date"))
+    return days.agg(
         F.count("*").alias("tick_count"),
         *[estimates[i].alias(f"p{percent}_bps") for i, percent in enumerate(percents)],
     )
@@ -65,7 +68,9 @@ def normal_spreads(ticks: DataFrame, sigmas: float = 3.0) -> DataFrame:
     finished there; the others are clipped by one aggregation over the cluster per pass.
     """
     values = materialize(
-        ticks.groupBy("product_id", spread_bps().alias("bps")).agg(F.count("*").alias("ticks"))
+        only_valid(ticks)
+        .groupBy("product_id", spread_bps().alias("bps"))
+        .agg(F.count("*").alias("ticks"))
     )
     large = lookup_side(
         values.groupBy("product_id")

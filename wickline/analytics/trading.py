@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from wickline.functions import market
-from wickline.functions.timestamps import HOUR_MS, MINUTE_MS, bucket_start, utc_date
-from wickline.operators.joins import as_of_join
-from wickline.operators.ticks import TICK_ORDER, tick_series
+from wickline.functions.timestamps import HOUR_MS, MINUTE_MS, bucket_start, floor_div, utc_date
+from wickline.operators.series import Series, latest
+from wickline.operators.ticks import tick_series
 
 # A tick older than this says nothing about the present; the collector may have paused.
 MAX_AGE_MS = MINUTE_MS
@@ -16,8 +16,9 @@ def traded_volume(ticks: DataFrame) -> DataFrame:
     """Hourly volume and its weighted price, estimated from rises of the rolling 24-hour volume."""
 
     def size(window: WindowSpec) -> dict[str, Column]:
-        rise = F.col("volume_24h") - _recent_previous("volume_24h", window)
-        return {"size": F.greatest(rise, F.lit(0.0))}
+        age_ms = F.col("event_ms") - F.lag("event_ms").over(window)
+        rise = F.col("volume_24h") - F.lag("volume_24h").over(window)
+        return {"size": F.when((age_ms <= MAX_AGE_MS) & (rise > 0), rise).otherwise(0.0)}
 
     return (
         tick_series(ticks, "price", "volume_24h")
@@ -35,57 +36,67 @@ def traded_volume(ticks: DataFrame) -> DataFrame:
 def trade_costs(ticks: DataFrame, impact_after_ms: int = MINUTE_MS) -> DataFrame:
     """Per product and day: buys and sells, the effective spread and the lasting price impact.
 
-    A trade is an update that follows a recent quote. It is a buy if it is above that quote's mid.
+    A trade is an update that follows a recent tick. It is a buy if it is above that tick's mid.
+    Each tick enters one series twice, as a quote at its own time and as an echo when its impact is
+    measured. There the previous echo is the tick before it, and the previous quote the later mid.
     """
-    mid, prior_mid, side = market.mid_price().alias("mid"), F.col("prior_mid"), F.col("side")
-    probes = (
-        tick_series(ticks, "price", mid, (F.col("tick_type") == "update").alias("is_update"))
-        .with_neighbours(lambda window: {"prior_mid": _recent_previous("mid", window)}, before=1)
-        .rows.withColumn("impact_ms", F.col("event_ms") + impact_after_ms)
+    is_echo, mid, side = F.col("is_echo"), F.col("mid"), F.col("side")
+    prior_mid = F.col("prior.mid")
+    doubled = ticks.withColumn("is_echo", F.explode(F.lit([False, True]))).withColumn(
+        "at_ms", F.col("event_ms") + F.when(is_echo, impact_after_ms).otherwise(0)
     )
-    quotes = ticks.select("product_id", *TICK_ORDER, mid)
+    is_update = (F.col("tick_type") == "update").alias("is_update")
+    series = Series.by_size(doubled, ["product_id"], ["at_ms", "is_echo", "seq"]).narrowed(
+        market.is_valid_tick(), "price", market.mid_price().alias("mid"), is_update
+    )
+    echoes = series.running(
+        include_own_row=False,
+        prior=latest(F.when(is_echo, F.struct("at_ms", mid))),
+        later_mid=latest(F.when(~is_echo, mid)),
+    ).rows.where(is_echo)
 
-    def mean_cost(price: Column) -> Column:
-        return F.avg(2 * side * market.change_bps(price, prior_mid))
+    def mean_cost(price: str) -> Column:
+        return F.avg(2 * side * market.change_bps(F.col(price), prior_mid))
 
     return (
-        as_of_join(probes, quotes, ["product_id"], at="impact_ms", name="later")
-        .where(F.col("is_update") & prior_mid.isNotNull())
+        echoes.where(F.col("is_update") & (F.col("at_ms") - F.col("prior.at_ms") <= MAX_AGE_MS))
         .withColumn("side", F.signum(F.col("price") - prior_mid))
-        .groupBy("product_id", utc_date(F.col("event_ms")).alias("trade_date"))
+        .groupBy("product_id", utc_date(F.col("at_ms") - impact_after_ms).alias("trade_date"))
         .agg(
             F.count("*").alias("trade_count"),
             F.count_if(side > 0).alias("buy_count"),
             F.count_if(side < 0).alias("sell_count"),
-            mean_cost(F.col("price")).alias("effective_bps"),
-            mean_cost(F.col("later.mid")).alias("impact_bps"),
+            mean_cost("price").alias("effective_bps"),
+            mean_cost("later_mid").alias("impact_bps"),
         )
     )
 
 
 def cross_rates(ticks: DataFrame, leader: str) -> DataFrame:
-    """Reprice the ticks that share the leader's quote currency by the leader's latest price."""
-    product = F.col("product_id")
-    currency_suffix = "-" + leader.rpartition("-")[2]
-    others = ticks.where(product.endswith(currency_suffix) & (product != leader))
-    matched = as_of_join(
-        others.select("product_id", *TICK_ORDER, "price"),
-        ticks.where(product == leader).select(*TICK_ORDER, "price"),
+    """Reprice the ticks that share the leader's quote currency by the leader's latest price.
+
+    All ticks form one series in which the leader's price is carried forward, so no pairs of ticks
+    are ever joined. Within a millisecond the leader's ticks come first.
+    """
+    product, follows = F.col("product_id"), F.col("follows")
+    same_currency = product.endswith("-" + leader.rpartition("-")[2])
+    series = Series.by_size(
+        ticks.withColumn("follows", product != leader),
         keys=[],
-        at="event_ms",
-        name="lead",
-    )
+        order=["event_ms", "follows", "seq"],
+        span=floor_div(F.col("event_ms"), HOUR_MS),
+    ).narrowed(market.is_valid_tick() & same_currency, product, "price")
+    matched = series.running(lead=latest(F.when(~follows, F.struct("event_ms", "price")))).rows
     age_ms = F.col("event_ms") - F.col("lead.event_ms")
-    return matched.withColumn("lead", F.when(age_ms <= MAX_AGE_MS, F.col("lead"))).select(
-        "seq",
-        "product_id",
-        "event_ms",
-        F.col("lead.price").alias("leader_price"),
-        age_ms.alias("age_ms"),
-        (F.col("price") / F.col("lead.price")).alias("cross_rate"),
+    return (
+        matched.where(follows)
+        .withColumn("lead", F.when(age_ms <= MAX_AGE_MS, F.col("lead")))
+        .select(
+            "seq",
+            "product_id",
+            "event_ms",
+            F.col("lead.price").alias("leader_price"),
+            age_ms.alias("age_ms"),
+            (F.col("price") / F.col("lead.price")).alias("cross_rate"),
+        )
     )
-
-
-def _recent_previous(column: str, window: WindowSpec) -> Column:
-    age_ms = F.col("event_ms") - F.lag("event_ms").over(window)
-    return F.when(age_ms <= MAX_AGE_MS, F.lag(column).over(window))

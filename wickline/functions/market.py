@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wickline.functions.logic import all_of, is_finite
+from wickline.functions.logic import is_finite
 from wickline.schemas import CANDLE_MEASURES, CANDLE_PRICES, POSITIVE_TICK_NUMBERS, TICK_NUMBERS
 
 BASIS_POINTS = 10_000
@@ -42,25 +42,32 @@ def range_width() -> Column:
     return F.try_divide(F.col("high_24h") - F.col("low_24h"), F.col("low_24h"))
 
 
-def has_finite_numbers(tick: Column | None = None) -> Column:
-    """Whether all numbers of a tick are finite. `tick` is a struct; by default the row is used."""
-    return all_of(is_finite(_field(tick, name)) for name in TICK_NUMBERS)
+def has_finite_numbers(tick: Column) -> Column:
+    """Whether all numbers of a tick struct are there and finite."""
+    return F.forall(F.array(*[tick[name] for name in TICK_NUMBERS]), is_finite).eqNullSafe(True)
 
 
-def has_positive_numbers(tick: Column | None = None) -> Column:
-    """Whether all numbers of a tick but its percent change are above zero."""
-    return all_of(_field(tick, name) > 0 for name in POSITIVE_TICK_NUMBERS)
+def has_positive_numbers(tick: Column) -> Column:
+    """Whether all numbers of a tick struct but its percent change are above zero."""
+    return F.least(*[tick[name] for name in POSITIVE_TICK_NUMBERS]) > 0
 
 
 def is_valid_tick() -> Column:
-    return F.col("product_id").isNotNull() & has_finite_numbers() & has_positive_numbers()
+    """A product id and finite numbers, all but the percent change above zero."""
+    return _all_hold(
+        "product_id IS NOT NULL",
+        *(f"abs({name}) < double('inf')" for name in TICK_NUMBERS),
+        *(f"{name} > 0" for name in POSITIVE_TICK_NUMBERS),
+    )
 
 
 def is_sound_candle() -> Column:
     """No NaN or infinite measure and all prices above zero. A null measure is no fault."""
-    finite = all_of(F.coalesce(is_finite(F.col(name)), F.lit(True)) for name in CANDLE_MEASURES)
-    return finite & all_of(F.col(name) > 0 for name in CANDLE_PRICES)
+    return _all_hold(
+        *(f"coalesce(abs({name}), 0) < double('inf')" for name in CANDLE_MEASURES),
+        *(f"{name} > 0" for name in CANDLE_PRICES),
+    )
 
 
-def _field(tick: Column | None, name: str) -> Column:
-    return F.col(name) if tick is None else tick[name]
+def _all_hold(*conditions: str) -> Column:
+    return F.expr(" AND ".join(conditions))

@@ -71,7 +71,7 @@ def member_elements(value: Column, key: str) -> Column:
 
 def as_text(value: Column) -> Column:
     """A variant's string, or null if it holds anything else."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+    return F.when(is_text(value), value.try_cast("string"))
 
 
 def as_boolean(value: Column) -> Column:
@@ -79,23 +79,23 @@ def as_boolean(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "BOOLEAN", value.try_cast("boolean"))
 
 
+def is_text(value: Column) -> Column:
+    return F.schema_of_variant(value) == "STRING"
+
+
 def is_number(value: Column) -> Column:
     return F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)")
 
 
-def unsigned_member(text: Column, key: str, max_digits: int) -> Column:
-    """A member of a JSON object, if it is written as an unsigned integer of limited length."""
-    # Parsing loses the sign of -0. A digit changed after a minus keeps valid JSON valid, and the
-    # look-ahead keeps invalid JSON (-01) invalid.
-    signed = F.regexp_replace(text, r"-0(?![\d.])", "-1")
-    return let(
-        parse_object(signed, f"`{key}`: variant")[key],
-        lambda value: F.when(
-            (F.schema_of_variant(value) == "BIGINT")
-            & value.try_cast("long").between(0, 10**max_digits - 1),
-            value.try_cast("long"),
-        ),
-    )
+def is_unsigned(value: Column, max_digits: int) -> Column:
+    """Whether a variant was written as a short unsigned integer; see `expose_negative_zero`."""
+    is_in_range = value.try_cast("long").between(0, 10**max_digits - 1)
+    return (F.schema_of_variant(value) == "BIGINT") & is_in_range
+
+
+def expose_negative_zero(text: Column) -> Column:
+    """Rewrite `-0`, whose sign parsing would lose, as `-1`. Strings change too; validity does not."""
+    return F.regexp_replace(text, r"-0(?![\d.])", "-1")
 
 
 def spell_out_non_finite(text: Column) -> Column:

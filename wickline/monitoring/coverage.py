@@ -7,6 +7,7 @@ from wickline.functions.timestamps import DAY_MS, HOUR_MS, MINUTE_MS, floor_div
 from wickline.operators import catalog
 from wickline.operators.joins import lookup_side
 from wickline.operators.series import Series
+from wickline.operators.ticks import only_valid
 from wickline.storage import materialize
 
 
@@ -54,7 +55,7 @@ def inactive_product_ticks(ticks: DataFrame, pages: DataFrame) -> DataFrame:
         .otherwise("inactive")
     )
     return (
-        _with_snapshot(ticks, catalog.snapshots(parsed).where("is_complete"))
+        _with_snapshot(only_valid(ticks), catalog.snapshots(parsed).where("is_complete"))
         .join(lookup_side(listings), ["snapshot_at", "product_id"], "left")
         .where(~F.col("is_active").eqNullSafe(True))
         .select("seq", "product_id", "event_ms", "snapshot_at", reason.alias("reason"))

@@ -86,7 +86,11 @@ def sequence_gaps(messages: DataFrame) -> DataFrame:
     """The stretches of sequence numbers that a connection never delivered in readable form."""
     spark = prepare(messages.sparkSession)
     number, previous = F.col("number"), F.col("previous")
-    parsed = strict_json.unsigned_member(F.col("raw_message"), "sequence_num", _SEQUENCE_DIGITS)
+    text = strict_json.expose_negative_zero(F.col("raw_message"))
+    parsed = let(
+        strict_json.parse_object(text, "sequence_num: variant")["sequence_num"],
+        lambda n: F.when(strict_json.is_unsigned(n, _SEQUENCE_DIGITS), n.cast("long")),
+    )
     seen = materialize(
         messages.groupBy("connection_id", parsed.alias("number")).agg(
             F.min("received_at").alias("resumed_at")

@@ -9,7 +9,7 @@ from wickline.functions.timestamps import DAY_MS, MINUTE_MS, SECOND_MS, floor_di
 from wickline.operators.candles import finish, partial_candles
 from wickline.operators.joins import lookup_side
 from wickline.operators.series import Series, greatest, least
-from wickline.operators.ticks import TICK_ORDER
+from wickline.operators.ticks import TICK_ORDER, only_valid
 from wickline.session import SLICE_ROWS
 from wickline.storage import materialize
 from wickline.streaming.job import ALLOWED_DISORDER_MS
@@ -50,7 +50,8 @@ def delay_tradeoff(
     after its deadline, and a tick is late if it arrives after that moment.
     """
     arrived = F.col("arrived")
-    ticks = ticks.withColumn("arrived", F.unix_micros("arrived_at")).where(arrived.isNotNull())
+    ticks = only_valid(ticks).withColumn("arrived", F.unix_micros("arrived_at"))
+    ticks = ticks.where(arrived.isNotNull())
     per_candle = (
         ticks.withColumn("minute_ms", _minute_ms())
         .join(lookup_side(_closing_times(ticks, delays_seconds)), "minute_ms")

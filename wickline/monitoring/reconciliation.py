@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickline.functions.market import change_bps, is_valid_tick
+from wickline.functions.market import change_bps
 from wickline.functions.timestamps import MINUTE_MS, bucket_start
 from wickline.operators.candles import build_candles
 from wickline.operators.joins import lookup_side
+from wickline.operators.ticks import only_valid
 from wickline.schemas import CANDLE, CANDLE_KEY
 
 TOLERANCE_BPS = 10.0
@@ -20,7 +21,7 @@ def compare_with_ticks(
     Those minutes are found first, so that ticks outside them are never aggregated.
     """
     ticks = ticks.withColumn("window_start", bucket_start(F.col("event_ms"), MINUTE_MS))
-    tick_minutes = ticks.where(is_valid_tick()).select("window_start").distinct()
+    tick_minutes = only_valid(ticks).select("window_start").distinct()
     shared = lookup_side(stored.select("window_start").distinct().join(tick_minutes, "window_start"))
 
     rebuilt = build_candles(ticks.join(shared, "window_start", "left_semi"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from wickline.functions import market
 from wickline.functions.logic import any_of
 from wickline.functions.timestamps import MINUTE_MS, floor_to
-from wickline.operators.ticks import TICK_ORDER
+from wickline.operators.ticks import TICK_ORDER, only_valid
 from wickline.schemas import CANDLE, CANDLE_KEY
 
 _VALUE_COLUMNS = tuple(name for name in CANDLE.names if name not in CANDLE_KEY)
@@ -69,7 +69,7 @@ def partial_candles(ticks: DataFrame, *extra: Column, width_ms: int = MINUTE_MS)
     """One partial candle per product and window with valid ticks, plus the aggregates `extra`."""
     start_ms = F.col("start_ms")
     return (
-        ticks.where(market.is_valid_tick())
+        only_valid(ticks)
         .withColumn("tick_order", order_within(ticks, width_ms))
         .groupBy("product_id", floor_to(F.col("event_ms"), width_ms).alias("start_ms"))
         .agg(*partial_measures(F.col("tick_order")), *extra)

@@ -154,7 +154,7 @@ def _judged_tickers(envelope: Column) -> Column:
             F.when(~is_complete, "missing_field")
             .when(F.col("event_ms").isNull(), "bad_timestamp")
             .when(~ticker["tick_type"].isin(*TICK_TYPES), "bad_type")
-            .when(~has_finite_numbers(ticker).eqNullSafe(True), "bad_number")
+            .when(~has_finite_numbers(ticker), "bad_number")
             .when(~has_positive_numbers(ticker), "non_positive"),
         )
 

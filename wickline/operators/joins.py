@@ -1,12 +1,8 @@
 """Joins that stay balanced when one key holds much of the data."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickline.functions.timestamps import HOUR_MS, floor_div
-from wickline.operators.series import Series, latest
 from wickline.session import BROADCAST_BYTES, prepare
 from wickline.storage import materialize
 
@@ -21,28 +17,3 @@ def lookup_side(table: DataFrame) -> DataFrame:
     table = materialize(table)
     size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     return table.hint("broadcast" if size <= BROADCAST_BYTES.of(spark) else "merge")
-
-
-def as_of_join(
-    probes: DataFrame, quotes: DataFrame, keys: Sequence[str], at: str, name: str
-) -> DataFrame:
-    """Give each probe, as the struct `name`, the last quote of its key at or before its time `at`.
-
-    Quotes are ordered by `event_ms`, then `seq`; probes have a `seq` too. Both sides are merged
-    into one series in which each quote is carried forward, so no pairs of rows are ever formed.
-    """
-    quote = F.struct(*[column for column in quotes.columns if column not in (*keys, "seq")])
-    merged = probes.withColumns({"_time": F.col(at), "_is_probe": F.lit(True)}).unionByName(
-        quotes.select(
-            *keys,
-            "seq",
-            F.col("event_ms").alias("_time"),
-            F.lit(False).alias("_is_probe"),
-            quote.alias("_quote"),
-        ),
-        allowMissingColumns=True,
-    )
-    span = None if keys else floor_div(F.col("_time"), HOUR_MS)
-    series = Series.by_size(merged, keys, ("_time", "_is_probe", "seq"), span)
-    matched = series.running(**{name: latest(F.col("_quote"))}).rows
-    return matched.where("_is_probe").select(*probes.columns, name)

@@ -6,23 +6,22 @@ window per slice. What a slice needs from the others, a few neighbouring rows or
 is worked out from one small summary per slice. The results equal those of the plain window.
 """
 
-from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from wickline.functions.logic import computed_once
-from wickline.schemas import record
 from wickline.session import SLICE_ROWS
 
 SLICE = "_slice"
 IS_SPLIT = "_is_split"
 
-_SAMPLES_PER_SLICE = 8
-_MAX_SAMPLES = 500_000
+_SAMPLES_PER_SLICE = 16
+# Beyond this many samples the slices grow instead, which caps the cuts at about 125,000.
+_MAX_SAMPLES = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -105,6 +104,11 @@ class Series:
         """The rows of one slice, in order."""
         return Window.partitionBy(*self.slice_keys).orderBy(*self.order)
 
+    def narrowed(self, condition: Column, *columns: Column | str) -> "Series":
+        """Keep some rows and columns. Filtering after slicing spares the sampling those columns."""
+        kept = self.sliced.where(condition).select(*self.slice_keys, IS_SPLIT, *self.order, *columns)
+        return replace(self, sliced=kept)
+
     def running(self, include_own_row: bool = True, **folds: Fold) -> "Series":
         """Add each fold over all of the key's rows up to this one."""
         position = F.struct(*self.order)
@@ -134,16 +138,21 @@ class Series:
         return self.running(**{name: total(F.lit(1))})
 
     def with_neighbours(
-        self, derive: Callable[[WindowSpec], Mapping[str, Column]], before: int = 0, after: int = 0
+        self, derive: Callable[[WindowSpec], dict[str, Column]], before: int = 0, after: int = 0
     ) -> "Series":
         """Add window columns that look at most `before` rows back and `after` rows ahead."""
-        padded = self.sliced.withColumn("_is_own", F.lit(True))
+        return self.padded(lambda rows, window: rows.withColumns(derive(window)), before, after)
+
+    def padded(
+        self, work: Callable[[DataFrame, WindowSpec], DataFrame], before: int = 0, after: int = 0
+    ) -> "Series":
+        """Run `work` on slices that have borrowed the rows next to them, then drop those again."""
+        rows = self.sliced.withColumn("_is_own", F.lit(True))
         for reach in (-before, after):
             if reach:
                 borrowed = self._borrowed_rows(reach).withColumn("_is_own", F.lit(False))
-                padded = padded.unionByName(borrowed)
-        derived = padded.withColumns(dict(derive(self.window)))
-        return replace(self, sliced=derived.where("_is_own").drop("_is_own"))
+                rows = rows.unionByName(borrowed)
+        return replace(self, sliced=work(rows, self.window).where("_is_own").drop("_is_own"))
 
     def _slices_in_order(self) -> WindowSpec:
         return Window.partitionBy(*self.keys).orderBy(SLICE)
@@ -170,40 +179,30 @@ class Series:
 
 
 def _slice_at_samples(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Number each row by how many of its key's cut points lie at or before it."""
-    key, position = F.struct(F.lit(0).alias("_any"), *keys), F.struct(*order)
-    points = rows.select(key.alias("_key"), position.alias("_position"))
-    sampled = defaultdict(list)
-    for owner, point in _bounded_sample(points):
-        sampled[owner].append(point)
-    cuts = [
-        (owner, sorted(found)[_SAMPLES_PER_SLICE::_SAMPLES_PER_SLICE])
-        for owner, found in sampled.items()
-        if len(found) > _SAMPLES_PER_SLICE
-    ]
-    if not cuts:
-        return rows.withColumns({SLICE: F.lit(0), IS_SPLIT: F.lit(False)})
-
-    key_type, position_type = (field.dataType for field in points.schema)
-    table = rows.sparkSession.createDataFrame(
-        cuts, record(_key=key_type, _cuts=ArrayType(position_type))
+    """Number each row by how many of its key's cut points it has passed, by binary search."""
+    spark = rows.sparkSession
+    whole = rows.withColumns({SLICE: F.lit(0), IS_SPLIT: F.lit(False)})
+    count, slice_rows = rows.count(), SLICE_ROWS.of(spark)
+    if count <= slice_rows:
+        return whole
+
+    # Any cuts give the right result, so keys with one hash may as well share theirs.
+    key, position = F.xxhash64(F.lit(0), *keys), F.struct(*order)
+    sample = rows.sample(min(1.0, _SAMPLES_PER_SLICE / slice_rows, _MAX_SAMPLES / count), seed=0)
+    evenly_spaced = F.filter(
+        F.sort_array(F.collect_list(position)), lambda _, i: (i + 1) % _SAMPLES_PER_SLICE == 0
     )
-    # The table is no larger than the bounded sample. Each step halves a binary search in it.
-    searched = rows.join(F.broadcast(table), key == F.col("_key"), "left").withColumn(SLICE, F.lit(0))
-    for bit in reversed(range(max(len(found) for _, found in cuts).bit_length())):
+    found = sample.groupBy(key.alias("_key")).agg(evenly_spaced.alias("_cuts"))
+    cuts = found.where(F.size("_cuts") > 0).toArrow()
+    if not cuts.num_rows:
+        return whole
+
+    # The cuts are a small part of a sample of bounded size, so they are safe to broadcast.
+    searched = whole.join(F.broadcast(spark.createDataFrame(cuts)), key == F.col("_key"), "left")
+    most_cuts = pc.max(pc.list_value_length(cuts["_cuts"])).as_py()
+    for bit in reversed(range(most_cuts.bit_length())):
         further = F.col(SLICE) + 2**bit
         is_passed = F.get("_cuts", further - 1) <= position
         searched = searched.withColumn(SLICE, F.when(is_passed, further).otherwise(F.col(SLICE)))
-    is_split = F.col("_cuts").isNotNull().alias(IS_SPLIT)
-    return searched.select(*rows.columns, is_split, SLICE).select(
-        *rows.columns, IS_SPLIT, computed_once(F.col(SLICE))
-    )
-
-
-def _bounded_sample(points: DataFrame) -> list[Row]:
-    """A few rows per wanted slice. Where that would be too many, the slices grow instead."""
-    fraction = min(1.0, _SAMPLES_PER_SLICE / SLICE_ROWS.of(points.sparkSession))
-    sample = points.sample(fraction, seed=0).take(_MAX_SAMPLES)
-    if len(sample) < _MAX_SAMPLES:
-        return sample
-    return points.sample(0.9 * _MAX_SAMPLES / points.count(), seed=0).take(_MAX_SAMPLES)
+    flagged = searched.select(*rows.columns, F.col("_cuts").isNotNull().alias(IS_SPLIT), SLICE)
+    return flagged.select(*rows.columns, IS_SPLIT, computed_once(F.col(SLICE)))

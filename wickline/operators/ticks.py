@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline.functions import market, strict_json
-from wickline.functions.logic import all_of, computed_once, let
+from wickline.functions.logic import computed_once, let
 from wickline.functions.timestamps import SECOND_MS, bucket_start
 from wickline.operators.series import Series
 from wickline.schemas import TICK, TICK_NUMBERS, TICK_PAYLOAD
@@ -67,7 +67,7 @@ def decode(records: DataFrame, strict: bool = False) -> DataFrame:
     payload, tick = F.col("payload"), F.col("_tick")
     status = F.coalesce(
         F.when(payload.rlike(_usual_layout()), None).otherwise(_structural_flaw(payload)),
-        F.when(~market.has_finite_numbers(tick).eqNullSafe(True), "bad_value")
+        F.when(~market.has_finite_numbers(tick), "bad_value")
         .when(~market.has_positive_numbers(tick), "non_positive")
         .otherwise(VALID),
     )
@@ -104,10 +104,15 @@ def bad_records(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("status") != VALID).drop(*TICK.names)
 
 
+def only_valid(ticks: DataFrame) -> DataFrame:
+    """Typed ticks, such as the archive's, without those that no measure should count."""
+    return ticks.where(market.is_valid_tick())
+
+
 def tick_series(ticks: DataFrame, *columns: Column | str) -> Series:
-    """Each product's ticks in order, narrowed to `columns` before they are shuffled."""
-    narrow = ticks.select("product_id", *TICK_ORDER, *columns)
-    return Series.by_size(narrow, ["product_id"], TICK_ORDER)
+    """Each product's valid ticks in order, narrowed to `columns` before they are shuffled."""
+    series = Series.by_size(ticks, ["product_id"], TICK_ORDER)
+    return series.narrowed(market.is_valid_tick(), *columns)
 
 
 def tick_table_rows(ticks: DataFrame) -> DataFrame:
@@ -126,15 +131,15 @@ def tick_table_rows(ticks: DataFrame) -> DataFrame:
 
 def _structural_flaw(payload: Column) -> Column:
     """What is wrong with a payload's syntax, keys or value types; null if nothing is."""
-    text = strict_json.spell_out_non_finite(payload)
+    text = strict_json.expose_negative_zero(strict_json.spell_out_non_finite(payload))
 
     def flaw(fields: Column) -> Column:
-        well_typed = all_of(
-            [
-                *(strict_json.is_number(fields[name]) for name in TICK_NUMBERS),
-                *(strict_json.as_text(fields[key]).isNotNull() for key in ("type", "product_id")),
-                strict_json.unsigned_member(text, "timestamp", _TIMESTAMP_DIGITS).isNotNull(),
-            ]
+        numbers = F.array(*[fields[name] for name in TICK_NUMBERS])
+        texts = F.array(fields["type"], fields["product_id"])
+        well_typed = (
+            F.forall(numbers, strict_json.is_number)
+            & F.forall(texts, strict_json.is_text)
+            & strict_json.is_unsigned(fields["timestamp"], _TIMESTAMP_DIGITS)
         )
         keys = F.sort_array(F.map_keys(fields))
         return (

@@ -10,7 +10,7 @@ from wickline.schemas import CANDLE, INT
 from wickline.sinks.candle_table import candle_table
 from wickline.sources.logs import TickLogSource
 from wickline.sources.replay import even_cuts, replay
-from wickline.sources.tables import read_table
+from wickline.sources.tables import read_archived_ticks, read_table
 from wickline.storage import new_workspace
 from wickline.streaming import candles as jobs
 
@@ -21,13 +21,13 @@ def ohlcv_1m(spark: SparkSession, data_dir: str, work_dir: str | None = None) ->
     """Rebuild the candle table's hours from the archived ticks, and return the table."""
     work_dir = work_dir or new_workspace(spark, "candles")
     table = candle_table(spark, f"{work_dir}/candles")
-    table.replace_partitions(candles.build_candles(read_table(spark, data_dir, "tick_archive")))
+    table.replace_partitions(candles.build_candles(read_archived_ticks(spark, data_dir)))
     return table.read()
 
 
 def ohlcv_extra_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each archived minute its summed volume readings and its close's range position."""
-    return candles.extra_measures(read_table(spark, data_dir, "tick_archive"))
+    return candles.extra_measures(read_archived_ticks(spark, data_dir))
 
 
 def stream_ohlcv(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -88,13 +88,3 @@ def stream_candle_revisions(
     for _ in replay(records, source.location, even_cuts(records, deliveries)):
         jobs.revision_job(source, table, f"{work_dir}/checkpoint").drain()
     return table.read().select(*CANDLE.names, "tick_count")
-
-
-def stream_multi_grain_candles(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
-) -> DataFrame:
-    """Stream the log into final candles of 1, 5 and 15 minutes, and return their table."""
-    work_dir = work_dir or new_workspace(spark, "candles")
-    table = jobs.multi_grain_table(spark, f"{work_dir}/multi_grain_candles")
-    jobs.multi_grain_job(TickLogSource.within(data_dir), table, f"{work_dir}/checkpoint").drain()
-    return table.read()

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,78 +10,101 @@ from wickline.plans import LEADER
 from wickline.sinks.partitioned import PartitionedTable
 from wickline.sources.logs import TickLogSource
 from wickline.storage import new_workspace
-from wickline.streaming import boards, charts, sessions, spread_alerts
+from wickline.streaming import boards, candles, charts, sessions, spread_alerts
 from wickline.streaming.job import StreamJob
 
 
+class LiveTable(NamedTuple):
+    """A table at a path, and the job that feeds it from a source with a checkpoint."""
+
+    open: Callable[[SparkSession, str], PartitionedTable]
+    job: Callable[..., StreamJob]
+
+
+LIVE_TABLES = {
+    "multi_grain_candles": LiveTable(candles.multi_grain_table, candles.multi_grain_job),
+    "revised_candles": LiveTable(candles.revision_table, candles.revision_job),
+    "feed_health": LiveTable(boards.health_table, boards.feed_health_job),
+    "latest_quotes": LiveTable(boards.quote_board, boards.latest_quotes_job),
+    "sliding_metrics": LiveTable(charts.sliding_metrics_table, charts.sliding_metrics_job),
+    "widest_spreads": LiveTable(charts.widest_spreads_table, charts.widest_spreads_job),
+    "relative_strength": LiveTable(
+        charts.relative_strength_table, partial(charts.relative_strength_job, leader=LEADER)
+    ),
+    "spread_alerts": LiveTable(spread_alerts.alert_table, spread_alerts.spread_alerts_job),
+    "stale_products": LiveTable(sessions.stale_alert_table, sessions.stale_products_job),
+    "trading_bursts": LiveTable(sessions.burst_table, sessions.trading_bursts_job),
+}
+
+
+def stream_multi_grain_candles(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Build final candles of 1, 5 and 15 minutes in one job."""
+    return _drain("multi_grain_candles", spark, data_dir, work_dir)
+
+
 def stream_feed_health(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Track the log's throughput, bad records and lag, minute by minute."""
-    return _drain(spark, data_dir, work_dir, boards.health_table, boards.feed_health_job)
+    return _drain("feed_health", spark, data_dir, work_dir)
 
 
 def stream_latest_quotes(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Keep a board of each product's newest price, quote and range position."""
-    return _drain(spark, data_dir, work_dir, boards.quote_board, boards.latest_quotes_job)
+    return _drain("latest_quotes", spark, data_dir, work_dir)
 
 
 def stream_sliding_metrics(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Smooth price and spread over five-minute windows that advance every minute."""
-    table, job = charts.sliding_metrics_table, charts.sliding_metrics_job
-    return _drain(spark, data_dir, work_dir, table, job)
+    return _drain("sliding_metrics", spark, data_dir, work_dir)
 
 
 def stream_widest_spreads(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Rank the five widest relative spreads of each minute as it closes."""
-    return _drain(spark, data_dir, work_dir, charts.widest_spreads_table, charts.widest_spreads_job)
+    return _drain("widest_spreads", spark, data_dir, work_dir)
 
 
 def stream_relative_strength(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, leader: str = LEADER
 ) -> DataFrame:
     """Compare each product's move in a closed minute with the leading product's."""
-    job = partial(charts.relative_strength_job, leader=leader)
-    return _drain(spark, data_dir, work_dir, charts.relative_strength_table, job)
+    return _drain("relative_strength", spark, data_dir, work_dir, leader=leader)
 
 
 def stream_spread_alerts(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Report each episode in which a product's spread widened, once it has recovered."""
-    table, job = spread_alerts.alert_table, spread_alerts.spread_alerts_job
-    return _drain(spark, data_dir, work_dir, table, job)
+    return _drain("spread_alerts", spark, data_dir, work_dir)
 
 
 def stream_stale_products(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Raise an alert whenever a product has not ticked for more than two minutes."""
-    table, job = sessions.stale_alert_table, sessions.stale_products_job
-    return _drain(spark, data_dir, work_dir, table, job)
+    return _drain("stale_products", spark, data_dir, work_dir)
 
 
 def stream_trading_bursts(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Group each product's ticks into bursts that are set apart by quiet spells."""
-    return _drain(spark, data_dir, work_dir, sessions.burst_table, sessions.trading_bursts_job)
+    return _drain("trading_bursts", spark, data_dir, work_dir)
 
 
 def _drain(
-    spark: SparkSession,
-    data_dir: str,
-    work_dir: str | None,
-    open_table: Callable[[SparkSession, str], PartitionedTable],
-    build_job: Callable[[TickLogSource, PartitionedTable, str], StreamJob],
+    name: str, spark: SparkSession, data_dir: str, work_dir: str | None, **options: str
 ) -> DataFrame:
     work_dir = work_dir or new_workspace(spark, "live")
-    table = open_table(spark, f"{work_dir}/{open_table.__name__}")
-    build_job(TickLogSource.within(data_dir), table, f"{work_dir}/checkpoint").drain()
+    live = LIVE_TABLES[name]
+    table = live.open(spark, f"{work_dir}/{name}")
+    live.job(TickLogSource.within(data_dir), table, f"{work_dir}/checkpoint", **options).drain()
     return table.read()

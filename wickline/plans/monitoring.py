@@ -50,7 +50,7 @@ def feed_sequence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tick_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count invalid, crossed, out-of-range and repeated ticks per product and day."""
-    return feed_quality.tick_oddities(read_table(spark, data_dir, "tick_archive"))
+    return feed_quality.tick_oddities(read_archived_ticks(spark, data_dir))
 
 
 def product_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

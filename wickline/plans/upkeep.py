@@ -12,7 +12,12 @@ from wickline.sinks import candle_table as tables
 from wickline.sinks.folders import write_once
 from wickline.sinks.logs import export_candles, read_candle_export
 from wickline.sinks.partitioned import PartitionedTable
-from wickline.sources.tables import read_current_candles, read_logged_ticks, read_table
+from wickline.sources.tables import (
+    read_archived_ticks,
+    read_current_candles,
+    read_logged_ticks,
+    read_table,
+)
 from wickline.storage import materialize, new_workspace
 
 
@@ -59,7 +64,7 @@ def candle_reconcile(spark: SparkSession, data_dir: str, work_dir: str | None =
     """Compare the stored candles with the tick archive, and write the missing ones for backfill."""
     work_dir = work_dir or new_workspace(spark, "upkeep")
     stored = read_current_candles(spark, data_dir)
-    ticks = read_table(spark, data_dir, "tick_archive")
+    ticks = read_archived_ticks(spark, data_dir)
     compared = materialize(reconciliation.compare_with_ticks(stored, ticks))
     backfill = tables.candle_table(spark, f"{work_dir}/backfill_candles")
     backfill.replace_partitions(reconciliation.missing_candles(compared))

@@ -2,14 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wickline.functions.market import is_valid_tick
 from wickline.operators.candles import current_candles
 from wickline.operators.ticks import log_ticks
 from wickline.schemas import TABLES
 from wickline.session import prepare
 from wickline.storage import Folder
 
-_SMALL_FILE_BYTES = range(256 * 1024, 32 * 1024 * 1024)
+_SMALL_FILE_BYTES = range(256 * 1024, 16 * 1024 * 1024)
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -43,8 +42,8 @@ def spread_small_file(rows: DataFrame, path: str) -> DataFrame:
 
 
 def read_archived_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The valid ticks of the archive."""
-    return read_table(spark, data_dir, "tick_archive").where(is_valid_tick())
+    """All ticks of the archive. Each operator leaves out the invalid ones itself."""
+    return read_table(spark, data_dir, "tick_archive")
 
 
 def read_logged_ticks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,17 +47,9 @@ class ConsumerGroup:
     commits_path: str
 
     def positions(self) -> DataFrame:
-        """Where the group stands. Its own commits overrule the inherited, whatever the clocks."""
-        spark = self.inherited.sparkSession
-        own = read_folders(spark, self.commits_path, OFFSET_COMMITS).drop("committed_at")
-        inherited = positions.committed_positions(self.inherited)
-        return (
-            own.withColumn("is_own", F.lit(True))
-            .unionByName(inherited.withColumn("is_own", F.lit(False)))
-            .where(F.col("consumer_group") == self.name)
-            .groupBy("log_partition")
-            .agg(F.max(F.struct("is_own", "next_offset"))["next_offset"].alias("next_offset"))
-        )
+        own = read_folders(self.inherited.sparkSession, self.commits_path, OFFSET_COMMITS)
+        commits = self.inherited.unionByName(own).where(F.col("consumer_group") == self.name)
+        return positions.committed_positions(commits)
 
     def commit(self, records: DataFrame, batch: Batch) -> None:
         commits = positions.end_positions(records).withColumns(
