@@ -20,10 +20,10 @@ def rows_of(frame: DataFrame) -> list[tuple]:
 
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
-    for name in TABLES:
-        path = Path(data_dir, f"{name}.parquet")
-        files = path / "*.parquet" if path.is_dir() else path
-        connection.sql(f"CREATE VIEW {name} AS FROM '{files}'")
+    for path in (Path(data_dir, f"{name}.parquet") for name in TABLES):
+        if path.exists():
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.sql(f"CREATE VIEW {path.stem} AS FROM '{files}'")
     return connection
 
 

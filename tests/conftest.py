@@ -1,26 +1,21 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from tests.limits import TINY_LIMITS
 from tests.odd_tables import write_odd_tables
 from wickline import session
 
-# So small that a few dozen rows take the paths meant for very large data.
-TINY_LIMITS = {
-    session.SLICE_ROWS.key: "16",
-    session.BROADCAST_BYTES.key: "0",
-    session.TASK_ROWS.key: "12",
-    session.BLOCK_PRODUCTS.key: "4",
-}
-
 
 @pytest.fixture(scope="session")
 def spark():
     """A session in a zone with daylight saving time, on which no result may depend."""
     started = session.build_session(
-        "local[4]",
+        "local[*]",
         {
             "spark.sql.shuffle.partitions": "2",
+            "spark.default.parallelism": "2",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.driver.memory": "3g",
             "spark.driver.extraJavaOptions": (
@@ -45,6 +40,36 @@ def any_limits(spark, request):
         yield
 
 
+@pytest.fixture(scope="session")
+def background():
+    with ThreadPoolExecutor(max_workers=min(6, os.cpu_count())) as pool:
+        yield pool, {}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def side_by_side(spark, background, request):
+    """Run `check(session, case)` for a test that is parametrized by `case`.
+
+    Small Spark jobs leave most cores idle, so the first case starts all selected cases, each in
+    a session of its own, and every case then waits for its own outcome.
+    """
+    pool, outcomes = background
+
+    def run(check, settings=None):
+        def isolated(case):
+            own = spark.newSession()
+            with session.overridden(own, settings or {}):
+                check(own, case)
+
+        for item in request.session.items:
+            if item.function is request.function and item.nodeid not in outcomes:
+                outcomes[item.nodeid] = pool.submit(isolated, item.callspec.params["case"])
+        outcomes[request.node.nodeid].result()
+
+    return run
+
+
 @pytest.fixture(scope="session")
 def small_data():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

@@ -1,33 +1,45 @@
 """Every plan that SQL can state returns what its statement returns."""
 
+from functools import partial
+
 import pytest
 
 from tests.compare import assert_matches_sql
+from tests.limits import TINY_LIMITS
+from tests.rows import write_table
 from wickline.plans.index import PLANS
 from wickline.plans.sql import statement_names
+from wickline.schemas import TABLES
+
+
+def check_against_sql(data_dir, spark, name):
+    assert_matches_sql(PLANS[name](spark, data_dir), data_dir, name)
+
+
+@pytest.fixture(scope="module")
+def empty_data(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("empty")
+    for name in TABLES:
+        write_table(folder, name, [])
+    return str(folder)
+
+
+@pytest.mark.parametrize("case", statement_names())
+def test_on_recorded_data(side_by_side, small_data, case):
+    side_by_side(partial(check_against_sql, small_data))
+
+
+@pytest.mark.parametrize("case", statement_names())
+def test_on_odd_rows_by_the_strategies_for_large_data(side_by_side, odd_data, case):
+    side_by_side(partial(check_against_sql, odd_data), TINY_LIMITS)
+
 
+@pytest.mark.parametrize("case", PLANS)
+def test_on_empty_tables(side_by_side, empty_data, case):
+    def check(spark, name):
+        if name in statement_names():
+            check_against_sql(empty_data, spark, name)
+        else:
+            assert PLANS[name](spark, empty_data).collect() == []
 
-@pytest.mark.parametrize("name", statement_names())
-def test_on_odd_rows_by_the_strategies_for_large_data(spark, odd_data, tiny_limits, name):
-    assert_matches_sql(PLANS[name](spark, odd_data), odd_data, name)
-
-
-@pytest.mark.parametrize(
-    "name",
-    [
-        "feed_to_dashboard",
-        "route_messages",
-        "decode_tick_log",
-        "stream_ohlcv",
-        "ohlcv_1m",
-        "dashboard_top_five",
-        "hourly_leaderboard",
-        "inactive_product_ticks",
-        "liquidity_profile",
-        "price_spikes",
-        "trade_costs",
-        "comovement_groups",
-    ],
-)
-def test_on_recorded_data_by_the_default_strategies(spark, small_data, name):
-    assert_matches_sql(PLANS[name](spark, small_data), small_data, name)
+    side_by_side(check)

@@ -49,7 +49,7 @@ def stream_dedup_ticks(
 def republish_ticks(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Write the archive as JSON lines in the log's format; return each line and what it says."""
     work_dir = work_dir or new_workspace(spark, "ticks")
-    archived = read_archived_ticks(spark, data_dir)
+    archived = ticks.only_valid(read_archived_ticks(spark, data_dir))
     write_tick_lines(archived, f"{work_dir}/tick_lines")
     lines = archived.select("seq", ticks.encode_payload().alias("payload"))
     return lines.select("*", ticks.payload_fields())

@@ -91,6 +91,9 @@ class PartitionedTable:
     def append_new(self, rows: DataFrame) -> None:
         """Append the rows whose key is not stored yet. Stored rows never change."""
         self.recover()
+        if self._is_empty():
+            self._write(rows, "append")
+            return
         with cached(rows):
             if labels := self._labels_of(rows):
                 stored = self._read_partitions(labels).select(F.struct(*self.key).alias("_key"))
@@ -103,10 +106,14 @@ class PartitionedTable:
         A custom `merge` gets the stored rows of the touched partitions and the changes, and
         returns the new content of those partitions.
         """
+        merge = merge or self._replaced
         self.recover()
+        if self._is_empty():
+            self._write(merge(no_rows(self.spark, self.schema), changes), "append")
+            return
         with cached(changes):
             if labels := self._labels_of(changes):
-                self.rewrite((merge or self._replaced)(self._read_partitions(labels), changes))
+                self.rewrite(merge(self._read_partitions(labels), changes))
 
     def rewrite(self, rows: DataFrame) -> None:
         """Replace partitions by rows that were computed from those very partitions.
@@ -130,6 +137,9 @@ class PartitionedTable:
     def _stored_schema(self) -> StructType:
         return record(self.schema, **{self.partitioning.column: STRING})
 
+    def _is_empty(self) -> bool:
+        return not Folder(self.spark, self.path).has_child(f"{self.partitioning.column}=")
+
     def _label(self) -> Column:
         return self.partitioning.label(F.col(self.partitioning.source))
 

@@ -77,6 +77,16 @@ class Folder:
         names = sorted(status.getPath().getName() for status in self._files.listStatus(self._path))
         return [self / name for name in names]
 
+    def has_child(self, prefix: str) -> bool:
+        """Whether any child's name starts with `prefix`. The listing stops at the first that does."""
+        if not self.exists():
+            return False
+        listing = self._files.listStatusIterator(self._path)
+        while listing.hasNext():
+            if listing.next().getPath().getName().startswith(prefix):
+                return True
+        return False
+
     def mark(self, marker: str) -> None:
         """Leave an empty marker file in the folder."""
         self._files.create((self / marker)._path).close()
