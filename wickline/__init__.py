@@ -1,3 +1,10 @@
 """Market ticker analytics on Spark: raw feed messages to ticks, candles, charts and models."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The few functions that run inside tasks travel with them, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

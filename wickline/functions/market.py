@@ -42,14 +42,21 @@ def range_width() -> Column:
     return F.try_divide(F.col("high_24h") - F.col("low_24h"), F.col("low_24h"))
 
 
-def has_finite_numbers(tick: Column) -> Column:
-    """Whether all numbers of a tick struct are there and finite."""
-    return F.forall(F.array(*[tick[name] for name in TICK_NUMBERS]), is_finite).eqNullSafe(True)
+def number_flaw(numbers: Column, if_not_finite: str) -> Column:
+    """What is wrong with a tick's numbers, an array in the order of `TICK_NUMBERS`, or null."""
+    signed = [place for place, name in enumerate(TICK_NUMBERS) if name not in POSITIVE_TICK_NUMBERS]
+    unsigned = F.filter(numbers, lambda _, place: ~place.isin(signed))
+    are_finite = F.forall(numbers, is_finite).eqNullSafe(True)
+    return F.when(~are_finite, if_not_finite).when(F.array_min(unsigned) <= 0, "non_positive")
 
 
-def has_positive_numbers(tick: Column) -> Column:
-    """Whether all numbers of a tick struct but its percent change are above zero."""
-    return F.least(*[tick[name] for name in POSITIVE_TICK_NUMBERS]) > 0
+def flawless_number_pattern(name: str) -> str:
+    """Matches the usual ways to write one of a tick's numbers, and only values that it may have.
+
+    Digits and exponent are too short to overflow or underflow, so a match needs no further check.
+    """
+    sign = r"(?=[0.]*+[1-9])" if name in POSITIVE_TICK_NUMBERS else "-?+"
+    return sign + r"(?:0|[1-9]\d{0,99}+)(?:\.\d{1,99}+)?+(?:[eE][+-]?+\d\d?+)?+"
 
 
 def is_valid_tick() -> Column:

@@ -95,7 +95,7 @@ def is_unsigned(value: Column, max_digits: int) -> Column:
 
 def expose_negative_zero(text: Column) -> Column:
     """Rewrite `-0`, whose sign parsing would lose, as `-1`. Strings change too; validity does not."""
-    return F.regexp_replace(text, r"-0(?![\d.])", "-1")
+    return F.regexp_replace(text, r"(?<![eE])-0(?![\d.eE])", "-1")
 
 
 def spell_out_non_finite(text: Column) -> Column:

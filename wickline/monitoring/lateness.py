@@ -9,10 +9,9 @@ from wickline.functions.timestamps import DAY_MS, MINUTE_MS, SECOND_MS, floor_di
 from wickline.operators.candles import finish, partial_candles
 from wickline.operators.joins import lookup_side
 from wickline.operators.series import Series, greatest, least
-from wickline.operators.ticks import TICK_ORDER, only_valid
+from wickline.operators.ticks import ALLOWED_DISORDER_MS, TICK_ORDER, only_valid
 from wickline.session import SLICE_ROWS
 from wickline.storage import materialize
-from wickline.streaming.job import ALLOWED_DISORDER_MS
 
 CANDIDATE_DELAYS_SECONDS = (0, 1, 2, 5, 10, 30, 60, 300)
 

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from wickline.functions import strict_json
 from wickline.functions.logic import computed_once
-from wickline.functions.timestamps import DAY_MS, floor_div
+from wickline.functions.timestamps import DAY_MS, floor_div, iso_text
 from wickline.operators.joins import lookup_side
 from wickline.operators.series import Series
 from wickline.session import prepare
+from wickline.storage import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -22,6 +23,7 @@ QUOTE_CURRENCY = "USD"
 PRODUCT_STATE = ("quote_currency_id", "status", "is_disabled")
 
 _HTTP_OK = 200
+_SNAPSHOTS_AT_ONCE = 4
 _TEXT_FIELDS = ("product_id", "quote_currency_id", "status")
 _ENTRY_FIELDS = ", ".join(f"{name}: variant" for name in (*_TEXT_FIELDS, "is_disabled"))
 
@@ -77,29 +79,28 @@ def is_active(quote_currency: str = QUOTE_CURRENCY) -> Column:
 
 
 def active_products(pages: DataFrame, quote_currency: str = QUOTE_CURRENCY) -> DataFrame:
-    """The subscription list: the active products of the newest complete snapshot.
+    """The subscription list: the active products of the newest complete snapshot."""
+    listed = entries(newest_complete_snapshot(pages))
+    return listed.where(is_active(quote_currency)).select("product_id", "fetched_at").distinct()
+
 
-    Refused snapshots are reported in the log. The chosen time reaches the scan as a filter.
+def newest_complete_snapshot(pages: DataFrame) -> DataFrame:
+    """That snapshot's parsed pages, if there is one. Newer ones are logged as refused.
+
+    Snapshots are parsed a few at a time from the newest back, so a long history costs nothing.
     """
-    fetched = F.unix_micros("fetched_at")
-    chosen, newest, refused = (
-        snapshots(parse_pages(pages))
-        .agg(
-            F.max(F.when(F.col("is_complete"), fetched)),
-            F.max(fetched),
-            F.count_if(~F.col("is_complete")),
-        )
-        .first()
-    )
-    if refused:
-        logger.warning(
-            "refused %d catalog snapshots for a failed or unreadable page%s",
-            refused,
-            "" if chosen == newest else ", the newest among them",
-        )
-    snapshot = pages.where(F.col("fetched_at") == F.timestamp_micros(F.lit(chosen).cast("long")))
-    listed = entries(parse_pages(snapshot))
-    return listed.where(is_active(quote_currency)).select("product_id", "fetched_at").distinct()
+    fetched_at = F.col("fetched_at")
+    micros = F.unix_micros(fetched_at).alias("micros")
+    while times := pages.select(micros).distinct().orderBy(F.desc("micros")).take(_SNAPSHOTS_AT_ONCE):
+        oldest = F.timestamp_micros(F.lit(times[-1].micros))
+        parsed = materialize(parse_pages(pages.where(fetched_at >= oldest)))
+        verdicts = snapshots(parsed).select(micros, iso_text(fetched_at), "is_complete").collect()
+        for time, text, is_complete in sorted(verdicts, reverse=True):
+            if is_complete:
+                return parsed.where(micros == time)
+            logger.warning("refused the catalog snapshot of %s: a page failed or is unreadable", text)
+        pages = pages.where(fetched_at < oldest)
+    return parse_pages(pages)
 
 
 def active_counts(parsed: DataFrame, quote_currency: str = QUOTE_CURRENCY) -> DataFrame:

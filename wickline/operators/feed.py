@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline.functions import strict_json
-from wickline.functions.logic import all_of, computed_once, let
-from wickline.functions.market import has_finite_numbers, has_positive_numbers
+from wickline.functions.logic import computed_once, let
+from wickline.functions.market import flawless_number_pattern, number_flaw
 from wickline.functions.timestamps import iso_to_epoch_ms
-from wickline.schemas import FEED_KEYS, TICK, TICK_TYPES
+from wickline.schemas import FEED_KEYS, TICK, TICK_NUMBERS, TICK_TYPES
 from wickline.session import prepare
 
 TICKER_CHANNEL = "ticker"
@@ -40,7 +40,7 @@ def route(messages: DataFrame) -> DataFrame:
     * `status`: accepted, ignored (another channel, or no tickers) or rejected;
     * `error_code`: the first error of a rejected message, see `ERROR_EXPLANATIONS`;
     * `event_ms`: the envelope's time;
-    * `tickers`: its typed tickers in document order, each with its own `ticker_error`.
+    * `tickers`: its tickers in document order, each with its own `ticker_error`.
     """
     prepare(messages.sparkSession)
     raw, envelope = F.col("raw_message"), F.col("_envelope")
@@ -79,10 +79,12 @@ def passing_ticks(routed: DataFrame, *keep: str) -> DataFrame:
     `tick_pos` counts through the whole message, `event_pos` its events and `ticker_pos` the
     tickers of one event.
     """
+    numbers = {name: F.col("numbers")[i].try_cast("double") for i, name in enumerate(TICK_NUMBERS)}
     return (
         routed.select(*keep, "event_ms", F.posexplode("tickers").alias("tick_pos", "ticker"))
         .select(*keep, "event_ms", "tick_pos", "ticker.*")
         .where(F.col("ticker_error").isNull())
+        .withColumns(numbers)
         .select(*keep, "tick_pos", "event_pos", "ticker_pos", *TICK.names)
     )
 
@@ -133,31 +135,38 @@ def _has_misshapen_list(message: Column) -> Column:
 
 
 def _judged_tickers(envelope: Column) -> Column:
-    def typed_tickers(event: Column, event_pos: Column) -> Column:
-        return F.transform(
-            F.coalesce(event["tickers"], F.array()),
-            lambda ticker, ticker_pos: F.struct(
+    def of_event(event: Column, event_pos: Column) -> Column:
+        def judged(ticker: Column, ticker_pos: Column) -> Column:
+            numbers = F.array(*[ticker[key] for key in FEED_KEYS.values()])
+            return F.struct(
                 event_pos.alias("event_pos"),
                 ticker_pos.alias("ticker_pos"),
                 event["type"].alias("tick_type"),
-                strict_json.as_text(ticker["product_id"]).alias("product_id"),
-                *[strict_json.decimal_to_double(ticker[k]).alias(n) for n, k in FEED_KEYS.items()],
-                all_of(ticker[key].isNotNull() for key in FEED_KEYS.values()).alias("has_numbers"),
-            ),
-        )
+                ticker["product_id"].try_cast("string").alias("product_id"),
+                numbers.alias("numbers"),
+                _ticker_error(envelope, event, ticker, numbers).alias("ticker_error"),
+            )
 
-    def with_error(ticker: Column) -> Column:
-        required = (envelope["timestamp"], ticker["tick_type"], ticker["product_id"])
-        is_complete = ticker["has_numbers"] & all_of(value.isNotNull() for value in required)
-        return ticker.withField(
-            "ticker_error",
-            F.when(~is_complete, "missing_field")
-            .when(F.col("event_ms").isNull(), "bad_timestamp")
-            .when(~ticker["tick_type"].isin(*TICK_TYPES), "bad_type")
-            .when(~has_finite_numbers(ticker), "bad_number")
-            .when(~has_positive_numbers(ticker), "non_positive"),
-        )
+        return F.transform(F.coalesce(event["tickers"], F.array()), judged)
 
-    tickers = F.transform(F.flatten(F.transform(envelope["events"], typed_tickers)), with_error)
+    tickers = F.flatten(F.transform(envelope["events"], of_event))
     is_readable = F.col("_shape_error").isNull() & (envelope["channel"] == TICKER_CHANNEL)
     return F.coalesce(F.when(is_readable, tickers), F.array())
+
+
+def _ticker_error(envelope: Column, event: Column, ticker: Column, numbers: Column) -> Column:
+    """One pattern clears all numbers of nearly every ticker; only the rest are read one by one."""
+    is_incomplete = (
+        envelope["timestamp"].isNull()
+        | event["type"].isNull()
+        | ~strict_json.is_text(ticker["product_id"]).eqNullSafe(True)
+        | F.exists(numbers, F.isnull)
+    )
+    flawless = " ".join(map(flawless_number_pattern, TICK_NUMBERS))
+    return (
+        F.when(is_incomplete, "missing_field")
+        .when(F.col("event_ms").isNull(), "bad_timestamp")
+        .when(~event["type"].isin(*TICK_TYPES), "bad_type")
+        .when(F.array_join(numbers, " ").rlike(rf"^{flawless}\z"), None)
+        .otherwise(number_flaw(F.transform(numbers, strict_json.decimal_to_double), "bad_number"))
+    )

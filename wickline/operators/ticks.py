@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline.functions import market, strict_json
-from wickline.functions.logic import computed_once, let
+from wickline.functions.logic import let
 from wickline.functions.timestamps import SECOND_MS, bucket_start
 from wickline.operators.series import Series
 from wickline.schemas import TICK, TICK_NUMBERS, TICK_PAYLOAD
@@ -16,6 +16,8 @@ from wickline.session import prepare
 
 TICK_ORDER = ("event_ms", "seq")
 VALID = "valid"
+# How far behind the newest tick another may be before its window closes without it.
+ALLOWED_DISORDER_MS = 5000
 # The numbers of a tick in the order of the tick table's columns.
 TICK_TABLE_NUMBERS = (
     "price",
@@ -31,77 +33,48 @@ _PAYLOAD_KEYS = dict(zip(TICK.names, TICK_PAYLOAD.names))
 _TIMESTAMP_DIGITS = 13
 
 
-def _usual_layout() -> str:
-    """A pattern for payloads as producers write them: keys in order and strings without escapes.
-
-    A match proves that a payload is well formed, which spares it the much slower general check.
-    """
-    text = r'"[^"\\\x00-\x1f]*+"'
-    number = r"-?+(?:0|[1-9]\d{0,99}+)(?:\.\d{1,99}+)?+(?:[eE][+-]?+\d{1,3}+)?+"
-    values = {
-        "timestamp": rf"[1-9]\d{{0,{_TIMESTAMP_DIGITS - 1}}}+",
-        "type": text,
-        "product_id": text,
-        **dict.fromkeys(TICK_NUMBERS, number),
-    }
-    return r"\A\{" + ", ?+".join(f'"{key}": ?+{value}' for key, value in values.items()) + r"\}\z"
-
-
 def encode_payload() -> Column:
     """A row's tick as one line of JSON with exactly the log's ten keys."""
     return F.to_json(F.struct(*[F.col(name).alias(key) for name, key in _PAYLOAD_KEYS.items()]))
 
 
-def payload_fields() -> Column:
-    """The ten tick columns of a `payload` that `encode_payload` wrote, read without checks."""
-    return F.inline(F.array(F.from_json("payload", TICK_PAYLOAD))).alias(*TICK.names)
+def payload_fields(payload: Column | str = "payload") -> Column:
+    """The ten tick columns of a payload that is known to be valid; all null for a null payload."""
+    return F.inline(F.array(F.from_json(payload, TICK_PAYLOAD))).alias(*TICK.names)
 
 
-def decode(records: DataFrame, strict: bool = False) -> DataFrame:
-    """Add `status` and the ten tick columns to log records; the latter are null unless valid.
-
-    `status` is the first that applies of undecodable, wrong_keys, bad_value, non_positive and
-    valid. With `strict`, a record that is not valid fails the job, naming its position.
+def judge(records: DataFrame, strict: bool = False) -> DataFrame:
+    """Add `status`: the first that applies of undecodable, wrong_keys, bad_value and non_positive,
+    or else valid. With `strict`, a record that is not valid fails the job, naming its position.
     """
     prepare(records.sparkSession)
-    payload, tick = F.col("payload"), F.col("_tick")
-    status = F.coalesce(
-        F.when(payload.rlike(_usual_layout()), None).otherwise(_structural_flaw(payload)),
-        F.when(~market.has_finite_numbers(tick), "bad_value")
-        .when(~market.has_positive_numbers(tick), "non_positive")
-        .otherwise(VALID),
-    )
-    judged = records.withColumn("_tick", F.from_json(payload, TICK_PAYLOAD))
-    judged = judged.withColumn("status", status)
-
-    is_valid = F.col("status") == VALID
-    reported = F.col("status")
+    payload = F.col("payload")
+    flaw = _flaw(payload)
     if strict:
-        complaint = F.format_string(
-            "%s record at partition %d, offset %d", "status", "log_partition", "log_offset"
-        )
-        reported = F.when(is_valid, reported).otherwise(F.raise_error(complaint))
-    fields = [F.when(is_valid, tick[key]).alias(name) for name, key in _PAYLOAD_KEYS.items()]
-    return judged.select(*records.columns, computed_once(reported.alias("status"), *fields))
+        place = F.format_string(" record at partition %d, offset %d", "log_partition", "log_offset")
+        flaw = let(flaw, lambda found: F.assert_true(found.isNull(), F.concat(found, place)))
+    status = F.when(payload.rlike(_usual_valid_payload()), VALID).otherwise(
+        F.coalesce(flaw, F.lit(VALID))
+    )
+    return records.withColumn("status", status)
 
 
-def valid_ticks(decoded: DataFrame) -> DataFrame:
-    """The valid ticks among decoded records, with their position in the log as `seq`."""
-    return (
-        decoded.where(F.col("status") == VALID)
-        .withColumn("seq", F.struct("log_offset", "log_partition"))
-        .drop("status", "payload")
-    )
+def decode(records: DataFrame, strict: bool = False) -> DataFrame:
+    """Every log record with its `status` and the ten tick columns, which are null unless valid."""
+    valid_payload = F.when(F.col("status") == VALID, F.col("payload"))
+    return judge(records, strict).select("*", payload_fields(valid_payload))
 
 
 def log_ticks(records: DataFrame, strict: bool = False) -> DataFrame:
-    """Decode log records and keep the valid ticks."""
-    return valid_ticks(decode(records, strict))
+    """The valid ticks of the log, with their position in it as `seq`."""
+    valid = judge(records, strict).where(F.col("status") == VALID)
+    seq = F.struct("log_offset", "log_partition").alias("seq")
+    return valid.select(*records.columns, seq, payload_fields()).drop("payload")
 
 
-def bad_records(decoded: DataFrame) -> DataFrame:
-    """The decoded records that are not valid ticks, unchanged, with their `status`."""
-    return decoded.where(F.col("status") != VALID).drop(*TICK.names)
+def bad_records(records: DataFrame) -> DataFrame:
+    """The log records that are not valid ticks, unchanged, with their `status`."""
+    return judge(records).where(F.col("status") != VALID)
 
 
 def only_valid(ticks: DataFrame) -> DataFrame:
@@ -129,23 +102,37 @@ def tick_table_rows(ticks: DataFrame) -> DataFrame:
     )
 
 
-def _structural_flaw(payload: Column) -> Column:
-    """What is wrong with a payload's syntax, keys or value types; null if nothing is."""
+def _usual_valid_payload() -> str:
+    """A pattern for valid payloads as producers write them: keys in order, text without escapes.
+
+    Nearly all records match, and are thereby spared the much slower general check.
+    """
+    text = r'"[^"\\\x00-\x1f]*+"'
+    values = {
+        "timestamp": rf"[1-9]\d{{0,{_TIMESTAMP_DIGITS - 1}}}+",
+        "type": text,
+        "product_id": text,
+        **{name: market.flawless_number_pattern(name) for name in TICK_NUMBERS},
+    }
+    return r"^\{" + ", ?+".join(f'"{key}": ?+{value}' for key, value in values.items()) + r"\}\z"
+
+
+def _flaw(payload: Column) -> Column:
+    """What is wrong with a payload of any layout; null if nothing is."""
     text = strict_json.expose_negative_zero(strict_json.spell_out_non_finite(payload))
 
-    def flaw(fields: Column) -> Column:
-        numbers = F.array(*[fields[name] for name in TICK_NUMBERS])
-        texts = F.array(fields["type"], fields["product_id"])
-        well_typed = (
+    def of_members(fields: Column) -> Column:
+        numbers = F.transform(F.lit(list(TICK_NUMBERS)), lambda name: fields[name])
+        is_well_typed = (
             F.forall(numbers, strict_json.is_number)
-            & F.forall(texts, strict_json.is_text)
+            & F.forall(F.array(fields["type"], fields["product_id"]), strict_json.is_text)
             & strict_json.is_unsigned(fields["timestamp"], _TIMESTAMP_DIGITS)
         )
-        keys = F.sort_array(F.map_keys(fields))
         return (
             F.when(fields.isNull(), "undecodable")
-            .when(keys != F.lit(sorted(TICK_PAYLOAD.names)), "wrong_keys")
-            .when(~well_typed, "bad_value")
+            .when(F.sort_array(F.map_keys(fields)) != F.lit(sorted(TICK_PAYLOAD.names)), "wrong_keys")
+            .when(~is_well_typed, "bad_value")
+            .otherwise(market.number_flaw(numbers.try_cast("array<double>"), "bad_value"))
         )
 
-    return let(strict_json.members(strict_json.parse(text)), flaw)
+    return let(strict_json.members(strict_json.parse(text)), of_members)

@@ -5,11 +5,12 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wickline.functions.timestamps import MINUTE_MS
 from wickline.operators import candles
 from wickline.schemas import CANDLE, INT
 from wickline.sinks.candle_table import candle_table
 from wickline.sources.logs import TickLogSource
-from wickline.sources.replay import even_cuts, replay
+from wickline.sources.replay import delivery_starts, replay
 from wickline.sources.tables import read_archived_ticks, read_table
 from wickline.storage import new_workspace
 from wickline.streaming import candles as jobs
@@ -56,18 +57,18 @@ def stream_ohlcv_restart(
 
 
 def stream_ohlcv_live(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, deliveries: int = 4
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, deliveries: int = 3
 ) -> DataFrame:
     """Replay the log past a candle job that joins it at its end and keeps running.
 
-    The first delivery is there before the job starts and is skipped. The others arrive while it
+    The log's first minute is there before the job starts and is skipped. The rest arrives while it
     runs, so ticks for minutes that an earlier delivery closed are dropped.
     """
     work_dir = work_dir or new_workspace(spark, "candles")
     table = candle_table(spark, f"{work_dir}/candles")
     source = TickLogSource(f"{work_dir}/replayed_log", start="latest")
     records = read_table(spark, data_dir, "tick_log")
-    arrivals = replay(records, source.location, even_cuts(records, deliveries))
+    arrivals = replay(records, source.location, delivery_starts(records, deliveries, MINUTE_MS))
     next(arrivals)
     job = jobs.candle_job(source, table, f"{work_dir}/checkpoint", f"{work_dir}/bad_records")
     with job.running(trigger_seconds=0.1) as queries:
@@ -85,6 +86,6 @@ def stream_candle_revisions(
     table = jobs.revision_table(spark, f"{work_dir}/revised_candles")
     source = TickLogSource(f"{work_dir}/replayed_log")
     records = read_table(spark, data_dir, "tick_log")
-    for _ in replay(records, source.location, even_cuts(records, deliveries)):
+    for _ in replay(records, source.location, delivery_starts(records, deliveries)[1:]):
         jobs.revision_job(source, table, f"{work_dir}/checkpoint").drain()
     return table.read().select(*CANDLE.names, "tick_count")

@@ -25,6 +25,11 @@ def catalog_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.entries(parsed)
 
 
+def unusable_catalog_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the catalog pages that failed or cannot be read, and so spoil their snapshots."""
+    return catalog.unusable_pages(catalog.parse_pages(read_table(spark, data_dir, "catalog_pages")))
+
+
 def count_active_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the products that each snapshot would subscribe to, and show the incomplete ones."""
     return catalog.active_counts(_parsed_pages(spark, data_dir))

@@ -1,7 +1,7 @@
--- uses: usable_pages
+-- uses: parsed_pages
 WITH listed AS (
     SELECT page_id, fetched_at, unnest(products) AS entry, generate_subscripts(products, 1) AS number
-    FROM (SELECT *, json_extract(body, '$.products[*]') AS products FROM usable_pages)
+    FROM (SELECT *, json_extract(body, '$.products[*]') AS products FROM parsed_pages)
 )
 SELECT page_id, (number - 1)::INT AS entry_pos, fetched_at,
        if(json_type(entry, '$.product_id') = 'VARCHAR', entry ->> 'product_id', NULL) AS product_id,

@@ -2,8 +2,10 @@
 WITH seen AS (
     SELECT *, next_offset IS NULL OR log_offset >= next_offset AS is_waiting,
            epoch_us(appended_at) AS appended
-    FROM tick_log
-    CROSS JOIN (SELECT DISTINCT consumer_group FROM offset_commits)
+    FROM (
+        SELECT *, unnest((SELECT list(DISTINCT consumer_group) FROM offset_commits)) AS consumer_group
+        FROM tick_log
+    )
     LEFT JOIN committed_positions USING (consumer_group, log_partition)
 )
 SELECT consumer_group, log_partition, next_offset, count(*) FILTER (is_waiting) AS lag_records,

@@ -1,4 +1,4 @@
--- uses: usable_pages, catalog_entries, active_entries
+-- uses: parsed_pages, catalog_entries, active_entries
 SELECT s.*,
        if(is_complete, (SELECT count(*) FROM catalog_entries WHERE fetched_at = s.fetched_at), NULL)
            AS entry_count,
@@ -8,6 +8,6 @@ SELECT s.*,
                         WHERE fetched_at = s.fetched_at), NULL) AS distinct_active
 FROM (
     SELECT fetched_at, count(*) AS page_count, count(body) = count(*) AS is_complete
-    FROM usable_pages
+    FROM parsed_pages
     GROUP BY fetched_at
 ) s

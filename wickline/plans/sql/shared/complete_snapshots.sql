@@ -1,2 +1,2 @@
--- uses: usable_pages
-SELECT fetched_at FROM usable_pages GROUP BY fetched_at HAVING count(body) = count(*)
+-- uses: parsed_pages
+SELECT fetched_at FROM parsed_pages GROUP BY fetched_at HAVING count(body) = count(*)

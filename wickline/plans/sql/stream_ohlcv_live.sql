@@ -1,17 +1,21 @@
 -- uses: logged_ticks
-WITH cuts AS (
-    SELECT [first_ms + (last_ms - first_ms) * n // 4 FOR n IN [1, 2, 3]] AS times
-    FROM (SELECT epoch_us(min(appended_at)) // 1000 AS first_ms,
-                 epoch_us(max(appended_at)) // 1000 AS last_ms FROM tick_log)
+WITH span AS (
+    SELECT epoch_us(max(appended_at)) // 1000 AS last_ms,
+           least(epoch_us(min(appended_at)) // 1000 + 60000, last_ms) AS joined_ms
+    FROM tick_log
+), starts AS (
+    SELECT joined_ms + (last_ms - joined_ms) * unnest([0, 1, 2]) // 3 AS start_ms FROM span
 ), delivered AS (
-    SELECT logged_ticks.*, len([t FOR t IN times IF t <= appended_ms]) AS delivery
-    FROM logged_ticks, cuts
-), counted AS (
-    SELECT *
+    SELECT *, (SELECT count(*) FROM starts WHERE start_ms <= appended_ms) AS delivery
+    FROM logged_ticks
+), clocks AS (
+    SELECT delivery, max(max(event_ms)) OVER (
+        ORDER BY delivery ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen_ms
     FROM delivered
     WHERE delivery > 0
-    QUALIFY minute_ms + 65000 > coalesce(max(event_ms) OVER (
-        ORDER BY delivery RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)
+    GROUP BY delivery
+), counted AS (
+    SELECT * FROM delivered JOIN clocks USING (delivery) WHERE minute_ms + 65000 > coalesce(seen_ms, 0)
 )
 SELECT product_id, epoch_ms(minute_ms) AS window_start, epoch_ms(minute_ms + 60000) AS window_end,
        arg_min(price, tick_no) AS price_open, arg_max(price, tick_no) AS price_close,

@@ -41,6 +41,8 @@ SLICE_ROWS = Limit("spark.wickline.sliceRows", 250_000)
 BROADCAST_BYTES = Limit("spark.wickline.broadcastBytes", 64 * 1024 * 1024)
 # Rows that one Python task may hold in memory; larger problems are first reduced by Spark passes.
 TASK_ROWS = Limit("spark.wickline.taskRows", 1_000_000)
+# Input per micro-batch of the stream jobs whose results do not depend on where batches are cut.
+BATCH_BYTES = Limit("spark.wickline.batchBytes", 64 * 1024**3)
 # Products along one side of a dense matrix block.
 BLOCK_PRODUCTS = Limit("spark.wickline.blockProducts", 1024)
 

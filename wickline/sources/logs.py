@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from wickline.operators.positions import end_positions, unread_records
 from wickline.schemas import FEED_MESSAGES, STRING, TICK_LOG, record
+from wickline.session import BATCH_BYTES
 from wickline.sinks.folders import read_folders, write_once
 from wickline.sources import kafka
 from wickline.sources.tables import spread_small_file, table_path
@@ -27,15 +28,15 @@ class FeedSource:
     def stream(self, spark: SparkSession) -> DataFrame:
         if topic := kafka.KafkaTopic.at(self.location):
             return kafka.as_feed_messages(topic.stream(spark, "earliest"))
-        return _stream_parquet(spark, self.location, FEED_MESSAGES, self.max_files_per_batch)
+        limit = _batch_limit(spark, self.max_files_per_batch, in_portions=True)
+        return _stream_parquet(spark, self.location, FEED_MESSAGES, limit)
 
 
 @dataclass(frozen=True)
 class TickLogSource:
     """Tick records in Parquet, in JSON lines (`json_lines`), or in a `kafka://` topic.
 
-    `start` applies to a job's first run; afterwards the job's checkpoint decides. Without
-    `max_files_per_batch`, everything that is waiting forms one batch, in which nothing is late.
+    `start` applies to a job's first run; afterwards the job's checkpoint decides.
     """
 
     location: str
@@ -54,12 +55,17 @@ class TickLogSource:
         """The whole tick log of a data folder."""
         return cls(table_path(data_dir, "tick_log"))
 
-    def stream(self, spark: SparkSession, checkpoint: str) -> DataFrame:
+    def stream(self, spark: SparkSession, checkpoint: str, in_portions: bool = False) -> DataFrame:
+        """The records. By default all that wait form one batch, in which nothing is late.
+
+        Jobs that never call a tick late ask for them `in_portions`, to save progress as they go.
+        """
         if topic := kafka.KafkaTopic.at(self.location):
             return kafka.as_tick_log(topic.stream(spark, self.start))
+        limit = _batch_limit(spark, self.max_files_per_batch, in_portions)
         if self.json_lines:
-            return self._stream_lines(spark)
-        records = _stream_parquet(spark, self.location, TICK_LOG, self.max_files_per_batch)
+            return _stream_lines(spark, self.location, limit)
+        records = _stream_parquet(spark, self.location, TICK_LOG, limit)
         if self.start == "earliest":
             return records
         return unread_records(records, self._ends_at_first_start(spark, checkpoint))
@@ -70,33 +76,34 @@ class TickLogSource:
         write_once(ends, f"{checkpoint}/start", "positions")
         return read_folders(spark, f"{checkpoint}/start", ends.schema)
 
-    def _stream_lines(self, spark: SparkSession) -> DataFrame:
-        """Lines carry no position; a hash of the text orders ticks that share a millisecond."""
-        lines = _stream_files(
-            spark, self.location, "text", record(value=STRING), self.max_files_per_batch
-        )
-        return lines.select(
-            F.xxhash64("_metadata.file_name").alias("log_partition"),
-            F.xxhash64("value").alias("log_offset"),
-            F.col("_metadata.file_modification_time").alias("appended_at"),
-            F.col("value").alias("payload"),
-        )
+
+def _batch_limit(spark: SparkSession, max_files: int | None, in_portions: bool) -> dict[str, int]:
+    if max_files:
+        return {"maxFilesPerTrigger": max_files}
+    return {"maxBytesPerTrigger": BATCH_BYTES.of(spark)} if in_portions else {}
+
+
+def _stream_lines(spark: SparkSession, path: str, limit: dict[str, int]) -> DataFrame:
+    """Lines carry no position; a hash of the text orders ticks that share a millisecond."""
+    return _stream_files(spark, path, "text", record(value=STRING), limit).select(
+        F.xxhash64("_metadata.file_name").alias("log_partition"),
+        F.xxhash64("value").alias("log_offset"),
+        F.col("_metadata.file_modification_time").alias("appended_at"),
+        F.col("value").alias("payload"),
+    )
 
 
 def _stream_parquet(
-    spark: SparkSession, path: str, schema: StructType, max_files: int | None
+    spark: SparkSession, path: str, schema: StructType, limit: dict[str, int]
 ) -> DataFrame:
-    rows = _stream_files(spark, path, "parquet", schema, max_files).select(*schema.names)
+    rows = _stream_files(spark, path, "parquet", schema, limit).select(*schema.names)
     return spread_small_file(rows, path)
 
 
 def _stream_files(
-    spark: SparkSession, path: str, file_format: str, schema: StructType, max_files: int | None
+    spark: SparkSession, path: str, file_format: str, schema: StructType, limit: dict[str, int]
 ) -> DataFrame:
-    reader = spark.readStream.format(file_format).schema(schema).option("recursiveFileLookup", True)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
     if Folder(spark, path).is_file():
         # A file stream refuses the path of a single file, but accepts a pattern that matches it.
         path = re.sub(r"[^/]+$", r"{\g<0>}", path)
-    return reader.load(path)
+    return spark.readStream.load(path, file_format, schema, recursiveFileLookup=True, **limit)

@@ -9,11 +9,15 @@ from pyspark.sql import functions as F
 from wickline.sinks.folders import write_once
 
 
-def even_cuts(records: DataFrame, deliveries: int) -> list[int]:
-    """The arrival times, in epoch milliseconds, that cut a log into equally long deliveries."""
+def delivery_starts(records: DataFrame, deliveries: int, after_ms: int = 0) -> list[int]:
+    """Cut a log into equally long deliveries, from `after_ms` past its first arrival to its last.
+
+    Returns the arrival time at which each starts, in epoch milliseconds.
+    """
     arrival = F.unix_millis("appended_at")
     first, last = records.agg(F.zeroifnull(F.min(arrival)), F.zeroifnull(F.max(arrival))).first()
-    return [first + (last - first) * part // deliveries for part in range(1, deliveries)]
+    start = min(first + after_ms, last)
+    return [start + (last - start) * part // deliveries for part in range(deliveries)]
 
 
 def replay(records: DataFrame, landing: str, cuts_ms: Sequence[int]) -> Iterator[int]:

@@ -48,7 +48,7 @@ def feed_health_job(source: TickLogSource, table: PartitionedTable, checkpoint:
             tallies.append_new(new)
             table.replace_partitions(_health(tallies.read_partitions_of(new)))
 
-    decoded = ticks.decode(source.stream(table.spark, checkpoint))
+    decoded = ticks.decode(source.stream(table.spark, checkpoint, in_portions=True))
     writer = each_batch(decoded.select("appended_at", "product_id", "event_ms"), update)
     return StreamJob(table.spark, checkpoint, {"feed_health": writer})
 
@@ -68,7 +68,7 @@ def latest_quotes_job(source: TickLogSource, board: PartitionedTable, checkpoint
         market.range_position("price").alias("ind_vlty"),
     )
     quotes = (
-        ticks.log_ticks(source.stream(board.spark, checkpoint))
+        ticks.log_ticks(source.stream(board.spark, checkpoint, in_portions=True))
         .groupBy("product_id")
         .agg(F.max(quote).alias("newest"), F.count("*").alias("tick_count"))
         .select("product_id", "newest.*", "tick_count")

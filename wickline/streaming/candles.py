@@ -8,18 +8,12 @@ from pyspark.sql import functions as F
 from wickline.functions.timestamps import MINUTE_MS, floor_to
 from wickline.operators import ticks
 from wickline.operators.candles import finish, merged_measures, partial_candles, partial_measures
+from wickline.operators.ticks import ALLOWED_DISORDER_MS
 from wickline.schemas import CANDLE_KEY, DOUBLE, INT, LONG, record
 from wickline.sinks.candle_table import candle_table
 from wickline.sinks.partitioned import PartitionedTable
 from wickline.sources.logs import TickLogSource
-from wickline.streaming.job import (
-    ALLOWED_DISORDER_MS,
-    Batch,
-    StreamJob,
-    appended_to,
-    each_batch,
-    with_event_time,
-)
+from wickline.streaming.job import Batch, StreamJob, appended_to, each_batch, with_event_time
 
 GRAINS_MINUTES = (1, 5, 15)
 
@@ -67,7 +61,7 @@ def candle_job(
     candles = finish(closing_minutes(ticks.log_ticks(records, strict), disorder_ms))
     outputs = {"candles": appended_to(table, candles, lambda rows: rows.withColumns(stamps))}
     if bad_records and not strict:
-        bad = ticks.bad_records(ticks.decode(records))
+        bad = ticks.bad_records(records)
         outputs["bad_records"] = bad.writeStream.format("parquet").option("path", bad_records)
     return StreamJob(table.spark, checkpoint, outputs)
 
@@ -115,7 +109,7 @@ def revision_job(source: TickLogSource, table: PartitionedTable, checkpoint: str
     No window ever closes, so a state store would grow for ever. Instead the table's rows stay
     mergeable, and each names the last batch that went into it. Keep one checkpoint per table.
     """
-    stream = ticks.log_ticks(source.stream(table.spark, checkpoint))
+    stream = ticks.log_ticks(source.stream(table.spark, checkpoint, in_portions=True))
     writer = each_batch(stream, lambda rows, batch: revise_candles(table, rows, batch))
     return StreamJob(table.spark, checkpoint, {"candle_revisions": writer})
 

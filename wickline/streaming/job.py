@@ -11,18 +11,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from wickline.operators.ticks import ALLOWED_DISORDER_MS
 from wickline.session import is_local, overridden, prepare
 from wickline.sinks.folders import PARQUET_SETTINGS
 from wickline.sinks.partitioned import PartitionedTable
 
 logger = logging.getLogger(__name__)
 
-# How far behind the newest tick another may be before its window closes without it.
-ALLOWED_DISORDER_MS = 5000
 # A live job reads, writes and saves its progress this often.
 TRIGGER_SECONDS = 5.0
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+# A backlog keeps all of its windows open until its batch ends, which the heap need not hold.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 _POLL_SECONDS = 0.2
 
 
@@ -78,11 +83,12 @@ class StreamJob:
                 _report_late_rows(name, query)
 
     def _settings(self) -> dict[str, str]:
-        """On one machine, Spark's default of 200 state stores costs far more than the work."""
-        settings = dict(PARQUET_SETTINGS)
-        if is_local(self.spark) and self.spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
-            settings[_SHUFFLE_PARTITIONS] = str(self.spark.sparkContext.defaultParallelism)
-        return settings
+        """Defaults for what the session leaves unset. A query keeps those it started with."""
+        defaults = {**PARQUET_SETTINGS, **_STATE_ON_DISK}
+        if is_local(self.spark):
+            # On one machine, Spark's 200 state stores would cost far more than the work.
+            defaults["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
+        return {key: value for key, value in defaults.items() if not self.spark.conf.get(key, None)}
 
 
 def with_event_time(ticks: DataFrame, disorder_ms: int = ALLOWED_DISORDER_MS) -> DataFrame:

@@ -7,11 +7,11 @@ never pauses reaches its state store as a few rows rather than as all of its tic
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickline.operators.ticks import TICK_ORDER, log_ticks
+from wickline.operators.ticks import ALLOWED_DISORDER_MS, TICK_ORDER, log_ticks
 from wickline.schemas import DOUBLE, LONG, STRING, TIMESTAMP, record
 from wickline.sinks.partitioned import PartitionedTable, hourly
 from wickline.sources.logs import TickLogSource
-from wickline.streaming.job import ALLOWED_DISORDER_MS, StreamJob, appended_to, with_event_time
+from wickline.streaming.job import StreamJob, appended_to, with_event_time
 
 _BURST = record(
     product_id=STRING,

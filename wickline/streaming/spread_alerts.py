@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from wickline.functions import market
 from wickline.operators.series import Series, latest, total
-from wickline.operators.ticks import TICK_ORDER, log_ticks
+from wickline.operators.ticks import ALLOWED_DISORDER_MS, TICK_ORDER, log_ticks
 from wickline.schemas import DOUBLE, LONG, STRING, TIMESTAMP, record
 from wickline.sinks.folders import read_folders
 from wickline.sinks.partitioned import PartitionedTable, hourly
 from wickline.sources.logs import TickLogSource
 from wickline.storage import Folder, ScratchFolder, cached
-from wickline.streaming.job import ALLOWED_DISORDER_MS, Batch, StreamJob, each_batch
+from wickline.streaming.job import Batch, StreamJob, each_batch
 
 WIDE_BPS = 50.0
 RECOVERED_BPS = 25.0

@@ -71,23 +71,24 @@ def tick_table_job(
     With a consumer `group`, only what that group has not read is loaded, and its positions move
     past every record, skipped ones too, once the batch is stored.
     """
+    is_valid = F.col("status") == ticks.VALID
 
     def load(decoded: DataFrame, batch: Batch) -> None:
         with cached(decoded):
-            rows = ticks.tick_table_rows(ticks.valid_ticks(decoded))
+            rows = ticks.tick_table_rows(decoded.where(is_valid))
             rows = rows.withColumn("tick_date", utc_date(F.unix_millis("tick_time")))
             write_once(rows, table, batch.name, partition_by=["tick_date"])
-            bad = ticks.bad_records(decoded)
+            bad = decoded.where(~is_valid).select(*BAD_RECORD.names)
             if skipped := bad.count():
                 write_once(bad, bad_records, batch.name)
                 logger.warning("skipped %d bad records, kept in %s", skipped, bad_records)
             if group:
                 group.commit(decoded, batch)
 
-    records = source.stream(spark, checkpoint)
+    records = source.stream(spark, checkpoint, in_portions=True)
     if group:
         records = positions.unread_records(records, group.positions())
-    payload_if_bad = F.when(F.col("status") != ticks.VALID, F.col("payload"))
+    payload_if_bad = F.when(~is_valid, F.col("payload"))
     writer = each_batch(ticks.decode(records).withColumn("payload", payload_if_bad), load)
     return StreamJob(spark, checkpoint, {"tick_table": writer})
 
