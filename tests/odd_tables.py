@@ -1,4 +1,4 @@
-"""A small data folder that is dense in edge cases. All of it, corrupted text included, is made up."""
+"""A small data folder full of edge cases. All of it, corrupted text included, is made up."""
 
 import math
 from datetime import timedelta, timezone
@@ -38,6 +38,7 @@ def _sometimes(random: Random, chance: float, *faults: dict) -> dict:
 
 def _ticks(random: Random, count: int) -> list[dict]:
     """Times on a coarse grid across midnight, so that ties and exact boundaries are common."""
+    faults = [{"best_bid": NAN}, {"high_24h": INF}, {"volume_24h": 0.0}, {"low_24h": 200.0}]
     ticks, ms = [], -12 * MINUTE
     for _ in range(count):
         ms += random.choices([0, 5000, 30_000, 120_000], [50, 45, 4, 1])[0]
@@ -54,17 +55,17 @@ def _ticks(random: Random, count: int) -> list[dict]:
         }
         if product == "PEG-USD":
             price, fields["low_24h"], fields["high_24h"] = 1.0, 1.0, 1.0
-        fields |= _sometimes(
-            random, 0.05, {"best_bid": NAN}, {"high_24h": INF}, {"volume_24h": 0.0}, {"low_24h": 200.0}
-        )
+        fields |= _sometimes(random, 0.05, *faults)
         delay = random.choices([0, 1, 5000, 65_000, 400_000], [80, 6, 6, 6, 2])[0]
-        ticks += [rows.tick(ms - delay, price, product, **fields)] * random.choices([1, 2], [9, 1])[0]
+        copies = random.choices([1, 2], [9, 1])[0]
+        ticks += [rows.tick(ms - delay, price, product, **fields)] * copies
     return ticks
 
 
 def _archive(random: Random) -> list[dict]:
     burst = [rows.tick(0, 100 + random.randint(0, 8) / 8, LEADER) for _ in range(80)]
-    ticks = [t | _sometimes(random, 0.05, {"arrived_at": None}) for t in _ticks(random, 500) + burst]
+    ticks = _ticks(random, 500) + burst
+    ticks = [t | _sometimes(random, 0.05, {"arrived_at": None}) for t in ticks]
     return [t | {"seq": random.randrange(-(2**62), 2**62)} for t in ticks]
 
 
@@ -102,7 +103,7 @@ def _commits(_: Random) -> list[dict]:
 
 
 def _message(random: Random, number: int) -> str | None:
-    faults = [{"price": "0"}, {"price": ""}, {"best_bid": None}, {"low_24_h": ABSENT}, {"note": [1]}]
+    faults = [{"price": "0"}, {"price": ""}, {"best_bid": None}, {"low_24_h": ABSENT}, {"x": [1]}]
     tickers = [
         rows.ticker(
             product_id=random.choice(PRODUCTS),
@@ -143,7 +144,7 @@ def _letters(random: Random) -> list[dict]:
     letters = [
         {
             "raw_message": _message(random, number) or "",
-            "error_text": random.choice([None, "", ": x", " Bad Number : a: b", "bad number", "late"]),
+            "error_text": random.choice([None, "", ": x", " Bad Type : a: b", "bad type", "late"]),
             "failed_at": random.choice(times),
         }
         for number in range(50)
@@ -184,12 +185,13 @@ def _candles(random: Random) -> list[dict]:
             if product != "PEG-USD":
                 close *= math.exp(market[minute] * (place < 4) + random.gauss(0, 0.0015))
             position = random.choices([position, 0.1, 0.5, 0.9, 1.2, -0.1], [20, 1, 1, 1, 1, 1])[0]
+            latency_ms = random.choice([-1, 6, 6, 7, 60]) * 1000
             fields = {
                 "price_high": close * (1 + random.random() / 100),
                 "price_low": close * (1 - random.random() / 100),
                 "avg_spread": close * random.uniform(-0.001, 0.01),
                 "ind_vlty": position,
-                "inserted_at": rows.at((minute + 1) * MINUTE + random.choice([-1, 6, 6, 7, 60]) * 1000),
+                "inserted_at": rows.at((minute + 1) * MINUTE + latency_ms),
             }
             if position not in (0.1, 0.9) or not -30 <= minute < 25:
                 fields["ind_vlty"] += random.random() / 1000
@@ -215,6 +217,7 @@ def _inserts(random: Random) -> list[dict]:
         zone = timezone(timedelta(minutes=random.choice([0, 330, -480])))
         fields = {"window_start": rows.at(minute * MINUTE).astimezone(zone).isoformat()}
         fields |= _sometimes(random, 0.4, *faults)
-        requests.append(rows.request(minute, random.uniform(1, 9), random.choice(PRODUCTS), **fields))
+        close, product = random.uniform(1, 9), random.choice(PRODUCTS)
+        requests.append(rows.request(minute, close, product, **fields))
     requests = rows.numbered(requests, "request_id")
     return requests + requests[:15]

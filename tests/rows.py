@@ -58,7 +58,9 @@ def payload(of: dict, **fields) -> str:
     return json.dumps(_present(names | {name: of[name] for name in TICK_NUMBERS} | fields))
 
 
-def log_records(items: Iterable[dict | str | None], first: int = 0, partition: int = 0) -> list[dict]:
+def log_records(
+    items: Iterable[dict | str | None], first: int = 0, partition: int = 0
+) -> list[dict]:
     """Ticks, or any other payloads, as consecutive records of one partition."""
     records = [
         {"appended_at": item["arrived_at"], "payload": payload(item)}

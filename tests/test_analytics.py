@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, rows_of, sql_rows
 from tests.rows import candle, frame, quote, tick, write_table
-from wickline.analytics import prices, spreads
+from wickline.analytics import baselines, prices, spreads
 from wickline.analytics.range_bars import cut_by_range
 from wickline.operators.forest import maximum_spanning_forest
 from wickline.plans import candle_studies, tick_studies
@@ -55,13 +55,13 @@ def test_rsi_and_atr(spark, odd_data):
     for product, rows in grouped(sql_rows(odd_data, "current_candles", columns)).items():
         moves = np.array(
             [
-                (max(close - before, 0), max(before - close, 0), max(high, before) - min(low, before))
-                for (_, before, *_), (_, close, high, low) in pairwise(rows)
+                (max(close - last, 0), max(last - close, 0), max(high, last) - min(low, last))
+                for (_, last, *_), (_, close, high, low) in pairwise(rows)
             ]
         )
         first = moves[:14].mean(axis=0)
         smoothed = accumulate(moves[14:], lambda old, new: (13 * old + new) / 14, initial=first)
-        figures = [(100 * up / (up + down) if up + down else 50.0, atr) for up, down, atr in smoothed]
+        figures = [(100 * up / (up + down) if up + down else 50.0, r) for up, down, r in smoothed]
         figures = [(None, None)] * 14 + figures
         expected += [(product, row[0], *pair) for row, pair in zip(rows, figures)]
     assert_same_rows(candle_studies.rsi_atr(spark, odd_data), expected)
@@ -97,6 +97,7 @@ def test_normal_spreads(spark, any_limits):
     random = Random(7)
     samples = {
         "tailed": [round(random.gauss(5, 1), 1) for _ in range(200)] + [9.5, 12, 40, 900, -30],
+        "dense": [100 + random.paretovariate(3) / 1000 for _ in range(5000)] + [101],
         "even": list(range(20)),
         "constant": [0.3] * 30,
         "single": [2],
@@ -104,7 +105,7 @@ def test_normal_spreads(spark, any_limits):
     rows = [quote(n, bps, name) for name, found in samples.items() for n, bps in enumerate(found)]
     expected = []
     for product, values in samples.items():
-        kept, passes = values, -1
+        kept = values
         for passes in range(len(values)):
             mean, deviation = statistics.fmean(kept), float(statistics.pstdev(kept))
             inside = [value for value in kept if abs(value - mean) <= 3 * deviation + 1e-6]
@@ -113,7 +114,7 @@ def test_normal_spreads(spark, any_limits):
             kept = inside
         expected.append((product, mean, deviation, len(kept), len(values) - len(kept), passes))
     assert expected[0][-1] > 2
-    assert_same_rows(spreads.normal_spreads(frame(spark, "tick_archive", rows)), expected)
+    assert_same_rows(baselines.normal_spreads(frame(spark, "tick_archive", rows)), expected)
 
 
 def test_spanning_forest_with_ties_chains_and_islands(spark, any_limits):
@@ -157,8 +158,9 @@ def test_market_factors(spark, small_data, any_limits):
     check_factors(spark, small_data)
 
 
-def test_market_factors_of_two_products_that_move_as_one(spark, work, any_limits):
-    rows = [candle(n, scale * (10 + n % 3), f"P{scale}") for scale in (1, 2) for n in range(30)]
+@pytest.mark.parametrize("products", [2, 10])
+def test_market_factors_of_products_that_move_as_one(spark, work, tiny_limits, products):
+    rows = [candle(n, 2**p * (10 + n % 3), f"P{p}") for p in range(products) for n in range(30)]
     write_table(work, "candles", rows + [candle(n, 1, "PEG") for n in range(30)])
     check_factors(spark, work)
 
@@ -168,7 +170,9 @@ def test_similar_patterns_are_the_true_best(spark, medium_data, work, source):
     data_dir = medium_data if source == "recorded" else work
     lengths = {"thinly traded": [150, 90, 90, 12], "too few": [11, 10]}.get(source, [])
     rows = [
-        candle(n, 50 + (-1) ** p * (n // 9), f"P{p}") for p, end in enumerate(lengths) for n in range(end)
+        candle(n, 50 + (-1) ** p * (n // 9), f"P{p}")
+        for p, end in enumerate(lengths)
+        for n in range(end)
     ]
     write_table(work, "candles", rows)
 
@@ -183,7 +187,8 @@ def test_similar_patterns_are_the_true_best(spark, medium_data, work, source):
     latest = dict(list(patterns))
     assert list(found) == list(latest)
     for product, end in latest.items():
-        rivals = {key: v @ patterns[product, end] for key, v in patterns.items() if key[0] != product}
+        query = patterns[product, end]
+        rivals = {key: other @ query for key, other in patterns.items() if key[0] != product}
         best = sorted(rivals.values(), reverse=True)[:5]
         assert [row[:2] for row in found[product]] == [(n + 1, end) for n in range(len(best))]
         assert [row[4] for row in found[product]] == pytest.approx(best)

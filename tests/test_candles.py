@@ -40,7 +40,7 @@ def test_candles_of_hand_made_ticks_for_any_range_of_positions(spark, step):
 
 
 def test_an_unsound_newest_row_hides_its_older_copies(spark):
-    rows = [candle(0, 1), candle(0, 2, ind_vlty=None), candle(1, 3), candle(1, 4, ind_vlty=math.nan)]
+    rows = [candle(0, 1), candle(0, 2, ind_vlty=None), candle(1), candle(1, ind_vlty=math.nan)]
     current = candles.current_candles(frame(spark, "candles", rows))
     assert current.select("price_close", "ind_vlty").collect() == [(2.0, None)]
 

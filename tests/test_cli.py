@@ -14,8 +14,8 @@ def wickline(command):
 
 def test_a_deployment_from_feed_to_lookup(spark, work):
     texts = [
-        rows.message(rows.ticker(price=str(minute + 1)), timestamp=rows.at(minute * MINUTE).isoformat())
-        for minute in range(4)
+        rows.message(rows.ticker(price=str(n + 1)), timestamp=rows.at(n * MINUTE).isoformat())
+        for n in range(4)
     ]
     write_table(work, "feed_messages", rows.feed_rows(texts))
     write_table(work, "catalog_pages", [rows.page(0, rows.product("AAA-USD"))])
@@ -42,7 +42,8 @@ def test_a_deployment_from_feed_to_lookup(spark, work):
 def test_a_plan_takes_typed_parameters(spark, work, capsys):
     write_table(work, "candles", [rows.candle(0, 111, "B"), rows.candle(1, 222, "B")])
     wickline(
-        f"run candles_by_product_and_time --data {work} --set product_id B --set end 2025-03-10T00:01"
+        f"run candles_by_product_and_time --data {work}"
+        " --set product_id B --set end 2025-03-10T00:01"
     )
     shown = capsys.readouterr().out
     assert "111.0" in shown and "222.0" not in shown

@@ -6,6 +6,7 @@ from tests.rows import ABSENT, ORIGIN_MS, event, feed_rows, frame, message, tick
 from wickline.operators import feed
 
 GOOD = message()
+NO_NUMBERS = ["", "1d", "NaN", "inf", "0x1p3", "1_000", "1,5", "1 2", "1e999", "1\n", "٣", True]
 
 CASES = {
     "plain": (GOOD, "accepted"),
@@ -56,7 +57,7 @@ CASES = {
     "type before number": (message(events=[event(ticker(price=""), type="UPDATE")]), "bad_type"),
     **{
         f"price {value!r}": (message(ticker(price=value, best_ask="0")), "bad_number")
-        for value in ["", "1d", "NaN", "Infinity", "0x1p3", "1_000", "1,5", "1e999", "1\n", "٣", True]
+        for value in NO_NUMBERS
     },
     "huge bare number": (GOOD.replace('"100"', "1e999"), "bad_number"),
     "zero": (message(ticker(volume_24_h="-0.0")), "non_positive"),

@@ -19,7 +19,8 @@ from wickline.sources.tables import read_current_candles
 def last_day_returns(data_dir):
     last_day = max(sql_rows(data_dir, "current_candles", "window_start"))[0].date()
     returns = sql_rows(data_dir, "minute_returns")
-    return [[row for row in returns if (row[1].date() == last_day) == want] for want in (True, False)]
+    tested = [row for row in returns if row[1].date() == last_day]
+    return tested, [row for row in returns if row[1].date() < last_day]
 
 
 def test_spread_forecast_beats_the_previous_minute(spark, medium_data):
@@ -53,10 +54,10 @@ def test_volatility_forecast_beats_the_products_usual_move(spark, medium_data):
 @pytest.mark.parametrize("case", ["spread_forecast", "direction_forecast", "volatility_forecast"])
 def test_forecasts_cannot_see_their_own_minute_or_later_ones(side_by_side, odd_data, case):
     def check(spark, name):
-        start = F.col("window_start")
+        product, start = F.col("product_id"), F.col("window_start")
         candles = read_current_candles(spark, odd_data).where(start < at(1440 * MINUTE))
-        unseen = (F.col("product_id") == "BBB-USD") & (start >= at(0))
-        candles = candles.withColumn("product_id", F.when(unseen, "NEW").otherwise(F.col("product_id")))
+        unseen = (product == "BBB-USD") & (start >= at(0))
+        candles = candles.withColumn("product_id", F.when(unseen, "NEW").otherwise(product))
         factor = F.when(start >= at(12 * MINUTE), 3).otherwise(1)
         changed = candles.withColumns({c: F.col(c) * factor for c in ("price_close", "avg_spread")})
         before, after = (
@@ -64,7 +65,7 @@ def test_forecasts_cannot_see_their_own_minute_or_later_ones(side_by_side, odd_d
             for version in (candles, changed.repartition(5))
         )
         assert all(map(math.isfinite, before.values())) and "NEW" in dict(list(before))
-        assert {key[1] > naive(12 * MINUTE) for key in before if before[key] != after[key]} == {True}
+        assert min(key[1] for key in before if before[key] != after[key]) > naive(12 * MINUTE)
 
     side_by_side(check)
 

@@ -39,7 +39,9 @@ def test_json_is_parsed_once_without_shuffle_or_python(spark, small_data):
         assert not re.search("Exchange|Python", " ".join(steps_of(filtered)))
 
 
-@pytest.mark.parametrize("name", ["dashboard_top_five", "balanced_tick_sample", "frequent_price_levels"])
+@pytest.mark.parametrize(
+    "name", ["dashboard_top_five", "balanced_tick_sample", "frequent_price_levels"]
+)
 def test_top_lists_are_cut_before_their_shuffle(spark, small_data, name):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(PLANS[name](spark, small_data)))
 

@@ -41,8 +41,8 @@ def plain_window(of):
 
 @pytest.mark.parametrize("include_own_row", [True, False])
 def test_running_folds(points, sliced, include_own_row):
-    value = F.col("value")
-    frame = plain_window(sliced).rowsBetween(Window.unboundedPreceding, 0 if include_own_row else -1)
+    value, last = F.col("value"), 0 if include_own_row else -1
+    frame = plain_window(sliced).rowsBetween(Window.unboundedPreceding, last)
     folds = [series.total, series.greatest, series.least, series.latest]
     assert_same_rows(
         sliced.running(include_own_row, **{fold.__name__: fold(value) for fold in folds}).rows,
@@ -74,7 +74,7 @@ def test_a_burst_within_one_instant_is_spread_over_slices(points, tiny_limits):
 def test_decayed_sums_follow_the_recurrence_through_long_and_short_slices(spark):
     random = Random(4)
     terms = [1e9, *(random.uniform(-1, 1) for _ in range(1500))]
-    rows = spark.createDataFrame([("k", *row) for row in enumerate(terms)], "key string, n int, x double")
+    rows = spark.createDataFrame(list(enumerate(terms)), ["n", "x"]).withColumn("key", F.lit("k"))
     span = F.when(F.col("n") < 40, F.col("n")).otherwise(40 + F.floor(F.col("n") / 700))
     decays = {"fast": 0.05, "slow": 0.99}
     summed = decayed_sums(

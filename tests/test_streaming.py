@@ -1,4 +1,4 @@
-"""Stream jobs across stops, restarts, crashes and late ticks. Broken input is made up for the tests."""
+"""Stream jobs across restarts, crashes and late ticks. Broken input is made up for the tests."""
 
 import json
 from datetime import UTC, datetime, timedelta
@@ -96,7 +96,7 @@ def a_minute_closes_five_seconds_after_its_end_and_then_drops_ticks(spark, work)
     late = [tick(20_000, 100), tick(30_000, 5, "NEW-USD")]
     assert after(*late, tick(61_000, 19), tick(125_000)) == [(9, 12, 12), (19, 21, 21)]
     set_aside = read_folders(spark, f"{work}/bad_records", BAD_RECORD)
-    assert set_aside.select("log_offset", "payload", "status").collect() == [(2, "junk", "undecodable")]
+    assert set_aside.drop("appended_at").collect() == [(0, 2, "junk", "undecodable")]
 
 
 def a_strict_job_fails_on_a_bad_record(spark, work):
@@ -203,7 +203,8 @@ def dead_letters_keep_their_text_and_are_written_once(spark, work):
 def the_whole_system_adds_nothing_without_new_messages(spark, work):
     times = [rows.at(ms).isoformat() for ms in (0, MINUTE, 3 * MINUTE)]
     both = rows.ticker(), rows.ticker(product_id="OTHER-USD")
-    write_table(work, "feed_messages", rows.feed_rows(rows.message(*both, timestamp=t) for t in times))
+    texts = [rows.message(*both, timestamp=time) for time in times]
+    write_table(work, "feed_messages", rows.feed_rows(texts))
     write_table(work, "catalog_pages", [rows.page(0, rows.product("AAA-USD"))])
     feed.feed_to_dashboard(spark, work, work)
     written = set(Path(work).rglob("part-*"))

@@ -100,7 +100,7 @@ def test_a_batch_is_written_once_and_a_failed_one_leaves_nothing(spark, work):
 
 def test_strict_inserts_keep_the_refusal_and_apply_nothing(spark, work):
     write_table(work, "candle_inserts", [request(0), request(1, window_end="soon")])
-    with pytest.raises(tables.RefusedRequestError, match="1 was refused: bad_timestamp in window_end"):
+    with pytest.raises(tables.RefusedRequestError, match="1 .* bad_timestamp in window_end"):
         upkeep.candle_insert_check(spark, work, work, strict=True)
     inserted = tables.candle_table(spark, f"{work}/inserted_candles")
     assert closes(inserted) == []
@@ -141,7 +141,8 @@ def history_merged_in_steps_equals_a_full_build(spark, data_dir, work):
 
 def letters_are_replayed_once_and_failures_kept(spark, data_dir, work):
     feed.dead_letter_replay(spark, data_dir, work)
-    assert_matches_sql(feed.dead_letter_replay(spark, data_dir, work), data_dir, "dead_letter_replay")
+    published = feed.dead_letter_replay(spark, data_dir, work)
+    assert_matches_sql(published, data_dir, "dead_letter_replay")
     errors = sql_rows(data_dir, "message_shapes", "origin, id, shape_error")
     errors += sql_rows(data_dir, "judged_tickers", "origin, id, ticker_error")
     failing = {(number,) for origin, number, error in errors if origin == "letters" and error}

@@ -71,13 +71,14 @@ def price_paths(ticks: DataFrame) -> DataFrame:
     A row holds all prices of its product and minute, so its size follows the busiest minute.
     """
     prices, steps = F.col("prices"), F.size("prices") - 1
-    moves = F.zip_with(F.slice(prices, 2, steps), F.slice(prices, 1, steps), lambda b, a: F.abs(b - a))
+    moves = F.zip_with(F.slice(prices, 1, steps), F.slice(prices, 2, steps), lambda a, b: b - a)
+    length = F.aggregate(moves, F.lit(0.0), lambda so_far, move: so_far + F.abs(move))
     net_move = F.abs(F.element_at(prices, -1) - F.element_at(prices, 1))
     minute = bucket_start(F.col("event_ms"), MINUTE_MS).alias("window_start")
     return (
         only_valid(ticks)
         .groupBy("product_id", minute)
         .agg(F.sort_array(F.collect_list(F.struct(*TICK_ORDER, "price")))["price"].alias("prices"))
-        .withColumn("path_length", F.aggregate(moves, F.lit(0.0), lambda length, move: length + move))
+        .withColumn("path_length", length)
         .withColumn("efficiency", F.try_divide(net_move, "path_length"))
     )

@@ -22,7 +22,7 @@ _EDGE = "product_a string, product_b string, correlation double, shared_minutes
 
 
 def market_index(candles: DataFrame) -> DataFrame:
-    """Per minute, how many products rose and fell, and an equal-weighted index that starts at 100."""
+    """Per minute, how many products rose and fell, and an equal-weighted index based at 100."""
     change = F.col("log_return")
     breadth = (
         minute_returns(candles)
@@ -49,7 +49,8 @@ def leader_beta(
     leads = (
         minute_returns(candles.where(is_leader))
         .withColumn("lag_minutes", F.explode(F.lit(list(lags))))
-        .select(F.timestamp_micros(followed_at).alias("window_start"), "lag_minutes", own.alias("lead"))
+        .withColumn("window_start", F.timestamp_micros(followed_at))
+        .select("window_start", "lag_minutes", own.alias("lead"))
     )
     covariance = F.when(F.min(lead) < F.max(lead), F.covar_pop(own, lead))
     correlation = F.try_divide(covariance, F.stddev_pop(own) * F.stddev_pop(lead))

@@ -27,7 +27,7 @@ _TOLERANCE = 5e-4
 def market_factors(candles: DataFrame, count: int = 3, min_returns: int = 20) -> DataFrame:
     """Each product's loading on the `count` leading factors, and the share that each explains.
 
-    While C is no larger than one matrix block, Spark computes it in a single pass. With more
+    While C is at most two matrix blocks wide, Spark computes it in a single pass. With more
     products C is never formed, and its eigenvectors are found by subspace iteration.
     """
     change = F.col("log_return")
@@ -41,13 +41,15 @@ def market_factors(candles: DataFrame, count: int = 3, min_returns: int = 20) ->
     scores = returns.join(products, "product_id").select(
         "product_id", "window_start", ((change - F.col("mean")) / F.col("sd")).alias("z")
     )
-    if size <= BLOCK_PRODUCTS.of(candles.sparkSession):
+    if size <= 2 * BLOCK_PRODUCTS.of(candles.sparkSession):
         return _solve_directly(scores, min(count, size))
     width = min(count + _SPARE_VECTORS, size)
     return _solve_by_iteration(materialize(scores), products, min(count, size), width, trace)
 
 
 def _solve_directly(scores: DataFrame, count: int) -> DataFrame:
+    """The caller has checked that all tiles of C together fit in one task."""
+
     def flattened(tile: Tile) -> pd.DataFrame:
         return pd.DataFrame([(tile.left, tile.right, tile.cross.ravel())])
 
@@ -75,14 +77,15 @@ def _solve_directly(scores: DataFrame, count: int) -> DataFrame:
 def _solve_by_iteration(
     scores: DataFrame, products: DataFrame, count: int, width: int, trace: float
 ) -> DataFrame:
-    """The basis V and its image W = CV stay distributed; only their inner products are collected."""
+    """The basis V and its image W = CV stay distributed; only inner products are collected."""
     v, w = ([f"{letter}{i}" for i in range(width)] for letter in "vw")
     basis = products.select(
         "product_id", *[(F.xxhash64("product_id", F.lit(name)) / 2.0**63).alias(name) for name in v]
     )
     while True:
         basis = lookup_side(basis)
-        both = materialize(_times_gram(scores, basis, v).toDF("product_id", *w).join(basis, "product_id"))
+        image = _times_gram(scores, basis, v).toDF("product_id", *w)
+        both = materialize(image.join(basis, "product_id"))
         inner, sums = _inner_products(both, [*v, *w])
 
         # The best approximations to eigenvectors within the span of V are V @ mix.

@@ -85,7 +85,7 @@ def macd(candles: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9) ->
 
 
 def rsi_atr(candles: DataFrame, length: int = 14) -> DataFrame:
-    """Wilder's relative strength index and average true range; null for the first `length` candles."""
+    """Wilder's relative strength index and average true range, once `length` moves are known."""
     close, previous, wait = F.col("price_close"), F.col("previous"), F.col("wait")
     decay = (length - 1) / length
 

@@ -108,12 +108,13 @@ def _grid_coordinates(axes: Sequence[str], radius: float) -> list[Column]:
 
 
 def _cells_in_reach(queries: DataFrame, radius: float) -> DataFrame:
-    """Along each axis only the nearer wall can be within reach; a bit says whether it is crossed."""
+    """On each axis only the nearer wall can be in reach; one bit says whether it is crossed."""
     indexes, squared_gaps = [], []
     for bit, coordinate in enumerate(_grid_coordinates(_QUERY_AXES, radius)):
         is_crossed = F.getbit("walls", F.lit(bit))
         off_centre = coordinate - F.floor(coordinate) - 0.5
-        indexes.append(F.floor(coordinate) + F.when(off_centre < 0, -is_crossed).otherwise(is_crossed))
+        step = F.when(off_centre < 0, -is_crossed).otherwise(is_crossed)
+        indexes.append(F.floor(coordinate) + step)
         squared_gaps.append(is_crossed * (0.5 - F.abs(off_centre)) ** 2)
     return (
         queries.withColumn("walls", F.explode(F.sequence(F.lit(0), F.lit(2**PATTERN_MINUTES - 1))))

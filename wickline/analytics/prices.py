@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from wickline.functions.logic import computed_once
@@ -25,20 +25,23 @@ def price_spikes(
     """
     price, nearby = F.col("price"), F.col("nearby")
 
-    def around(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        # A spike is far from one of its neighbours, and all its neighbours have both in this frame.
-        wide = window.rowsBetween(-2 * reach, 2 * reach)
+    def suspects_with_neighbours(rows: DataFrame, window: WindowSpec) -> DataFrame:
+        # A spike is far from at least one neighbour. Each of its neighbours has both of these
+        # within twice the reach, so dropping the smooth stretches leaves them all in place.
+        near, wide = (window.rowsBetween(-n, n) for n in (reach, 2 * reach))
+        is_high = price >= (1 + threshold) * F.min(price).over(near)
+        is_low = price <= (1 - threshold) * F.max(price).over(near)
         is_rough = F.max(price).over(wide) >= (1 + threshold) * F.min(price).over(wide)
-        others = [
+        sides = [
             F.collect_list(F.struct("event_ms", price)).over(window.rowsBetween(*side))
             for side in ((-reach, -1), (1, reach))
         ]
-        close = window.rowsBetween(-reach, reach)
-        is_suspect = (price >= (1 + threshold) * F.min(price).over(close)) | (
-            price <= (1 - threshold) * F.max(price).over(close)
+        return (
+            rows.withColumns({"is_rough": is_rough, "is_suspect": is_high | is_low})
+            .where("is_rough")
+            .withColumn("nearby", F.concat(*sides))
+            .where("is_suspect")
         )
-        rough = rows.withColumns({"is_rough": is_rough, "is_suspect": is_suspect}).where("is_rough")
-        return rough.withColumn("nearby", F.concat(*others)).where("is_suspect")
 
     recent = F.filter(nearby, lambda n: F.abs(n["event_ms"] - F.col("event_ms")) <= within_ms)
     count = F.size(nearby)
@@ -46,7 +49,7 @@ def price_spikes(
     identity = ["seq", "product_id", "event_ms", "price"]
     return (
         tick_series(ticks, "price")
-        .padded(around, before=reach, after=reach)
+        .padded(suspects_with_neighbours, before=reach, after=reach)
         .rows.select(*identity, computed_once(F.sort_array(recent["price"]).alias("nearby")))
         .select(
             *identity,
@@ -66,7 +69,7 @@ def frequent_levels(ticks: DataFrame, min_percent: float = 2, min_ticks: int = 5
     keys = ["product_id", "tick_date"]
     dated = only_valid(ticks).withColumn("tick_date", utc_date(F.col("event_ms")))
     levels = dated.groupBy(*keys, "price").agg(F.count("*").alias("level_ticks"))
-    days = dated.groupBy(*keys).agg(F.count("*").alias("tick_count"))
+    days = levels.groupBy(*keys).agg(F.sum("level_ticks").alias("tick_count"))
     return (
         top_k(levels, keys, [F.desc("level_ticks"), "price"], math.ceil(100 / min_percent))
         .join(days.where(F.col("tick_count") >= min_ticks), keys)

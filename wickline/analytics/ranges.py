@@ -1,6 +1,6 @@
 """The 24-hour range: recomputed from candles, and what a price's place in it goes with."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -24,7 +24,7 @@ def rolling_day_range(candles: DataFrame) -> DataFrame:
     so_far = day.orderBy("time_of_day").rowsBetween(Window.unboundedPreceding, 0)
     later = day.orderBy(F.desc("time_of_day"), "days_ago").rowsBetween(Window.unboundedPreceding, 0)
 
-    def both(aggregate, column: str) -> list[Column]:
+    def both(aggregate: Callable[[Column], Column], column: str) -> list[Column]:
         return [
             aggregate(F.when(is_today, F.col(column))).over(so_far),
             aggregate(F.when(~is_today, F.col(column))).over(later),
@@ -57,9 +57,9 @@ def extreme_runs(
 ) -> DataFrame:
     """Unbroken runs of minutes in which a product stayed at one end of its 24-hour range."""
     position, side = F.col("ind_vlty"), F.col("side")
-    extremes = candles.select(
-        *CANDLE_KEY, position, F.when(position >= high, "high").when(position <= low, "low").alias("side")
-    ).where(side.isNotNull())
+    end = F.when(position >= high, "high").when(position <= low, "low")
+    extremes = candles.select(*CANDLE_KEY, position, end.alias("side")).where(side.isNotNull())
+    furthest = F.when(side == "high", F.max(position)).otherwise(F.min(position))
     marked = with_nearby(
         extremes, lambda window: {"opens": ~side.eqNullSafe(at_minute(side, window, -1))}, back=1
     )
@@ -70,7 +70,7 @@ def extreme_runs(
         .agg(
             F.max("window_start").alias("last_start"),
             F.count("*").alias("candle_count"),
-            F.when(side == "high", F.max(position)).otherwise(F.min(position)).alias("extreme_position"),
+            furthest.alias("extreme_position"),
         )
         .where(F.col("candle_count") >= min_candles)
         .select("product_id", "run_start", "last_start", "side", "candle_count", "extreme_position")

@@ -29,7 +29,7 @@ def realized_volatility(candles: DataFrame) -> DataFrame:
 
 
 def max_drawdown(candles: DataFrame) -> DataFrame:
-    """Each product's deepest fall from a running peak within a day; of equal falls, the earliest."""
+    """Each product's deepest fall from a running peak in a day; of equal falls, the earliest."""
     keys = ["product_id", "candle_date"]
     so_far = Window.partitionBy(*keys).orderBy("window_start")
     earliness = (-F.unix_micros("window_start")).alias("earliness")
@@ -61,7 +61,8 @@ def tail_risk(candles: DataFrame, tail_percent: int = 5, min_returns: int = 20)
         .where(count >= min_returns)
         .withColumn("tail_mean", F.least(F.col("tail_sum") / tail_size(count), "tail"))
     )
-    by_risk = Series.by_size(tails, [], ["tail_mean", "product_id"], magnitude_cell(F.col("tail_mean")))
+    span = magnitude_cell(F.col("tail_mean"))
+    by_risk = Series.by_size(tails, [], ["tail_mean", "product_id"], span)
     return by_risk.numbered("rank_no").rows.select(
         "product_id",
         count.alias("return_count"),

@@ -1,37 +1,26 @@
-"""The distribution of relative spreads: exact profiles, sketched quantiles and clipped baselines."""
+"""The distribution of relative spreads: exact profiles and sketched quantiles."""
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickline.functions.market import spread_bps
 from wickline.functions.timestamps import floor_div, utc_date, utc_hour_of_day
-from wickline.operators.joins import lookup_side
 from wickline.operators.ranking import order_statistics
 from wickline.operators.ticks import only_valid
-from wickline.session import TASK_ROWS
-from wickline.storage import materialize
 
 # An estimated quantile's rank is off by at most one part in this many.
 _SKETCH_ACCURACY = 2000
-# Keeps rounding error from making outliers of a constant spread.
-_CLIP_SLACK_BPS = 1e-6
-_BASELINE = (
-    "product_id string, mean_bps double, stddev_bps double, "
-    "kept_count long, removed_count long, round_count int"
-)
 
 
 def liquidity_profile(ticks: DataFrame) -> DataFrame:
     """Mean, exact median and greatest spread by product and hour of the day, with subtotals."""
-    level = F.col("group_level")
+    level, hour = F.col("group_level"), utc_hour_of_day(F.col("event_ms"))
     spreads = (
         only_valid(ticks)
         .select("product_id", "event_ms", spread_bps().alias("bps"))
         .withColumn("group_level", F.explode(F.lit(["product_hour", "product", "hour", "all"])))
         .withColumn("product_id", F.when(level.startswith("product"), F.col("product_id")))
-        .withColumn("hour_of_day", F.when(level.endswith("hour"), utc_hour_of_day(F.col("event_ms"))))
+        .withColumn("hour_of_day", F.when(level.endswith("hour"), hour))
     )
     keys = ["group_level", "product_id", "hour_of_day"]
     middles = order_statistics(
@@ -51,7 +40,7 @@ def liquidity_profile(ticks: DataFrame) -> DataFrame:
 
 
 def spread_quantiles(ticks: DataFrame) -> DataFrame:
-    """The median and tail of each product's spread per day, from sketches that merge across tasks."""
+    """The median and tail of each product's spread per day, from mergeable sketches."""
     percents = (50, 90, 99)
     estimates = F.percentile_approx(spread_bps(), [p / 100 for p in percents], _SKETCH_ACCURACY)
     days = only_valid(ticks).groupBy("product_id", utc_date(F.col("event_ms")).alias("tick_date"))
@@ -59,86 +48,3 @@ def spread_quantiles(ticks: DataFrame) -> DataFrame:
         F.count("*").alias("tick_count"),
         *[estimates[i].alias(f"p{percent}_bps") for i, percent in enumerate(percents)],
     )
-
-
-def normal_spreads(ticks: DataFrame, sigmas: float = 3.0) -> DataFrame:
-    """Each product's spread after removing values beyond `sigmas` again and again until none is.
-
-    Ticks are first reduced to counts of distinct values. A product whose values fit in a task is
-    finished there; the others are clipped by one aggregation over the cluster per pass.
-    """
-    values = materialize(
-        only_valid(ticks)
-        .groupBy("product_id", spread_bps().alias("bps"))
-        .agg(F.count("*").alias("ticks"))
-    )
-    large = lookup_side(
-        values.groupBy("product_id")
-        .agg(F.count("*").alias("values"), F.sum("ticks").alias("all_ticks"))
-        .where(F.col("values") > TASK_ROWS.of(ticks.sparkSession))
-    )
-    baselines = (
-        values.join(large, "product_id", "left_anti")
-        .groupBy("product_id")
-        .applyInPandas(lambda rows: _clip_in_memory(rows, sigmas), _BASELINE)
-    )
-    if large.isEmpty():
-        return baselines
-    large_values = materialize(values.join(large, "product_id", "left_semi"))
-    return baselines.unionByName(_clip_in_passes(large_values, large, sigmas))
-
-
-def _clip_in_memory(rows: pd.DataFrame, sigmas: float) -> pd.DataFrame:
-    order = np.argsort(rows["bps"].to_numpy())
-    values, ticks = rows["bps"].to_numpy()[order], rows["ticks"].to_numpy()[order]
-    all_ticks, passes = ticks.sum(), 0
-    while True:
-        mean = np.average(values, weights=ticks)
-        deviation = np.sqrt(np.average((values - mean) ** 2, weights=ticks))
-        is_outlier = np.abs(values - mean) > sigmas * deviation + _CLIP_SLACK_BPS
-        if not is_outlier.any():
-            counts = ticks.sum(), all_ticks - ticks.sum(), passes
-            return pd.DataFrame([(rows["product_id"].iat[0], mean, deviation, *counts)])
-        values, ticks, passes = values[~is_outlier], ticks[~is_outlier], passes + 1
-
-
-def _clip_in_passes(values: DataFrame, products: DataFrame, sigmas: float) -> DataFrame:
-    """The kept values always form an interval, so a pass only has to narrow its two bounds."""
-    bps, ticks, mean = F.col("bps"), F.col("ticks"), F.col("mean_bps")
-    # Moments are taken around the previous mean, where they lose no precision.
-    shift = F.sum(ticks * (bps - mean)) / F.sum(ticks)
-    variance = F.sum(ticks * (bps - mean) ** 2) / F.sum(ticks) - shift**2
-    reach = sigmas * F.col("stddev_bps") + _CLIP_SLACK_BPS
-
-    unfinished = products.withColumns(
-        {
-            "low": F.lit(float("-inf")),
-            "high": F.lit(float("inf")),
-            "mean_bps": F.lit(0.0),
-            "round_count": F.lit(-1),
-        }
-    )
-    finished = None
-    while not unfinished.isEmpty():
-        measured = lookup_side(
-            values.join(unfinished, "product_id")
-            .where(bps.between(F.col("low"), F.col("high")))
-            .groupBy("product_id", "all_ticks")
-            .agg(
-                (F.max(mean) + shift).alias("mean_bps"),
-                F.sqrt(F.greatest(variance, F.lit(0.0))).alias("stddev_bps"),
-                F.sum(ticks).alias("kept_count"),
-                (F.max("round_count") + 1).alias("round_count"),
-                F.min(bps).alias("least"),
-                F.max(bps).alias("greatest"),
-            )
-            .withColumn("low", F.greatest("least", mean - reach))
-            .withColumn("high", F.least("greatest", mean + reach))
-        )
-        is_narrowed = (F.col("low") > F.col("least")) | (F.col("high") < F.col("greatest"))
-        unfinished, done = measured.where(is_narrowed), measured.where(~is_narrowed)
-        finished = done if finished is None else finished.union(done)
-    removed_count = (F.col("all_ticks") - F.col("kept_count")).alias("removed_count")
-    return finished.select(
-        "product_id", "mean_bps", "stddev_bps", "kept_count", removed_count, "round_count"
-    )

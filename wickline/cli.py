@@ -46,8 +46,8 @@ def archive(options: Options) -> None:
 def candles(options: Options) -> None:
     """Append final one-minute candles from the tick log to the candle table."""
     table = candle_table(_session(), options.table)
-    job = candle_job(_log(options), table, options.checkpoint, _bad_records(options), options.strict)
-    _run(job, options)
+    outputs = table, options.checkpoint, _bad_records(options)
+    _run(candle_job(_log(options), *outputs, options.strict), options)
 
 
 def load_ticks(options: Options) -> None:
@@ -166,11 +166,11 @@ def _table_option(parser: argparse.ArgumentParser) -> None:
 
 
 def _bad_records_option(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--bad-records", help="where they are set aside; default: TABLE_bad_records")
+    parser.add_argument("--bad-records", help="where they are kept; default: TABLE_bad_records")
 
 
 def _output_option(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--output", help="a new folder for the result; default: show its first rows")
+    parser.add_argument("--output", help="a new folder for the result; default: show some rows")
 
 
 def _session() -> SparkSession:

@@ -22,7 +22,8 @@ def sum_of(terms: Iterable[Column]) -> Column:
 
 def dot(columns: Iterable[str], weights: Iterable[float]) -> Column:
     """The sum of the named columns, each times its weight."""
-    return sum_of(F.col(name) * float(weight) for name, weight in zip(columns, weights, strict=True))
+    terms = zip(columns, weights, strict=True)
+    return F.expr(" + ".join(f"`{name}` * double('{float(weight)}')" for name, weight in terms))
 
 
 def is_finite(value: Column) -> Column:

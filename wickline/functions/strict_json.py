@@ -94,7 +94,7 @@ def is_unsigned(value: Column, max_digits: int) -> Column:
 
 
 def expose_negative_zero(text: Column) -> Column:
-    """Rewrite `-0`, whose sign parsing would lose, as `-1`. Strings change too; validity does not."""
+    """Rewrite `-0`, whose sign parsing would lose, as `-1`. Strings may change; validity cannot."""
     return F.regexp_replace(text, r"(?<![eE])-0(?![\d.eE])", "-1")
 
 

@@ -1,5 +1,5 @@
 """Models learned from ticks and candles.
 
-Every fit is a series of Spark aggregations over all rows. Only sufficient statistics of a fixed
-size are collected, and they are rounded so that the same input gives the same model.
+Every fit is a series of Spark aggregations over all rows. What is collected has a fixed size, and
+is rounded so that the order in which tasks finish does not show in a model.
 """

@@ -12,6 +12,7 @@ from wickline.storage import materialize
 
 # Each feature with its least scale, which keeps a pegged product's scores finite.
 _LEAST_SCALES = {"step": 0.5, "spread": 0.5, "pace": 0.25}
+_QUANTILES = [0.05, 0.5, 0.95]
 # The distance from the median to the 5th or 95th percentile of a normal distribution, in sigmas.
 _TAIL_SIGMAS = 1.645
 
@@ -35,7 +36,7 @@ def anomaly_scores(ticks: DataFrame, threshold: float = 8.0) -> DataFrame:
     series = tick_series(ticks, "price", spread_bps().alias("spread"))
     measured = materialize(series.with_neighbours(features, before=1).rows)
     usual = measured.groupBy("product_id").agg(
-        *[F.percentile_approx(name, [0.05, 0.5, 0.95]).alias(f"usual_{name}") for name in _LEAST_SCALES]
+        *[F.percentile_approx(name, _QUANTILES).alias(f"usual_{name}") for name in _LEAST_SCALES]
     )
     scores = {f"{name}_score": _robust_score(name) for name in _LEAST_SCALES}
     return (

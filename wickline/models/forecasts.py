@@ -108,7 +108,10 @@ def volatility_forecast(candles: DataFrame) -> DataFrame:
     habits = (
         rows.where(~is_test)
         .groupBy("product_id")
-        .agg(_stable(F.avg(move)).alias("baseline_move"), _stable(F.avg(spread)).alias("usual_spread"))
+        .agg(
+            _stable(F.avg(move)).alias("baseline_move"),
+            _stable(F.avg(spread)).alias("usual_spread"),
+        )
     )
     rows = rows.join(lookup_side(habits), "product_id", "left").fillna({"baseline_move": overall})
     ages = (1, 2, 3)

@@ -16,7 +16,7 @@ _DECIMALS = 6
 
 @dataclass(frozen=True)
 class LinearModel:
-    """A weighted sum of the columns `features`. Fitting on no rows leaves the weights as they are."""
+    """A weighted sum of the columns `features`. Fitting on no rows changes nothing."""
 
     features: Sequence[str]
     weights: Sequence[float]
@@ -56,12 +56,13 @@ class LinearModel:
     def _step(self, rows: DataFrame, pull: Column, curvature: Column) -> "LinearModel":
         columns = [F.col(name) for name in self.features]
         upper = np.triu_indices(len(columns))
+        pairs = [columns[i] * columns[j] for i, j in zip(*upper)]
         count, gradient, products = (
             rows.withColumns({"_pull": pull, "_curvature": curvature})
             .agg(
                 F.count("*"),
                 F.array(*[F.sum(F.col("_pull") * column) for column in columns]),
-                F.array(*[F.sum(F.col("_curvature") * columns[i] * columns[j]) for i, j in zip(*upper)]),
+                F.array(*[F.sum(F.col("_curvature") * pair) for pair in pairs]),
             )
             .first()
         )

@@ -38,9 +38,10 @@ class _Chunk:
     def of(cls, sequences: pd.DataFrame) -> "_Chunk":
         lengths = sequences["times"].map(len).to_numpy()
         is_real = np.arange(lengths.max())[:, None] < lengths
-        values, times = np.zeros((*is_real.shape, len(_FEATURES))), np.zeros(is_real.shape, np.int64)
+        values = np.zeros((*is_real.shape, len(_FEATURES)))
         for axis, name in enumerate(_FEATURES):
             values[:, :, axis].T[is_real.T] = np.concatenate(sequences[name].tolist())
+        times = np.zeros(is_real.shape, np.int64)
         times.T[is_real.T] = np.concatenate(sequences["times"].tolist())
         continues = np.zeros_like(is_real)
         continues[1:] = is_real[1:] & (np.diff(times, axis=0) <= _MAX_PAUSE_MINUTES * MINUTE_MICROS)
@@ -81,12 +82,14 @@ class RegimeModel:
 
         forward, scale = np.zeros_like(density), np.ones((*offset.shape, 1))
         for t in range(len(density)):
-            joint = np.where(continues[t], forward[t - 1] @ self.transitions, self.shares) * density[t]
+            prior = np.where(continues[t], forward[t - 1] @ self.transitions, self.shares)
+            joint = prior * density[t]
             scale[t] = joint.sum(axis=1, keepdims=True)
             forward[t] = joint / scale[t]
         backward, evidence = np.ones_like(density), density / scale
         for t in range(len(density) - 1, 0, -1):
-            backward[t - 1] = np.where(continues[t], (evidence[t] * backward[t]) @ self.transitions.T, 1)
+            onward = (evidence[t] * backward[t]) @ self.transitions.T
+            backward[t - 1] = np.where(continues[t], onward, 1)
 
         arriving = (evidence * backward * continues)[1:]
         moves = self.transitions * np.einsum("tsi,tsj->ij", forward[:-1], arriving)
@@ -105,7 +108,7 @@ def market_regimes(candles: DataFrame, max_passes: int = 30, min_gain: float = 5
             chances = model.infer(chunk)[0].swapaxes(0, 1)[chunk.is_real.T]
             yield pd.DataFrame(
                 {
-                    "product_id": np.repeat(rows["product_id"].to_numpy(), chunk.is_real.sum(axis=0)),
+                    "product_id": rows["product_id"].to_numpy().repeat(chunk.is_real.sum(axis=0)),
                     "window_start": np.concatenate(rows["times"].tolist()),
                     "regime": model.names()[chances.argmax(axis=1)],
                     "probability": chances.max(axis=1).round(6),
@@ -157,7 +160,8 @@ def _expected_sums(sequences: DataFrame, model: RegimeModel) -> np.ndarray:
             yield pd.DataFrame(np.column_stack([*columns, weights @ values, weights @ values**2]))
 
     names = [f"sum_{i}" for i in range(width)]
-    tallies = sequences.mapInPandas(tally, ", ".join(f"{name} double" for name in ["state", *names]))
+    schema = ", ".join(f"{name} double" for name in ["state", *names])
+    tallies = sequences.mapInPandas(tally, schema)
     return np.array([row[1:] for row in sorted(tallies.groupBy("state").sum(*names).collect())])
 
 
@@ -168,7 +172,7 @@ def _in_chunks(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _sequences(candles: DataFrame) -> DataFrame:
-    """Per product and day, arrays of times and features, which are relative to the product's usual."""
+    """Per product and day, arrays of times and of features relative to the product's usual."""
     move = F.coalesce("log_return", F.log(F.col("price_close") / F.col("price_open")))
 
     def trailing(window: WindowSpec) -> dict[str, Column]:

@@ -12,7 +12,7 @@ from wickline.storage import materialize
 
 
 def product_coverage(ticks: DataFrame, subscribed: DataFrame) -> DataFrame:
-    """Which products tick, are silent or were never subscribed, and in what share of the minutes."""
+    """Which products tick, are silent or were never subscribed, and in what share of minutes."""
     minute = floor_div(F.col("event_ms"), MINUTE_MS).alias("minute")
     minutes = materialize(
         ticks.groupBy("product_id", minute).agg(
@@ -63,7 +63,7 @@ def inactive_product_ticks(ticks: DataFrame, pages: DataFrame) -> DataFrame:
 
 
 def _with_snapshot(ticks: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Add `snapshot_at`. Each snapshot is listed under the hours it governs, so no tick is sorted."""
+    """Add `snapshot_at`. Snapshots are listed under the hours they govern, so no tick moves."""
 
     def hour(time: str) -> Column:
         return floor_div(F.unix_millis(time), HOUR_MS)

@@ -55,11 +55,11 @@ def error_summary(letters: DataFrame) -> DataFrame:
 def field_profile(messages: DataFrame) -> DataFrame:
     """For every key seen in any ticker, how often it is absent, null, empty or not text."""
     prepare(messages.sparkSession)
-    value, kind = F.col("value"), F.col("kind")
+    message, value, kind = strict_json.parse(F.col("raw_message")), F.col("value"), F.col("kind")
     # Each ticker has exactly one row at position 0 or, if it is empty, without a position.
     fields = materialize(
-        messages.select(F.explode(let(strict_json.parse(F.col("raw_message")), _tickers)).alias("t"))
-        .select(F.posexplode_outer("t").alias("position", "field_name", "value"))
+        messages.select(F.explode(let(message, _tickers)).alias("ticker"))
+        .select(F.posexplode_outer("ticker").alias("position", "field_name", "value"))
         .withColumn("kind", F.schema_of_variant(value))
         .groupBy("field_name")
         .agg(

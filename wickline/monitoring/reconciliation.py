@@ -22,7 +22,8 @@ def compare_with_ticks(
     """
     ticks = ticks.withColumn("window_start", bucket_start(F.col("event_ms"), MINUTE_MS))
     tick_minutes = only_valid(ticks).select("window_start").distinct()
-    shared = lookup_side(stored.select("window_start").distinct().join(tick_minutes, "window_start"))
+    stored_minutes = stored.select("window_start").distinct()
+    shared = lookup_side(stored_minutes.join(tick_minutes, "window_start"))
 
     rebuilt = build_candles(ticks.join(shared, "window_start", "left_semi"))
     closes = stored.join(shared, "window_start", "left_semi").select(

@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline.functions import market
-from wickline.functions.logic import any_of
 from wickline.functions.timestamps import MINUTE_MS, floor_to
 from wickline.operators.ticks import TICK_ORDER, only_valid
 from wickline.schemas import CANDLE, CANDLE_KEY
@@ -125,15 +124,12 @@ def current_candles(stored: DataFrame) -> DataFrame:
 
 def compacted_candles(stored: DataFrame) -> DataFrame:
     """The newest row per product and minute, how many copies it had and whether they disagreed."""
-    differs = any_of(
-        ~F.min(name).eqNullSafe(F.max(name)) | F.count(name).between(1, F.count("*") - 1)
-        for name in _VALUE_COLUMNS
-    )
+    fingerprint = F.xxhash64(*_VALUE_COLUMNS)
     return newest_candles(
         stored,
         F.max("insert_id").alias("insert_id"),
         F.count("*").alias("copy_count"),
-        differs.alias("had_conflict"),
+        (F.min(fingerprint) != F.max(fingerprint)).alias("had_conflict"),
     )
 
 

@@ -20,7 +20,6 @@ from wickline.storage import materialize
 logger = logging.getLogger(__name__)
 
 QUOTE_CURRENCY = "USD"
-PRODUCT_STATE = ("quote_currency_id", "status", "is_disabled")
 
 _HTTP_OK = 200
 _SNAPSHOTS_AT_ONCE = 4
@@ -91,14 +90,15 @@ def newest_complete_snapshot(pages: DataFrame) -> DataFrame:
     """
     fetched_at = F.col("fetched_at")
     micros = F.unix_micros(fetched_at).alias("micros")
-    while times := pages.select(micros).distinct().orderBy(F.desc("micros")).take(_SNAPSHOTS_AT_ONCE):
+    newest_first = F.desc("micros")
+    while times := pages.select(micros).distinct().orderBy(newest_first).take(_SNAPSHOTS_AT_ONCE):
         oldest = F.timestamp_micros(F.lit(times[-1].micros))
         parsed = materialize(parse_pages(pages.where(fetched_at >= oldest)))
         verdicts = snapshots(parsed).select(micros, iso_text(fetched_at), "is_complete").collect()
         for time, text, is_complete in sorted(verdicts, reverse=True):
             if is_complete:
                 return parsed.where(micros == time)
-            logger.warning("refused the catalog snapshot of %s: a page failed or is unreadable", text)
+            logger.warning("refused catalog snapshot %s: a page failed or is unreadable", text)
         pages = pages.where(fetched_at < oldest)
     return parse_pages(pages)
 
@@ -143,12 +143,9 @@ def history_changes(parsed: DataFrame, open_rows: DataFrame) -> DataFrame:
 
     day = floor_div(F.unix_millis("fetched_at"), DAY_MS)
     times = snapshots(parsed).where("is_complete").select("fetched_at")
-    timeline = (
-        Series.by_span(times.union(carried.select("fetched_at")).distinct(), [], ["fetched_at"], day)
-        .numbered("snapshot_no")
-        .rows
-    )
-    timeline = lookup_side(timeline)
+    times = times.union(carried.select("fetched_at")).distinct()
+    in_order = Series.by_span(materialize(times), [], ["fetched_at"], day)
+    timeline = lookup_side(in_order.numbered("snapshot_no").rows)
     placed = listings.unionByName(carried).join(timeline, "fetched_at")
     # Along a run, a snapshot's number and its position among like listings rise together.
     runs = (

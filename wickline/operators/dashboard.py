@@ -35,17 +35,16 @@ def hourly_leaders(candles: DataFrame, k: int = TOP) -> DataFrame:
         "product_id",
         F.struct((-F.col("metric_value")).alias("deficit"), "product_id").alias("standing"),
     )
-    leaders = lookup_side(
-        top_k(means, chart, _best_first(), k).join(earlier, [*chart, "product_id"], "left")
-    )
+    leaders = top_k(means, chart, _best_first(), k)
+    standings = lookup_side(leaders.join(earlier, [*chart, "product_id"]))
     previous = (
         earlier.select(*chart, F.col("standing").alias("rival"))
-        .join(leaders, chart)
+        .join(standings, chart)
         .where(F.col("rival") <= F.col("standing"))
         .groupBy(*chart, "rank_no")
         .agg(F.count("*").cast("int").alias("previous_rank"))
     )
-    return previous.join(leaders.hint("merge"), [*chart, "rank_no"], "right").select(
+    return leaders.join(previous, [*chart, "rank_no"], "left").select(
         "metric",
         F.timestamp_millis("hour_ms").alias("hour_start"),
         "rank_no",

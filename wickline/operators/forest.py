@@ -62,6 +62,8 @@ def forest_in_memory(a: np.ndarray, b: np.ndarray, nodes: int) -> tuple[np.ndarr
 
 
 def _pick_all(live: DataFrame, weight: str) -> DataFrame:
+    """The caller has checked that the edges fit in one task."""
+
     def finish(edges: pd.DataFrame) -> pd.DataFrame:
         edges = edges.sort_values([weight, *_ENDS], ascending=[False, True, True])
         names, ends = np.unique(edges[list(_END_TREES)].to_numpy(), return_inverse=True)

@@ -106,8 +106,8 @@ class Series:
 
     def narrowed(self, condition: Column, *columns: Column | str) -> "Series":
         """Keep some rows and columns. Filtering after slicing spares the sampling those columns."""
-        kept = self.sliced.where(condition).select(*self.slice_keys, IS_SPLIT, *self.order, *columns)
-        return replace(self, sliced=kept)
+        kept = [*self.slice_keys, IS_SPLIT, *self.order, *columns]
+        return replace(self, sliced=self.sliced.where(condition).select(*kept))
 
     def running(self, include_own_row: bool = True, **folds: Fold) -> "Series":
         """Add each fold over all of the key's rows up to this one."""
@@ -163,7 +163,7 @@ class Series:
         Slices can be short, so the rows may come from as many different slices.
         """
         count, ahead = abs(reach), reach > 0
-        others = [name for name in self.sliced.columns if name not in (*self.slice_keys, *self.order)]
+        others = self.sliced.drop(*self.slice_keys, *self.order).columns
         from_edge = self.window.orderBy(*[F.asc(c) if ahead else F.desc(c) for c in self.order])
         edges = (
             self.sliced.where(IS_SPLIT)

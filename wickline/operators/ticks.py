@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline.functions import market, strict_json
-from wickline.functions.logic import let
+from wickline.functions.logic import computed_once, let
 from wickline.functions.timestamps import SECOND_MS, bucket_start
 from wickline.operators.series import Series
 from wickline.schemas import TICK, TICK_NUMBERS, TICK_PAYLOAD
@@ -44,8 +44,10 @@ def payload_fields(payload: Column | str = "payload") -> Column:
 
 
 def judge(records: DataFrame, strict: bool = False) -> DataFrame:
-    """Add `status`: the first that applies of undecodable, wrong_keys, bad_value and non_positive,
-    or else valid. With `strict`, a record that is not valid fails the job, naming its position.
+    """Add each log record's `status`.
+
+    It is the first that applies of undecodable, wrong_keys, bad_value, non_positive and valid.
+    With `strict`, a record that is not valid fails the job, naming its position.
     """
     prepare(records.sparkSession)
     payload = F.col("payload")
@@ -56,7 +58,7 @@ def judge(records: DataFrame, strict: bool = False) -> DataFrame:
     status = F.when(payload.rlike(_usual_valid_payload()), VALID).otherwise(
         F.coalesce(flaw, F.lit(VALID))
     )
-    return records.withColumn("status", status)
+    return records.select("*", computed_once(status.alias("status")))
 
 
 def decode(records: DataFrame, strict: bool = False) -> DataFrame:
@@ -128,9 +130,10 @@ def _flaw(payload: Column) -> Column:
             & F.forall(F.array(fields["type"], fields["product_id"]), strict_json.is_text)
             & strict_json.is_unsigned(fields["timestamp"], _TIMESTAMP_DIGITS)
         )
+        has_tick_keys = F.sort_array(F.map_keys(fields)) == F.lit(sorted(TICK_PAYLOAD.names))
         return (
             F.when(fields.isNull(), "undecodable")
-            .when(F.sort_array(F.map_keys(fields)) != F.lit(sorted(TICK_PAYLOAD.names)), "wrong_keys")
+            .when(~has_tick_keys, "wrong_keys")
             .when(~is_well_typed, "bad_value")
             .otherwise(market.number_flaw(numbers.try_cast("array<double>"), "bad_value"))
         )

@@ -39,7 +39,7 @@ def ingest_dead_letters(
 
 
 def feed_to_dashboard(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Run the whole system: feed to tick log, tick log to candle table, table to top-five charts."""
+    """Run the whole system: from the feed through tick log and candle table to the top five."""
     work_dir = work_dir or new_workspace(spark, "system")
     _ingest(spark, data_dir, work_dir, _subscription(spark, data_dir))
     table = candle_table(spark, f"{work_dir}/candles")

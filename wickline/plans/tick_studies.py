@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wickline.analytics import activity, bars, prices, spreads, trading
+from wickline.analytics import activity, bars, baselines, prices, spreads, trading
 from wickline.analytics.range_bars import cut_by_range
 from wickline.plans import LEADER
 from wickline.sources.tables import read_archived_ticks
@@ -76,7 +76,7 @@ def approx_spread_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normal_spread_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each product's normal spread, without outliers, as a baseline for alerts."""
-    return spreads.normal_spreads(read_archived_ticks(spark, data_dir))
+    return baselines.normal_spreads(read_archived_ticks(spark, data_dir))
 
 
 def approx_market_activity(
@@ -85,5 +85,5 @@ def approx_market_activity(
     """Store hourly sketches, and estimate distinct products and price levels from them."""
     work_dir = work_dir or new_workspace(spark, "activity")
     table = activity.summary_table(spark, f"{work_dir}/activity_summaries")
-    table.replace_partitions(activity.hourly_summaries(read_archived_ticks(spark, data_dir)))
+    table.upsert(activity.hourly_summaries(read_archived_ticks(spark, data_dir)))
     return activity.activity_by_period(table.read())

@@ -27,13 +27,13 @@ def candle_insert_check(
     """Append the candle records that fit the table's schema, and return every request's verdict."""
     work_dir = work_dir or new_workspace(spark, "upkeep")
     checked = _screened_requests(spark, data_dir, work_dir, strict)
-    table = tables.candle_table(spark, f"{work_dir}/inserted_candles").keyed_also_by(request_id=LONG)
-    table.append_new(candle_records.accepted_candles(checked))
+    table = tables.candle_table(spark, f"{work_dir}/inserted_candles")
+    table.keyed_also_by(request_id=LONG).append_new(candle_records.accepted_candles(checked))
     return candle_records.verdicts(checked)
 
 
 def candle_upsert(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Merge the accepted candle records into the table; return it with what happened to each row."""
+    """Merge the accepted candle records into the table; return it with each row's fate."""
     work_dir = work_dir or new_workspace(spark, "upkeep")
     table = _minute_table(spark, data_dir, work_dir)
     changed = tables.merge_requests(table, _screened_requests(spark, data_dir, work_dir))
@@ -43,7 +43,7 @@ def candle_upsert(spark: SparkSession, data_dir: str, work_dir: str | None = Non
 def hourly_rollup_refresh(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Merge the candle records, refresh the hourly candles that they touch, and return all hours."""
+    """Merge the candle records, refresh the hourly candles they touch, and return all hours."""
     work_dir = work_dir or new_workspace(spark, "upkeep")
     minutes = _minute_table(spark, data_dir, work_dir)
     hours = tables.hourly_table(spark, f"{work_dir}/hourly_candles")

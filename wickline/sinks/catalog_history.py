@@ -20,7 +20,8 @@ _HISTORY = record(
 
 
 def history_table(spark: SparkSession, path: str) -> PartitionedTable:
-    return PartitionedTable(spark, path, _HISTORY, ["product_id", "valid_from"], daily("valid_from"))
+    key = ["product_id", "valid_from"]
+    return PartitionedTable(spark, path, _HISTORY, key, daily("valid_from"))
 
 
 def merge_snapshots(history: PartitionedTable, pages: DataFrame) -> None:

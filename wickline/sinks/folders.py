@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from wickline.session import overridden
 from wickline.storage import Folder, ScratchFolder
 
-# Spark's default encoding of timestamps has no column statistics, so time filters could skip nothing.
+# Spark's default timestamp encoding has no statistics, so time filters could not skip any data.
 PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
 

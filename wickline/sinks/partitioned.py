@@ -144,6 +144,7 @@ class PartitionedTable:
         return self.partitioning.label(F.col(self.partitioning.source))
 
     def _labels_of(self, rows: DataFrame) -> list[str]:
+        """Bounded by the calendar or the number of buckets, however many rows there are."""
         return [label for (label,) in rows.select(self._label()).distinct().collect()]
 
     def _read_partitions(self, labels: Sequence[str]) -> DataFrame:

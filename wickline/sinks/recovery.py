@@ -13,7 +13,8 @@ from wickline.storage import cached
 def recovered_log(spark: SparkSession, path: str) -> PartitionedTable:
     """Recovered ticks as a tick log, which any of the log's readers can take as its source."""
     schema = record(PUBLISHED_TICK, whole_message=BOOLEAN, tick_time=TIMESTAMP)
-    return PartitionedTable(spark, path, schema, ["log_offset", "log_partition"], daily("tick_time"))
+    key = ["log_offset", "log_partition"]
+    return PartitionedTable(spark, path, schema, key, daily("tick_time"))
 
 
 def unresolved_letters(spark: SparkSession, path: str) -> PartitionedTable:

@@ -78,7 +78,7 @@ class Folder:
         return [self / name for name in names]
 
     def has_child(self, prefix: str) -> bool:
-        """Whether any child's name starts with `prefix`. The listing stops at the first that does."""
+        """Whether any child's name starts with `prefix`; the listing stops at the first."""
         if not self.exists():
             return False
         listing = self._files.listStatusIterator(self._path)

@@ -43,7 +43,9 @@ def ingest_job(
     return StreamJob(spark, checkpoint, {"ingest": writer})
 
 
-def archive_job(spark: SparkSession, source: FeedSource, archive: str, checkpoint: str) -> StreamJob:
+def archive_job(
+    spark: SparkSession, source: FeedSource, archive: str, checkpoint: str
+) -> StreamJob:
     """Keep every message, unvalidated, by UTC date. `FeedSource(archive)` replays the archive."""
     writer = (
         source.stream(spark)

@@ -87,7 +87,8 @@ class StreamJob:
         defaults = {**PARQUET_SETTINGS, **_STATE_ON_DISK}
         if is_local(self.spark):
             # On one machine, Spark's 200 state stores would cost far more than the work.
-            defaults["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
+            cores = self.spark.sparkContext.defaultParallelism
+            defaults["spark.sql.shuffle.partitions"] = str(cores)
         return {key: value for key, value in defaults.items() if not self.spark.conf.get(key, None)}
 
 
@@ -131,4 +132,4 @@ def _report_late_rows(name: str, query: StreamingQuery) -> None:
     batches = query.recentProgress
     dropped = sum(op.numRowsDroppedByWatermark for batch in batches for op in batch.stateOperators)
     if dropped:
-        logger.warning("%s dropped %d late updates in its last %d batches", name, dropped, len(batches))
+        logger.warning("%s dropped %d late updates in its recent batches", name, dropped)

@@ -44,7 +44,7 @@ def spread_alerts_job(
     wide_bps: float = WIDE_BPS,
     recovered_bps: float = RECOVERED_BPS,
 ) -> StreamJob:
-    """Append each episode from a spread of at least `wide_bps` to the next below `recovered_bps`."""
+    """Append each episode from a spread of at least `wide_bps` to one below `recovered_bps`."""
     if recovered_bps > wide_bps:
         raise ValueError("a spread cannot count as both wide and recovered")
     quotes = log_ticks(source.stream(table.spark, checkpoint)).select(
@@ -55,10 +55,13 @@ def spread_alerts_job(
         F.lit(0).cast("long").alias("earlier_episodes"),
     )
     tracker = _EpisodeTracker(table, f"{checkpoint}/carried", wide_bps, recovered_bps)
-    return StreamJob(table.spark, checkpoint, {"spread_alerts": each_batch(quotes, tracker.advance)})
+    writer = each_batch(quotes, tracker.advance)
+    return StreamJob(table.spark, checkpoint, {"spread_alerts": writer})
 
 
 class _EpisodeTracker:
+    """Walks *quotes*, each of which stands for some `ticks` and follows some `earlier_episodes`."""
+
     def __init__(self, alerts: PartitionedTable, path: str, wide_bps: float, recovered_bps: float):
         self._alerts = alerts
         self._path = path
@@ -68,7 +71,8 @@ class _EpisodeTracker:
 
     def advance(self, arrived: DataFrame, batch: Batch) -> None:
         """Report the episodes that this batch settles. Ticks behind the last horizon are late."""
-        carried = read_folders(arrived.sparkSession, f"{self._path}/{batch.number - 1}", arrived.schema)
+        previous = f"{self._path}/{batch.number - 1}"
+        carried = read_folders(arrived.sparkSession, previous, arrived.schema)
         settled_before = _horizon(carried)
         with cached(arrived.where(F.col("event_ms") >= settled_before).union(carried)) as quotes:
             is_settled = F.col("event_ms") < _horizon(quotes)
@@ -118,7 +122,7 @@ def _horizon(quotes: DataFrame) -> int:
 
 
 def _stand_ins(episodes: DataFrame) -> DataFrame:
-    """Each product's latest episode as two quotes: one for all its ticks, and its end if it had one."""
+    """Each product's latest episode as two quotes: one for all its ticks, and its end, if any."""
 
     def quote(step: int, at: str, bps: Column, ticks: Column, earlier: Column) -> Column:
         position = [F.lit(step).cast("long").alias(n) for n in ("log_offset", "log_partition")]
