@@ -1,10 +1,13 @@
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.rows import MINUTE, candle, frame, naive, tick
 from wickline.operators import candles
+from wickline.schemas import CANDLE
+from wickline.sources.tables import read_logged_ticks
 
 FIELDS = ("volume_24h", "low_24h", "high_24h", "best_ask", "best_bid")
 TICKS = [
@@ -39,6 +42,14 @@ def test_candles_of_hand_made_ticks_for_any_range_of_positions(spark, step):
     assert_same_rows(candles.build_candles(frame(spark, "tick_archive", rows)), EXPECTED)
 
 
+def test_merged_parts_equal_the_whole_however_the_ticks_are_split(spark, odd_data):
+    ticks = read_logged_ticks(spark, odd_data)
+    is_low = F.col("price") < 100
+    parts = [candles.partial_candles(ticks.where(side)) for side in (is_low, ~is_low)]
+    merged = parts[0].union(parts[1]).groupBy(*CANDLE.names[:3]).agg(*candles.merged_measures())
+    assert_same_rows(candles.finish(merged), candles.build_candles(ticks.repartition(7)))
+
+
 def test_an_unsound_newest_row_hides_its_older_copies(spark):
     rows = [candle(0, 1), candle(0, 2, ind_vlty=None), candle(1), candle(1, ind_vlty=math.nan)]
     current = candles.current_candles(frame(spark, "candles", rows))

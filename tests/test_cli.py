@@ -26,7 +26,10 @@ def test_a_deployment_from_feed_to_lookup(spark, work):
         f" --tick-log {work}/log --dead-letters {work}/letters --checkpoint {work}/progress"
         " --seconds 1"
     )
-    wickline(f"candles {from_log} --table {work}/candles --strict")
+    wickline(
+        f"candles {from_log} --table {work}/candles --strict"
+        f" --warehouse orc --warehouse-option path {work}/warehouse"
+    )
     wickline(f"load-ticks {from_log} --table {work}/ticks")
     wickline(f"live latest_quotes {from_log} --table {work}/quotes")
     wickline(
@@ -35,6 +38,7 @@ def test_a_deployment_from_feed_to_lookup(spark, work):
     )
 
     assert spark.read.parquet(f"{work}/found").select("price_close").collect() == [(2,)]
+    assert spark.read.orc(f"{work}/warehouse").count() == 2
     assert spark.read.parquet(f"{work}/ticks").count() == 4
     assert spark.read.parquet(f"{work}/quotes").select("price", "tick_count").collect() == [(4, 4)]
 

@@ -32,14 +32,18 @@ def market_factors(candles: DataFrame, count: int = 3, min_returns: int = 20) ->
     """
     change = F.col("log_return")
     returns = materialize(minute_returns(candles))
-    products = lookup_side(
+    products = materialize(
         returns.groupBy("product_id")
-        .agg(F.count("*").alias("n"), F.avg(change).alias("mean"), F.stddev_pop(change).alias("sd"))
-        .where((F.col("n") >= min_returns) & (F.col("sd") > 0))
+        .agg(
+            F.count("*").alias("n"),
+            F.avg(change).alias("mean"),
+            F.when(F.min(change) < F.max(change), F.stddev_pop(change)).alias("deviation"),
+        )
+        .where((F.col("n") >= min_returns) & (F.col("deviation") > 0))
     )
     size, trace = products.agg(F.count("*"), F.sum("n")).first()
-    scores = returns.join(products, "product_id").select(
-        "product_id", "window_start", ((change - F.col("mean")) / F.col("sd")).alias("z")
+    scores = returns.join(lookup_side(products), "product_id").select(
+        "product_id", "window_start", ((change - F.col("mean")) / F.col("deviation")).alias("z")
     )
     if size <= 2 * BLOCK_PRODUCTS.of(candles.sparkSession):
         return _solve_directly(scores, min(count, size))

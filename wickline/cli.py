@@ -13,6 +13,7 @@ from wickline.plans.index import PLANS
 from wickline.plans.live import LIVE_TABLES
 from wickline.session import build_session
 from wickline.sinks.candle_table import candle_table, look_up
+from wickline.sinks.warehouse import Warehouse
 from wickline.sources.logs import START_POSITIONS, FeedSource, TickLogSource
 from wickline.sources.tables import read_as
 from wickline.streaming.candles import candle_job
@@ -22,6 +23,8 @@ from wickline.streaming.tick_table import ConsumerGroup, distinct_ticks_job, tic
 
 Options = argparse.Namespace
 
+_NAME_VALUE_PAIRS = {"nargs": 2, "action": "append", "default": [], "metavar": ("NAME", "VALUE")}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
@@ -47,7 +50,8 @@ def candles(options: Options) -> None:
     """Append final one-minute candles from the tick log to the candle table."""
     table = candle_table(_session(), options.table)
     outputs = table, options.checkpoint, _bad_records(options)
-    _run(candle_job(_log(options), *outputs, options.strict), options)
+    warehouse = options.warehouse and Warehouse(options.warehouse, dict(options.warehouse_option))
+    _run(candle_job(_log(options), *outputs, options.strict, warehouse), options)
 
 
 def load_ticks(options: Options) -> None:
@@ -120,6 +124,8 @@ def _parser() -> argparse.ArgumentParser:
     log_to_table = (_stream_options, _log_options, _table_option)
     command = add(candles, *log_to_table, _bad_records_option)
     command.add_argument("--strict", action="store_true", help="fail on a bad record")
+    command.add_argument("--warehouse", metavar="FORMAT", help="also send candles to a connector")
+    command.add_argument("--warehouse-option", **_NAME_VALUE_PAIRS)
 
     command = add(load_ticks, *log_to_table, _bad_records_option)
     command.add_argument(
@@ -140,7 +146,7 @@ def _parser() -> argparse.ArgumentParser:
     command = add(run, _output_option)
     command.add_argument("plan", choices=PLANS, metavar="PLAN")
     command.add_argument("--data", required=True, help="folder of NAME.parquet tables")
-    command.add_argument("--set", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
+    command.add_argument("--set", **_NAME_VALUE_PAIRS, help="a parameter of the plan")
 
     add(plans)
     return parser

@@ -155,6 +155,7 @@ class Series:
         return replace(self, sliced=work(rows, self.window).where("_is_own").drop("_is_own"))
 
     def _slices_in_order(self) -> WindowSpec:
+        """Only ever applied to one summary row per slice, so even a series without keys fits."""
         return Window.partitionBy(*self.keys).orderBy(SLICE)
 
     def _borrowed_rows(self, reach: int) -> DataFrame:

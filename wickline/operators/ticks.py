@@ -67,16 +67,21 @@ def decode(records: DataFrame, strict: bool = False) -> DataFrame:
     return judge(records, strict).select("*", payload_fields(valid_payload))
 
 
-def log_ticks(records: DataFrame, strict: bool = False) -> DataFrame:
+def log_ticks(records: DataFrame) -> DataFrame:
     """The valid ticks of the log, with their position in it as `seq`."""
-    valid = judge(records, strict).where(F.col("status") == VALID)
+    return good_ticks(judge(records))
+
+
+def good_ticks(judged: DataFrame) -> DataFrame:
+    """The ticks of the judged records that are valid."""
     seq = F.struct("log_offset", "log_partition").alias("seq")
-    return valid.select(*records.columns, seq, payload_fields()).drop("payload")
+    valid = judged.where(F.col("status") == VALID)
+    return valid.select("*", seq, payload_fields()).drop("status", "payload")
 
 
-def bad_records(records: DataFrame) -> DataFrame:
-    """The log records that are not valid ticks, unchanged, with their `status`."""
-    return judge(records).where(F.col("status") != VALID)
+def bad_records(judged: DataFrame) -> DataFrame:
+    """The judged records that are not valid, unchanged, with their `status`."""
+    return judged.where(F.col("status") != VALID)
 
 
 def only_valid(ticks: DataFrame) -> DataFrame:

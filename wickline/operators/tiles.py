@@ -73,6 +73,7 @@ def map_tiles(
     )
     products = days.agg(F.count_distinct("product_id")).first()[0]
     cores = spark.sparkContext.defaultParallelism
+    # Enough blocks to bound their size, and with few products still about one tile per core.
     blocks = max(
         1,
         math.ceil(products / BLOCK_PRODUCTS.of(spark)),
@@ -86,11 +87,12 @@ def map_tiles(
             if len(reduced):
                 yield reduced
 
+    tile_no = (F.col("second") * (F.col("second") + 1) / 2 + F.col("first")).cast("int")
     return (
         days.withColumn("block", F.pmod(F.xxhash64("product_id"), F.lit(blocks)))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
         .withColumns({"first": F.least("block", "other"), "second": F.greatest("block", "other")})
-        .repartition(min(math.comb(blocks + 1, 2), 8 * cores), "first", "second")
+        .repartitionById(math.comb(blocks + 1, 2), tile_no)
         .sortWithinPartitions("first", "second", "day")
         .mapInPandas(reduce_tiles, schema)
     )

@@ -161,12 +161,10 @@ class PartitionedTable:
         return kept.unionByName(changes.select(*self.schema.names))
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
-        def checked(name: str) -> Column:
-            if name not in self.required:
-                return F.col(name)
-            return F.coalesce(name, F.raise_error(f"null in required column {name}")).alias(name)
-
-        return rows.select(*map(checked, self.schema.names))
+        checked = "coalesce(`{0}`, raise_error('null in required column {0}')) AS `{0}`"
+        return rows.selectExpr(
+            *[checked.format(n) if n in self.required else f"`{n}`" for n in self.schema.names]
+        )
 
     def _publish(self, staged: Folder) -> None:
         self._write(self.spark.read.schema(self.schema).parquet(staged.path), "overwrite")

@@ -12,7 +12,9 @@ from wickline.operators.ticks import ALLOWED_DISORDER_MS
 from wickline.schemas import CANDLE_KEY, DOUBLE, INT, LONG, record
 from wickline.sinks.candle_table import candle_table
 from wickline.sinks.partitioned import PartitionedTable
+from wickline.sinks.warehouse import Warehouse
 from wickline.sources.logs import TickLogSource
+from wickline.storage import cached
 from wickline.streaming.job import Batch, StreamJob, appended_to, each_batch, with_event_time
 
 GRAINS_MINUTES = (1, 5, 15)
@@ -49,19 +51,31 @@ def candle_job(
     checkpoint: str,
     bad_records: str | None = None,
     strict: bool = False,
+    warehouse: Warehouse | None = None,
     disorder_ms: int = ALLOWED_DISORDER_MS,
     **stamps: Column,
 ) -> StreamJob:
     """Append one final candle per product and minute to `table`; later ticks for it are dropped.
 
     Records that are no valid ticks are set aside in `bad_records`, or fail the job if `strict`.
-    `stamps` fill any further columns of the table, such as the time of the insert.
+    Stored candles are also sent to the `warehouse`, at least once. `stamps` fill any further
+    columns of the table, such as the time of the insert.
     """
-    records = source.stream(table.spark, checkpoint)
-    candles = finish(closing_minutes(ticks.log_ticks(records, strict), disorder_ms))
-    outputs = {"candles": appended_to(table, candles, lambda rows: rows.withColumns(stamps))}
+
+    def store(closed: DataFrame, _: Batch) -> None:
+        rows = closed.withColumns(stamps)
+        if warehouse is None:
+            table.append_new(rows)
+            return
+        with cached(rows):
+            table.append_new(rows)
+            warehouse.append(rows)
+
+    judged = ticks.judge(source.stream(table.spark, checkpoint), strict)
+    candles = finish(closing_minutes(ticks.good_ticks(judged), disorder_ms))
+    outputs = {"candles": each_batch(candles, store)}
     if bad_records and not strict:
-        bad = ticks.bad_records(records)
+        bad = ticks.bad_records(judged)
         outputs["bad_records"] = bad.writeStream.format("parquet").option("path", bad_records)
     return StreamJob(table.spark, checkpoint, outputs)
 

@@ -1,8 +1,10 @@
 """Load the tick log into tables: every tick with its indicators, or each distinct tick once."""
 
 import logging
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -107,10 +109,13 @@ def distinct_ticks_job(
     """
     # Adding zero turns -0.0 into 0.0; the state store compares bytes, not values.
     change = F.col("price_per_chg_24h") + 0.0
-    writer = (
+    arrivals = (
         ticks.log_ticks(source.stream(spark, checkpoint))
         .withColumn("price_per_chg_24h", change)
         .select(*TICK.names, "appended_at")
+    )
+    writer = (
+        arrivals.mapInArrow(_without_nearby_copies, arrivals.schema)
         .withWatermark("appended_at", retry_horizon)
         .dropDuplicatesWithinWatermark(TICK.names)
         .select(*TICK.names, utc_date(F.col("event_ms")).alias("tick_date"))
@@ -119,3 +124,11 @@ def distinct_ticks_job(
         .option("path", table)
     )
     return StreamJob(spark, checkpoint, {"distinct_ticks": writer})
+
+
+def _without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Spark's stream deduplication would shuffle a whole storm of copies to a single task."""
+    for batch in batches:
+        distinct = pa.table(batch).group_by(TICK.names, use_threads=False)
+        latest = distinct.aggregate([("appended_at", "max")])
+        yield from latest.rename_columns(batch.schema.names).to_batches()
