@@ -108,6 +108,18 @@ def a_strict_job_fails_on_a_bad_record(spark, work):
     assert spark.streams.active == []
 
 
+def a_tick_from_a_wrong_clock_can_be_kept_from_closing_minutes(spark, work):
+    log, table = GrowingLog(work), candle_table(spark, f"{work}/t")
+    log.append(tick(0, 1), tick(9000 * MINUTE, arrived_at=rows.ORIGIN))
+    job = candle_job(log.source, table, f"{work}/c", f"{work}/bad", max_ahead_ms=MINUTE)
+    job.drain()
+    log.append(tick(1, 2), tick(2 * MINUTE))
+    job.drain()
+    assert table.read().select("price_open", "price_close").collect() == [(1, 2)]
+    set_aside = read_folders(spark, f"{work}/bad", BAD_RECORD)
+    assert set_aside.select("log_offset", "status").collect() == [(1, "ahead_of_arrival")]
+
+
 def the_latest_position_is_fixed_at_the_first_start(spark, work):
     log, table = GrowingLog(work), candle_table(spark, f"{work}/t")
     source = TickLogSource(log.source.location, start="latest")
@@ -231,6 +243,7 @@ def the_archive_resumes_and_can_be_ingested(spark, work):
         an_episode_waits_for_stragglers_and_survives_quiet_batches,
         the_whole_system_adds_nothing_without_new_messages,
         a_strict_job_fails_on_a_bad_record,
+        a_tick_from_a_wrong_clock_can_be_kept_from_closing_minutes,
         the_latest_position_is_fixed_at_the_first_start,
         a_very_late_tick_revises_its_candle_once,
         a_silence_is_reported_only_beyond_its_limits,

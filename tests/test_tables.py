@@ -58,6 +58,13 @@ def test_appending_again_adds_only_what_is_missing(spark, table):
     assert closes(table) == [1, 2, 3]
 
 
+def test_the_initial_load_happens_once_and_keeps_what_another_job_stored(spark, table):
+    table.append_new(frame(spark, "candles", [candle(0, 1)]))
+    table.load_once(frame(spark, "candles", [candle(1, 2)]))
+    table.load_once(frame(spark, "candles", [candle(2, 3)]))
+    assert closes(table) == [1, 2]
+
+
 def test_a_merge_that_dies_after_dropping_an_hour_loses_nothing(spark, table, monkeypatch):
     table.append_new(frame(spark, "candles", [candle(0, 1), candle(1, 2), candle(60, 3)]))
     untouched = files_of(table, 1)

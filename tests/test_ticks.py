@@ -71,7 +71,7 @@ def test_record_gets_its_status_and_values(decoded, name):
 def test_strict_decoding_names_the_bad_record(spark):
     records = frame(spark, "tick_log", log_records([TICK_ROW, "{}"], first=40, partition=3))
     with pytest.raises(PySparkException, match="wrong_keys record at partition 3, offset 41"):
-        ticks.log_ticks(records, strict=True).count()
+        ticks.decode(records, strict=True).count()
 
 
 def test_decoding_inverts_encoding_to_the_last_digit(spark):

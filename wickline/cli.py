@@ -48,10 +48,17 @@ def archive(options: Options) -> None:
 
 def candles(options: Options) -> None:
     """Append final one-minute candles from the tick log to the candle table."""
-    table = candle_table(_session(), options.table)
-    outputs = table, options.checkpoint, _bad_records(options)
     warehouse = options.warehouse and Warehouse(options.warehouse, dict(options.warehouse_option))
-    _run(candle_job(_log(options), *outputs, options.strict, warehouse), options)
+    job = candle_job(
+        _log(options),
+        candle_table(_session(), options.table),
+        options.checkpoint,
+        _bad_records(options),
+        strict=options.strict,
+        max_ahead_ms=options.max_ahead_ms,
+        warehouse=warehouse,
+    )
+    _run(job, options)
 
 
 def load_ticks(options: Options) -> None:
@@ -124,6 +131,7 @@ def _parser() -> argparse.ArgumentParser:
     log_to_table = (_stream_options, _log_options, _table_option)
     command = add(candles, *log_to_table, _bad_records_option)
     command.add_argument("--strict", action="store_true", help="fail on a bad record")
+    command.add_argument("--max-ahead-ms", type=int, help="set aside ticks dated this far ahead")
     command.add_argument("--warehouse", metavar="FORMAT", help="also send candles to a connector")
     command.add_argument("--warehouse-option", **_NAME_VALUE_PAIRS)
 

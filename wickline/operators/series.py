@@ -26,7 +26,11 @@ _MAX_SAMPLES = 2_000_000
 
 @dataclass(frozen=True)
 class Fold:
-    """A running aggregate that can be computed piecewise. Null values are skipped."""
+    """A running aggregate that can be computed piecewise. Null values are skipped.
+
+    `accumulate` runs over an ordered window, `summarize` reduces a slice's values and positions
+    in any order, and `combine` joins an earlier result with a later one.
+    """
 
     value: Column
     accumulate: Callable[[Column], Column]
@@ -36,9 +40,7 @@ class Fold:
 
 def total(value: Column) -> Fold:
     """The sum so far, 0 before the first value."""
-    return Fold(
-        value, F.sum, lambda v, _: F.sum(v), lambda a, b: F.zeroifnull(a) + F.zeroifnull(b)
-    )
+    return Fold(value, F.sum, lambda v, _: F.sum(v), lambda a, b: F.zeroifnull(a) + F.zeroifnull(b))
 
 
 def greatest(value: Column) -> Fold:
@@ -63,6 +65,7 @@ def latest(value: Column) -> Fold:
 class Series:
     """Rows in the ascending `order` within each value of `keys`, none of which may be null.
 
+    No two rows of a key may be equal in `order`. Each step reads the rows more than once.
     `sliced` holds the rows with two more columns: `SLICE`, which never falls along the order, and
     `IS_SPLIT`, which is false where a key is known to have a single slice.
     """

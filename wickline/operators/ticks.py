@@ -61,6 +61,18 @@ def judge(records: DataFrame, strict: bool = False) -> DataFrame:
     return records.select("*", computed_once(status.alias("status")))
 
 
+def flag_ahead_of_arrival(judged: DataFrame, max_ahead_ms: int) -> DataFrame:
+    """Give ticks dated too long after their own arrival the status `ahead_of_arrival`.
+
+    A stream goes by the greatest time that it has seen, so a single tick from a wrong clock would
+    make all that follow it late.
+    """
+    tick_ms = F.from_json("payload", "timestamp long")["timestamp"]
+    is_ahead = (F.col("status") == VALID) & (tick_ms - F.unix_millis("appended_at") > max_ahead_ms)
+    status = F.when(is_ahead, "ahead_of_arrival").otherwise(F.col("status"))
+    return judged.withColumn("status", status)
+
+
 def decode(records: DataFrame, strict: bool = False) -> DataFrame:
     """Every log record with its `status` and the ten tick columns, which are null unless valid."""
     valid_payload = F.when(F.col("status") == VALID, F.col("payload"))

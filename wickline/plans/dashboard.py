@@ -44,6 +44,6 @@ def candles_by_product_and_time(
 ) -> DataFrame:
     """Look up one product's candles over a time range, in a table that is laid out on first use."""
     work_dir = work_dir or new_workspace(spark, "lookup")
-    table = candle_table(spark, f"{work_dir}/candles")
+    table = candle_table(spark, f"{work_dir}/current_candles")
     table.load_once(read_current_candles(spark, data_dir))
     return look_up(table, product_id, start, end)

@@ -82,10 +82,10 @@ class PartitionedTable:
         self._write(rows, "overwrite")
 
     def load_once(self, rows: DataFrame) -> None:
-        """Give a new table its first rows. Once that has succeeded, later calls do nothing."""
+        """Add a table's initial rows. Once that has succeeded, later calls do nothing."""
         root = Folder(self.spark, self.path)
         if not root.is_marked(_LOADED):
-            self.replace_partitions(rows)
+            self.append_new(rows)
             root.mark(_LOADED)
 
     def append_new(self, rows: DataFrame) -> None:

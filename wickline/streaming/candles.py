@@ -50,7 +50,9 @@ def candle_job(
     table: PartitionedTable,
     checkpoint: str,
     bad_records: str | None = None,
+    *,
     strict: bool = False,
+    max_ahead_ms: int | None = None,
     warehouse: Warehouse | None = None,
     disorder_ms: int = ALLOWED_DISORDER_MS,
     **stamps: Column,
@@ -58,6 +60,7 @@ def candle_job(
     """Append one final candle per product and minute to `table`; later ticks for it are dropped.
 
     Records that are no valid ticks are set aside in `bad_records`, or fail the job if `strict`.
+    Ticks dated more than `max_ahead_ms` after their arrival are set aside too.
     Stored candles are also sent to the `warehouse`, at least once. `stamps` fill any further
     columns of the table, such as the time of the insert.
     """
@@ -72,9 +75,11 @@ def candle_job(
             warehouse.append(rows)
 
     judged = ticks.judge(source.stream(table.spark, checkpoint), strict)
+    if max_ahead_ms is not None:
+        judged = ticks.flag_ahead_of_arrival(judged, max_ahead_ms)
     candles = finish(closing_minutes(ticks.good_ticks(judged), disorder_ms))
     outputs = {"candles": each_batch(candles, store)}
-    if bad_records and not strict:
+    if bad_records:
         bad = ticks.bad_records(judged)
         outputs["bad_records"] = bad.writeStream.format("parquet").option("path", bad_records)
     return StreamJob(table.spark, checkpoint, outputs)
