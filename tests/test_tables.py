@@ -58,6 +58,14 @@ def test_appending_again_adds_only_what_is_missing(spark, table):
     assert closes(table) == [1, 2, 3]
 
 
+def test_finished_tasks_of_a_killed_append_are_not_committed_by_the_next(spark, table):
+    rows = frame(spark, "candles", [candle(0, 1)])
+    killed_task = f"{table.path}/_temporary/0/task_202503100000000000_0001_m_000000"
+    tables.candle_table(spark, killed_task).append_new(rows)
+    table.append_new(rows)
+    assert closes(table) == [1]
+
+
 def test_the_initial_load_happens_once_and_keeps_what_another_job_stored(spark, table):
     table.append_new(frame(spark, "candles", [candle(0, 1)]))
     table.load_once(frame(spark, "candles", [candle(1, 2)]))

@@ -6,7 +6,7 @@ from wickline.monitoring import coverage, delivery, feed_quality, lateness
 from wickline.operators.catalog import active_products
 from wickline.sources.tables import (
     read_archived_ticks,
-    read_for_parsing,
+    read_for_json,
     read_logged_ticks,
     read_table,
 )
@@ -40,12 +40,12 @@ def dead_letter_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ticker_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the keys that tickers carry, to notice when the feed's schema drifts."""
-    return feed_quality.field_profile(read_for_parsing(spark, data_dir, "feed_messages"))
+    return feed_quality.field_profile(read_for_json(spark, data_dir, "feed_messages"))
 
 
 def feed_sequence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the stretches of messages that each feed connection lost."""
-    return feed_quality.sequence_gaps(read_for_parsing(spark, data_dir, "feed_messages"))
+    return feed_quality.sequence_gaps(read_for_json(spark, data_dir, "feed_messages"))
 
 
 def tick_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

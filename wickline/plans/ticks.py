@@ -6,14 +6,14 @@ from wickline.operators import ticks
 from wickline.sinks.folders import read_folders
 from wickline.sinks.logs import write_tick_lines
 from wickline.sources.logs import TickLogSource
-from wickline.sources.tables import read_archived_ticks, read_for_parsing, read_table
+from wickline.sources.tables import read_for_json, read_table
 from wickline.storage import new_workspace
 from wickline.streaming import tick_table
 
 
 def decode_tick_log(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Decode every log record into a typed tick, or say why it is none."""
-    records = read_for_parsing(spark, data_dir, "tick_log")
+    records = read_for_json(spark, data_dir, "tick_log")
     return ticks.decode(records, strict).drop("appended_at", "payload")
 
 
@@ -49,7 +49,7 @@ def stream_dedup_ticks(
 def republish_ticks(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Write the archive as JSON lines in the log's format; return each line and what it says."""
     work_dir = work_dir or new_workspace(spark, "ticks")
-    archived = ticks.only_valid(read_archived_ticks(spark, data_dir))
+    archived = ticks.only_valid(read_for_json(spark, data_dir, "tick_archive"))
     write_tick_lines(archived, f"{work_dir}/tick_lines")
     lines = archived.select("seq", ticks.encode_payload().alias("payload"))
     return lines.select("*", ticks.payload_fields())

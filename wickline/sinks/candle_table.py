@@ -104,7 +104,7 @@ def merge_requests(table: PartitionedTable, checked: DataFrame) -> DataFrame:
     """
     table.recover()
     changes = newest_candles(candle_records.accepted_candles(checked), version="request_id")
-    known = table.read_partitions_of(changes).select(*CANDLE_KEY, F.lit("updated").alias("action"))
+    known = table.read_span_of(changes).select(*CANDLE_KEY, F.lit("updated").alias("action"))
     changes = materialize(changes.join(known, list(CANDLE_KEY), "left"))
     table.upsert(changes)
     return changes.select(*CANDLE_KEY, "action").fillna({"action": "inserted"})

@@ -44,6 +44,12 @@ def read_folders(
     return spark.read.format(file_format).schema(schema).load(path).select(*schema.names)
 
 
+def as_first_saved(rows: DataFrame, path: str) -> DataFrame:
+    """`rows` as they were when this was first called with `path`."""
+    write_once(rows, path, "first")
+    return read_folders(rows.sparkSession, path, rows.schema)
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty, so joins with it cost nothing."""
     nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]

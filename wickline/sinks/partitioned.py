@@ -1,5 +1,6 @@
 """Keyed Parquet tables, partitioned by time and sorted by key, for one writer at a time."""
 
+import secrets
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
@@ -46,7 +47,7 @@ def hashed(source: str, buckets: int) -> Partitioning:
 
 @dataclass(frozen=True)
 class PartitionedTable:
-    """A table with one row per `key`, whose rows for one key always fall in the same partition.
+    """A table with one row per `key`, where a key always comes with the same partition source.
 
     Columns are matched by name. Every write fails on a null in a `required` column and touches
     only the partitions that its rows fall in.
@@ -73,6 +74,17 @@ class PartitionedTable:
         """The stored rows that share a partition with any of `rows`."""
         return self._read_partitions(self._labels_of(rows))
 
+    def read_span_of(self, rows: DataFrame) -> DataFrame:
+        """Like `read_partitions_of`, but only from the first to the last source value of `rows`.
+
+        A micro-batch covers a few minutes, so this skips most files of the hour that it falls in.
+        """
+        source = F.col(self.partitioning.source)
+        spans = rows.groupBy(self._label()).agg(F.min(source), F.max(source)).dropna().toArrow()
+        labels, firsts, lasts = (column.to_pylist() for column in spans)
+        stored = self._read_partitions(labels)
+        return stored.where(source.between(min(firsts), max(lasts))) if labels else stored
+
     def replace_partitions(self, rows: DataFrame) -> None:
         """Make `rows` the whole content of the partitions they fall in.
 
@@ -95,13 +107,13 @@ class PartitionedTable:
             self._write(rows, "append")
             return
         with cached(rows):
-            if labels := self._labels_of(rows):
-                stored = self._read_partitions(labels).select(F.struct(*self.key).alias("_key"))
-                fresh = rows.join(stored, F.struct(*self.key) == F.col("_key"), "left_anti")
-                self._write(fresh, "append")
+            key = F.struct(*self.key)
+            stored = self.read_span_of(rows).select(key.alias("_key"))
+            if not rows.isEmpty():
+                self._write(rows.join(stored, key == F.col("_key"), "left_anti"), "append")
 
     def upsert(self, changes: DataFrame, merge: Merge | None = None) -> None:
-        """Replace or add one row per key of `changes`.
+        """Replace or add one row per key of `changes`; after `recover`, all of them or none.
 
         A custom `merge` gets the stored rows of the touched partitions and the changes, and
         returns the new content of those partitions.
@@ -109,7 +121,7 @@ class PartitionedTable:
         merge = merge or self._replaced
         self.recover()
         if self._is_empty():
-            self._write(merge(no_rows(self.spark, self.schema), changes), "append")
+            self.rewrite(merge(no_rows(self.spark, self.schema), changes))
             return
         with cached(changes):
             if labels := self._labels_of(changes):
@@ -125,6 +137,8 @@ class PartitionedTable:
         self._conformed(rows).write.parquet(staged.path)
         staged.mark(_READY)
         self._publish(staged)
+        # A folder that is half removed must not look ready.
+        staged.unmark(_READY)
         staged.remove()
 
     def recover(self) -> None:
@@ -173,6 +187,8 @@ class PartitionedTable:
     def _write(self, rows: DataFrame, mode: str) -> None:
         """Rebalancing gives a small partition one file and splits a large one over many tasks."""
         column = self.partitioning.column
+        # Under Hadoop's default attempt id, a commit also adopts what a killed write left behind.
+        attempt_id = 1 + secrets.randbelow(2**31 - 1)
         with overridden(rows.sparkSession, PARQUET_SETTINGS):
             (
                 self._conformed(rows)
@@ -181,6 +197,7 @@ class PartitionedTable:
                 .sortWithinPartitions(column, *self.key)
                 .write.mode(mode)
                 .option("partitionOverwriteMode", "dynamic")
+                .option("mapreduce.job.application.attempt.id", attempt_id)
                 .partitionBy(column)
                 .parquet(self.path)
             )

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from wickline.operators.positions import end_positions, unread_records
 from wickline.schemas import FEED_MESSAGES, STRING, TICK_LOG, record
 from wickline.session import BATCH_BYTES
-from wickline.sinks.folders import read_folders, write_once
+from wickline.sinks.folders import as_first_saved, read_folders
 from wickline.sources import kafka
 from wickline.sources.tables import spread_small_file, table_path
 from wickline.storage import Folder
@@ -68,13 +68,9 @@ class TickLogSource:
         records = _stream_parquet(spark, self.location, TICK_LOG, limit)
         if self.start == "earliest":
             return records
-        return unread_records(records, self._ends_at_first_start(spark, checkpoint))
-
-    def _ends_at_first_start(self, spark: SparkSession, checkpoint: str) -> DataFrame:
-        """Saved with the checkpoint, so that a restart does not skip what arrived meanwhile."""
+        # Saved with the checkpoint, so that a restart does not skip what arrived meanwhile.
         ends = end_positions(read_folders(spark, self.location, TICK_LOG))
-        write_once(ends, f"{checkpoint}/start", "positions")
-        return read_folders(spark, f"{checkpoint}/start", ends.schema)
+        return unread_records(records, as_first_saved(ends, f"{checkpoint}/start"))
 
 
 def _batch_limit(spark: SparkSession, max_files: int | None, in_portions: bool) -> dict[str, int]:

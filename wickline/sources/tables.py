@@ -25,13 +25,13 @@ def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
     return prepare(spark).read.schema(schema).parquet(path).select(*schema.names)
 
 
-def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table whose JSON text is about to be parsed."""
+def read_for_json(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table whose rows are about to be parsed from JSON or turned into it."""
     return spread_small_file(read_table(spark, data_dir, name), table_path(data_dir, name))
 
 
 def spread_small_file(rows: DataFrame, path: str) -> DataFrame:
-    """Deal out the rows of a file too small to split, so that all cores share the parsing.
+    """Deal out the rows of a file too small to split, so that all cores share the work.
 
     Larger inputs come in many splits and are left alone; tiny ones are not worth a shuffle.
     """
@@ -48,7 +48,7 @@ def read_archived_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_logged_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid ticks of the log."""
-    return log_ticks(read_for_parsing(spark, data_dir, "tick_log"))
+    return log_ticks(read_for_json(spark, data_dir, "tick_log"))
 
 
 def read_current_candles(spark: SparkSession, data_dir: str) -> DataFrame:

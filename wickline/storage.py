@@ -108,5 +108,8 @@ class ScratchFolder(Folder):
             raise OSError(f"could not move {self.path} to {target.path}")
         self.path, self._path = target.path, target._path
 
+    def unmark(self, marker: str) -> None:
+        self._files.delete((self / marker)._path, False)
+
     def remove(self) -> None:
         self._files.delete(self._path, True)

@@ -36,7 +36,7 @@ def feed_health_job(source: TickLogSource, table: PartitionedTable, checkpoint:
     """Keep throughput, bad records and lag per minute of arrival; no record is ever too late.
 
     Distinct products cannot be added up from batch to batch, so each batch leaves its tallies per
-    minute and product beside the checkpoint, and the hours that it touches are summed again.
+    minute and product beside the checkpoint, and the minutes that it touches are summed again.
     """
 
     def update(decoded: DataFrame, batch: Batch) -> None:
@@ -46,7 +46,7 @@ def feed_health_job(source: TickLogSource, table: PartitionedTable, checkpoint:
                 table.spark, f"{checkpoint}/tallies", new.schema, key, table.partitioning
             )
             tallies.append_new(new)
-            table.replace_partitions(_health(tallies.read_partitions_of(new)))
+            table.upsert(_health(tallies.read_span_of(new)))
 
     decoded = ticks.decode(source.stream(table.spark, checkpoint, in_portions=True))
     writer = each_batch(decoded.select("appended_at", "product_id", "event_ms"), update)

@@ -21,7 +21,7 @@ from wickline.schemas import (
     TIMESTAMP,
     record,
 )
-from wickline.sinks.folders import read_folders, write_once
+from wickline.sinks.folders import as_first_saved, read_folders, write_once
 from wickline.sources.logs import TickLogSource
 from wickline.storage import cached
 from wickline.streaming.job import Batch, StreamJob, each_batch
@@ -70,8 +70,8 @@ def tick_table_job(
 ) -> StreamJob:
     """Append each valid tick to `table`, without a shuffle, and other records to `bad_records`.
 
-    With a consumer `group`, only what that group has not read is loaded, and its positions move
-    past every record, skipped ones too, once the batch is stored.
+    With a consumer `group`, a new checkpoint starts where that group stands. The group's positions
+    then move past every record, skipped ones too, once its batch is stored.
     """
     is_valid = F.col("status") == ticks.VALID
 
@@ -89,7 +89,8 @@ def tick_table_job(
 
     records = source.stream(spark, checkpoint, in_portions=True)
     if group:
-        records = positions.unread_records(records, group.positions())
+        start = as_first_saved(group.positions(), f"{checkpoint}/taken_over")
+        records = positions.unread_records(records, start)
     payload_if_bad = F.when(~is_valid, F.col("payload"))
     writer = each_batch(ticks.decode(records).withColumn("payload", payload_if_bad), load)
     return StreamJob(spark, checkpoint, {"tick_table": writer})
