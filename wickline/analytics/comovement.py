@@ -1,6 +1,6 @@
 """How products move together: the index, betas, nearest peers, groups and the market's map."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
@@ -77,7 +77,7 @@ def correlated_peers(candles: DataFrame, k: int = 5) -> DataFrame:
         swapped = backward.rename(columns={"product_a": "product_b", "product_b": "product_a"})
         return pd.concat([forward, swapped])
 
-    candidates = map_tiles(minute_returns(candles), "log_return", best_of_tile, _EDGE)
+    candidates = _map_return_tiles(candles, best_of_tile, _EDGE)
     return top_k(candidates, ["product_a"], [F.desc("correlation"), "product_b"], k).select(
         F.col("product_a").alias("product_id"),
         "rank_no",
@@ -97,7 +97,7 @@ def correlation_tree(candles: DataFrame) -> DataFrame:
     def forest_of_tile(tile: Tile) -> pd.DataFrame:
         return _tile_forest(tile, tile.correlations(MIN_SHARED_MINUTES))
 
-    edges = map_tiles(minute_returns(candles), "log_return", forest_of_tile, _EDGE)
+    edges = _map_return_tiles(candles, forest_of_tile, _EDGE)
     return maximum_spanning_forest(edges, "correlation").drop("tree")
 
 
@@ -116,7 +116,7 @@ def comovement_groups(candles: DataFrame, threshold: float = 0.5) -> DataFrame:
         return pd.DataFrame([(forest.to_dict("records"), products[links > 0], links[links > 0])])
 
     schema = f"edges array<struct<{_EDGE}>>, product_id array<string>, links array<long>"
-    tiles = materialize(map_tiles(minute_returns(candles), "log_return", links_of_tile, schema))
+    tiles = materialize(_map_return_tiles(candles, links_of_tile, schema))
     forest = maximum_spanning_forest(tiles.select(F.inline("edges")), "correlation")
     facts = [
         tiles.select(F.inline(F.arrays_zip("product_id", "links"))),
@@ -139,6 +139,13 @@ def comovement_groups(candles: DataFrame, threshold: float = 0.5) -> DataFrame:
     )
 
 
+def _map_return_tiles(
+    candles: DataFrame, reduce_tile: Callable[[Tile], pd.DataFrame], schema: str
+) -> DataFrame:
+    """The long tail of products with too few returns for any correlation never enters a tile."""
+    return map_tiles(minute_returns(candles), "log_return", reduce_tile, schema, MIN_SHARED_MINUTES)
+
+
 def _row_leaders(matrix: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """The cells of each row's `k` greatest values; of equal ones, the leftmost."""
     columns = np.argsort(-matrix, axis=1, kind="stable")[:, :k]

@@ -58,11 +58,15 @@ class Tile:
 
 
 def map_tiles(
-    series: DataFrame, value: str, reduce_tile: Callable[[Tile], pd.DataFrame], schema: str
+    series: DataFrame,
+    value: str,
+    reduce_tile: Callable[[Tile], pd.DataFrame],
+    schema: str,
+    min_minutes: int = 1,
 ) -> DataFrame:
     """Apply `reduce_tile` to every tile of `series`, which has one `value` per product and minute.
 
-    Each unordered pair of products lies in exactly one tile.
+    Each unordered pair of products with at least `min_minutes` values lies in exactly one tile.
     """
     spark = series.sparkSession
     points = F.collect_list(F.struct(F.unix_micros("window_start").alias("time"), value))
@@ -71,7 +75,9 @@ def map_tiles(
             points["time"].alias("times"), points[value].alias("numbers")
         )
     )
-    products = days.agg(F.count_distinct("product_id")).first()[0]
+    lengths = days.groupBy("product_id").agg(F.sum(F.size("times")).alias("minutes"))
+    eligible = lengths.where(F.col("minutes") >= min_minutes)
+    products = eligible.count()
     cores = spark.sparkContext.defaultParallelism
     # Enough blocks to bound their size, and with few products still about one tile per core.
     blocks = max(
@@ -89,7 +95,8 @@ def map_tiles(
 
     tile_no = (F.col("second") * (F.col("second") + 1) / 2 + F.col("first")).cast("int")
     return (
-        days.withColumn("block", F.pmod(F.xxhash64("product_id"), F.lit(blocks)))
+        days.join(eligible, "product_id", "left_semi")
+        .withColumn("block", F.pmod(F.xxhash64("product_id"), F.lit(blocks)))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
         .withColumns({"first": F.least("block", "other"), "second": F.greatest("block", "other")})
         .repartitionById(math.comb(blocks + 1, 2), tile_no)
