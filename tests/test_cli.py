@@ -43,6 +43,15 @@ def test_a_deployment_from_feed_to_lookup(spark, work):
     assert spark.read.parquet(f"{work}/quotes").select("price", "tick_count").collect() == [(4, 4)]
 
 
+def test_ingest_does_not_use_up_the_feed_without_a_subscription(spark, work):
+    write_table(work, "catalog_pages", [rows.page(0, http_status=503)])
+    with pytest.raises(SystemExit, match="no complete catalog snapshot"):
+        wickline(
+            f"ingest --source {work}/feed --catalog {work}/catalog_pages.parquet"
+            f" --tick-log {work}/log --dead-letters {work}/letters --checkpoint {work}/progress"
+        )
+
+
 def test_a_plan_takes_typed_parameters(spark, work, capsys):
     write_table(work, "candles", [rows.candle(0, 111, "B"), rows.candle(1, 222, "B")])
     wickline(

@@ -1,4 +1,4 @@
-"""Models are judged on held-out days, and on made-up series whose truth is known."""
+"""Models are measured on held-out days, and on made-up series whose truth is known."""
 
 import math
 from collections import Counter

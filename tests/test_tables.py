@@ -159,7 +159,7 @@ def letters_are_replayed_once_and_failures_kept(spark, data_dir, work):
     published = feed.dead_letter_replay(spark, data_dir, work)
     assert_matches_sql(published, data_dir, "dead_letter_replay")
     errors = sql_rows(data_dir, "message_shapes", "origin, id, shape_error")
-    errors += sql_rows(data_dir, "judged_tickers", "origin, id, ticker_error")
+    errors += sql_rows(data_dir, "checked_tickers", "origin, id, ticker_error")
     failing = {(number,) for origin, number, error in errors if origin == "letters" and error}
     kept = recovery.unresolved_letters(spark, f"{work}/unresolved_letters").read()
     assert_same_rows(kept.select("letter_id"), failing)

@@ -118,15 +118,14 @@ def comovement_groups(candles: DataFrame, threshold: float = 0.5) -> DataFrame:
     schema = f"edges array<struct<{_EDGE}>>, product_id array<string>, links array<long>"
     tiles = materialize(_map_return_tiles(candles, links_of_tile, schema))
     forest = maximum_spanning_forest(tiles.select(F.inline("edges")), "correlation")
-    facts = [
-        tiles.select(F.inline(F.arrays_zip("product_id", "links"))),
-        forest.select(F.explode(F.array("product_a", "product_b")).alias("product_id"), "tree"),
-    ]
-    products = candles.select("product_id").distinct()
-    for fact in facts:
-        products = products.unionByName(fact, allowMissingColumns=True)
+    link_counts = tiles.select(F.inline(F.arrays_zip("product_id", "links")))
+    trees = forest.select(F.explode(F.array("product_a", "product_b")).alias("product_id"), "tree")
     products = materialize(
-        products.groupBy("product_id").agg(
+        candles.select("product_id")
+        .unionByName(link_counts, allowMissingColumns=True)
+        .unionByName(trees, allowMissingColumns=True)
+        .groupBy("product_id")
+        .agg(
             F.coalesce(F.max("tree"), "product_id").alias("tree"),
             F.zeroifnull(F.sum("links")).alias("link_count"),
         )

@@ -41,7 +41,7 @@ def moving_average_bands(candles: DataFrame, length: int = 20, sigmas: float = 2
         }
 
     series = candle_series(candles.select(*CANDLE_KEY, close))
-    # The sum of equal closes can round; a flat series must give back the close itself.
+    # The sum of equal closes can be inexact; a flat series must give back the close itself.
     average = F.when(deviation == 0, close).when(deviation > 0, F.col("mean"))
     return series.with_neighbours(moments, before=length - 1).rows.select(
         *CANDLE_KEY,

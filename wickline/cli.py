@@ -37,6 +37,8 @@ def ingest(options: Options) -> None:
     spark = _session()
     pages = read_as(spark, options.catalog, "catalog_pages")
     subscribed = catalog.active_products(pages, options.quote_currency)
+    if subscribed.isEmpty():
+        raise SystemExit("no complete catalog snapshot lists an active product; nothing was read")
     outputs = options.tick_log, options.dead_letters, options.checkpoint
     _run(ingest_job(spark, _feed(options), subscribed, *outputs), options)
 

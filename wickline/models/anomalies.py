@@ -25,7 +25,7 @@ def anomaly_scores(ticks: DataFrame, threshold: float = 8.0) -> DataFrame:
     * pace: the logarithm of the time since the previous tick.
 
     Centre and scales come from each product's median and 5th and 95th percentiles, so anomalies
-    do not widen the range that they are judged by. A product's first tick has only a spread.
+    do not widen the range that they are held to. A product's first tick has only a spread.
     """
 
     def features(window: WindowSpec) -> dict[str, Column]:

@@ -98,7 +98,7 @@ class RegimeModel:
 
 
 def market_regimes(candles: DataFrame, max_passes: int = 30, min_gain: float = 5e-3) -> DataFrame:
-    """Each candle's most probable `regime`, judged from its whole day, and that probability."""
+    """Each candle's most probable `regime`, checked from its whole day, and that probability."""
     sequences = materialize(_sequences(candles))
     model = fit_regimes(sequences, max_passes, min_gain)
 

@@ -76,7 +76,7 @@ def refused_requests(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("status") != ACCEPTED)
 
 
-def verdicts(checked: DataFrame) -> DataFrame:
+def decisions(checked: DataFrame) -> DataFrame:
     """Each request's status, with the instant at which its candle starts if it is accepted."""
     start = F.when(F.col("status") == ACCEPTED, _instant(F.col("window_start")))
     return checked.select("request_id", "status", "bad_column", start.alias("window_start"))

@@ -94,8 +94,8 @@ def newest_complete_snapshot(pages: DataFrame) -> DataFrame:
     while times := pages.select(micros).distinct().orderBy(newest_first).take(_SNAPSHOTS_AT_ONCE):
         oldest = F.timestamp_micros(F.lit(times[-1].micros))
         parsed = materialize(parse_pages(pages.where(fetched_at >= oldest)))
-        verdicts = snapshots(parsed).select(micros, iso_text(fetched_at), "is_complete").collect()
-        for time, text, is_complete in sorted(verdicts, reverse=True):
+        decisions = snapshots(parsed).select(micros, iso_text(fetched_at), "is_complete").collect()
+        for time, text, is_complete in sorted(decisions, reverse=True):
             if is_complete:
                 return parsed.where(micros == time)
             logger.warning("refused catalog snapshot %s: a page failed or is unreadable", text)

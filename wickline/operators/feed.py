@@ -1,6 +1,6 @@
 """Validate raw feed messages and flatten them into ticks, without a shuffle.
 
-A message is an envelope of events, each with a list of tickers. It is judged whole, while its
+A message is an envelope of events, each with a list of tickers. It is checked whole, while its
 tickers are still an array, so one bad ticker keeps all of its siblings from being published.
 """
 
@@ -35,7 +35,7 @@ _ENVELOPE_FIELDS = (
 
 
 def route(messages: DataFrame) -> DataFrame:
-    """Judge each `raw_message`, adding these columns:
+    """Check each `raw_message`, adding these columns:
 
     * `status`: accepted, ignored (another channel, or no tickers) or rejected;
     * `error_code`: the first error of a rejected message, see `ERROR_EXPLANATIONS`;
@@ -44,7 +44,7 @@ def route(messages: DataFrame) -> DataFrame:
     """
     prepare(messages.sparkSession)
     raw, envelope = F.col("raw_message"), F.col("_envelope")
-    judged = (
+    checked = (
         messages.withColumn("_envelope", strict_json.parse_object(raw, _ENVELOPE_FIELDS))
         .withColumns(
             {
@@ -52,7 +52,7 @@ def route(messages: DataFrame) -> DataFrame:
                 "event_ms": iso_to_epoch_ms(envelope["timestamp"]),
             }
         )
-        .withColumn("tickers", _judged_tickers(envelope))
+        .withColumn("tickers", _checked_tickers(envelope))
     )
     first_ticker_error = F.get(F.array_compact(F.col("tickers.ticker_error")), 0)
     error_code = F.coalesce("_shape_error", first_ticker_error)
@@ -61,10 +61,10 @@ def route(messages: DataFrame) -> DataFrame:
         .when(F.size("tickers") > 0, "accepted")
         .otherwise("ignored")
     )
-    verdict = computed_once(
+    decision = computed_once(
         status.alias("status"), error_code.alias("error_code"), F.col("event_ms"), F.col("tickers")
     )
-    return judged.select(*messages.columns, verdict)
+    return checked.select(*messages.columns, decision)
 
 
 def outcomes(routed: DataFrame) -> DataFrame:
@@ -134,9 +134,9 @@ def _has_misshapen_list(message: Column) -> Column:
     return misshapen(message, "events") | F.exists(events, lambda e: misshapen(e, "tickers"))
 
 
-def _judged_tickers(envelope: Column) -> Column:
+def _checked_tickers(envelope: Column) -> Column:
     def of_event(event: Column, event_pos: Column) -> Column:
-        def judged(ticker: Column, ticker_pos: Column) -> Column:
+        def checked(ticker: Column, ticker_pos: Column) -> Column:
             numbers = F.array(*[ticker[key] for key in FEED_KEYS.values()])
             return F.struct(
                 event_pos.alias("event_pos"),
@@ -147,7 +147,7 @@ def _judged_tickers(envelope: Column) -> Column:
                 _ticker_error(envelope, event, ticker, numbers).alias("ticker_error"),
             )
 
-        return F.transform(F.coalesce(event["tickers"], F.array()), judged)
+        return F.transform(F.coalesce(event["tickers"], F.array()), checked)
 
     tickers = F.flatten(F.transform(envelope["events"], of_event))
     is_readable = F.col("_shape_error").isNull() & (envelope["channel"] == TICKER_CHANNEL)

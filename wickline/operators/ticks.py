@@ -43,7 +43,7 @@ def payload_fields(payload: Column | str = "payload") -> Column:
     return F.inline(F.array(F.from_json(payload, TICK_PAYLOAD))).alias(*TICK.names)
 
 
-def judge(records: DataFrame, strict: bool = False) -> DataFrame:
+def check(records: DataFrame, strict: bool = False) -> DataFrame:
     """Add each log record's `status`.
 
     It is the first that applies of undecodable, wrong_keys, bad_value, non_positive and valid.
@@ -61,7 +61,7 @@ def judge(records: DataFrame, strict: bool = False) -> DataFrame:
     return records.select("*", computed_once(status.alias("status")))
 
 
-def flag_ahead_of_arrival(judged: DataFrame, max_ahead_ms: int) -> DataFrame:
+def flag_ahead_of_arrival(checked: DataFrame, max_ahead_ms: int) -> DataFrame:
     """Give ticks dated too long after their own arrival the status `ahead_of_arrival`.
 
     A stream goes by the greatest time that it has seen, so a single tick from a wrong clock would
@@ -70,30 +70,30 @@ def flag_ahead_of_arrival(judged: DataFrame, max_ahead_ms: int) -> DataFrame:
     tick_ms = F.from_json("payload", "timestamp long")["timestamp"]
     is_ahead = (F.col("status") == VALID) & (tick_ms - F.unix_millis("appended_at") > max_ahead_ms)
     status = F.when(is_ahead, "ahead_of_arrival").otherwise(F.col("status"))
-    return judged.withColumn("status", status)
+    return checked.withColumn("status", status)
 
 
 def decode(records: DataFrame, strict: bool = False) -> DataFrame:
     """Every log record with its `status` and the ten tick columns, which are null unless valid."""
     valid_payload = F.when(F.col("status") == VALID, F.col("payload"))
-    return judge(records, strict).select("*", payload_fields(valid_payload))
+    return check(records, strict).select("*", payload_fields(valid_payload))
 
 
 def log_ticks(records: DataFrame) -> DataFrame:
     """The valid ticks of the log, with their position in it as `seq`."""
-    return good_ticks(judge(records))
+    return good_ticks(check(records))
 
 
-def good_ticks(judged: DataFrame) -> DataFrame:
-    """The ticks of the judged records that are valid."""
+def good_ticks(checked: DataFrame) -> DataFrame:
+    """The ticks of the checked records that are valid."""
     seq = F.struct("log_offset", "log_partition").alias("seq")
-    valid = judged.where(F.col("status") == VALID)
+    valid = checked.where(F.col("status") == VALID)
     return valid.select("*", seq, payload_fields()).drop("status", "payload")
 
 
-def bad_records(judged: DataFrame) -> DataFrame:
-    """The judged records that are not valid, unchanged, with their `status`."""
-    return judged.where(F.col("status") != VALID)
+def bad_records(checked: DataFrame) -> DataFrame:
+    """The checked records that are not valid, unchanged, with their `status`."""
+    return checked.where(F.col("status") != VALID)
 
 
 def only_valid(ticks: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wickline.operators import catalog
 from wickline.sinks.catalog_history import history_table, merge_snapshots
-from wickline.sources.tables import read_table
+from wickline.sources.tables import read_for_json, read_table
 from wickline.storage import materialize, new_workspace
 
 logger = logging.getLogger(__name__)
@@ -27,7 +27,7 @@ def catalog_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unusable_catalog_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the catalog pages that failed or cannot be read, and so spoil their snapshots."""
-    return catalog.unusable_pages(catalog.parse_pages(read_table(spark, data_dir, "catalog_pages")))
+    return catalog.unusable_pages(catalog.parse_pages(_pages(spark, data_dir)))
 
 
 def count_active_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,9 +39,13 @@ def catalog_history(spark: SparkSession, data_dir: str, work_dir: str | None = N
     """Bring the table of each product's states over time up to date, and return it."""
     work_dir = work_dir or new_workspace(spark, "catalog")
     history = history_table(spark, f"{work_dir}/catalog_history")
-    merge_snapshots(history, read_table(spark, data_dir, "catalog_pages"))
+    merge_snapshots(history, _pages(spark, data_dir))
     return history.read().drop("last_seen")
 
 
+def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_for_json(spark, data_dir, "catalog_pages")
+
+
 def _parsed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(catalog.parse_pages(read_table(spark, data_dir, "catalog_pages")))
+    return materialize(catalog.parse_pages(_pages(spark, data_dir)))

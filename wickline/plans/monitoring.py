@@ -61,5 +61,5 @@ def product_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inactive_product_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find archived ticks of products that the catalog did not list as active at the time."""
-    pages = read_table(spark, data_dir, "catalog_pages")
+    pages = read_for_json(spark, data_dir, "catalog_pages")
     return coverage.inactive_product_ticks(read_archived_ticks(spark, data_dir), pages)

@@ -9,7 +9,7 @@ WITH parsed AS (
     SELECT *, [CASE WHEN json_type(f) IN ('BIGINT', 'UBIGINT', 'DOUBLE')
                     THEN try_cast(f::VARCHAR AS DOUBLE) END FOR f IN fields] AS numbers
     FROM split
-), judged AS (
+), checked AS (
     SELECT *, CASE
         WHEN json_type(body) IS DISTINCT FROM 'OBJECT' THEN 'undecodable'
         WHEN list_sort(list_distinct(json_keys(body))) <> [
@@ -24,13 +24,13 @@ WITH parsed AS (
     FROM typed
 )
 SELECT log_partition, log_offset, status, tick.* EXCLUDE (log_partition, log_offset)
-FROM judged
+FROM checked
 LEFT JOIN (
     SELECT log_partition, log_offset, try_cast(body ->> 'timestamp' AS BIGINT) AS event_ms,
            body ->> 'type' AS tick_type, body ->> 'product_id' AS product_id,
            numbers[1] AS price, numbers[2] AS volume_24h, numbers[3] AS low_24h,
            numbers[4] AS high_24h, numbers[7] AS price_per_chg_24h,
            numbers[5] AS best_ask, numbers[6] AS best_bid
-    FROM judged
+    FROM checked
     WHERE status = 'valid'
 ) tick USING (log_partition, log_offset)

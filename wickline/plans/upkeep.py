@@ -24,12 +24,12 @@ from wickline.storage import materialize, new_workspace
 def candle_insert_check(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """Append the candle records that fit the table's schema, and return every request's verdict."""
+    """Append the candle records that fit the table's schema, and return every request's status."""
     work_dir = work_dir or new_workspace(spark, "upkeep")
     checked = _screened_requests(spark, data_dir, work_dir, strict)
     table = tables.candle_table(spark, f"{work_dir}/inserted_candles")
     table.keyed_also_by(request_id=LONG).append_new(candle_records.accepted_candles(checked))
-    return candle_records.verdicts(checked)
+    return candle_records.decisions(checked)
 
 
 def candle_upsert(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

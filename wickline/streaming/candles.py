@@ -74,13 +74,13 @@ def candle_job(
             table.append_new(rows)
             warehouse.append(rows)
 
-    judged = ticks.judge(source.stream(table.spark, checkpoint), strict)
+    checked = ticks.check(source.stream(table.spark, checkpoint), strict)
     if max_ahead_ms is not None:
-        judged = ticks.flag_ahead_of_arrival(judged, max_ahead_ms)
-    candles = finish(closing_minutes(ticks.good_ticks(judged), disorder_ms))
+        checked = ticks.flag_ahead_of_arrival(checked, max_ahead_ms)
+    candles = finish(closing_minutes(ticks.good_ticks(checked), disorder_ms))
     outputs = {"candles": each_batch(candles, store)}
     if bad_records:
-        bad = ticks.bad_records(judged)
+        bad = ticks.bad_records(checked)
         outputs["bad_records"] = bad.writeStream.format("parquet").option("path", bad_records)
     return StreamJob(table.spark, checkpoint, outputs)
 
