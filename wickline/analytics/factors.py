@@ -99,8 +99,9 @@ def _solve_by_iteration(
         residuals = np.vstack([-mix * values, mix])[:, :count]
         if np.diag(residuals.T @ inner @ residuals).max() <= (_TOLERANCE * values[0]) ** 2:
             break
-        # A little of V stays in the next basis, which keeps it independent even if C has low rank.
-        shift = _TOLERANCE * values[0]
+        # Iterate on C + shift: centring the unwanted eigenvalues on 0 speeds up convergence,
+        # and the small positive part keeps the basis independent even if C has low rank.
+        shift = _TOLERANCE * values[0] - values[-1] / 2
         step = np.vstack([shift * mix, mix]) / (values + shift)
         basis = both.select("product_id", *_combined([*v, *w], step)).toDF("product_id", *v)
 
