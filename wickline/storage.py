@@ -2,15 +2,17 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wickline.session import is_local
+from wickline.session import is_local, overridden
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder on storage that every executor sees and that outlives them."""
@@ -24,8 +26,11 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_workspace(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder, for a job that was given no place of its own."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    """An unused path for a job that was given no place of its own.
+
+    It lies beside the applications' folders, so clearing intermediate results spares it.
+    """
+    return f"{shared_folder(spark).rpartition('/')[0]}/results/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -34,6 +39,28 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame, parent: str | None = None) -> DataFrame:
+    """Like `materialize`, but as Parquet: compressed, of known size, and readable by column.
+
+    The shuffle files that led to the table are freed as soon as it is written.
+    """
+    spark = rows.sparkSession
+    path = f"{parent or shared_folder(spark)}/table-{uuid.uuid4().hex}"
+    with overridden(spark, _FREE_SHUFFLE_FILES):
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A version of `stored` whose tables are removed when the block ends."""
+    folder = ScratchFolder(spark, shared_folder(spark))
+    try:
+        yield lambda rows: stored(rows, folder.path)
+    finally:
+        folder.remove()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache `rows` for a block of several actions. Lost blocks are rebuilt from lineage."""
