@@ -4,13 +4,29 @@ Large outputs such as texts and id lists are reported as counts and digests, so
 be compared row by row.
 """
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline.llm.decontamination import find_contamination
+from wickline.llm.piece_sampling import sample_pieces
 from wickline.llm.quality_rules import apply_rules
 from wickline.llm.simhash import near_duplicate_groups
+from wickline.llm.substring_dedup import remove_repeats
 from wickline.llm.tables import read_corpus_table
+from wickline.llm.token_files import read_token_files, write_token_files
+from wickline.llm.words import single_spaced
+from wickline.storage import new_workspace
+
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
+END_ID = 2
+
+
+def tokenizer_path(name: str, folder: str | None = None) -> str:
+    """A tokenizer file in `folder`, by default the one that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,3 +69,30 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint in hexadecimal, and the smallest id among its near copies."""
     groups = near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 13-word passages that an earlier one has."""
+    cut = remove_repeats(read_corpus_table(spark, data_dir, "documents"))
+    digest = F.sha2(single_spaced(F.col("text")), 256)
+    return cut.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
+
+
+def token_file_index(
+    spark: SparkSession, data_dir: str, path: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Write the documents as token files, by default to the shared folder, and read them back."""
+    path = path or new_workspace(spark, "tokens")
+    docs = read_corpus_table(spark, data_dir, "documents")
+    write_token_files(docs, path, tokenizer_path(BYTE_TOKENIZER, tokenizer_dir), END_ID)
+    read_back = read_token_files(spark, path, packed=True)
+    return read_back.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def sampled_segmentations(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Three distinct SentencePiece segmentations of each document, each decoded again."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    sampled = sample_pieces(docs, tokenizer_path(PIECE_MODEL, tokenizer_dir))
+    return sampled.select("doc_id", "samples", "round_trip")
