@@ -68,7 +68,8 @@ class CachedEncoder:
         known = self._ids.take(slots, axis=0).ravel()
         pool = np.concatenate([known, new_ids, np.zeros(_CACHED_IDS, self.dtype)])
         firsts, counts = np.arange(len(keys)) * _CACHED_IDS, self._counts[slots].astype(np.int64)
-        firsts[missing], counts[missing] = len(known) + arrays.offsets_of(new_counts)[:-1], new_counts
+        firsts[missing] = len(known) + arrays.offsets_of(new_counts)[:-1]
+        counts[missing] = new_counts
 
         fitting = missing[new_counts <= _CACHED_IDS]
         taken, winners = np.unique(slots[fitting], return_index=True)

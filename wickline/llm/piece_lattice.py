@@ -100,7 +100,7 @@ class Lattice:
 
     @classmethod
     def of(cls, model: PieceModel, texts: pa.Array, alpha: float) -> "Lattice":
-        """A segmentation's weight is the product of its pieces' probabilities to the power alpha."""
+        """A segmentation weighs the product of its pieces' probabilities to the power alpha."""
         data, starts, ends, segment_offsets = _segments(model, texts)
         kinds, distinct = pd.factorize(quick_hashes(data, starts, ends))
         examples = np.zeros(len(distinct), np.int64)

@@ -10,12 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline.llm.decontamination import find_contamination
+from wickline.llm.html_extraction import extract_main_text
 from wickline.llm.piece_sampling import sample_pieces
+from wickline.llm.quality_classifier import score_quality, train_quality_model
 from wickline.llm.quality_rules import apply_rules
 from wickline.llm.simhash import near_duplicate_groups
 from wickline.llm.substring_dedup import remove_repeats
 from wickline.llm.tables import read_corpus_table
 from wickline.llm.token_files import read_token_files, write_token_files
+from wickline.llm.url_filter import judge_urls
+from wickline.llm.urls import UrlRule
 from wickline.llm.words import single_spaced
 from wickline.storage import new_workspace
 
@@ -23,6 +27,14 @@ BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 END_ID = 2
 
+URL_RULES = (
+    UrlRule("allow", "org", "/"),
+    UrlRule("block", "example.org", "/es/"),
+    UrlRule("block", "example.org", "/en/1"),
+    UrlRule("allow", "com", "/fr/"),
+    UrlRule("block", "com", "/de/"),
+)
+
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """A tokenizer file in `folder`, by default the one that TOKENIZER_DIR names."""
@@ -96,3 +108,24 @@ def sampled_segmentations(
     docs = read_corpus_table(spark, data_dir, "documents")
     sampled = sample_pieces(docs, tokenizer_path(PIECE_MODEL, tokenizer_dir))
     return sampled.select("doc_id", "samples", "round_trip")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block for each page's URL: by `URL_RULES`, else by the model that they teach."""
+    judged = judge_urls(read_corpus_table(spark, data_dir, "pages"), URL_RULES)
+    return judged.select(
+        "page_id", "host", "path", "rule", "verdict", "log_ratio", "block_probability"
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's score under a classifier trained on the corpus itself, without labels."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return score_quality(docs, train_quality_model(docs)).select("doc_id", "quality_score", "kept")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page, and how many words were removed for which reason."""
+    extracted = extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars, "n_template_words", "n_markup_words")

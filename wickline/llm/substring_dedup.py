@@ -7,7 +7,7 @@
 3. Neighbouring seeds that align two documents alike form a chain. It is extended both ways, word by
    word, and its maximal runs of equal words count if they reach the minimum length.
 4. A window that differs from the first occurrence of its anchor may still equal another one. That
-   one then differs too, so comparing these leftover windows among themselves makes the result exact.
+   one then differs too, so comparing these leftovers among themselves makes the result exact.
 """
 
 from collections.abc import Callable, Iterator
@@ -82,7 +82,8 @@ def _repeats(
     holders = leftovers.groupBy("high", "low").agg(
         F.min("doc").alias("first"), F.max("doc").alias("last")
     )
-    late = leftovers.join(store(holders.where("first < last")), ["high", "low"]).where("doc > first")
+    shared = store(holders.where("first < last"))
+    late = leftovers.join(shared, ["high", "low"]).where("doc > first")
     confirmed = extended.where(F.col("high").isNull())
     return confirmed.select("doc", "start", "end").union(late.select("doc", "start", "end"))
 
@@ -103,7 +104,7 @@ def _seeds(min_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
     """
     for batch in filter(len, batches):
         ids, texts = batch["doc"].to_numpy(), batch["text"]
-        parts = [winnow(ids[rows], Words.of(texts[rows]), min_words) for rows in row_portions(texts)]
+        parts = [winnow(ids[at], Words.of(texts[at]), min_words) for at in row_portions(texts)]
         anchors, docs, positions = map(np.concatenate, zip(*parts))
         repeated = pd.Index(anchors).duplicated(keep=False)
         salts = np.where(repeated, np.arange(1, len(anchors) + 1, dtype=np.int32), 0)
@@ -172,7 +173,8 @@ def _tiles(texts: DataFrame, chains: DataFrame, min_words: int) -> DataFrame:
         own = F.slice(words, start + 1, (tile + 1) * _TILE_WORDS + min_words - start)
         return F.struct(tile.alias("tile"), F.concat_ws(" ", own).alias("words"))
 
-    tiles = let(word_list(F.col("text")), lambda words: F.transform("tiles", partial(cut_out, words)))
+    words = word_list(F.col("text"))
+    tiles = let(words, lambda bound: F.transform("tiles", lambda tile: cut_out(bound, tile)))
     return texts.join(needed, "doc").select("doc", F.inline(tiles)).distinct()
 
 
@@ -214,8 +216,8 @@ def _extend(chains: pa.RecordBatch, min_words: int) -> Iterator[pa.RecordBatch]:
     settled = arrays.covered(len(positions), starts, ends - min_words + 1)
     leftovers = np.flatnonzero(~settled & (positions + min_words <= right[chain]))
     hashes = ours.hashes()[here]
-    halves = (window_hashes(each, min_words)[leftovers].view("i8") for each in (hashes, mix(hashes)))
-    yield rows(leftovers, min_words, *halves)
+    high, low = (window_hashes(each, min_words).view("i8") for each in (hashes, mix(hashes)))
+    yield rows(leftovers, min_words, high[leftovers], low[leftovers])
 
 
 def _cut(min_words: int, text_col: str, texts: pa.Array, spans: pa.Array) -> pa.StructArray:

@@ -151,4 +151,6 @@ def _read_shards(
                 ids = arrays.list_array(ids.astype(np.int64), bounds)
             doc_ids = pa.array(shard.doc_ids[docs], mask=shard.doc_ids[docs] == NULL_ID)
             starts = entry["token_base"] + offsets[docs]
-            yield pa.record_batch(dict(doc_id=doc_ids, start=starts, n_tokens=lengths[docs], ids=ids))
+            yield pa.record_batch(
+                {"doc_id": doc_ids, "start": starts, "n_tokens": lengths[docs], "ids": ids}
+            )
