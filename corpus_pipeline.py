@@ -49,7 +49,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sample SentencePiece segmentations of each document, and decode them as a check."""
-    return sample_pieces(docs, tokenizer_path(PIECE_MODEL)).select("doc_id", "samples", "round_trip")
+    sampled = sample_pieces(docs, tokenizer_path(PIECE_MODEL))
+    return sampled.select("doc_id", "samples", "round_trip")
 
 
 STAGES = [
@@ -74,4 +75,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _shielded(docs: DataFrame) -> DataFrame:
     """Rename any extra columns, so that an operator's own outputs cannot replace them."""
-    return docs.toDF(*[name if name in DOCUMENT_COLUMNS else unused_name() for name in docs.columns])
+    names = [name if name in DOCUMENT_COLUMNS else unused_name() for name in docs.columns]
+    return docs.toDF(*names)
