@@ -62,7 +62,7 @@ def train_quality_model(
     buckets: int = 2**18,
     max_rows: int = 8000,
     max_words: int = 3_000_000,
-    ridge: float = 0.3,
+    ridge: float = 0.02,
 ) -> QualityModel:
     """Fit the label model on all texts with a word, and the scorer on a bounded sample of them.
 
