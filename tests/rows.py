@@ -149,7 +149,9 @@ def write_table(folder: str | Path, name: str, rows: Iterable[dict]) -> None:
     """Add a file to the table `name` of a data folder, as a collector would."""
     table = Path(folder, f"{name}.parquet")
     table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, rows), table / f"part-{len(list(table.iterdir()))}.parquet")
+    target = table / f"part-{len(list(table.iterdir()))}.parquet"
+    pq.write_table(arrow_table(name, rows), table / "_unfinished")
+    (table / "_unfinished").rename(target)
 
 
 def _present(fields: dict) -> dict:

@@ -17,6 +17,24 @@ def test_locations():
         TickLogSource("log", start="yesterday")
 
 
+def test_options_pass_through_and_win_over_the_jobs_own():
+    topic = kafka.KafkaTopic.at("kafka://a:1/ticks?kafka.group.id=candles&maxOffsetsPerTrigger=9")
+    assert topic.read_options("latest", max_records=5) == {
+        "kafka.bootstrap.servers": "a:1",
+        "subscribe": "ticks",
+        "startingOffsets": "latest",
+        "maxOffsetsPerTrigger": "9",
+        "kafka.group.id": "candles",
+    }
+    plain = kafka.KafkaTopic.at("kafka://a:1/ticks?kafka.request.timeout.ms=5000")
+    assert plain.read_options("earliest", max_records=5)["maxOffsetsPerTrigger"] == "5"
+    assert plain.write_options() == {
+        "kafka.bootstrap.servers": "a:1",
+        "topic": "ticks",
+        "kafka.request.timeout.ms": "5000",
+    }
+
+
 def test_records_take_the_declared_shapes(spark):
     records = spark.createDataFrame(
         [("é".encode(), 1, 2**33, ORIGIN), (None, 2, 2**33, ORIGIN)],

@@ -1,11 +1,12 @@
 """Where intermediate results go, and that borrowed session settings are given back."""
 
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
 
 from wickline.session import overridden
-from wickline.storage import SHARED_FOLDER_SETTING, shared_folder
+from wickline.storage import SHARED_FOLDER_SETTING, new_workspace, scratch_tables, shared_folder
 
 
 def cluster_session(**settings):
@@ -25,6 +26,15 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
         shared_folder(cluster_session())
 
 
+def test_scratch_tables_go_with_their_block_and_results_lie_elsewhere(spark):
+    with scratch_tables(spark) as store:
+        table = store(spark.range(3))
+        files = [Path(name.removeprefix("file:")) for name in table.inputFiles()]
+        assert table.count() == 3 and all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
+    assert not new_workspace(spark, "job").startswith(shared_folder(spark))
+
+
 def test_settings_are_restored_even_after_a_failure(spark):
     before = dict(spark.conf.getAll)
     changes = {"spark.sql.shuffle.partitions": "99", "spark.wickline.sliceRows": "1"}

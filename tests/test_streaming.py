@@ -1,25 +1,46 @@
 """Stream jobs across restarts, crashes and late ticks. Broken input is made up for the tests."""
 
 import json
+import time
+from collections import Counter
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import rows
-from tests.compare import assert_matches_sql, assert_same_rows, sql_rows
+from tests.compare import assert_matches_sql, assert_same_rows, rows_of, sql_rows
 from tests.rows import MINUTE, log_records, naive, quote, tick, write_table
-from wickline.plans import candles, feed, live, ticks
+from wickline.plans import candles, dashboard, feed, live, monitoring, ticks, upkeep
 from wickline.plans.index import PLANS
-from wickline.schemas import TICK
+from wickline.schemas import BAD_RECORD, TICK
 from wickline.sinks.candle_table import candle_table
 from wickline.sinks.folders import read_folders
 from wickline.sources.logs import FeedSource, TickLogSource
 from wickline.sources.tables import read_as
 from wickline.streaming.candles import candle_job, revision_job, revision_table
 from wickline.streaming.ingest import ingest_job
-from wickline.streaming.tick_table import BAD_RECORD
+from wickline.streaming.tick_table import tick_table_job
+
+FINAL_RESULTS = [
+    "stream_spread_alerts",
+    "stream_multi_grain_candles",
+    "stream_ohlcv",
+    "stream_sliding_metrics",
+    "stream_widest_spreads",
+    "stream_relative_strength",
+    "stream_stale_products",
+    "stream_trading_bursts",
+]
+REVISED_RESULTS = [
+    "stream_feed_health",
+    "stream_latest_quotes",
+    "stream_dedup_ticks",
+    "tick_table_load",
+]
 
 
 class GrowingLog:
@@ -45,28 +66,14 @@ def forget_last_commit(work):
 
 @pytest.fixture(scope="module")
 def ordered_ticks(odd_data):
-    found = sorted(sql_rows(odd_data, "logged_ticks", ", ".join(TICK.names)))
+    """The ticks in the greatest disorder that makes none of them late."""
+    found, random = sorted(sql_rows(odd_data, "logged_ticks", ", ".join(TICK.names))), Random(3)
+    found.sort(key=lambda row: row[0] + random.randrange(5000))
     ordered = [dict(zip(TICK.names, row)) for row in found]
     return [row | {"arrived_at": rows.at(row["event_ms"] - rows.ORIGIN_MS)} for row in ordered]
 
 
-@pytest.mark.parametrize(
-    "case",
-    [
-        "stream_spread_alerts",
-        "stream_multi_grain_candles",
-        "stream_ohlcv",
-        "stream_feed_health",
-        "stream_latest_quotes",
-        "stream_sliding_metrics",
-        "stream_widest_spreads",
-        "stream_relative_strength",
-        "stream_stale_products",
-        "stream_trading_bursts",
-        "stream_dedup_ticks",
-        "tick_table_load",
-    ],
-)
+@pytest.mark.parametrize("case", [*FINAL_RESULTS, *REVISED_RESULTS])
 def test_restarts_and_repeated_batches_do_not_change_the_result(
     side_by_side, ordered_ticks, work, case
 ):
@@ -83,6 +90,24 @@ def test_restarts_and_repeated_batches_do_not_change_the_result(
     side_by_side(check)
 
 
+@pytest.mark.parametrize("case", [*FINAL_RESULTS, *REVISED_RESULTS])
+def test_a_late_tick_after_a_restart_revises_or_changes_nothing(side_by_side, work, case):
+    def check(spark, name):
+        folder = f"{work}/{name}"
+        log = GrowingLog(folder)
+        log.append(quote(1000, 60), quote(2000, 10), quote(40 * MINUTE, 10))
+        before = rows_of(PLANS[name](spark, folder, folder))
+        log.append(quote(1500, 90), quote(0, 70, "LATE-USD"))
+        after = PLANS[name](spark, folder, folder)
+        assert before
+        if name in FINAL_RESULTS:
+            assert_same_rows(after, before)
+        else:
+            assert_matches_sql(after, folder, name)
+
+    side_by_side(check)
+
+
 def a_minute_closes_five_seconds_after_its_end_and_then_drops_ticks(spark, work):
     log = GrowingLog(work)
 
@@ -99,6 +124,54 @@ def a_minute_closes_five_seconds_after_its_end_and_then_drops_ticks(spark, work)
     assert set_aside.drop("appended_at").collect() == [(0, 2, "junk", "undecodable")]
 
 
+def a_job_killed_within_a_backlog_resumes_and_calls_nothing_late(spark, work):
+    log, table = GrowingLog(work), candle_table(spark, f"{work}/t")
+    for portion in ([tick(9 * MINUTE), tick(2, 5)], ["junk", tick(1, 4)], [tick(3, 9)]):
+        log.append(*portion)
+        time.sleep(0.02)
+    source = TickLogSource(log.source.location, max_files_per_batch=1)
+    with pytest.raises(StreamingQueryException):
+        candle_job(source, table, f"{work}/c", strict=True).drain()
+    Path(source.location, "part-0.parquet").write_text("made-up junk in a file that is done")
+    candle_job(source, table, f"{work}/c").drain()
+    assert table.read().select("price_open", "avg_price", "price_close").collect() == [(4, 6, 9)]
+
+
+def a_live_job_stores_a_candle_within_a_minute_of_the_tick_that_closes_it(spark, work):
+    log, table = GrowingLog(work), candle_table(spark, f"{work}/t")
+    log.append(tick(0))
+    with candle_job(log.source, table, f"{work}/c").running() as queries:
+        landed = time.time()
+        log.append(tick(65_000))
+        for query in queries:
+            query.processAllAvailable()
+    stamps = read_as(spark, table.path, "candles").selectExpr("double(inserted_at)").collect()
+    assert [0 < stamp - landed < 60 for (stamp,) in stamps] == [True]
+
+
+def a_closed_hour_ends_as_one_sorted_file_and_merged_partials_go(spark, work):
+    log, table = GrowingLog(work), candle_table(spark, f"{work}/t")
+    log.append()
+    with candle_job(log.source, table, f"{work}/c").running(trigger_seconds=0.1) as queries:
+        for minute in (56, 58, 62, 64):
+            log.append(*[tick(minute * MINUTE, product=name) for name in "BA"])
+            for query in queries:
+                query.processAllAvailable()
+    (closed,) = Path(table.path, "window_hour=2025-03-10-00").glob("*.parquet")
+    assert pq.read_table(closed)["product_id"].to_pylist() == list("AABB")
+    assert table.read().count() == 6
+    assert len(list(Path(work, "c", "candles_partials").glob("batch=*"))) <= 3
+
+
+def copies_are_known_and_stragglers_kept_however_late(spark, work):
+    log = GrowingLog(work)
+    log.append(tick(0, 1), tick(180 * MINUTE, 2))
+    ticks.stream_dedup_ticks(spark, work, work)
+    log.append(tick(0, 1, arrived_at=rows.at(181 * MINUTE)), tick(60 * MINUTE, 7))
+    found = ticks.stream_dedup_ticks(spark, work, work).collect()
+    assert sorted(row.price for row in found) == [1, 2, 7]
+
+
 def a_strict_job_fails_on_a_bad_record(spark, work):
     log = GrowingLog(work)
     log.append(tick(0), "{}")
@@ -142,6 +215,13 @@ def a_very_late_tick_revises_its_candle_once(spark, work):
     found = table.read().select("price_open", "avg_price", "tick_count")
     assert sorted(found.collect()) == [(2, 3, 2), (7, 7, 1), (8, 8, 1)]
 
+    other = GrowingLog(f"{work}/other")
+    other.append(tick(MINUTE + 1, 9))
+    revision_job(other.source, table, f"{work}/new_checkpoint").drain()
+    table.compact(table.labels())
+    in_files = spark.read.parquet(table.path).select("price_open", "avg_price", "tick_count")
+    assert sorted(in_files.collect()) == [(2, 3, 2), (7, 8, 2), (8, 8, 1)]
+
 
 def a_silence_is_reported_only_beyond_its_limits(spark, work):
     log = GrowingLog(work)
@@ -150,6 +230,8 @@ def a_silence_is_reported_only_beyond_its_limits(spark, work):
     log.append(tick(245_001, product="B"))
     alert = ("AAA-USD", naive(120_000), naive(240_000), 3.0)
     assert_same_rows(live.stream_stale_products(spark, work, work), [alert])
+    log.append(tick(200_000, 4), tick(340_000, product="B"))
+    assert_same_rows(live.stream_stale_products(spark, work, work), [alert])
 
 
 def a_burst_spans_a_gap_of_exactly_thirty_seconds(spark, work):
@@ -193,6 +275,78 @@ def republished_lines_can_feed_the_candle_job(spark, work):
     assert table.read().select("price_open", "price_close").collect() == [(1, 3)]
 
 
+def a_resuming_reader_gets_each_republished_tick_once_and_ties_in_order(spark, work):
+    source = TickLogSource(f"{work}/tick_lines", json_lines=True)
+
+    def loaded_after(first_seq, *prices):
+        added = [tick(first_seq, price) for price in prices]
+        write_table(work, "tick_archive", rows.numbered(added, "seq", first_seq)[::-1])
+        ticks.republish_ticks(spark, work, work)
+        tick_table_job(spark, source, f"{work}/t", f"{work}/bad", f"{work}/c").drain()
+        return spark.read.parquet(f"{work}/t").select("log_offset", "log_partition", "price")
+
+    assert [row.price for row in sorted(loaded_after(0, 3, 1, 1, 2).collect())] == [3, 1, 1, 2]
+    assert loaded_after(4).count() == 4
+    final = loaded_after(4, 5)
+    assert final.count() == final.drop("price").distinct().count() == 5
+
+
+def ingest_fills_partitions_evenly_at_rising_offsets_whatever_the_ids(spark, work):
+    def ingest(first_id, minutes):
+        texts = [rows.message(timestamp=rows.at(m * MINUTE).isoformat()) for m in minutes]
+        write_table(work, "feed_messages", rows.feed_rows(texts, first_id))
+        feed.ingest_dead_letters(spark, work, work)
+        return read_as(spark, f"{work}/tick_log", "tick_log").collect()
+
+    assert set(Counter(row.log_partition for row in ingest(1000, [0] * 32)).values()) == {2}
+    table, source = candle_table(spark, f"{work}/t"), TickLogSource(f"{work}/tick_log", "latest")
+    candle_job(source, table, f"{work}/c").drain()
+    assert sorted(row.log_offset for row in ingest(0, range(1, 6))) == list(range(37))
+    candle_job(source, table, f"{work}/c").drain()
+    assert table.read().count() == 3
+
+
+def the_letters_that_ingest_wrote_can_be_replayed_and_summarised(spark, work):
+    texts = ["junk", rows.message(rows.ticker(price="0"), rows.ticker(price="7"))]
+    write_table(work, "feed_messages", rows.feed_rows(texts))
+    feed.ingest_dead_letters(spark, work, work)
+    recovered = feed.dead_letter_replay(spark, work, work, letters=f"{work}/dead_letters")
+    assert recovered.select("letter_id", "ticker_pos", "price").collect() == [(1, 1, 7)]
+    summary = monitoring.dead_letter_summary(spark, work, letters=f"{work}/dead_letters")
+    found = summary.dropna().select("error_class", "letter_count")
+    assert sorted(found.collect()) == [("malformed_json", 1), ("non_positive", 1)]
+
+
+def one_candle_table_serves_the_stream_and_all_its_readers(spark, work):
+    prices = {0: "2", 30_000: "4", MINUTE: "9", 5 * MINUTE: "1"}
+    texts = [
+        rows.message(rows.ticker(price=price), timestamp=rows.at(ms).isoformat())
+        for ms, price in prices.items()
+    ]
+    write_table(work, "feed_messages", rows.feed_rows(texts))
+    write_table(work, "catalog_pages", [rows.page(0, rows.product("AAA-USD"))])
+    feed.feed_to_dashboard(spark, work, work)
+    source = {"data_dir": work, "table": f"{work}/candles"}
+
+    top = dashboard.dashboard_top_five(spark, **source).select("metric", "metric_value")
+    assert dict(top.collect()) == {"price": 6, "spread": 0.5, "volatility": -0.25}
+    lines = dashboard.dashboard_metric_series(spark, **source).select("grain_minutes", "avg_price")
+    assert sorted(lines.collect()) == [(1, 3), (1, 9), (60, 6), (1440, 6)]
+    sticks = dashboard.dashboard_ohlc_series(spark, **source).where("grain_minutes = 5")
+    assert sticks.select("price_open", "price_close", "candle_count").collect() == [(2, 9, 2)]
+    assert monitoring.candle_latency(spark, **source).first().candle_count == 2
+    assert upkeep.candle_compaction(spark, **source).select("copy_count").collect() == [(1,), (1,)]
+
+
+def charts_show_new_candles_at_the_next_refresh(spark, work):
+    log = GrowingLog(work)
+    for minute, count in ((2, 1), (4, 2)):
+        log.append(tick((minute - 2) * MINUTE), tick(minute * MINUTE))
+        charts = dashboard.stream_to_product_charts(spark, work, work, "AAA-USD")
+        found = sorted(charts.select("request_name", "candle_count").collect())
+        assert found == [("all", count), *[("selected", 1)] * count]
+
+
 def dead_letters_keep_their_text_and_are_written_once(spark, work):
     texts = [None, "", " {'é':\n1} ", rows.message(), rows.message(rows.ticker(price="0"))]
     for first in (0, 10):
@@ -242,6 +396,15 @@ def the_archive_resumes_and_can_be_ingested(spark, work):
         a_minute_closes_five_seconds_after_its_end_and_then_drops_ticks,
         an_episode_waits_for_stragglers_and_survives_quiet_batches,
         the_whole_system_adds_nothing_without_new_messages,
+        a_closed_hour_ends_as_one_sorted_file_and_merged_partials_go,
+        one_candle_table_serves_the_stream_and_all_its_readers,
+        ingest_fills_partitions_evenly_at_rising_offsets_whatever_the_ids,
+        a_job_killed_within_a_backlog_resumes_and_calls_nothing_late,
+        a_live_job_stores_a_candle_within_a_minute_of_the_tick_that_closes_it,
+        copies_are_known_and_stragglers_kept_however_late,
+        a_resuming_reader_gets_each_republished_tick_once_and_ties_in_order,
+        the_letters_that_ingest_wrote_can_be_replayed_and_summarised,
+        charts_show_new_candles_at_the_next_refresh,
         a_strict_job_fails_on_a_bad_record,
         a_tick_from_a_wrong_clock_can_be_kept_from_closing_minutes,
         the_latest_position_is_fixed_at_the_first_start,

@@ -9,15 +9,21 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql, assert_same_rows, sql_rows
-from tests.rows import MINUTE, at, candle, frame, request, write_table
+from tests.rows import MINUTE, at, candle, frame, numbered, request, write_table
 from wickline.operators import candle_records
-from wickline.plans import feed, upkeep
+from wickline.plans import dashboard, feed, upkeep
 from wickline.schemas import CANDLE, CANDLE_KEY
 from wickline.sinks import candle_table as tables
 from wickline.sinks import catalog_history, logs, recovery
 from wickline.sinks.folders import read_folders, write_once
 from wickline.sinks.partitioned import PartitionedTable
-from wickline.sources.tables import read_as, read_table
+from wickline.sources.tables import (
+    MissingColumnError,
+    read_as,
+    read_candle_table,
+    read_chart,
+    read_table,
+)
 
 
 @pytest.fixture
@@ -66,11 +72,15 @@ def test_finished_tasks_of_a_killed_append_are_not_committed_by_the_next(spark,
     assert closes(table) == [1]
 
 
-def test_the_initial_load_happens_once_and_keeps_what_another_job_stored(spark, table):
-    table.append_new(frame(spark, "candles", [candle(0, 1)]))
-    table.load_once(frame(spark, "candles", [candle(1, 2)]))
-    table.load_once(frame(spark, "candles", [candle(2, 3)]))
-    assert closes(table) == [1, 2]
+def test_a_merge_takes_in_newer_base_rows_and_leaves_unchanged_hours_alone(spark, work):
+    table = tables.merged_table(spark, work)
+    first = [candle(0, 1, insert_id=5), candle(60, 2, insert_id=6)]
+    tables.merge_candles(table, frame(spark, "candles", first))
+    untouched = files_of(table, 1)
+    later = [candle(0, 3, insert_id=7), candle(1, 4, insert_id=1), candle(60, 9, insert_id=2)]
+    tables.merge_candles(table, frame(spark, "candles", later))
+    assert closes(table) == [2, 3, 4]
+    assert files_of(table, 1) == untouched
 
 
 def test_a_merge_that_dies_after_dropping_an_hour_loses_nothing(spark, table, monkeypatch):
@@ -99,8 +109,25 @@ def test_a_lookup_opens_only_the_hours_of_its_range(spark, table):
     table.append_new(frame(spark, "candles", rows))
     for hour in (0, 2):
         files_of(table, hour)[0].write_text("made-up junk that no reader could open")
-    found = tables.look_up(table, "A", at(61 * MINUTE), at(120 * MINUTE))
+    selection = "A", at(61 * MINUTE), at(120 * MINUTE)
+    found = read_candle_table(spark, table.path, *selection)
     assert sorted(row.price_close for row in found.collect()) == [61, 119]
+    chart = read_chart(spark, table.path, 60, *selection)
+    assert chart.select("price_open", "avg_price", "candle_count").collect() == [(61, 90, 2)]
+    assert dashboard.dashboard_ohlc_series(spark, "", table.path, *selection).count() == 6
+
+
+def test_a_range_may_be_open_at_one_end_or_hold_no_hour(spark, table):
+    table.append_new(frame(spark, "candles", [candle(m, m) for m in (59, 60, 120)]))
+    assert read_candle_table(spark, table.path, start=at(60 * MINUTE)).count() == 2
+    assert read_candle_table(spark, table.path, end=at(60 * MINUTE)).count() == 1
+    assert read_candle_table(spark, table.path, None, at(-9 * MINUTE), at(0)).count() == 0
+
+
+def test_a_table_without_a_required_column_is_refused(spark, work):
+    frame(spark, "candles", [candle(0)]).drop("insert_id").write.parquet(f"{work}/candles.parquet")
+    with pytest.raises(MissingColumnError, match="lacks insert_id"):
+        dashboard.dashboard_top_five(spark, work)
 
 
 def test_a_batch_is_written_once_and_a_failed_one_leaves_nothing(spark, work):
@@ -128,10 +155,11 @@ def test_strict_inserts_keep_the_refusal_and_apply_nothing(spark, work):
 
 
 def test_an_export_spells_out_nulls_and_replaces_the_one_before(spark, work):
-    logs.export_candles(frame(spark, "candles", [candle(5), candle(6)]), work)
-    logs.export_candles(frame(spark, "candles", [candle(0, ind_vlty=None)]), work)
-    export = logs.read_candle_export(spark, work)
-    files = [Path(name.removeprefix("file:")) for name in export.inputFiles()]
+    export = f"{work}/export"
+    logs.export_candles(frame(spark, "candles", [candle(5), candle(6)]), export)
+    logs.export_candles(frame(spark, "candles", [candle(0, ind_vlty=None)]), export)
+    assert spark.read.json(export).count() == logs.read_candle_export(spark, export).count() == 1
+    files = Path(export).rglob("part-*")
     (record,) = [json.loads(line) for file in files for line in file.read_text().splitlines()]
     assert list(record) == CANDLE.names
     assert (record["window_start"], record["ind_vlty"]) == ("2025-03-10T00:00:00+00:00", None)
@@ -145,6 +173,46 @@ def refreshing_twice_changes_nothing(spark, data_dir, work):
     assert_same_rows(tables.candle_table(spark, f"{work}/candles").read(), merged)
 
 
+def an_older_request_cannot_replace_a_newer_one(spark, _, work):
+    for number in (9, 3):
+        write_table(f"{work}/{number}", "candles", [candle(0, 1)])
+        write_table(f"{work}/{number}", "candle_inserts", [request(0, number, request_id=number)])
+        merged = upkeep.candle_upsert(spark, f"{work}/{number}", work)
+        assert merged.select("price_close", "action").collect() == [(9, "updated")]
+
+
+def a_request_from_before_the_year_one_is_merged(spark, _, work):
+    write_table(work, "candles", [candle(0, 1)])
+    for number in (2, 3):
+        ancient = request(0, number, request_id=number, window_start="0001-01-01T00:00:00+01:00")
+        write_table(work, "candle_inserts", [ancient])
+        merged = upkeep.candle_upsert(spark, work, work).select("price_close", "action")
+        assert sorted(merged.collect()) == [(1, "kept"), (number, "inserted")]
+
+
+def results_equal_a_rebuild_after_the_input_has_changed(spark, _, work):
+    deliveries = [
+        ([candle(0, 1), candle(60, 2), candle(120, 3)], [request(1, 4), request(60, 5)]),
+        ([candle(0, 6), candle(1, 7), candle(2, 8), candle(120, 0)], [request(61, 9)]),
+    ]
+    for number, (base, requests) in enumerate(deliveries):
+        write_table(work, "candles", numbered(base, "insert_id", 10 * number))
+        write_table(work, "candle_inserts", numbered(requests, "request_id", 10 * number))
+        for name in ("candle_upsert", "hourly_rollup_refresh"):
+            assert_matches_sql(getattr(upkeep, name)(spark, work, work), work, name)
+
+
+def a_lookup_sees_revised_new_and_spoiled_candles(spark, _, work):
+    def closes_after(first_id, *added):
+        write_table(work, "candles", numbered(added, "insert_id", first_id))
+        selection = "AAA-USD", at(0), at(9 * MINUTE)
+        found = dashboard.candles_by_product_and_time(spark, work, work, *selection)
+        return sorted(row.price_close for row in found.collect())
+
+    assert closes_after(0, candle(0, 1), candle(5, 9)) == [1, 9]
+    assert closes_after(2, candle(0, 2), candle(1, 3), candle(5, 0)) == [2, 3]
+
+
 def history_merged_in_steps_equals_a_full_build(spark, data_dir, work):
     history = catalog_history.history_table(spark, work)
     pages = read_table(spark, data_dir, "catalog_pages")
@@ -168,10 +236,10 @@ def letters_are_replayed_once_and_failures_kept(spark, data_dir, work):
 def corrections_are_requests_that_the_upsert_accepts(spark, data_dir, work):
     corrected = upkeep.late_tick_corrections(spark, data_dir, work)
     requests = read_as(spark, f"{work}/correction_requests", "candle_inserts")
-    table = tables.candle_table(spark, f"{work}/candles")
-    tables.merge_requests(table, candle_records.check_requests(requests))
+    table = tables.merged_table(spark, f"{work}/candles")
+    tables.merge_candles(table, checked=candle_records.check_requests(requests))
     assert not corrected.isEmpty()
-    assert_same_rows(table.read(), corrected.select(*CANDLE.names))
+    assert_same_rows(table.read().select(*CANDLE.names), corrected.select(*CANDLE.names))
 
 
 def the_backfill_holds_the_rebuilt_candles_that_the_store_lacks(spark, data_dir, work):
@@ -187,6 +255,10 @@ def the_backfill_holds_the_rebuilt_candles_that_the_store_lacks(spark, data_dir,
     "case",
     [
         refreshing_twice_changes_nothing,
+        results_equal_a_rebuild_after_the_input_has_changed,
+        an_older_request_cannot_replace_a_newer_one,
+        a_request_from_before_the_year_one_is_merged,
+        a_lookup_sees_revised_new_and_spoiled_candles,
         history_merged_in_steps_equals_a_full_build,
         letters_are_replayed_once_and_failures_kept,
         corrections_are_requests_that_the_upsert_accepts,

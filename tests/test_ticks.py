@@ -110,6 +110,6 @@ def test_republishing_twice_leaves_one_line_per_valid_tick(spark, odd_data, work
     columns = ["seq", *TICK.names]
     expected = sql_rows(odd_data, "valid_ticks", ", ".join(columns))
     assert sorted(result.select(*columns).collect()) == sorted(expected)
-    files = Path(work).rglob("part-*")
+    files = Path(work, "tick_lines").rglob("part-*")
     written = [line for file in files for line in file.read_text("utf-8").splitlines()]
     assert sorted(written) == sorted(row.payload for row in result.collect())

@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,14 +13,19 @@ from wickline.operators import catalog
 from wickline.plans.index import PLANS
 from wickline.plans.live import LIVE_TABLES
 from wickline.session import build_session
-from wickline.sinks.candle_table import candle_table, look_up
+from wickline.sinks.candle_table import candle_table
 from wickline.sinks.warehouse import Warehouse
 from wickline.sources.logs import START_POSITIONS, FeedSource, TickLogSource
-from wickline.sources.tables import read_as
+from wickline.sources.tables import read_as, read_candle_table, read_chart
 from wickline.streaming.candles import candle_job
 from wickline.streaming.ingest import archive_job, ingest_job
 from wickline.streaming.job import TRIGGER_SECONDS, StreamJob
-from wickline.streaming.tick_table import ConsumerGroup, distinct_ticks_job, tick_table_job
+from wickline.streaming.tick_table import (
+    ConsumerGroup,
+    distinct_tick_table,
+    distinct_ticks_job,
+    tick_table_job,
+)
 
 Options = argparse.Namespace
 
@@ -76,7 +82,8 @@ def load_ticks(options: Options) -> None:
 
 def dedup_ticks(options: Options) -> None:
     """Append each distinct logged tick once to a table."""
-    _run(distinct_ticks_job(_session(), _log(options), options.table, options.checkpoint), options)
+    table = distinct_tick_table(_session(), options.table)
+    _run(distinct_ticks_job(_log(options), table, options.checkpoint), options)
 
 
 def live(options: Options) -> None:
@@ -86,9 +93,15 @@ def live(options: Options) -> None:
 
 
 def lookup(options: Options) -> None:
-    """Read one product's candles over a time range from a candle table."""
-    table = candle_table(_session(), options.table)
-    _deliver(look_up(table, options.product, options.start, options.end), options)
+    """Read the current candles of a candle table, for a product and a time range."""
+    selection = options.product, options.start, options.end
+    _deliver(read_candle_table(_session(), options.table, *selection), options)
+
+
+def chart(options: Options) -> None:
+    """Chart candlesticks and lines from a candle table, for a product and a time range."""
+    selection = options.product, options.start, options.end
+    _deliver(read_chart(_session(), options.table, options.bucket_minutes, *selection), options)
 
 
 def run(options: Options) -> None:
@@ -99,7 +112,7 @@ def run(options: Options) -> None:
     for name, text in options.set:
         if name not in list(parameters)[2:]:
             raise SystemExit(f"{options.plan} has no parameter {name}")
-        settings[name] = _like(parameters[name].default, text)
+        settings[name] = _as_type(parameters[name].annotation, text)
     _deliver(plan(_session(), options.data, **settings), options)
 
 
@@ -148,10 +161,9 @@ def _parser() -> argparse.ArgumentParser:
     add(dedup_ticks, *log_to_table)
     add(live, *log_to_table).add_argument("name", choices=LIVE_TABLES)
 
-    command = add(lookup, _table_option, _output_option)
-    command.add_argument("--product", required=True)
-    command.add_argument("--start", required=True, type=_instant, help="ISO 8601, included")
-    command.add_argument("--end", required=True, type=_instant, help="ISO 8601, excluded")
+    from_table = (_table_option, _selection_options, _output_option)
+    add(lookup, *from_table)
+    add(chart, *from_table).add_argument("--bucket-minutes", type=int, default=1)
 
     command = add(run, _output_option)
     command.add_argument("plan", choices=PLANS, metavar="PLAN")
@@ -181,6 +193,12 @@ def _table_option(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--table", required=True, type=lambda path: path.rstrip("/"))
 
 
+def _selection_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--product", help="default: all")
+    parser.add_argument("--start", type=_instant, help="ISO 8601, included")
+    parser.add_argument("--end", type=_instant, help="ISO 8601, excluded")
+
+
 def _bad_records_option(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--bad-records", help="where they are kept; default: TABLE_bad_records")
 
@@ -226,10 +244,9 @@ def _instant(text: str) -> datetime:
     return time if time.tzinfo else time.replace(tzinfo=UTC)
 
 
-def _like(default: object, text: str) -> object:
-    """Read a parameter's value as the type of its default."""
-    if isinstance(default, bool):
+def _as_type(annotation: type, text: str) -> object:
+    """Read a parameter's value as its declared type, which may be optional."""
+    kind, *_ = get_args(annotation) or [annotation]
+    if kind is bool:
         return text.lower() == "true"
-    if isinstance(default, datetime):
-        return _instant(text)
-    return text if default is None else type(default)(text)
+    return _instant(text) if kind is datetime else kind(text)

@@ -5,20 +5,25 @@ size and can be merged, so each task reduces its own ticks before the shuffle, a
 small row per open candle, and coarser or revised candles never need the ticks again.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from wickline.functions import market
 from wickline.functions.timestamps import MINUTE_MS, floor_to
 from wickline.operators.ticks import TICK_ORDER, only_valid
 from wickline.schemas import CANDLE, CANDLE_KEY
 
-_VALUE_COLUMNS = tuple(name for name in CANDLE.names if name not in CANDLE_KEY)
+VALUE_COLUMNS = tuple(name for name in CANDLE.names if name not in CANDLE_KEY)
+# Holds a log tick's place in its minute: 16 bits of time, 64 of offset and 46 of partition.
+LOG_ORDER = DecimalType(38, 0)
+_PARTITION_BITS = 46
 
 
-def partial_measures(order: Column | None = None) -> list[Column]:
+def partial_measures(order: Column) -> list[Column]:
     """The aggregates that reduce ticks to a partial candle."""
-    order = F.struct(*TICK_ORDER) if order is None else order
     return [
         F.min_by("price", order).alias("price_open"),
         F.max_by("price", order).alias("price_close"),
@@ -97,22 +102,37 @@ def order_within(ticks: DataFrame, width_ms: int) -> Column:
     """A value that orders these ticks within one window.
 
     Spark aggregates by hash only while its buffers have a fixed width, and otherwise sorts every
-    tick, which takes about three times as long. So where `seq` is a number whose measured range
-    leaves room, time and `seq` are packed into one long.
+    tick, which takes about three times as long. So time and `seq` are packed into one number: a
+    long where the measured range of a numeric `seq` leaves room, or a decimal for a log position.
     """
+    time = F.pmod("event_ms", F.lit(width_ms))
     if ticks.schema["seq"].dataType.typeName() == "long":
         low, high = ticks.agg(F.min("seq"), F.max("seq")).first()
         if low is not None and (high - low + 1) * width_ms < 2**63:
-            return F.pmod("event_ms", F.lit(width_ms)) * (high - low + 1) + (F.col("seq") - low)
+            return time * (high - low + 1) + (F.col("seq") - low)
+    elif width_ms <= 2**16:
+        return _log_order(time, F.col("seq.log_offset"), F.col("seq.log_partition"))
     return F.struct(*TICK_ORDER)
 
 
-def newest_candles(rows: DataFrame, *extra: Column, version: str = "insert_id") -> DataFrame:
-    """Per product and minute, the row with the greatest `version`, plus the aggregates `extra`.
+def _log_order(time: Column, offset: Column, partition: Column) -> Column:
+    """Two halves are packed as longs, because decimal arithmetic is slow."""
+    complaint = F.format_string("log partition %d is out of range", partition)
+    partition = F.when(partition.between(0, 2**_PARTITION_BITS - 1), partition).otherwise(
+        F.raise_error(complaint)
+    )
+    split = 63 - _PARTITION_BITS
+    high = F.shiftleft(time, 64 - split) + F.shiftright(offset, split)
+    low = F.shiftleft(offset.bitwiseAND(2**split - 1), _PARTITION_BITS) + partition
+    return (high.cast("decimal(19, 0)") * F.lit(Decimal(2**63)) + low).cast(LOG_ORDER)
+
+
+def newest_candles(rows: DataFrame, *extra: Column) -> DataFrame:
+    """Per product and minute, the row with the greatest `insert_id`, plus the aggregates `extra`.
 
     Each column is picked on its own, so that unused ones are pruned from the scan and shuffle.
     """
-    values = [F.max_by(name, version).alias(name) for name in _VALUE_COLUMNS]
+    values = [F.max_by(name, "insert_id").alias(name) for name in VALUE_COLUMNS]
     return rows.groupBy(*CANDLE_KEY).agg(*values, *extra)
 
 
@@ -124,7 +144,7 @@ def current_candles(stored: DataFrame) -> DataFrame:
 
 def compacted_candles(stored: DataFrame) -> DataFrame:
     """The newest row per product and minute, how many copies it had and whether they disagreed."""
-    fingerprint = F.xxhash64(*_VALUE_COLUMNS)
+    fingerprint = F.xxhash64(*VALUE_COLUMNS)
     return newest_candles(
         stored,
         F.max("insert_id").alias("insert_id"),

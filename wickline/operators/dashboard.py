@@ -1,20 +1,27 @@
 """The dashboard's charts, computed from candles. All means weigh each candle equally."""
 
+import math
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline.functions.timestamps import HOUR_MS, MINUTE_MS, bucket_start, floor_to
 from wickline.operators.candles import coarser_ohlc, start_ms
 from wickline.operators.joins import lookup_side
 from wickline.operators.ranking import top_k
+from wickline.schemas import CANDLE_KEY, OHLC
 from wickline.storage import materialize
 
 # The charted metrics, each with the candle column that it averages.
 METRICS = {"spread": "avg_spread", "price": "avg_price", "volatility": "ind_vlty"}
 TOP = 5
 
+# The lines of a chart, each with the candle column that it averages.
+_LINES = {"avg_price": "avg_price", "avg_spread": "avg_spread", "avg_ind_vlty": "ind_vlty"}
+_POINT_KEY = ("grain_minutes", "product_id", "bucket_start")
+
 
 def top_products(candles: DataFrame, k: int = TOP) -> DataFrame:
     """For each metric, the `k` products with the greatest mean."""
@@ -56,17 +63,17 @@ def hourly_leaders(candles: DataFrame, k: int = TOP) -> DataFrame:
 
 def metric_series(candles: DataFrame, grains: Sequence[int] = (1, 60, 1440)) -> DataFrame:
     """Mean price, spread and range position per product and bucket, for each grain in minutes."""
-    return _by_bucket(candles, grains).agg(
-        F.avg("avg_price").alias("avg_price"),
-        F.avg("avg_spread").alias("avg_spread"),
-        F.avg("ind_vlty").alias("avg_ind_vlty"),
-        F.count("*").alias("candle_count"),
-    )
+    return _zoom_levels(candles, grains).select(*_POINT_KEY, *_LINES, "candle_count")
 
 
 def ohlc_series(candles: DataFrame, grains: Sequence[int] = (1, 5, 60, 1440)) -> DataFrame:
     """Open, close, high and low per product and bucket, for each grain in minutes."""
-    return _by_bucket(candles, grains).agg(*coarser_ohlc(), F.count("*").alias("candle_count"))
+    return _zoom_levels(candles, grains).select(*_POINT_KEY, *OHLC, "candle_count")
+
+
+def product_chart(candles: DataFrame, bucket_minutes: int) -> DataFrame:
+    """The candlesticks and the three lines per product and bucket."""
+    return _zoom_levels(candles, [bucket_minutes]).drop("grain_minutes")
 
 
 def _best_first() -> list[Column]:
@@ -87,8 +94,42 @@ def _metric_means(candles: DataFrame, *periods: Column) -> DataFrame:
     return wide.select(*wide.columns[:-1], F.inline("means")).where(F.col("candle_count") > 0)
 
 
-def _by_bucket(candles: DataFrame, grains: Sequence[int]) -> GroupedData:
-    bucket = bucket_start(start_ms(), F.col("grain_minutes").cast("long") * MINUTE_MS)
-    return candles.withColumn("grain_minutes", F.explode(F.lit(list(grains)))).groupBy(
-        "grain_minutes", "product_id", bucket.alias("bucket_start")
+def _zoom_levels(candles: DataFrame, grains: Sequence[int]) -> DataFrame:
+    """All chart measures at each grain.
+
+    Minutes are the candles themselves. For coarser grains they are reduced once, to the widest
+    bucket that divides all of them, and only those buckets are copied to each grain.
+    """
+    if not grains or min(grains) < 1:
+        raise ValueError("a chart needs buckets of at least one minute")
+    minutes = candles.select(
+        F.lit(1).alias("grain_minutes"),
+        *CANDLE_KEY,
+        *OHLC,
+        *[F.col(column).alias(f"total_{line}") for line, column in _LINES.items()],
+        *[F.isnotnull(column).cast("long").alias(f"n_{line}") for line, column in _LINES.items()],
+        F.lit(1).cast("long").alias("candle_count"),
+    )
+    levels = [minutes] if 1 in grains else []
+    if coarser := sorted(set(grains) - {1}):
+        common = _merged(minutes, F.lit(math.gcd(*coarser)))
+        levels.append(_merged(common, F.explode(F.lit(coarser))) if len(coarser) > 1 else common)
+    return reduce(DataFrame.unionByName, levels).select(
+        "grain_minutes",
+        "product_id",
+        F.col("window_start").alias("bucket_start"),
+        *OHLC,
+        *[F.try_divide(f"total_{line}", f"n_{line}").alias(line) for line in _LINES],
+        "candle_count",
+    )
+
+
+def _merged(buckets: DataFrame, grain: Column) -> DataFrame:
+    start = bucket_start(start_ms(), F.col("grain_minutes").cast("long") * MINUTE_MS)
+    totals = buckets.drop("grain_minutes", *CANDLE_KEY, *OHLC).columns
+    return (
+        buckets.withColumn("grain_minutes", grain)
+        .groupBy("grain_minutes", "product_id", start.alias("bucket_start"))
+        .agg(*coarser_ohlc(), *[F.sum(name).alias(name) for name in totals])
+        .withColumnRenamed("bucket_start", "window_start")
     )

@@ -86,14 +86,13 @@ def log_ticks(records: DataFrame) -> DataFrame:
 
 def good_ticks(checked: DataFrame) -> DataFrame:
     """The ticks of the checked records that are valid."""
-    seq = F.struct("log_offset", "log_partition").alias("seq")
     valid = checked.where(F.col("status") == VALID)
-    return valid.select("*", seq, payload_fields()).drop("status", "payload")
+    return valid.select("*", log_position(), payload_fields()).drop("status", "payload")
 
 
-def bad_records(checked: DataFrame) -> DataFrame:
-    """The checked records that are not valid, unchanged, with their `status`."""
-    return checked.where(F.col("status") != VALID)
+def log_position() -> Column:
+    """A record's `seq`."""
+    return F.struct("log_offset", "log_partition").alias("seq")
 
 
 def only_valid(ticks: DataFrame) -> DataFrame:

@@ -88,4 +88,5 @@ def stream_candle_revisions(
     records = read_table(spark, data_dir, "tick_log")
     for _ in replay(records, source.location, delivery_starts(records, deliveries)[1:]):
         jobs.revision_job(source, table, f"{work_dir}/checkpoint").drain()
+    table.compact(table.labels())
     return table.read().select(*CANDLE.names, "tick_count")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wickline.operators import catalog
 from wickline.sinks.catalog_history import history_table, merge_snapshots
-from wickline.sources.tables import read_for_json, read_table
+from wickline.sources.tables import read_table
 from wickline.storage import materialize, new_workspace
 
 logger = logging.getLogger(__name__)
@@ -44,7 +44,7 @@ def catalog_history(spark: SparkSession, data_dir: str, work_dir: str | None = N
 
 
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_for_json(spark, data_dir, "catalog_pages")
+    return read_table(spark, data_dir, "catalog_pages")
 
 
 def _parsed_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,37 +1,66 @@
-"""The dashboard's pages and lookups."""
+"""The dashboard's pages and lookups.
+
+They read the data folder's candles or any other candle `table`, such as the one that the stream
+writes. Where they take a product and a range `[start, end)`, leaving one out means all.
+"""
 
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wickline.functions.timestamps import HOUR_MS, bucket_start
 from wickline.operators import dashboard
 from wickline.plans import LEADER
-from wickline.sinks.candle_table import candle_table, look_up
-from wickline.sources.tables import read_current_candles
+from wickline.plans.candles import stream_ohlcv
+from wickline.sinks.candle_table import merge_candles, merged_table
+from wickline.sources import tables
 from wickline.storage import new_workspace
 
 LOOKUP_START = datetime(2025, 3, 3, 23, 58, tzinfo=UTC)
 LOOKUP_END = datetime(2025, 3, 4, 15, 3, tzinfo=UTC)
+PAGE_START = datetime(2025, 3, 9, 23, 57, tzinfo=UTC)
+PAGE_END = datetime(2025, 3, 10, 1, 3, tzinfo=UTC)
 
 
-def dashboard_top_five(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_top_five(
+    spark: SparkSession,
+    data_dir: str,
+    table: str | None = None,
+    start: datetime | None = None,
+    end: datetime | None = None,
+) -> DataFrame:
     """Rank the top five products by mean spread, mean price and mean range position."""
-    return dashboard.top_products(read_current_candles(spark, data_dir))
+    return dashboard.top_products(_candles(spark, data_dir, table, None, start, end))
 
 
-def dashboard_metric_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_metric_series(
+    spark: SparkSession,
+    data_dir: str,
+    table: str | None = None,
+    product_id: str | None = None,
+    start: datetime | None = None,
+    end: datetime | None = None,
+) -> DataFrame:
     """Chart each product's mean price, spread and range position by minute, hour and day."""
-    return dashboard.metric_series(read_current_candles(spark, data_dir))
+    return dashboard.metric_series(_candles(spark, data_dir, table, product_id, start, end))
 
 
-def dashboard_ohlc_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_ohlc_series(
+    spark: SparkSession,
+    data_dir: str,
+    table: str | None = None,
+    product_id: str | None = None,
+    start: datetime | None = None,
+    end: datetime | None = None,
+) -> DataFrame:
     """Chart each product's open, high, low and close at four zoom levels."""
-    return dashboard.ohlc_series(read_current_candles(spark, data_dir))
+    return dashboard.ohlc_series(_candles(spark, data_dir, table, product_id, start, end))
 
 
-def hourly_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_leaderboard(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Rank the top five products of every hour, beside their rank in the hour before."""
-    return dashboard.hourly_leaders(read_current_candles(spark, data_dir))
+    return dashboard.hourly_leaders(_candles(spark, data_dir, table))
 
 
 def candles_by_product_and_time(
@@ -42,8 +71,40 @@ def candles_by_product_and_time(
     start: datetime = LOOKUP_START,
     end: datetime = LOOKUP_END,
 ) -> DataFrame:
-    """Look up one product's candles over a time range, in a table that is laid out on first use."""
-    work_dir = work_dir or new_workspace(spark, "lookup")
-    table = candle_table(spark, f"{work_dir}/current_candles")
-    table.load_once(read_current_candles(spark, data_dir))
-    return look_up(table, product_id, start, end)
+    """Look up one product's candles over a time range, from the hours that overlap it.
+
+    Candles that are not partitioned by hour are served from a copy in `work_dir` that is. Each
+    lookup brings the hours that it needs up to date.
+    """
+    table = tables.table_path(data_dir, "candles")
+    if not tables.is_hourly(spark, table):
+        first = bucket_start(F.unix_millis(F.lit(start)), HOUR_MS)
+        beyond = bucket_start(F.unix_millis(F.lit(end - end.resolution)) + HOUR_MS, HOUR_MS)
+        is_needed = (F.col("window_start") >= first) & (F.col("window_start") < beyond)
+        copy = merged_table(spark, f"{work_dir or new_workspace(spark, 'lookup')}/current_candles")
+        merge_candles(copy, base=tables.read_as(spark, table, "candles").where(is_needed))
+        table = copy.path
+    return tables.read_candle_table(spark, table, product_id, start, end)
+
+
+def stream_to_product_charts(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    product_id: str = LEADER,
+    start: datetime = PAGE_START,
+    end: datetime = PAGE_END,
+) -> DataFrame:
+    """Stream the log into candles; chart all by five minutes, and a selection by the minute."""
+    work_dir = work_dir or new_workspace(spark, "charts")
+    stream_ohlcv(spark, data_dir, work_dir)
+    overview = tables.read_chart(spark, f"{work_dir}/candles", 5)
+    selection = tables.read_chart(spark, f"{work_dir}/candles", 1, product_id, start, end)
+    return overview.select(F.lit("all").alias("request_name"), "*").union(
+        selection.select(F.lit("selected"), "*")
+    )
+
+
+def _candles(spark: SparkSession, data_dir: str, table: str | None, *selection) -> DataFrame:
+    path = table or tables.table_path(data_dir, "candles")
+    return tables.read_candle_table(spark, path, *selection)

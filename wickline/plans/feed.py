@@ -8,7 +8,7 @@ from wickline.sinks import logs, recovery
 from wickline.sinks.candle_table import candle_table
 from wickline.sinks.folders import read_folders
 from wickline.sources.logs import FeedSource, TickLogSource
-from wickline.sources.tables import read_for_json, read_table, table_path
+from wickline.sources.tables import read_table, table_path
 from wickline.storage import Folder, new_workspace
 from wickline.streaming.candles import candle_job
 from wickline.streaming.ingest import archive_job, ingest_job, read_archive
@@ -16,7 +16,7 @@ from wickline.streaming.ingest import archive_job, ingest_job, read_archive
 
 def route_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say for each feed message whether ingest accepts, ignores or rejects it, and why."""
-    return feed.outcomes(feed.route(read_for_json(spark, data_dir, "feed_messages")))
+    return feed.outcomes(feed.route(read_table(spark, data_dir, "feed_messages")))
 
 
 def ingest_feed(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -56,13 +56,14 @@ def archive_raw_feed(spark: SparkSession, data_dir: str, work_dir: str | None =
 
 
 def dead_letter_replay(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, letters: str | None = None
 ) -> DataFrame:
     """Publish the good ticks inside dead letters, and return them as they were published."""
     work_dir = work_dir or new_workspace(spark, "replay")
     recovered = recovery.recovered_log(spark, f"{work_dir}/recovered_ticks")
     unresolved = recovery.unresolved_letters(spark, f"{work_dir}/unresolved_letters")
-    recovery.replay_letters(read_table(spark, data_dir, "dead_letters"), recovered, unresolved)
+    store = logs.read_letter_store(spark, letters or table_path(data_dir, "dead_letters"))
+    recovery.replay_letters(store, recovered, unresolved)
     return logs.published_ticks(recovered.read(), "letter_id", "whole_message")
 
 

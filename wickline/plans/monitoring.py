@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wickline.monitoring import coverage, delivery, feed_quality, lateness
 from wickline.operators.catalog import active_products
+from wickline.sinks.logs import read_letter_store
 from wickline.sources.tables import (
     read_archived_ticks,
-    read_for_json,
+    read_as,
     read_logged_ticks,
     read_table,
+    table_path,
 )
 
 
@@ -28,24 +30,28 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.consumer_lag(records, read_table(spark, data_dir, "offset_commits"))
 
 
-def candle_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+def candle_latency(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Show by hour how soon after its minute each candle reached the table."""
-    return delivery.candle_latency(read_table(spark, data_dir, "candles"))
+    stored = read_as(spark, table or table_path(data_dir, "candles"), "candles")
+    return delivery.candle_latency(stored)
 
 
-def dead_letter_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def dead_letter_summary(
+    spark: SparkSession, data_dir: str, letters: str | None = None
+) -> DataFrame:
     """Count the dead letters by hour and kind of error."""
-    return feed_quality.error_summary(read_table(spark, data_dir, "dead_letters"))
+    path = letters or table_path(data_dir, "dead_letters")
+    return feed_quality.error_summary(read_letter_store(spark, path))
 
 
 def ticker_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the keys that tickers carry, to notice when the feed's schema drifts."""
-    return feed_quality.field_profile(read_for_json(spark, data_dir, "feed_messages"))
+    return feed_quality.field_profile(read_table(spark, data_dir, "feed_messages"))
 
 
 def feed_sequence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the stretches of messages that each feed connection lost."""
-    return feed_quality.sequence_gaps(read_for_json(spark, data_dir, "feed_messages"))
+    return feed_quality.sequence_gaps(read_table(spark, data_dir, "feed_messages"))
 
 
 def tick_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,5 +67,5 @@ def product_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inactive_product_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find archived ticks of products that the catalog did not list as active at the time."""
-    pages = read_for_json(spark, data_dir, "catalog_pages")
+    pages = read_table(spark, data_dir, "catalog_pages")
     return coverage.inactive_product_ticks(read_archived_ticks(spark, data_dir), pages)

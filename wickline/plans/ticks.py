@@ -4,16 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wickline.operators import ticks
 from wickline.sinks.folders import read_folders
-from wickline.sinks.logs import write_tick_lines
+from wickline.sinks.logs import publish_tick_lines
 from wickline.sources.logs import TickLogSource
-from wickline.sources.tables import read_for_json, read_table
+from wickline.sources.tables import read_table
 from wickline.storage import new_workspace
 from wickline.streaming import tick_table
 
 
 def decode_tick_log(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Decode every log record into a typed tick, or say why it is none."""
-    records = read_for_json(spark, data_dir, "tick_log")
+    records = read_table(spark, data_dir, "tick_log")
     return ticks.decode(records, strict).drop("appended_at", "payload")
 
 
@@ -40,17 +40,17 @@ def stream_dedup_ticks(
 ) -> DataFrame:
     """Stream the log into a table without the ticks that were sent twice, and return it."""
     work_dir = work_dir or new_workspace(spark, "ticks")
-    table = f"{work_dir}/distinct_ticks"
+    table = tick_table.distinct_tick_table(spark, f"{work_dir}/distinct_ticks")
     source = TickLogSource.within(data_dir)
-    tick_table.distinct_ticks_job(spark, source, table, f"{work_dir}/checkpoint").drain()
-    return read_folders(spark, table, tick_table.DISTINCT_TICK).drop("tick_date")
+    tick_table.distinct_ticks_job(source, table, f"{work_dir}/checkpoint").drain()
+    return table.read()
 
 
 def republish_ticks(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Write the archive as JSON lines in the log's format; return each line and what it says."""
     work_dir = work_dir or new_workspace(spark, "ticks")
-    archived = ticks.only_valid(read_for_json(spark, data_dir, "tick_archive"))
-    write_tick_lines(archived, f"{work_dir}/tick_lines")
+    archived = ticks.only_valid(read_table(spark, data_dir, "tick_archive"))
+    publish_tick_lines(archived, f"{work_dir}/tick_lines")
     lines = archived.select("seq", ticks.encode_payload().alias("payload"))
     return lines.select("*", ticks.payload_fields())
 

@@ -6,17 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wickline.monitoring import lateness, reconciliation
 from wickline.operators import candle_records
-from wickline.operators.candles import newest_candles
-from wickline.schemas import CANDLE_KEY, LONG
+from wickline.schemas import LONG
 from wickline.sinks import candle_table as tables
 from wickline.sinks.folders import write_once
 from wickline.sinks.logs import export_candles, read_candle_export
-from wickline.sinks.partitioned import PartitionedTable
 from wickline.sources.tables import (
     read_archived_ticks,
+    read_as,
     read_current_candles,
     read_logged_ticks,
     read_table,
+    table_path,
 )
 from wickline.storage import materialize, new_workspace
 
@@ -35,9 +35,10 @@ def candle_insert_check(
 def candle_upsert(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Merge the accepted candle records into the table; return it with each row's fate."""
     work_dir = work_dir or new_workspace(spark, "upkeep")
-    table = _minute_table(spark, data_dir, work_dir)
-    changed = tables.merge_requests(table, _screened_requests(spark, data_dir, work_dir))
-    return table.read().join(changed, list(CANDLE_KEY), "left").fillna({"action": "kept"})
+    table = tables.merged_table(spark, f"{work_dir}/candles")
+    base = read_table(spark, data_dir, "candles")
+    tables.merge_candles(table, base, _screened_requests(spark, data_dir, work_dir))
+    return tables.read_merged(table)
 
 
 def hourly_rollup_refresh(
@@ -45,18 +46,21 @@ def hourly_rollup_refresh(
 ) -> DataFrame:
     """Merge the candle records, refresh the hourly candles they touch, and return all hours."""
     work_dir = work_dir or new_workspace(spark, "upkeep")
-    minutes = _minute_table(spark, data_dir, work_dir)
+    minutes = tables.merged_table(spark, f"{work_dir}/candles")
     hours = tables.hourly_table(spark, f"{work_dir}/hourly_candles")
-    tables.load_hourly(hours, minutes)
-    changed = tables.merge_requests(minutes, _screened_requests(spark, data_dir, work_dir))
-    tables.refresh_hourly(hours, minutes, changed)
+    tables.merge_candles(minutes, base=read_table(spark, data_dir, "candles"))
+    tables.refresh_hourly(hours, minutes)
+    tables.merge_candles(minutes, checked=_screened_requests(spark, data_dir, work_dir))
+    tables.refresh_hourly(hours, minutes)
     return tables.read_hourly(hours)
 
 
-def candle_compaction(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def candle_compaction(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, table: str | None = None
+) -> DataFrame:
     """Rewrite the append-only candles with one row per minute, noting where copies disagreed."""
     work_dir = work_dir or new_workspace(spark, "upkeep")
-    stored = read_table(spark, data_dir, "candles")
+    stored = read_as(spark, table or table_path(data_dir, "candles"), "candles")
     return tables.compact(stored, f"{work_dir}/compacted_candles").read()
 
 
@@ -95,12 +99,6 @@ def export_candle_records(
     return read_candle_export(spark, f"{work_dir}/candle_export")
 
 
-def _minute_table(spark: SparkSession, data_dir: str, work_dir: str) -> PartitionedTable:
-    table = tables.candle_table(spark, f"{work_dir}/candles")
-    table.load_once(newest_candles(read_table(spark, data_dir, "candles")))
-    return table
-
-
 def _screened_requests(
     spark: SparkSession, data_dir: str, work_dir: str, strict: bool = False
 ) -> DataFrame:

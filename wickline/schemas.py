@@ -50,6 +50,8 @@ TICK = record(event_ms=LONG, tick_type=STRING, product_id=STRING, **_doubles(TIC
 TICK_PAYLOAD = record(timestamp=LONG, type=STRING, product_id=STRING, **_doubles(TICK_NUMBERS))
 
 CANDLE_KEY = ("product_id", "window_start")
+# The candle table's folders are named after this column.
+HOUR_COLUMN = "window_hour"
 OHLC = ("price_open", "price_close", "price_high", "price_low")
 CANDLE_PRICES = (*OHLC, "avg_price")
 CANDLE_MEASURES = (*CANDLE_PRICES, "avg_volume", "avg_spread", "ind_vlty", "high_24h", "low_24h")
@@ -67,6 +69,7 @@ FEED_MESSAGES = record(
 )
 CATALOG_PAGES = record(page_id=LONG, fetched_at=TIMESTAMP, http_status=INT, payload=STRING)
 TICK_LOG = record(log_partition=LONG, log_offset=LONG, appended_at=TIMESTAMP, payload=STRING)
+BAD_RECORD = record(TICK_LOG, status=STRING)
 OFFSET_COMMITS = record(
     log_partition=LONG, consumer_group=STRING, next_offset=LONG, committed_at=TIMESTAMP
 )

@@ -1,19 +1,19 @@
 """The candle table: partitioned by hour of `window_start` and clustered by `product_id`.
 
 Charts ask for a product over a time range. The hourly folders narrow such a lookup to its hours,
-and within them Parquet's statistics on the sorted product ids skip the other products.
+and within them Parquet's statistics on the sorted product ids skip the other products. Every
+writer stores `insert_id` and `inserted_at`, so every reader can read what any of them wrote.
 """
 
-from datetime import datetime
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from wickline.functions.logic import all_of
 from wickline.functions.market import is_sound_candle
-from wickline.functions.timestamps import HOUR_MS, bucket_start, hour_label
+from wickline.functions.timestamps import HOUR_MS, bucket_start
 from wickline.operators import candle_records
-from wickline.operators.candles import coarser_ohlc, compacted_candles, newest_candles, start_ms
+from wickline.operators.candles import VALUE_COLUMNS, coarser_ohlc, compacted_candles, start_ms
 from wickline.schemas import (
     BOOLEAN,
     CANDLE,
@@ -27,9 +27,12 @@ from wickline.schemas import (
     TIMESTAMP,
     record,
 )
+from wickline.sinks.folders import no_rows
 from wickline.sinks.partitioned import PartitionedTable, daily, hourly
 from wickline.storage import materialize
 
+# A merged candle's newest row in the base table and its newest request; null where it has none.
+_ORIGINS = ("base_id", "request_id")
 _HOURLY_KEY = ("product_id", "hour_start")
 _HOURLY_CANDLE = record(
     product_id=STRING,
@@ -37,6 +40,7 @@ _HOURLY_CANDLE = record(
     **dict.fromkeys((*OHLC, "avg_price", "avg_spread"), DOUBLE),
     candle_count=LONG,
     was_refreshed=BOOLEAN,
+    built_from=LONG,
 )
 
 
@@ -53,9 +57,15 @@ def candle_table(spark: SparkSession, path: str, **extra: DataType) -> Partition
         CANDLE_KEY,
         hourly("window_start"),
         REQUIRED_CANDLE_COLUMNS,
+        is_stamped=True,
     )
 
 
+def merged_table(spark: SparkSession, path: str) -> PartitionedTable:
+    """A candle table for `merge_candles`, which remembers where each candle came from."""
+    return candle_table(spark, path, **dict.fromkeys(_ORIGINS, LONG))
+
+
 def refusal_table(spark: SparkSession, path: str) -> PartitionedTable:
     """Insert requests that the candle table refused, with the reason."""
     schema = record(CANDLE_INSERTS, status=STRING, bad_column=STRING)
@@ -67,19 +77,6 @@ def hourly_table(spark: SparkSession, path: str) -> PartitionedTable:
     return PartitionedTable(spark, path, _HOURLY_CANDLE, _HOURLY_KEY, daily("hour_start"))
 
 
-def look_up(table: PartitionedTable, product_id: str, start: datetime, end: datetime) -> DataFrame:
-    """One product's candles that start in `[start, end)`, read from the overlapping hours only."""
-    if start.tzinfo is None or end.tzinfo is None:
-        raise ValueError("the bounds of a lookup need a time zone")
-    last_instant = F.lit(end - end.resolution)
-    hours = [hour_label(F.unix_millis(bound)) for bound in (F.lit(start), last_instant)]
-    return table.read(
-        F.col(table.partitioning.column).between(*hours)
-        & (F.col("product_id") == product_id)
-        & F.col("window_start").between(F.lit(start), last_instant)
-    )
-
-
 def screen_requests(
     requests: DataFrame, refusals: PartitionedTable, strict: bool = False
 ) -> DataFrame:
@@ -97,17 +94,52 @@ def screen_requests(
     return checked
 
 
-def merge_requests(table: PartitionedTable, checked: DataFrame) -> DataFrame:
-    """Upsert each minute's newest accepted request.
+def merge_candles(
+    table: PartitionedTable, base: DataFrame | None = None, checked: DataFrame | None = None
+) -> None:
+    """Merge the rows of an append-only `base` table and `checked` requests into a `merged_table`.
 
-    Returns the changed keys with their `action`, inserted or updated.
+    A minute gets the greatest accepted request that it has ever seen, or else its base row with the
+    greatest `insert_id`. The order of the calls thus plays no part, and only the hours in which
+    something is newer than what the table holds are written.
     """
     table.recover()
-    changes = newest_candles(candle_records.accepted_candles(checked), version="request_id")
-    known = table.read_span_of(changes).select(*CANDLE_KEY, F.lit("updated").alias("action"))
-    changes = materialize(changes.join(known, list(CANDLE_KEY), "left"))
-    table.upsert(changes)
-    return changes.select(*CANDLE_KEY, "action").fillna({"action": "inserted"})
+    offered = no_rows(table.spark, table.schema)
+    if base is not None:
+        rows = base.select(*CANDLE.names, F.col("insert_id").alias("base_id"))
+        offered = offered.unionByName(rows, allowMissingColumns=True)
+    if checked is not None:
+        rows = candle_records.accepted_candles(checked)
+        offered = offered.unionByName(rows, allowMissingColumns=True)
+    held = table.read_span_of(offered).select(*table.schema.names, F.lit(True).alias("is_held"))
+
+    def winning(name: str) -> Column:
+        requested = F.when(F.max("request_id").isNotNull(), F.max_by(name, "request_id"))
+        return requested.otherwise(F.max_by(name, "base_id")).alias(name)
+
+    def is_held(origin: str) -> Column:
+        return F.max(origin).eqNullSafe(F.max(F.when(F.col("is_held"), F.col(origin))))
+
+    merged = (
+        offered.unionByName(held, allowMissingColumns=True)
+        .groupBy(*CANDLE_KEY)
+        .agg(
+            *map(winning, VALUE_COLUMNS),
+            *[F.max(origin).alias(origin) for origin in _ORIGINS],
+            all_of(map(is_held, _ORIGINS)).alias("is_unchanged"),
+        )
+    )
+    table.upsert(merged.where("NOT is_unchanged"))
+
+
+def read_merged(table: PartitionedTable) -> DataFrame:
+    """The candles of a `merged_table`, each with what the requests did to it."""
+    action = (
+        F.when(F.col("request_id").isNull(), "kept")
+        .when(F.col("base_id").isNull(), "inserted")
+        .otherwise("updated")
+    )
+    return table.read().select(*CANDLE.names, action.alias("action"))
 
 
 def compact(stored: DataFrame, path: str) -> PartitionedTable:
@@ -122,41 +154,48 @@ def compact(stored: DataFrame, path: str) -> PartitionedTable:
     return table
 
 
-def load_hourly(hours: PartitionedTable, minutes: PartitionedTable) -> None:
-    """Fill a new hourly table from all minute candles."""
-    hours.load_once(_rolled_up(minutes.read().withColumn("is_changed", F.lit(False))))
-
+def refresh_hourly(hours: PartitionedTable, minutes: PartitionedTable) -> None:
+    """Recompute the product hours whose minutes in a `merged_table` have changed, and no others.
 
-def refresh_hourly(hours: PartitionedTable, minutes: PartitionedTable, changed: DataFrame) -> None:
-    """Recompute the product hours that hold one of the `changed` minutes, and no others."""
-    changed = changed.select(*CANDLE_KEY, F.lit(True).alias("is_changed"))
-    touched = _with_hour(changed).select(*_HOURLY_KEY).distinct()
-    candles = (
-        _with_hour(minutes.read_partitions_of(changed))
-        .join(touched, list(_HOURLY_KEY), "left_semi")
-        .join(changed, list(CANDLE_KEY), "left")
-    )
-    # An hour that lost its last sound candle keeps an empty row, which displaces the old one.
-    hours.upsert(touched.join(_rolled_up(candles), list(_HOURLY_KEY), "left"))
+    Each hour keeps a digest of its minutes' origins, so no change is missed, whoever merged it
+    and wherever an earlier refresh was interrupted.
+    """
+    hours.recover()
+    candles = _with_hour(minutes.read())
+    if not hours.is_empty():
+        wanted = candles.groupBy(*_HOURLY_KEY).agg(_built_from())
+        stale = materialize(wanted.join(hours.read(), wanted.columns, "left_anti"))
+        nearby = minutes.read_partitions_of(stale.withColumnRenamed("hour_start", "window_start"))
+        candles = _with_hour(nearby).join(stale, list(_HOURLY_KEY), "left_semi")
+    hours.upsert(_rolled_up(candles))
 
 
 def read_hourly(hours: PartitionedTable) -> DataFrame:
-    return hours.read(F.col("candle_count").isNotNull())
+    """An hour that lost its last sound candle keeps an empty row, which is left out here."""
+    return hours.read(F.col("candle_count") > 0).drop("built_from")
 
 
 def _with_hour(candles: DataFrame) -> DataFrame:
-    return candles.withColumn("hour_start", bucket_start(start_ms(), HOUR_MS))
+    origin = F.xxhash64("window_start", *_ORIGINS, F.isnull("request_id"))
+    return candles.withColumns({"hour_start": bucket_start(start_ms(), HOUR_MS), "origin": origin})
+
+
+def _built_from() -> Column:
+    return F.bit_xor("origin").alias("built_from")
 
 
 def _rolled_up(candles: DataFrame) -> DataFrame:
+    counted = ("window_start", *OHLC, "avg_price", "avg_spread", "request_id")
     return (
-        _with_hour(candles.where(is_sound_candle()))
+        candles.withColumn("is_sound", is_sound_candle())
+        .withColumns({name: F.when(F.col("is_sound"), F.col(name)) for name in counted})
         .groupBy(*_HOURLY_KEY)
         .agg(
             *coarser_ohlc(),
             F.avg("avg_price").alias("avg_price"),
             F.avg("avg_spread").alias("avg_spread"),
-            F.count("*").alias("candle_count"),
-            (F.count_if("is_changed") > 0).alias("was_refreshed"),
+            F.count("window_start").alias("candle_count"),
+            (F.count("request_id") > 0).alias("was_refreshed"),
+            _built_from(),
         )
     )

@@ -19,20 +19,21 @@ def write_once(
     batch: str,
     file_format: str = "parquet",
     partition_by: Sequence[str] = (),
-) -> None:
+) -> ScratchFolder | None:
     """Add `rows` to an output as the folder of `batch`, unless that batch is already there.
 
     The files are written out of sight and appear by one rename, so where renames are atomic a
-    reader sees the whole batch or nothing of it.
+    reader sees the whole batch or nothing of it. Returns the folder, if this call made it.
     """
     spark = rows.sparkSession
     target = Folder(spark, path) / f"batch={batch}"
     if target.exists():
-        return
+        return None
     pending = ScratchFolder(spark, f"{path}/_pending")
     with overridden(spark, PARQUET_SETTINGS):
         rows.write.format(file_format).partitionBy(*partition_by).save(pending.path)
     pending.move_to(target)
+    return pending
 
 
 def read_folders(

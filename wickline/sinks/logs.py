@@ -5,14 +5,17 @@ from pyspark.sql import functions as F
 
 from wickline.functions.timestamps import date_label
 from wickline.operators import candle_records
-from wickline.operators.ticks import encode_payload, payload_fields
+from wickline.operators.ticks import TICK_ORDER, encode_payload, payload_fields
 from wickline.schemas import CANDLE_RECORD, INT, LONG, STRING, TICK_LOG, record
-from wickline.sinks.folders import no_rows, read_folders, write_once
+from wickline.session import overridden
+from wickline.sinks.folders import read_folders, write_once
 from wickline.sources.kafka import KafkaTopic
-from wickline.storage import Folder
+from wickline.sources.tables import read_as
+from wickline.storage import Folder, ScratchFolder
 
-# In files, a tick's record also says which ticker of which message it came from.
-PUBLISHED_TICK = record(TICK_LOG, event_pos=INT, ticker_pos=INT)
+LOG_PARTITIONS = 16
+# In files, a tick's record also says which ticker of which message or letter it came from.
+PUBLISHED_TICK = record(TICK_LOG, source_id=LONG, event_pos=INT, ticker_pos=INT)
 DEAD_LETTER = record(
     raw_message=STRING, error=STRING, timestamp=STRING, error_code=STRING, message_id=LONG
 )
@@ -22,39 +25,63 @@ _JSON_OPTIONS = {
     "timeZone": "UTC",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
-
-
-def tick_records(ticks: DataFrame, message_id: str, *keep: str) -> DataFrame:
-    """Flattened feed ticks as records of a tick log in files, followed by the columns `keep`.
-
-    A message's n-th tick goes to partition n with the message's id as its offset. That is unique,
-    needs no coordination, and makes the log's order of ties the order in which ticks were sent.
-    """
+# Readers number the lines of a file by reading it whole, so files are kept to some tens of MB.
+_SHORT_FILES = {"spark.sql.files.maxRecordsPerFile": "100000"}
+_SEQ = record(seq=LONG)
+
+
+class TickLogWriter:
+    """Appends to a tick log: to a folder exactly once, or to a `kafka://` topic at least once."""
+
+    def __init__(self, spark: SparkSession, location: str, partitions: int = LOG_PARTITIONS):
+        self._spark, self._location, self._partitions = spark, location, partitions
+        self._topic = KafkaTopic.at(location)
+        self._next_offset, self._unseen = 0, None if self._topic else location
+
+    def positioned(self, ticks: DataFrame) -> DataFrame:
+        """Deal the next batch's ticks evenly over the partitions, at offsets past the log's end.
+
+        The tasks take turns at the offsets, so each keeps its own order and none waits for another.
+        """
+        if self._unseen:
+            newest = read_folders(self._spark, self._unseen, TICK_LOG).agg(F.max("log_offset") + 1)
+            self._next_offset = max(self._next_offset, newest.first()[0] or 0)
+        row, first = F.col("_row"), F.spark_partition_id().cast("long") + self._next_offset
+        places = {
+            "log_partition": F.pmod(first + row, F.lit(self._partitions)),
+            "log_offset": first + row * ticks.rdd.getNumPartitions(),
+        }
+        row_in_task = F.monotonically_increasing_id() % 2**33
+        return ticks.withColumn("_row", row_in_task).withColumns(places).drop("_row")
+
+    def publish(self, records: DataFrame, batch: str) -> None:
+        if self._topic:
+            self._topic.send(records)
+        else:
+            write_once(records, self._location, batch)
+            self._unseen = f"{self._location}/batch={batch}"
+
+
+def tick_records(ticks: DataFrame, source_id: str, *keep: str) -> DataFrame:
+    """Flattened feed ticks that have a log position, as records followed by the columns `keep`."""
     return ticks.select(
-        F.col("tick_pos").cast("long").alias("log_partition"),
-        F.col(message_id).alias("log_offset"),
+        "log_partition",
+        "log_offset",
         F.current_timestamp().alias("appended_at"),
         encode_payload().alias("payload"),
+        F.col(source_id).alias("source_id"),
         "event_pos",
         "ticker_pos",
         *keep,
     )
 
 
-def published_ticks(records: DataFrame, message_id: str, *keep: str) -> DataFrame:
+def published_ticks(records: DataFrame, source_id: str, *keep: str) -> DataFrame:
     """The inverse of `tick_records`."""
-    source = F.col("log_offset").alias(message_id)
+    source = F.col("source_id").alias(source_id)
     return records.select(source, "event_pos", "ticker_pos", payload_fields(), *keep)
 
 
-def publish_ticks(records: DataFrame, location: str, batch: str) -> None:
-    """Add tick records to a folder, exactly once, or to a `kafka://` topic, at least once."""
-    if topic := KafkaTopic.at(location):
-        topic.send(records)
-    else:
-        write_once(records, location, batch)
-
-
 def publish_dead_letters(rejections: DataFrame, location: str, batch: str) -> None:
     """Add one JSON letter per rejected message, stamped with the UTC processing time."""
     letters = rejections.withColumns(
@@ -70,39 +97,65 @@ def read_dead_letters(spark: SparkSession, path: str) -> DataFrame:
     return read_folders(spark, path, DEAD_LETTER, "json")
 
 
-def write_tick_lines(ticks: DataFrame, path: str) -> None:
-    """Write ticks as JSON lines, in a folder per UTC day. Writing a day again replaces it."""
-    (
-        ticks.select(encode_payload().alias("payload"), date_label(F.col("event_ms")).alias("day"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day")
-        .text(path)
+def read_letter_store(spark: SparkSession, path: str) -> DataFrame:
+    """Dead letters with the columns of their table, from Parquet or as ingest has written them."""
+    example = Folder(spark, path).any_data_file()
+    if not (example and example.name.endswith(".txt")):
+        return read_as(spark, path, "dead_letters")
+    return read_dead_letters(spark, path).select(
+        F.col("message_id").alias("letter_id"),
+        "raw_message",
+        F.col("error").alias("error_text"),
+        F.col("timestamp").alias("failed_at"),
     )
 
 
+def publish_tick_lines(ticks: DataFrame, path: str) -> None:
+    """Add the ticks that are not published yet as JSON lines; earlier files stay as they are.
+
+    A line cannot hold its `seq`, so each batch first notes its own in a ledger beside the lines.
+    """
+    spark, ledger = ticks.sparkSession, f"{path}_ledger"
+    noted = [entry for entry in Folder(spark, ledger).children() if entry.name.startswith("batch=")]
+    if noted:
+        interrupted = ticks.join(read_folders(spark, noted[-1].path, _SEQ), "seq", "left_semi")
+        _write_lines(interrupted, path, f"{len(noted):08d}")
+        ticks = ticks.join(read_folders(spark, ledger, _SEQ), "seq", "left_anti")
+        if ticks.isEmpty():
+            return
+    write_once(ticks.select("seq"), ledger, f"{len(noted) + 1:08d}")
+    _write_lines(ticks, path, f"{len(noted) + 1:08d}")
+
+
 def export_candles(candles: DataFrame, path: str) -> None:
-    """Write one JSON record per candle as a new edition of the export at `path`.
+    """Make the export at `path` hold one JSON record per candle, and nothing else.
 
-    The edition appears whole and supersedes the earlier ones, so a load never sees half an export.
+    The new edition is complete before it takes the place of the old one, which moves to
+    `path`_superseded. So a plain load of `path` never sees half an export or two of them.
     """
-    editions = _editions(candles.sparkSession, path)
-    number = int(editions[-1].rpartition("=")[2]) + 1 if editions else 1
-    lines = candle_records.to_records(candles).select(_json_line(*CANDLE_RECORD.names))
-    write_once(lines, path, f"{number:08d}", "text")
+    spark = candles.sparkSession
+    edition = ScratchFolder(spark, f"{path}_pending")
+    candle_records.to_records(candles).write.options(**_JSON_OPTIONS).json(edition.path)
+    current = f"{path}/edition=current"
+    if Folder(spark, current).exists():
+        Folder(spark, current).move_to(Folder(spark, f"{path}_superseded/before={edition.name}"))
+    edition.move_to(Folder(spark, current))
 
 
 def read_candle_export(spark: SparkSession, path: str) -> DataFrame:
-    """The records of the export's newest edition."""
-    editions = _editions(spark, path)
-    if not editions:
-        return no_rows(spark, CANDLE_RECORD)
-    return read_folders(spark, editions[-1], CANDLE_RECORD, "json")
+    return read_folders(spark, path, CANDLE_RECORD, "json")
 
 
-def _editions(spark: SparkSession, path: str) -> list[str]:
-    paths = [child.path for child in Folder(spark, path).children()]
-    return [child for child in paths if child.startswith(f"{path}/batch=")]
+def _write_lines(ticks: DataFrame, path: str, batch: str) -> None:
+    """In a folder per UTC day and in order of time, so that ties keep the order of their `seq`."""
+    lines = (
+        ticks.repartitionByRange("event_ms", "product_id")
+        .withColumn("day", date_label(F.col("event_ms")))
+        .sortWithinPartitions("day", *TICK_ORDER)
+        .select(encode_payload().alias("payload"), "day")
+    )
+    with overridden(ticks.sparkSession, _SHORT_FILES):
+        write_once(lines, path, batch, "text", partition_by=["day"])
 
 
 def _json_line(*columns: str) -> Column:

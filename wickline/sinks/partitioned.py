@@ -9,14 +9,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from wickline.functions.timestamps import date_label, hour_label
-from wickline.schemas import STRING, record
+from wickline.schemas import HOUR_COLUMN, LONG, STRING, TIMESTAMP, record
 from wickline.session import overridden
 from wickline.sinks.folders import PARQUET_SETTINGS, no_rows, read_folders
 from wickline.storage import Folder, ScratchFolder, cached
 
-Merge = Callable[[DataFrame, DataFrame], DataFrame]
+STAMPS = {"insert_id": LONG, "inserted_at": TIMESTAMP}
 
-_LOADED = "_LOADED"
+# A partition whose files average less than this is worth compacting.
+_SMALL_FILE_BYTES = 16 * 1024**2
 _STAGED = "_staged"
 _READY = "_READY"
 _PUBLISHED = "_PUBLISHED"
@@ -31,7 +32,7 @@ class Partitioning:
     label: Callable[[Column], Column]
 
 
-def hourly(source: str, column: str = "window_hour") -> Partitioning:
+def hourly(source: str, column: str = HOUR_COLUMN) -> Partitioning:
     return Partitioning(column, source, lambda time: hour_label(F.unix_millis(time)))
 
 
@@ -50,7 +51,8 @@ class PartitionedTable:
     """A table with one row per `key`, where a key always comes with the same partition source.
 
     Columns are matched by name. Every write fails on a null in a `required` column and touches
-    only the partitions that its rows fall in.
+    only the partitions that its rows fall in. If the table `is_stamped`, its files also hold the
+    `STAMPS`: rows that lack them get the time of the write, in `insert_id` as microseconds.
     """
 
     spark: SparkSession
@@ -59,6 +61,7 @@ class PartitionedTable:
     key: Sequence[str]
     partitioning: Partitioning
     required: Sequence[str] = ()
+    is_stamped: bool = False
 
     def keyed_also_by(self, **columns: DataType) -> "PartitionedTable":
         """The same layout with further key columns, which come first in a row."""
@@ -79,11 +82,7 @@ class PartitionedTable:
 
         A micro-batch covers a few minutes, so this skips most files of the hour that it falls in.
         """
-        source = F.col(self.partitioning.source)
-        spans = rows.groupBy(self._label()).agg(F.min(source), F.max(source)).dropna().toArrow()
-        labels, firsts, lasts = (column.to_pylist() for column in spans)
-        stored = self._read_partitions(labels)
-        return stored.where(source.between(min(firsts), max(lasts))) if labels else stored
+        return self._read_span(rows)[1]
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Make `rows` the whole content of the partitions they fall in.
@@ -93,39 +92,61 @@ class PartitionedTable:
         self.recover()
         self._write(rows, "overwrite")
 
-    def load_once(self, rows: DataFrame) -> None:
-        """Add a table's initial rows. Once that has succeeded, later calls do nothing."""
-        root = Folder(self.spark, self.path)
-        if not root.is_marked(_LOADED):
-            self.append_new(rows)
-            root.mark(_LOADED)
+    def append_new(self, rows: DataFrame) -> list[str]:
+        """Append the rows whose key is not stored yet. Stored rows never change.
 
-    def append_new(self, rows: DataFrame) -> None:
-        """Append the rows whose key is not stored yet. Stored rows never change."""
+        Returns the partitions that may have gained further files; none on the first write.
+        """
         self.recover()
-        if self._is_empty():
+        if self.is_empty():
             self._write(rows, "append")
-            return
+            return []
         with cached(rows):
             key = F.struct(*self.key)
-            stored = self.read_span_of(rows).select(key.alias("_key"))
-            if not rows.isEmpty():
-                self._write(rows.join(stored, key == F.col("_key"), "left_anti"), "append")
-
-    def upsert(self, changes: DataFrame, merge: Merge | None = None) -> None:
-        """Replace or add one row per key of `changes`; after `recover`, all of them or none.
-
-        A custom `merge` gets the stored rows of the touched partitions and the changes, and
-        returns the new content of those partitions.
-        """
-        merge = merge or self._replaced
+            labels, stored = self._read_span(rows)
+            if labels or not rows.isEmpty():
+                known = stored.select(key.alias("_key"))
+                self._write(rows.join(known, key == F.col("_key"), "left_anti"), "append")
+            return labels
+
+    def upsert(self, changes: DataFrame) -> None:
+        """Replace or add one row per key of `changes`. An interrupted call can be repeated."""
         self.recover()
-        if self._is_empty():
-            self.rewrite(merge(no_rows(self.spark, self.schema), changes))
+        if self.is_empty():
+            self._write(changes, "append")
             return
         with cached(changes):
-            if labels := self._labels_of(changes):
-                self.rewrite(merge(self._read_partitions(labels), changes))
+            labels = self._labels_of(changes)
+            if any(self._folder(label).exists() for label in labels):
+                kept = self._read_partitions(labels).join(changes, list(self.key), "left_anti")
+                self.rewrite(kept.unionByName(self._conformed(changes)))
+            elif labels:
+                self._write(changes, "append")
+
+    def compact(self, labels: Sequence[str], spare_files: int = 0) -> None:
+        """Rewrite those of these partitions that have over `spare_files` more files than needed."""
+
+        def is_scattered(label: str) -> bool:
+            sizes = [size for size, _ in self._folder(label).files()]
+            return len(sizes) > 1 + sum(sizes) // _SMALL_FILE_BYTES + spare_files
+
+        self.recover()
+        if scattered := list(filter(is_scattered, labels)):
+            self.rewrite(self._read_partitions(scattered))
+
+    def labels(self) -> list[str]:
+        """The labels of all partitions, in ascending order."""
+        prefix = f"{self.partitioning.column}="
+        names = [folder.name for folder in Folder(self.spark, self.path).children()]
+        return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
+
+    def is_from_this_run(self, label: str) -> bool:
+        """Whether all files of a partition were written since the Spark application started."""
+        started_ms = self.spark.sparkContext.startTime
+        return all(written_ms >= started_ms for _, written_ms in self._folder(label).files())
+
+    def is_empty(self) -> bool:
+        return not Folder(self.spark, self.path).has_child(f"{self.partitioning.column}=")
 
     def rewrite(self, rows: DataFrame) -> None:
         """Replace partitions by rows that were computed from those very partitions.
@@ -151,8 +172,13 @@ class PartitionedTable:
     def _stored_schema(self) -> StructType:
         return record(self.schema, **{self.partitioning.column: STRING})
 
-    def _is_empty(self) -> bool:
-        return not Folder(self.spark, self.path).has_child(f"{self.partitioning.column}=")
+    @property
+    def _file_schema(self) -> StructType:
+        stamps = {name: kind for name, kind in STAMPS.items() if name not in self.schema.names}
+        return record(self.schema, **stamps) if self.is_stamped else self.schema
+
+    def _folder(self, label: str) -> Folder:
+        return Folder(self.spark, f"{self.path}/{self.partitioning.column}={label}")
 
     def _label(self) -> Column:
         return self.partitioning.label(F.col(self.partitioning.source))
@@ -161,24 +187,37 @@ class PartitionedTable:
         """Bounded by the calendar or the number of buckets, however many rows there are."""
         return [label for (label,) in rows.select(self._label()).distinct().collect()]
 
+    def _read_span(self, rows: DataFrame) -> tuple[list[str], DataFrame]:
+        """Instants are fetched as numbers, because Python has no dates before the year 1."""
+        if self.is_empty():
+            return [], self._read_partitions([])
+        source, bound = F.col(self.partitioning.source), F.lit
+        value = source
+        if self.schema[self.partitioning.source].dataType == TIMESTAMP:
+            value, bound = F.unix_micros(source), lambda micros: F.timestamp_micros(F.lit(micros))
+        spans = rows.groupBy(self._label()).agg(F.min(value), F.max(value)).dropna().collect()
+        if not spans:
+            return [], self._read_partitions([])
+        labels, firsts, lasts = zip(*spans)
+        is_within = source.between(bound(min(firsts)), bound(max(lasts)))
+        return sorted(labels), self._read_partitions(labels).where(is_within)
+
     def _read_partitions(self, labels: Sequence[str]) -> DataFrame:
         """Name the folders outright, so that a long table's other folders are not even listed."""
-        root = Folder(self.spark, self.path)
-        folders = [root / f"{self.partitioning.column}={label}" for label in labels]
-        paths = [folder.path for folder in folders if folder.exists()]
+        paths = [folder.path for folder in map(self._folder, labels) if folder.exists()]
         if not paths:
-            return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
-
-    def _replaced(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        kept = stored.join(changes, list(self.key), "left_anti")
-        return kept.unionByName(changes.select(*self.schema.names))
+            return no_rows(self.spark, self._file_schema)
+        return self.spark.read.schema(self._file_schema).parquet(*paths)
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
-        checked = "coalesce(`{0}`, raise_error('null in required column {0}')) AS `{0}`"
-        return rows.selectExpr(
-            *[checked.format(n) if n in self.required else f"`{n}`" for n in self.schema.names]
-        )
+        def value_of(name: str) -> str:
+            if self.is_stamped and name in STAMPS and name not in rows.columns:
+                return "now()" if STAMPS[name] == TIMESTAMP else "unix_micros(now())"
+            if name in self.required:
+                return f"coalesce(`{name}`, raise_error('null in required column {name}'))"
+            return f"`{name}`"
+
+        return rows.selectExpr(*[f"{value_of(n)} AS `{n}`" for n in self._file_schema.names])
 
     def _publish(self, staged: Folder) -> None:
         self._write(self.spark.read.schema(self.schema).parquet(staged.path), "overwrite")
@@ -201,3 +240,30 @@ class PartitionedTable:
                 .partitionBy(column)
                 .parquet(self.path)
             )
+
+
+@dataclass(frozen=True)
+class VersionedTable(PartitionedTable):
+    """A table for rows that change often: a change is appended with a greater `insert_id`.
+
+    Reads give each key's newest row, and compaction drops the others from the files.
+    """
+
+    spare_files: int = 32
+
+    def read(self, where: Column | None = None) -> DataFrame:
+        return self._newest(super().read(where)).select(*self.schema.names)
+
+    def append_versions(self, rows: DataFrame) -> None:
+        """Write only the changed rows, and their partitions once in `spare_files` appends."""
+        with cached(rows):
+            if labels := self._labels_of(rows):
+                self._write(rows, "append")
+        self.compact(labels, self.spare_files)
+
+    def _read_partitions(self, labels: Sequence[str]) -> DataFrame:
+        return self._newest(super()._read_partitions(labels))
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        values = [F.max_by(name, "insert_id").alias(name) for name in rows.drop(*self.key).columns]
+        return rows.groupBy(*self.key).agg(*values)

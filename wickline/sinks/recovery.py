@@ -11,7 +11,10 @@ from wickline.storage import cached
 
 
 def recovered_log(spark: SparkSession, path: str) -> PartitionedTable:
-    """Recovered ticks as a tick log, which any of the log's readers can take as its source."""
+    """Recovered ticks as a tick log, which any of the log's readers can read from its start.
+
+    A tick's position is its letter's id and its place in the letter, which is the same every time.
+    """
     schema = record(PUBLISHED_TICK, whole_message=BOOLEAN, tick_time=TIMESTAMP)
     key = ["log_offset", "log_partition"]
     return PartitionedTable(spark, path, schema, key, daily("tick_time"))
@@ -30,6 +33,8 @@ def replay_letters(
     with cached(feed.route(letters.dropDuplicates(["letter_id"]))) as routed:
         ticks = feed.passing_ticks(routed, "letter_id", "status").withColumns(
             {
+                "log_partition": F.col("tick_pos").cast("long"),
+                "log_offset": F.col("letter_id"),
                 "whole_message": F.col("status") == "accepted",
                 "tick_time": F.timestamp_millis("event_ms"),
             }

@@ -1,7 +1,8 @@
 """Kafka topics as logs. Needs Spark's `spark-sql-kafka` package on the class path."""
 
-from dataclasses import dataclass
-from urllib.parse import urlsplit
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,38 +12,39 @@ _PARTITION_BITS = 16
 
 @dataclass(frozen=True)
 class KafkaTopic:
+    """`options` go to Spark's connector unchanged, and win over those that a job would choose."""
+
     servers: str
     name: str
+    options: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
     def at(cls, location: str) -> "KafkaTopic | None":
-        """The topic that `kafka://host:port[,host:port]/topic` names; None for any other path."""
+        """The topic `kafka://host:port[,host:port]/topic[?option=value&...]`; else None."""
         parts = urlsplit(location)
         if parts.scheme != "kafka":
             return None
         if not parts.netloc or not parts.path.strip("/"):
-            raise ValueError(f"expected kafka://servers/topic, got {location}")
-        return cls(parts.netloc, parts.path.strip("/"))
+            raise ValueError("expected kafka://servers/topic")
+        options = dict(parse_qsl(parts.query, strict_parsing=True))
+        return cls(parts.netloc, parts.path.strip("/"), options)
+
+    def read_options(self, start: str, max_records: int | None = None) -> dict[str, str]:
+        chosen = {"subscribe": self.name, "startingOffsets": start}
+        if max_records:
+            chosen["maxOffsetsPerTrigger"] = str(max_records)
+        return {"kafka.bootstrap.servers": self.servers, **chosen, **self.options}
+
+    def write_options(self) -> dict[str, str]:
+        return {"kafka.bootstrap.servers": self.servers, "topic": self.name, **self.options}
 
-    def stream(self, spark: SparkSession, start: str) -> DataFrame:
-        return (
-            spark.readStream.format("kafka")
-            .option("kafka.bootstrap.servers", self.servers)
-            .option("subscribe", self.name)
-            .option("startingOffsets", start)
-            .load()
-        )
+    def stream(self, spark: SparkSession, start: str, max_records: int | None = None) -> DataFrame:
+        return spark.readStream.load(format="kafka", **self.read_options(start, max_records))
 
     def send(self, records: DataFrame) -> None:
         """Send each `payload` as an unkeyed UTF-8 value, at least once."""
-        (
-            records.select(F.col("payload").alias("value"))
-            .write.format("kafka")
-            .option("kafka.bootstrap.servers", self.servers)
-            .option("topic", self.name)
-            .mode("append")
-            .save()
-        )
+        values = records.select(F.col("payload").alias("value"))
+        values.write.save(format="kafka", mode="append", **self.write_options())
 
 
 def as_tick_log(records: DataFrame) -> DataFrame:

@@ -12,11 +12,14 @@ from wickline.schemas import FEED_MESSAGES, STRING, TICK_LOG, record
 from wickline.session import BATCH_BYTES
 from wickline.sinks.folders import as_first_saved, read_folders
 from wickline.sources import kafka
-from wickline.sources.tables import spread_small_file, table_path
+from wickline.sources.tables import table_path
 from wickline.storage import Folder
 
 START_POSITIONS = ("earliest", "latest")
 
+# Kafka limits a batch by records, so the limit in bytes is divided by a generous record size.
+_RECORD_BYTES = 1024
+
 
 @dataclass(frozen=True)
 class FeedSource:
@@ -27,7 +30,7 @@ class FeedSource:
 
     def stream(self, spark: SparkSession) -> DataFrame:
         if topic := kafka.KafkaTopic.at(self.location):
-            return kafka.as_feed_messages(topic.stream(spark, "earliest"))
+            return kafka.as_feed_messages(topic.stream(spark, "earliest", _record_limit(spark)))
         limit = _batch_limit(spark, self.max_files_per_batch, in_portions=True)
         return _stream_parquet(spark, self.location, FEED_MESSAGES, limit)
 
@@ -61,7 +64,8 @@ class TickLogSource:
         Jobs that never call a tick late ask for them `in_portions`, to save progress as they go.
         """
         if topic := kafka.KafkaTopic.at(self.location):
-            return kafka.as_tick_log(topic.stream(spark, self.start))
+            max_records = _record_limit(spark) if in_portions else None
+            return kafka.as_tick_log(topic.stream(spark, self.start, max_records))
         limit = _batch_limit(spark, self.max_files_per_batch, in_portions)
         if self.json_lines:
             return _stream_lines(spark, self.location, limit)
@@ -73,6 +77,10 @@ class TickLogSource:
         return unread_records(records, as_first_saved(ends, f"{checkpoint}/start"))
 
 
+def _record_limit(spark: SparkSession) -> int:
+    return max(BATCH_BYTES.of(spark) // _RECORD_BYTES, 1)
+
+
 def _batch_limit(spark: SparkSession, max_files: int | None, in_portions: bool) -> dict[str, int]:
     if max_files:
         return {"maxFilesPerTrigger": max_files}
@@ -80,26 +88,32 @@ def _batch_limit(spark: SparkSession, max_files: int | None, in_portions: bool)
 
 
 def _stream_lines(spark: SparkSession, path: str, limit: dict[str, int]) -> DataFrame:
-    """Lines carry no position; a hash of the text orders ticks that share a millisecond."""
-    return _stream_files(spark, path, "text", record(value=STRING), limit).select(
-        F.xxhash64("_metadata.file_name").alias("log_partition"),
-        F.xxhash64("value").alias("log_offset"),
+    """A file is a log partition and a line's number its offset, so each file is read whole.
+
+    Where Spark has continued one file in the next, named `.c001` and so on, the offsets rise on.
+    """
+    files = _stream_files(spark, path, "text", record(value=STRING), limit | {"wholetext": True})
+    sequel = F.regexp_extract("_metadata.file_name", r"\.c(\d+)\.txt$", 1).try_cast("long")
+    lines = files.select(
+        F.shiftrightunsigned(F.xxhash64("_metadata.file_path"), 20).alias("log_partition"),
+        F.shiftleft(F.zeroifnull(sequel), 32).alias("first_offset"),
         F.col("_metadata.file_modification_time").alias("appended_at"),
-        F.col("value").alias("payload"),
+        F.posexplode(F.split("value", "\r?\n")).alias("line", "payload"),
     )
+    numbered = lines.withColumn("log_offset", F.col("first_offset") + F.col("line"))
+    return numbered.where(F.col("payload") != "").select(*TICK_LOG.names)
 
 
 def _stream_parquet(
     spark: SparkSession, path: str, schema: StructType, limit: dict[str, int]
 ) -> DataFrame:
-    rows = _stream_files(spark, path, "parquet", schema, limit).select(*schema.names)
-    return spread_small_file(rows, path)
+    return _stream_files(spark, path, "parquet", schema, limit).select(*schema.names)
 
 
 def _stream_files(
-    spark: SparkSession, path: str, file_format: str, schema: StructType, limit: dict[str, int]
+    spark: SparkSession, path: str, file_format: str, schema: StructType, options: dict
 ) -> DataFrame:
     if Folder(spark, path).is_file():
         # A file stream refuses the path of a single file, but accepts a pattern that matches it.
         path = re.sub(r"[^/]+$", r"{\g<0>}", path)
-    return spark.readStream.load(path, file_format, schema, recursiveFileLookup=True, **limit)
+    return spark.readStream.load(path, file_format, schema, recursiveFileLookup=True, **options)

@@ -1,14 +1,23 @@
 """The tables of a data folder, each `NAME.parquet`, read with their declared schemas."""
 
+from collections.abc import Sequence
+from datetime import UTC, datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wickline.operators.candles import current_candles
+from wickline.operators.dashboard import product_chart
 from wickline.operators.ticks import log_ticks
-from wickline.schemas import TABLES
+from wickline.schemas import HOUR_COLUMN, TABLES
 from wickline.session import prepare
 from wickline.storage import Folder
 
-_SMALL_FILE_BYTES = range(256 * 1024, 16 * 1024 * 1024)
+_HOUR = timedelta(hours=1)
+
+
+class MissingColumnError(ValueError):
+    """A table lacks a column of its declared schema, which would otherwise read as null."""
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -20,25 +29,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read a Parquet file or folder that has the schema of the table `name`."""
-    schema = TABLES[name]
-    return prepare(spark).read.schema(schema).parquet(path).select(*schema.names)
-
-
-def read_for_json(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table whose rows are about to be parsed from JSON or turned into it."""
-    return spread_small_file(read_table(spark, data_dir, name), table_path(data_dir, name))
-
-
-def spread_small_file(rows: DataFrame, path: str) -> DataFrame:
-    """Deal out the rows of a file too small to split, so that all cores share the work.
-
-    Larger inputs come in many splits and are left alone; tiny ones are not worth a shuffle.
-    """
-    spark = rows.sparkSession
-    if Folder(spark, path).file_size() in _SMALL_FILE_BYTES:
-        return rows.repartition(spark.sparkContext.defaultParallelism)
-    return rows
+    """Read a Parquet file or folder that has all columns of the table `name`."""
+    return _read_paths(spark, [path], name)
 
 
 def read_archived_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,9 +40,77 @@ def read_archived_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_logged_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid ticks of the log."""
-    return log_ticks(read_for_json(spark, data_dir, "tick_log"))
+    return log_ticks(read_table(spark, data_dir, "tick_log"))
 
 
 def read_current_candles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest, sound candle of each product and minute in the append-only candle table."""
-    return current_candles(read_table(spark, data_dir, "candles"))
+    """The newest, sound candle of each product and minute in the data folder's candle table."""
+    return read_candle_table(spark, table_path(data_dir, "candles"))
+
+
+def read_candle_table(
+    spark: SparkSession,
+    table: str,
+    product_id: str | None = None,
+    start: datetime | None = None,
+    end: datetime | None = None,
+) -> DataFrame:
+    """The current candles of any candle table, optionally of one product and in `[start, end)`.
+
+    Of a table that is partitioned by hour, only the hours that overlap the range are opened.
+    """
+    if any(bound and bound.tzinfo is None for bound in (start, end)):
+        raise ValueError("the bounds of a range need a time zone")
+    is_pruned = (start or end) and is_hourly(spark, table)
+    paths = _hour_folders(Folder(spark, table), start, end) if is_pruned else [table]
+    rows = _read_paths(spark, paths, "candles")
+    if product_id is not None:
+        rows = rows.where(F.col("product_id") == product_id)
+    if start:
+        rows = rows.where(F.col("window_start") >= start)
+    if end:
+        rows = rows.where(F.col("window_start") < end)
+    return current_candles(rows)
+
+
+def read_chart(
+    spark: SparkSession,
+    table: str,
+    bucket_minutes: int,
+    product_id: str | None = None,
+    start: datetime | None = None,
+    end: datetime | None = None,
+) -> DataFrame:
+    """The line and candlestick charts of the product page, from what `table` holds just now."""
+    return product_chart(read_candle_table(spark, table, product_id, start, end), bucket_minutes)
+
+
+def is_hourly(spark: SparkSession, table: str) -> bool:
+    """Whether a candle table has a folder per hour, as all that this library writes do."""
+    return Folder(spark, table).has_child(f"{HOUR_COLUMN}=")
+
+
+def _hour_folders(table: Folder, start: datetime | None, end: datetime | None) -> list[str]:
+    """With both bounds the folders are named outright, so the table is not even listed."""
+
+    def name_at(time: datetime) -> str:
+        hour = time.astimezone(UTC)
+        return f"{HOUR_COLUMN}={hour.date()}-{hour.hour:02}"
+
+    first = name_at(start) if start else f"{HOUR_COLUMN}="
+    last = name_at(end - end.resolution) if end else f"{HOUR_COLUMN}=~"
+    if start and end:
+        hours = range((end - start) // _HOUR + 2)
+        folders = [table / name_at(start.astimezone(UTC) + passed * _HOUR) for passed in hours]
+    else:
+        folders = table.children()
+    return [folder.path for folder in folders if first <= folder.name <= last and folder.exists()]
+
+
+def _read_paths(spark: SparkSession, paths: Sequence[str], name: str) -> DataFrame:
+    schema = TABLES[name]
+    if paths and (example := Folder(spark, paths[0]).any_data_file()):
+        present = spark.read.parquet(example.path).columns
+        if missing := [column for column in schema.names if column not in present]:
+            raise MissingColumnError(f"{example.path} lacks {', '.join(missing)} of {name}")
+    return prepare(spark).read.schema(schema).parquet(*paths).select(*schema.names)

@@ -1,10 +1,13 @@
 """The cluster's shared folder, durable intermediate results and plain file-system calls."""
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
+from functools import cache
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 from wickline.session import is_local, overridden
@@ -42,10 +45,11 @@ def materialize(rows: DataFrame) -> DataFrame:
 def stored(rows: DataFrame, parent: str | None = None) -> DataFrame:
     """Like `materialize`, but as Parquet: compressed, of known size, and readable by column.
 
-    The shuffle files that led to the table are freed as soon as it is written.
+    The shuffle files that led to the table are freed as soon as it is written. Unless it is given
+    a `parent` folder, the table is removed when the program ends.
     """
     spark = rows.sparkSession
-    path = f"{parent or shared_folder(spark)}/table-{uuid.uuid4().hex}"
+    path = f"{parent or _folder_until_exit(spark)}/table-{uuid.uuid4().hex}"
     with overridden(spark, _FREE_SHUFFLE_FILES):
         rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
@@ -61,6 +65,18 @@ def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFr
         folder.remove()
 
 
+@cache
+def _folder_until_exit(spark: SparkSession) -> str:
+    folder = ScratchFolder(spark, shared_folder(spark))
+
+    @atexit.register
+    def remove() -> None:
+        with suppress(Py4JError, ConnectionError):
+            folder.remove()
+
+    return folder.path
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache `rows` for a block of several actions. Lost blocks are rebuilt from lineage."""
@@ -85,6 +101,10 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self._path.getName()
+
     def uri(self) -> str:
         """The path with its scheme and authority, as tools other than Spark need it."""
         return self._files.makeQualified(self._path).toUri().toASCIIString()
@@ -95,10 +115,6 @@ class Folder:
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
-    def file_size(self) -> int:
-        """The length of a file; 0 for a folder or a path that does not exist."""
-        return self._files.getFileStatus(self._path).getLen() if self.is_file() else 0
-
     def create(self) -> None:
         self._files.mkdirs(self._path)
 
@@ -108,6 +124,24 @@ class Folder:
         names = sorted(status.getPath().getName() for status in self._files.listStatus(self._path))
         return [self / name for name in names]
 
+    def files(self) -> list[tuple[int, int]]:
+        """The length of each file in the folder, and when it was written, in epoch milliseconds."""
+        statuses = self._files.listStatus(self._path) if self.exists() else []
+        return [(status.getLen(), status.getModificationTime()) for status in statuses]
+
+    def any_data_file(self) -> "Folder | None":
+        """This file, or one that Spark would read somewhere below this folder."""
+        if not self.exists():
+            return None
+        if self.is_file():
+            return self
+        listing = self._files.listStatusIterator(self._path)
+        while listing.hasNext():
+            name = listing.next().getPath().getName()
+            if not name.startswith((".", "_")) and (found := (self / name).any_data_file()):
+                return found
+        return None
+
     def has_child(self, prefix: str) -> bool:
         """Whether any child's name starts with `prefix`; the listing stops at the first."""
         if not self.exists():
@@ -125,20 +159,20 @@ class Folder:
     def is_marked(self, marker: str) -> bool:
         return (self / marker).exists()
 
+    def move_to(self, target: "Folder") -> None:
+        """Give the folder a name that is not taken yet."""
+        self._files.mkdirs(target._path.getParent())
+        if target.exists() or not self._files.rename(self._path, target._path):
+            raise OSError(f"could not move {self.path} to {target.path}")
+        self.path, self._path = target.path, target._path
+
 
 class ScratchFolder(Folder):
-    """A folder under a fresh random name. Only these can be moved or removed."""
+    """A folder under a fresh random name. Only these can be removed."""
 
     def __init__(self, spark: SparkSession, parent: str):
         super().__init__(spark, f"{parent}/{uuid.uuid4().hex}")
 
-    def move_to(self, target: Folder) -> None:
-        """Publish the folder under a name that is not taken yet."""
-        self._files.mkdirs(target._path.getParent())
-        if target.exists() or not self._files.rename(self._path, target._path):
-            raise OSError(f"could not move {self.path} to {target.path}")
-        self.path, self._path = target.path, target._path
-
     def unmark(self, marker: str) -> None:
         self._files.delete((self / marker)._path, False)
 

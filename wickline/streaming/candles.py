@@ -7,44 +7,32 @@ from pyspark.sql import functions as F
 
 from wickline.functions.timestamps import MINUTE_MS, floor_to
 from wickline.operators import ticks
-from wickline.operators.candles import finish, merged_measures, partial_candles, partial_measures
+from wickline.operators.candles import LOG_ORDER, finish, merged_measures, partial_candles
 from wickline.operators.ticks import ALLOWED_DISORDER_MS
-from wickline.schemas import CANDLE_KEY, DOUBLE, INT, LONG, record
+from wickline.schemas import CANDLE_KEY, DOUBLE, INT, LONG, STRING
 from wickline.sinks.candle_table import candle_table
-from wickline.sinks.partitioned import PartitionedTable
+from wickline.sinks.partitioned import PartitionedTable, VersionedTable
 from wickline.sinks.warehouse import Warehouse
 from wickline.sources.logs import TickLogSource
-from wickline.storage import cached
-from wickline.streaming.job import Batch, StreamJob, appended_to, each_batch, with_event_time
+from wickline.storage import Folder, cached
+from wickline.streaming.job import Batch, StreamJob, each_batch
+from wickline.streaming.minutes import MinuteStream
 
 GRAINS_MINUTES = (1, 5, 15)
 
-_TICK_POSITION = record(event_ms=LONG, seq=record(log_offset=LONG, log_partition=LONG))
 # What a revisable candle stores besides its 13 columns, so that more ticks can be merged in.
 _REVISION_COLUMNS = {
     "tick_count": LONG,
-    "first_tick": _TICK_POSITION,
-    "last_tick": _TICK_POSITION,
+    "first_tick": LOG_ORDER,
+    "last_tick": LOG_ORDER,
     "total_price": DOUBLE,
     "total_volume": DOUBLE,
     "total_spread": DOUBLE,
-    "batch_no": LONG,
+    "insert_id": LONG,
+    "batch_name": STRING,
 }
 
 
-def closing_minutes(stream: DataFrame, disorder_ms: int = ALLOWED_DISORDER_MS) -> DataFrame:
-    """Each product's partial candle, once event time has passed its minute by `disorder_ms`.
-
-    All products' candles of one minute are emitted in the same micro-batch.
-    """
-    return (
-        with_event_time(stream, disorder_ms)
-        .groupBy("product_id", F.window("event_time", "1 minute"))
-        .agg(*partial_measures())
-        .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
-    )
-
-
 def candle_job(
     source: TickLogSource,
     table: PartitionedTable,
@@ -55,34 +43,36 @@ def candle_job(
     max_ahead_ms: int | None = None,
     warehouse: Warehouse | None = None,
     disorder_ms: int = ALLOWED_DISORDER_MS,
-    **stamps: Column,
+    **constants: Column,
 ) -> StreamJob:
     """Append one final candle per product and minute to `table`; later ticks for it are dropped.
 
-    Records that are no valid ticks are set aside in `bad_records`, or fail the job if `strict`.
-    Ticks dated more than `max_ahead_ms` after their arrival are set aside too.
-    Stored candles are also sent to the `warehouse`, at least once. `stamps` fill any further
-    columns of the table, such as the time of the insert.
+    `bad_records`, `strict` and `max_ahead_ms` are those of `MinuteStream`. Stored candles are also
+    sent to the `warehouse`, at least once, and `constants` fill any further columns of the table.
+    An hour that this run has written minute by minute is compacted once a later hour has a candle.
     """
+    running_hour = ""
+
+    def append(rows: DataFrame) -> None:
+        nonlocal running_hour
+        hours = table.append_new(rows)
+        if hours and hours[-1] > running_hour:
+            running_hour = hours[-1]
+            closed = [hour for hour in table.labels() if hour < running_hour][-len(hours) :]
+            table.compact(list(filter(table.is_from_this_run, closed)))
 
-    def store(closed: DataFrame, _: Batch) -> None:
-        rows = closed.withColumns(stamps)
+    def store(rows: DataFrame) -> None:
         if warehouse is None:
-            table.append_new(rows)
+            append(rows)
             return
         with cached(rows):
-            table.append_new(rows)
+            append(rows)
             warehouse.append(rows)
 
-    checked = ticks.check(source.stream(table.spark, checkpoint), strict)
-    if max_ahead_ms is not None:
-        checked = ticks.flag_ahead_of_arrival(checked, max_ahead_ms)
-    candles = finish(closing_minutes(ticks.good_ticks(checked), disorder_ms))
-    outputs = {"candles": each_batch(candles, store)}
-    if bad_records:
-        bad = ticks.bad_records(checked)
-        outputs["bad_records"] = bad.writeStream.format("parquet").option("path", bad_records)
-    return StreamJob(table.spark, checkpoint, outputs)
+    Folder(table.spark, table.path).create()
+    screening = {"bad_records": bad_records, "strict": strict, "max_ahead_ms": max_ahead_ms}
+    minutes = MinuteStream(table.spark, source, checkpoint, "candles", **screening)
+    return minutes.job(finish(minutes.closing_minutes(disorder_ms)).withColumns(constants), store)
 
 
 def multi_grain_table(spark: SparkSession, path: str) -> PartitionedTable:
@@ -101,7 +91,8 @@ def multi_grain_job(
     Closed minutes are merged again under a sliding window. Of the sliding windows that hold a
     minute, each grain takes the one that ends where its own candle ends, and so closes with it.
     """
-    minutes = closing_minutes(ticks.log_ticks(source.stream(table.spark, checkpoint)))
+    stream = MinuteStream(table.spark, source, checkpoint, "multi_grain_candles")
+    minutes = stream.closing_minutes()
     width_ms = F.col("grain_minutes").cast("long") * MINUTE_MS
     sliding = F.window("window", f"{max(grains)} minutes", "1 minute")
     closes_ms = F.unix_millis("window.end")
@@ -114,37 +105,39 @@ def multi_grain_job(
         .withColumn("window_start", F.timestamp_millis(closes_ms - width_ms))
         .withColumn("window_end", F.col("window.end"))
     )
-    writer = appended_to(table, finish(candles, "grain_minutes", "tick_count"))
-    return StreamJob(table.spark, checkpoint, {"multi_grain_candles": writer})
+    return stream.job(finish(candles, "grain_minutes", "tick_count"), table.append_new)
 
 
-def revision_table(spark: SparkSession, path: str) -> PartitionedTable:
-    return candle_table(spark, path, **_REVISION_COLUMNS)
+def revision_table(spark: SparkSession, path: str) -> VersionedTable:
+    return VersionedTable(**vars(candle_table(spark, path, **_REVISION_COLUMNS)))
 
 
-def revision_job(source: TickLogSource, table: PartitionedTable, checkpoint: str) -> StreamJob:
+def revision_job(source: TickLogSource, table: VersionedTable, checkpoint: str) -> StreamJob:
     """Keep every minute's candle current, running minutes included, however late a tick comes.
 
     No window ever closes, so a state store would grow for ever. Instead the table's rows stay
-    mergeable, and each names the last batch that went into it. Keep one checkpoint per table.
+    mergeable, and each names the last batch that went into it.
     """
     stream = ticks.log_ticks(source.stream(table.spark, checkpoint, in_portions=True))
     writer = each_batch(stream, lambda rows, batch: revise_candles(table, rows, batch))
     return StreamJob(table.spark, checkpoint, {"candle_revisions": writer})
 
 
-def revise_candles(table: PartitionedTable, new_ticks: DataFrame, batch: Batch) -> None:
-    """Merge a batch of ticks into the stored candles, unless it is in them already."""
-
-    def merge(stored: DataFrame, partials: DataFrame) -> DataFrame:
-        applied = stored.where(F.col("batch_no") == batch.number)
+def revise_candles(table: VersionedTable, new_ticks: DataFrame, batch: Batch) -> None:
+    """Append a new version of each candle that a batch changes, unless it is in it already."""
+    table.recover()
+    with cached(partial_candles(new_ticks)) as partials:
+        stored = table.read_span_of(partials)
         merged = (
-            partials.join(applied, list(CANDLE_KEY), "left_anti")
-            .unionByName(stored.select(*partials.columns))
+            partials.unionByName(stored, allowMissingColumns=True)
             .groupBy(*CANDLE_KEY, "window_end")
-            .agg(*merged_measures(), F.max("batch_no").alias("batch_no"))
+            .agg(
+                *merged_measures(),
+                (F.zeroifnull(F.max("insert_id")) + 1).alias("insert_id"),
+                F.bool_or(F.isnull("batch_name")).alias("has_new_ticks"),
+                F.bool_or(F.col("batch_name").eqNullSafe(batch.name)).alias("is_applied"),
+            )
+            .where("has_new_ticks AND NOT is_applied")
+            .withColumn("batch_name", F.lit(batch.name))
         )
-        return finish(merged, *_REVISION_COLUMNS)
-
-    partials = partial_candles(new_ticks).withColumn("batch_no", F.lit(batch.number).cast("long"))
-    table.upsert(partials, merge)
+        table.append_versions(finish(merged, *_REVISION_COLUMNS))

@@ -1,19 +1,18 @@
 """Series for the live charts, appended as their windows close."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline.functions import market
 from wickline.operators.candles import finish
 from wickline.operators.dashboard import TOP
 from wickline.operators.ranking import top_k
-from wickline.operators.ticks import log_ticks
 from wickline.schemas import CANDLE_KEY, DOUBLE, INT, LONG, STRING, TIMESTAMP, record
 from wickline.sinks.partitioned import PartitionedTable, hourly
 from wickline.sources.logs import TickLogSource
 from wickline.storage import cached
-from wickline.streaming.candles import closing_minutes
-from wickline.streaming.job import Batch, StreamJob, appended_to, each_batch, with_event_time
+from wickline.streaming.job import StreamJob
+from wickline.streaming.minutes import MinuteStream
 
 _SLIDING_METRICS = record(
     product_id=STRING,
@@ -42,21 +41,37 @@ def sliding_metrics_table(spark: SparkSession, path: str) -> PartitionedTable:
 def sliding_metrics_job(
     source: TickLogSource, table: PartitionedTable, checkpoint: str, width_minutes: int = 5
 ) -> StreamJob:
-    """Price and spread statistics per product over windows that start at every minute."""
+    """Price and spread statistics per product over windows that start at every minute.
+
+    Ticks are reduced once, and only their partial candles enter each of the overlapping windows.
+    """
+    moments = F.struct(
+        F.count("*").alias("n"), F.avg("price").alias("mean"), F.var_pop("price").alias("variance")
+    )
+    minutes = MinuteStream(
+        table.spark, source, checkpoint, "sliding_metrics", extra=[moments.alias("moments")]
+    )
+
+    def add_squares(so_far: Column, part: Column) -> Column:
+        return so_far + part["n"] * (part["variance"] + (part["mean"] - F.col("avg_price")) ** 2)
+
+    count, squares = F.sum("tick_count"), F.aggregate("parts", F.lit(0.0), add_squares)
+    squares = F.when(F.col("price_high") > F.col("price_low"), squares).otherwise(0.0)
     metrics = (
-        with_event_time(log_ticks(source.stream(table.spark, checkpoint)))
+        minutes.partials()
         .groupBy("product_id", F.window("event_time", f"{width_minutes} minutes", "1 minute"))
         .agg(
-            F.count("*").alias("tick_count"),
-            F.avg("price").alias("avg_price"),
-            F.avg(market.spread()).alias("avg_spread"),
-            F.max("price").alias("price_high"),
-            F.min("price").alias("price_low"),
-            F.stddev_samp("price").alias("price_stddev"),
+            count.alias("tick_count"),
+            (F.sum("total_price") / count).alias("avg_price"),
+            (F.sum("total_spread") / count).alias("avg_spread"),
+            F.max("price_high").alias("price_high"),
+            F.min("price_low").alias("price_low"),
+            F.collect_list("moments").alias("parts"),
         )
+        .withColumn("price_stddev", F.sqrt(F.try_divide(squares, F.col("tick_count") - 1)))
         .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
     )
-    return StreamJob(table.spark, checkpoint, {"sliding_metrics": appended_to(table, metrics)})
+    return minutes.job(metrics.drop("parts"), table.append_new)
 
 
 def widest_spreads_table(spark: SparkSession, path: str) -> PartitionedTable:
@@ -68,16 +83,15 @@ def widest_spreads_job(
     source: TickLogSource, table: PartitionedTable, checkpoint: str, k: int = TOP
 ) -> StreamJob:
     """For each closed minute, the `k` products whose mean spread is widest relative to price."""
-    minutes = closing_minutes(log_ticks(source.stream(table.spark, checkpoint)))
-    spreads = finish(minutes, "tick_count").select(
+    minutes = MinuteStream(table.spark, source, checkpoint, "widest_spreads")
+    spreads = finish(minutes.closing_minutes(), "tick_count").select(
         *CANDLE_KEY, "avg_spread", market.candle_spread_bps().alias("spread_bps"), "tick_count"
     )
 
     def ranked(closed: DataFrame) -> DataFrame:
         return top_k(closed, ["window_start"], [F.desc("spread_bps"), "product_id"], k)
 
-    writer = appended_to(table, spreads, ranked)
-    return StreamJob(table.spark, checkpoint, {"widest_spreads": writer})
+    return minutes.job(spreads, lambda closed: table.append_new(ranked(closed)))
 
 
 def relative_strength_table(spark: SparkSession, path: str) -> PartitionedTable:
@@ -92,7 +106,7 @@ def relative_strength_job(
     A minute closes for all products in one batch, so no join of two streams is needed.
     """
 
-    def compare(closed: DataFrame, _: Batch) -> None:
+    def compare(closed: DataFrame) -> None:
         is_leader = F.col("product_id") == leader
         lead = closed.where(is_leader).select("window_start", F.col("move_bps").alias("leader_bps"))
         with cached(closed):
@@ -103,6 +117,5 @@ def relative_strength_job(
             )
 
     move = market.change_bps(F.col("price_close"), F.col("price_open")).alias("move_bps")
-    minutes = closing_minutes(log_ticks(source.stream(table.spark, checkpoint)))
-    writer = each_batch(minutes.select(*CANDLE_KEY, move), compare)
-    return StreamJob(table.spark, checkpoint, {"relative_strength": writer})
+    minutes = MinuteStream(table.spark, source, checkpoint, "relative_strength")
+    return minutes.job(minutes.closing_minutes().select(*CANDLE_KEY, move), compare)

@@ -8,7 +8,7 @@ from wickline.operators import feed
 from wickline.operators.joins import lookup_side
 from wickline.schemas import DATE, FEED_MESSAGES, record
 from wickline.sinks.folders import read_folders
-from wickline.sinks.logs import publish_dead_letters, publish_ticks, tick_records
+from wickline.sinks.logs import TickLogWriter, publish_dead_letters, tick_records
 from wickline.sources.logs import FeedSource
 from wickline.storage import cached
 from wickline.streaming.job import Batch, StreamJob, each_batch
@@ -28,13 +28,14 @@ def ingest_job(
     fixed here, once. Each message is parsed once for both outputs.
     """
     products = None if subscribed is None else lookup_side(subscribed.select("product_id"))
+    log = TickLogWriter(spark, tick_log)
 
     def publish(routed: DataFrame, batch: Batch) -> None:
         with cached(routed):
-            ticks = feed.accepted_ticks(routed)
+            ticks = log.positioned(feed.accepted_ticks(routed))
             if products is not None:
                 ticks = ticks.join(products, "product_id", "left_semi")
-            publish_ticks(tick_records(ticks, "message_id"), tick_log, batch.name)
+            log.publish(tick_records(ticks, "message_id"), batch.name)
             publish_dead_letters(feed.rejections(routed), dead_letters, batch.name)
 
     routed = feed.route(source.stream(spark).select("message_id", "raw_message"))

@@ -4,7 +4,7 @@ import logging
 import math
 import time
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,14 +45,21 @@ class Batch:
 
 @dataclass(frozen=True)
 class StreamJob:
-    """Stream queries that run together, each keeping its progress under `checkpoint`."""
+    """Stream queries that run together, each keeping its progress under `checkpoint`.
+
+    A `feeder` is a job that writes what these queries read. It finishes its backlog before they
+    start, so they get all of that backlog at once.
+    """
 
     spark: SparkSession
     checkpoint: str
     outputs: Mapping[str, DataStreamWriter]
+    feeder: "StreamJob | None" = None
 
     def drain(self) -> None:
         """Process everything that is waiting, then stop."""
+        if self.feeder:
+            self.feeder.drain()
         with self._started(availableNow=True) as queries:
             _await(queries, math.inf)
 
@@ -65,8 +72,13 @@ class StreamJob:
     @contextmanager
     def running(self, trigger_seconds: float = TRIGGER_SECONDS) -> Iterator[list[StreamingQuery]]:
         """Follow the source in the background for the length of a block."""
-        with self._started(processingTime=f"{int(trigger_seconds * 1000)} milliseconds") as queries:
-            yield queries
+        interval = f"{int(trigger_seconds * 1000)} milliseconds"
+        with ExitStack() as started:
+            queries = []
+            if self.feeder:
+                self.feeder.drain()
+                queries = started.enter_context(self.feeder.running(trigger_seconds))
+            yield queries + started.enter_context(self._started(processingTime=interval))
 
     @contextmanager
     def _started(self, **trigger: bool | str) -> Iterator[list[StreamingQuery]]:

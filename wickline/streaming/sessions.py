@@ -4,6 +4,8 @@ Sessions are merged within each task before the shuffle (see `wickline.session`)
 never pauses reaches its state store as a few rows rather than as all of its ticks.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,8 @@ from wickline.operators.ticks import ALLOWED_DISORDER_MS, TICK_ORDER, log_ticks
 from wickline.schemas import DOUBLE, LONG, STRING, TIMESTAMP, record
 from wickline.sinks.partitioned import PartitionedTable, hourly
 from wickline.sources.logs import TickLogSource
-from wickline.streaming.job import StreamJob, appended_to, with_event_time
+from wickline.storage import cached
+from wickline.streaming.job import Batch, StreamJob, appended_to, each_batch, with_event_time
 
 _BURST = record(
     product_id=STRING,
@@ -49,7 +52,8 @@ def stale_products_job(
 ) -> StreamJob:
     """Append one alert for each silence of more than `quiet_seconds`.
 
-    The ticks of other products close the session, so the product need never tick again.
+    The ticks of other products close the session, so the product need never tick again. A late
+    tick that falls into a silence which was already reported raises no second alert for it.
     """
     stream = log_ticks(source.stream(table.spark, checkpoint))
     # A tick exactly at the deadline still counts, so the alert waits one millisecond longer.
@@ -58,7 +62,19 @@ def stale_products_job(
         F.col("session_window.end").alias("stale_at"),
         F.col("price_close").alias("last_price"),
     )
-    return StreamJob(table.spark, checkpoint, {"stale_products": appended_to(table, alerts)})
+
+    def report(new: DataFrame, _: Batch) -> None:
+        last = F.col("last_tick_at")
+        with cached(new):
+            earliest = new.withColumn("last_tick_at", last - timedelta(seconds=quiet_seconds))
+            known = table.read_span_of(new.union(earliest))
+            known = known.select(*_KEY, "stale_at").toDF("silent_product", "since", "until")
+            is_known = (F.col("product_id") == F.col("silent_product")) & last.between(
+                F.col("since"), F.col("until")
+            )
+            table.append_new(new.join(known, is_known, "left_anti"))
+
+    return StreamJob(table.spark, checkpoint, {"stale_products": each_batch(alerts, report)})
 
 
 def _sessions(stream: DataFrame, gap_seconds: int, disorder_ms: int) -> DataFrame:

@@ -1,34 +1,32 @@
 """Load the tick log into tables: every tick with its indicators, or each distinct tick once."""
 
 import logging
-from collections.abc import Iterator
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickline.functions.timestamps import utc_date
+from wickline.functions.timestamps import hour_label, utc_date
 from wickline.operators import positions, ticks
 from wickline.schemas import (
+    BAD_RECORD,
     DATE,
     DOUBLE,
     LONG,
     OFFSET_COMMITS,
     STRING,
     TICK,
-    TICK_LOG,
     TIMESTAMP,
     record,
 )
 from wickline.sinks.folders import as_first_saved, read_folders, write_once
+from wickline.sinks.partitioned import PartitionedTable, Partitioning
 from wickline.sources.logs import TickLogSource
 from wickline.storage import cached
-from wickline.streaming.job import Batch, StreamJob, each_batch
+from wickline.streaming.job import Batch, StreamJob, appended_to, each_batch
 
 logger = logging.getLogger(__name__)
 
-BAD_RECORD = record(TICK_LOG, status=STRING)
 TICK_TABLE = record(
     log_partition=LONG,
     log_offset=LONG,
@@ -37,7 +35,6 @@ TICK_TABLE = record(
     **dict.fromkeys((*ticks.TICK_TABLE_NUMBERS, "spread", "day_vlty", "ind_vlty"), DOUBLE),
     tick_date=DATE,
 )
-DISTINCT_TICK = record(TICK, tick_date=DATE)
 
 
 @dataclass(frozen=True)
@@ -96,40 +93,19 @@ def tick_table_job(
     return StreamJob(spark, checkpoint, {"tick_table": writer})
 
 
+def distinct_tick_table(spark: SparkSession, path: str) -> PartitionedTable:
+    by_hour = Partitioning("tick_hour", "event_ms", hour_label)
+    return PartitionedTable(spark, path, TICK, TICK.names, by_hour)
+
+
 def distinct_ticks_job(
-    spark: SparkSession,
-    source: TickLogSource,
-    table: str,
-    checkpoint: str,
-    retry_horizon: str = "1 hour",
+    source: TickLogSource, table: PartitionedTable, checkpoint: str
 ) -> StreamJob:
     """Append each distinct tick once, dropping the copies that producer retries sent.
 
-    A tick is remembered until arrivals have moved `retry_horizon` past its own. Going by arrival
-    keeps the memory bounded without losing a tick for being old when it first arrives.
+    A copy has its original's time, so each batch is compared with the stored ticks of the times
+    that it spans. The job keeps no state, and it knows a copy however late that comes.
     """
-    # Adding zero turns -0.0 into 0.0; the state store compares bytes, not values.
-    change = F.col("price_per_chg_24h") + 0.0
-    arrivals = (
-        ticks.log_ticks(source.stream(spark, checkpoint))
-        .withColumn("price_per_chg_24h", change)
-        .select(*TICK.names, "appended_at")
-    )
-    writer = (
-        arrivals.mapInArrow(_without_nearby_copies, arrivals.schema)
-        .withWatermark("appended_at", retry_horizon)
-        .dropDuplicatesWithinWatermark(TICK.names)
-        .select(*TICK.names, utc_date(F.col("event_ms")).alias("tick_date"))
-        .writeStream.format("parquet")
-        .partitionBy("tick_date")
-        .option("path", table)
-    )
-    return StreamJob(spark, checkpoint, {"distinct_ticks": writer})
-
-
-def _without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Spark's stream deduplication would shuffle a whole storm of copies to a single task."""
-    for batch in batches:
-        distinct = pa.table(batch).group_by(TICK.names, use_threads=False)
-        latest = distinct.aggregate([("appended_at", "max")])
-        yield from latest.rename_columns(batch.schema.names).to_batches()
+    stream = ticks.log_ticks(source.stream(table.spark, checkpoint, in_portions=True))
+    writer = appended_to(table, stream.select(*TICK.names), lambda rows: rows.distinct())
+    return StreamJob(table.spark, checkpoint, {"distinct_ticks": writer})
