@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, rows_of, sql_rows
 from tests.rows import MINUTE, at, candle, frame, naive, tick
-from wickline.models import anomalies, forecasts, regimes, tiers
+from wickline.models import anomalies, forecasts, linear, regimes, tiers
 from wickline.models.linear import LinearModel
 from wickline.plans import learning
 from wickline.sources.tables import read_current_candles
@@ -83,6 +83,17 @@ def test_linear_fits_recover_known_weights(spark):
     assert [fit.weights for fit in fits] == [pytest.approx([2, -1], abs=0.1)] * 3
 
 
+def test_a_fit_raises_rather_than_stop_unsettled(spark, monkeypatch):
+    rows = spark.range(9).withColumn("x", F.col("id") * 1e200)
+    with pytest.raises(ArithmeticError, match="too large"):
+        LinearModel.starting_at(["x"]).fit_squared_error(rows, F.col("x"))
+    monkeypatch.setattr(linear, "_MAX_STEPS", 1)
+    with pytest.raises(ArithmeticError, match="did not settle"):
+        LinearModel.starting_at(["id"]).fit_logistic(rows, F.col("id") > 2)
+    with pytest.raises(ArithmeticError, match="did not settle"):
+        regimes.market_regimes(frame(spark, "candles", [candle(0), candle(1, 11)]), max_passes=1)
+
+
 def test_tiers_are_tight_and_ordered_by_spread(spark, medium_data):
     found = learning.liquidity_tiers(spark, medium_data).toPandas()
     logs = np.log(found[["spread_bps", "turnover", "candle_count"]])

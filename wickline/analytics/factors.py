@@ -7,28 +7,27 @@ the factors are the leading eigenvectors of C = Z'Z.
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline.functions.logic import dot
 from wickline.operators.joins import lookup_side
 from wickline.operators.minutes import minute_returns
-from wickline.operators.tiles import Tile, map_tiles
-from wickline.session import BLOCK_PRODUCTS
+from wickline.schemas import DOUBLE, INT, STRING, record
+from wickline.sinks.folders import no_rows
 from wickline.storage import materialize
 
-_FACTORS = "product_id string, factor_no int, loading double, explained_share double"
+_FACTORS = record(product_id=STRING, factor_no=INT, loading=DOUBLE, explained_share=DOUBLE)
 _SPARE_VECTORS = 9
 # The length of Cv - λv, relative to the greatest eigenvalue, at which iteration stops.
 _TOLERANCE = 5e-4
+_MAX_PASSES = 1000
 
 
 def market_factors(candles: DataFrame, count: int = 3, min_returns: int = 20) -> DataFrame:
     """Each product's loading on the `count` leading factors, and the share that each explains.
 
-    While C is at most two matrix blocks wide, Spark computes it in a single pass. With more
-    products C is never formed, and its eigenvectors are found by subspace iteration.
+    C is never formed. Its eigenvectors are found by subspace iteration, at every size alike.
     """
     change = F.col("log_return")
     returns = materialize(minute_returns(candles))
@@ -45,40 +44,13 @@ def market_factors(candles: DataFrame, count: int = 3, min_returns: int = 20) ->
     scores = returns.join(lookup_side(products), "product_id").select(
         "product_id", "window_start", ((change - F.col("mean")) / F.col("deviation")).alias("z")
     )
-    if size <= 2 * BLOCK_PRODUCTS.of(candles.sparkSession):
-        return _solve_directly(scores, min(count, size))
+    if not size:
+        return no_rows(candles.sparkSession, _FACTORS)
     width = min(count + _SPARE_VECTORS, size)
-    return _solve_by_iteration(materialize(scores), products, min(count, size), width, trace)
-
-
-def _solve_directly(scores: DataFrame, count: int) -> DataFrame:
-    """The caller has checked that all tiles of C together fit in one task."""
-
-    def flattened(tile: Tile) -> pd.DataFrame:
-        return pd.DataFrame([(tile.left, tile.right, tile.cross.ravel())])
-
-    def solve(tiles: pd.DataFrame) -> pd.DataFrame:
-        names = np.unique(np.concatenate([*tiles["left"], *tiles["right"]]))
-        matrix = np.zeros((len(names), len(names)))
-        for left, right, cross in tiles.itertuples(index=False):
-            cells = np.ix_(np.searchsorted(names, left), np.searchsorted(names, right))
-            matrix[cells] = matrix.T[cells] = cross.reshape(len(left), len(right))
-        values, vectors = _eigen_descending(matrix)
-        loadings = vectors[:, :count] * np.where(vectors[:, :count].sum(axis=0) < 0, -1, 1)
-        return pd.DataFrame(
-            {
-                "product_id": np.repeat(names, count),
-                "factor_no": np.tile(np.arange(1, count + 1), len(names)),
-                "loading": loadings.ravel(),
-                "explained_share": np.tile(values[:count] / np.trace(matrix), len(names)),
-            }
-        )
-
-    schema = "left array<string>, right array<string>, cross array<double>"
-    return map_tiles(scores, "z", flattened, schema).groupBy().applyInPandas(solve, _FACTORS)
+    return _leading_eigenvectors(materialize(scores), products, min(count, size), width, trace)
 
 
-def _solve_by_iteration(
+def _leading_eigenvectors(
     scores: DataFrame, products: DataFrame, count: int, width: int, trace: float
 ) -> DataFrame:
     """The basis V and its image W = CV stay distributed; only inner products are collected."""
@@ -86,7 +58,7 @@ def _solve_by_iteration(
     basis = products.select(
         "product_id", *[(F.xxhash64("product_id", F.lit(name)) / 2.0**63).alias(name) for name in v]
     )
-    while True:
+    for _ in range(_MAX_PASSES):
         basis = lookup_side(basis)
         image = _times_gram(scores, basis, v).toDF("product_id", *w)
         both = materialize(image.join(basis, "product_id"))
@@ -104,6 +76,8 @@ def _solve_by_iteration(
         shift = _TOLERANCE * values[0] - values[-1] / 2
         step = np.vstack([shift * mix, mix]) / (values + shift)
         basis = both.select("product_id", *_combined([*v, *w], step)).toDF("product_id", *v)
+    else:
+        raise ArithmeticError(f"the factors did not settle in {_MAX_PASSES} passes")
 
     signed = mix[:, :count] * np.where(sums[:width] @ mix[:, :count] < 0, -1, 1)
     factors = [

@@ -1,22 +1,28 @@
 """Linear models of a few features, each step fitted by one aggregation of the normal equations."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickline.functions.logic import dot
+from wickline.functions.logic import all_of, dot, is_finite
 
-# A step is damped as if this many average rows favoured the model that it starts from.
+# A fit is held back as if this many average rows favoured the model that it starts from.
 _PRIOR_ROWS = 5
 _DECIMALS = 6
+# A fit ends with the step that gains less than this share of what all steps have gained.
+_TOLERANCE = 1e-2
+_MAX_STEPS = 100
 
 
 @dataclass(frozen=True)
 class LinearModel:
-    """A weighted sum of the columns `features`. Fitting on no rows changes nothing."""
+    """A weighted sum of the columns `features`. Fitting on no rows changes nothing.
+
+    Rows with a value that is not finite are left out. A fit that does not settle raises.
+    """
 
     features: Sequence[str]
     weights: Sequence[float]
@@ -32,44 +38,65 @@ class LinearModel:
         return 1 / (1 + F.exp(-self.score()))
 
     def fit_squared_error(self, rows: DataFrame, target: Column) -> "LinearModel":
-        return self._step(rows, target - self.score(), F.lit(1.0))
+        return self._fit(rows, lambda model: (target - model.score(), F.lit(1.0)))
 
     def fit_absolute_error(
-        self, rows: DataFrame, target: Column, negligible: Column, steps: int = 4
+        self, rows: DataFrame, target: Column, negligible: Column
     ) -> "LinearModel":
         """By reweighted least squares. Errors below `negligible`, which is above 0, count as it."""
-        model = self
-        for _ in range(steps):
+
+        def derivatives(model: LinearModel) -> tuple[Column, Column]:
             error = target - model.score()
             weight = 1 / F.greatest(F.abs(error), negligible)
-            model = model._step(rows, weight * error, weight)
-        return model
+            return weight * error, weight
 
-    def fit_logistic(self, rows: DataFrame, outcome: Column, steps: int = 3) -> "LinearModel":
+        return self._fit(rows, derivatives)
+
+    def fit_logistic(self, rows: DataFrame, outcome: Column) -> "LinearModel":
         """By Newton's method, for a boolean `outcome`."""
-        model = self
-        for _ in range(steps):
+
+        def derivatives(model: LinearModel) -> tuple[Column, Column]:
             chance = model.probability()
-            model = model._step(rows, outcome.cast("double") - chance, chance * (1 - chance))
-        return model
+            return outcome.cast("double") - chance, chance * (1 - chance)
+
+        return self._fit(rows, derivatives)
+
+    def _fit(
+        self, rows: DataFrame, derivatives: Callable[["LinearModel"], tuple[Column, Column]]
+    ) -> "LinearModel":
+        """`derivatives` gives each row's pull on its score, and the curvature of its loss."""
+        model, prior, gained = self, None, 0.0
+        for _ in range(_MAX_STEPS):
+            count, gradient, hessian = self._normal_equations(rows, *derivatives(model))
+            if prior is None:
+                prior = np.diag(hessian) * _PRIOR_ROWS / max(count, 1)
+            gradient -= prior * np.subtract(model.weights, self.weights)
+            change = np.linalg.lstsq(hessian + np.diag(prior), gradient, rcond=None)[0]
+            weights = np.round(model.weights + change, _DECIMALS).tolist()
+            gain = gradient @ np.subtract(weights, model.weights)
+            model, gained = replace(self, weights=weights), gained + gain
+            if gain <= _TOLERANCE * gained:
+                return model
+        raise ArithmeticError(f"the fit did not settle in {_MAX_STEPS} steps")
 
-    def _step(self, rows: DataFrame, pull: Column, curvature: Column) -> "LinearModel":
+    def _normal_equations(
+        self, rows: DataFrame, pull: Column, curvature: Column
+    ) -> tuple[int, np.ndarray, np.ndarray]:
         columns = [F.col(name) for name in self.features]
         upper = np.triu_indices(len(columns))
         pairs = [columns[i] * columns[j] for i, j in zip(*upper)]
         count, gradient, products = (
             rows.withColumns({"_pull": pull, "_curvature": curvature})
+            .where(all_of(map(is_finite, [F.col("_pull"), *columns])))
             .agg(
                 F.count("*"),
-                F.array(*[F.sum(F.col("_pull") * column) for column in columns]),
-                F.array(*[F.sum(F.col("_curvature") * pair) for pair in pairs]),
+                F.array(*[F.zeroifnull(F.sum(F.col("_pull") * column)) for column in columns]),
+                F.array(*[F.zeroifnull(F.sum(F.col("_curvature") * pair)) for pair in pairs]),
             )
             .first()
         )
-        if not count or not np.isfinite([*gradient, *products]).all():
-            return self
+        if not np.isfinite([*gradient, *products]).all():
+            raise ArithmeticError("the features are too large for their products to be summed")
         hessian = np.zeros((len(columns), len(columns)))
         hessian[upper] = hessian.T[upper] = products
-        damped = hessian + np.diag(np.diag(hessian)) * _PRIOR_ROWS / count
-        change = np.linalg.lstsq(damped, gradient, rcond=None)[0]
-        return replace(self, weights=np.round(self.weights + change, _DECIMALS).tolist())
+        return count, np.array(gradient), hessian

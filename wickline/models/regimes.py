@@ -97,8 +97,8 @@ class RegimeModel:
         return forward * backward, moves, likelihood
 
 
-def market_regimes(candles: DataFrame, max_passes: int = 30, min_gain: float = 5e-3) -> DataFrame:
-    """Each candle's most probable `regime`, checked from its whole day, and that probability."""
+def market_regimes(candles: DataFrame, max_passes: int = 200, min_gain: float = 5e-3) -> DataFrame:
+    """Each candle's most probable `regime`, judged from its whole day, and that probability."""
     sequences = materialize(_sequences(candles))
     model = fit_regimes(sequences, max_passes, min_gain)
 
@@ -126,7 +126,7 @@ def fit_regimes(sequences: DataFrame, max_passes: int, min_gain: float) -> Regim
     for _ in range(max_passes):
         sums = _expected_sums(sequences, model)
         if not len(sums):
-            break
+            return model
         likelihood, weight, moves, first, second = np.hsplit(
             sums, np.cumsum([1, 1, _STATES, len(_FEATURES)])
         )
@@ -142,9 +142,9 @@ def fit_regimes(sequences: DataFrame, max_passes: int, min_gain: float) -> Regim
         model = RegimeModel(*[part.astype(np.float32).astype(np.float64) for part in parts])
         score = likelihood[0, 0] / weight.sum()
         if score - previous < min_gain:
-            break
+            return model
         previous = score
-    return model
+    raise ArithmeticError(f"the regimes did not settle in {max_passes} passes")
 
 
 def _expected_sums(sequences: DataFrame, model: RegimeModel) -> np.ndarray:

@@ -1,7 +1,11 @@
 """Liquidity tiers: k-means over each product's relative spread, turnover and activity."""
 
+import json
+from itertools import product
+from statistics import NormalDist
+
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from wickline.functions.logic import all_of, sum_of
@@ -10,17 +14,16 @@ from wickline.storage import materialize
 
 _MEASURES = ("spread_bps", "turnover", "candle_count")
 _AXES = tuple(f"{name}_score" for name in _MEASURES)
-_SEED_POINTS = 5000
-_RESTARTS = 20
-_MAX_PASSES = 100
-_SETTLED = 1e-3
+# A run has settled once no centre moves by more than this many standard deviations.
+_SETTLED = 5e-3
+_MAX_PASSES = 1000
 
 
 def liquidity_tiers(candles: DataFrame, tiers: int = 4) -> DataFrame:
     """Each product's measures and its tier, numbered from 1 by the tiers' rising mean spread.
 
-    The best of several starts is picked on a bounded sample of points. Lloyd's passes over all
-    products then move the centres until they settle.
+    Lloyd's algorithm is run from centres along every axis and diagonal, all runs sharing each pass
+    over all products, and the run with the least squared error wins. No point leaves Spark.
     """
     products = materialize(
         candles.groupBy("product_id")
@@ -31,24 +34,12 @@ def liquidity_tiers(candles: DataFrame, tiers: int = 4) -> DataFrame:
         )
         .where(all_of(F.col(name) > 0 for name in _MEASURES))
     )
-    points = _standardised(products)
-    sample = points.select(*_AXES).distinct().orderBy(F.xxhash64(*_AXES)).take(_SEED_POINTS)
-    if not sample:
+    if products.isEmpty():
         return products.withColumn("tier", F.lit(1))
-
-    centres = _best_start(np.array(sorted(sample)), min(tiers, len(sample)))
-    clusters = _cluster_means(points, centres)
-    for _ in range(_MAX_PASSES):
-        moved = np.round(clusters[:, :-1], 9)
-        if np.abs(moved - centres).max() < _SETTLED:
-            break
-        reassigned = _cluster_means(points, moved)
-        if len(reassigned) < len(centres):
-            break
-        centres, clusters = moved, reassigned
-
-    tier_of_cluster = F.lit((np.argsort(np.argsort(clusters[:, -1])) + 1).tolist())
-    return points.select(*products.columns, F.get(tier_of_cluster, _nearest(centres)).alias("tier"))
+    points = _standardised(products)
+    centres = _best_centres(points, tiers)
+    nearest = _nearest(_constant(centres.tolist(), "array<array<double>>"))
+    return points.select(*products.columns, (nearest["cluster"] + 1).alias("tier"))
 
 
 def _standardised(products: DataFrame) -> DataFrame:
@@ -61,38 +52,64 @@ def _standardised(products: DataFrame) -> DataFrame:
     return products.withColumns(dict(zip(_AXES, scores)))
 
 
-def _nearest(centres: np.ndarray) -> Column:
-    distances = F.array(
-        *[sum_of((F.col(axis) - x) ** 2 for axis, x in zip(_AXES, c)) for c in centres.tolist()]
+def _best_centres(points: DataFrame, count: int) -> np.ndarray:
+    """The best run's centres that have points, in the order of those points' mean spread."""
+    directions = [np.array(way) for way in product((-1, 0, 1), repeat=3) if way > (0, 0, 0)]
+    steps = [NormalDist().inv_cdf((place + 0.5) / count) for place in range(count)]
+    moving = [np.outer(steps, way / np.linalg.norm(way)) for way in directions]
+    settled = []
+    for _ in range(_MAX_PASSES):
+        runs, moving = list(zip(moving, _clusters(points, moving))), []
+        for centres, clusters in runs:
+            moved = _moved(centres, clusters)
+            if np.abs(moved - centres).max() > _SETTLED:
+                moving.append(moved)
+            else:
+                order = [row.cluster for row in sorted(clusters, key=lambda row: row.spread_bps)]
+                settled.append((round(sum(row.error for row in clusters), 6), centres[order]))
+        if not moving:
+            return min(settled, key=lambda run: run[0])[1]
+    raise ArithmeticError(f"the tiers did not settle in {_MAX_PASSES} passes")
+
+
+def _clusters(points: DataFrame, runs: list[np.ndarray]) -> list[list[Row]]:
+    """For each run's centres, a summary of every cluster that has points."""
+    centres = _constant([run.tolist() for run in runs], "array<array<array<double>>>")
+    summaries = (
+        points.select("*", F.posexplode(centres).alias("run", "centres"))
+        .withColumn("nearest", _nearest(F.col("centres")))
+        .groupBy("run", F.col("nearest.cluster").alias("cluster"))
+        .agg(
+            F.array(*[F.round(F.avg(axis), 9) for axis in _AXES]).alias("mean"),
+            F.avg("spread_bps").alias("spread_bps"),
+            F.sum("nearest.distance").alias("error"),
+            F.max(F.struct("nearest.distance", *_AXES)).alias("farthest"),
+        )
+        .collect()
     )
-    return F.array_position(distances, F.array_min(distances)).cast("int") - 1
+    return [sorted(row for row in summaries if row.run == run) for run in range(len(runs))]
+
 
+def _moved(centres: np.ndarray, clusters: list[Row]) -> np.ndarray:
+    """Centres go to their points' mean, or if they have none to a point far from its own centre."""
+    moved, filled = centres.copy(), [row.cluster for row in clusters]
+    moved[filled] = [row.mean for row in clusters]
+    strays = sorted((row.farthest for row in clusters if row.farthest.distance > 0), reverse=True)
+    for empty, stray in zip(np.delete(np.arange(len(centres)), filled), strays):
+        moved[empty] = stray[1:]
+    return moved
 
-def _cluster_means(points: DataFrame, centres: np.ndarray) -> np.ndarray:
-    """A row per non-empty cluster: its mean point, then its mean spread."""
-    rows = points.groupBy(_nearest(centres)).avg(*_AXES, "spread_bps").collect()
-    return np.array(sorted(rows))[:, 1:]
 
+def _nearest(centres: Column) -> Column:
+    """The struct (distance, cluster) of the nearest centre."""
 
-def _best_start(points: np.ndarray, count: int) -> np.ndarray:
-    """The centres with the least squared error among k-means++ runs that leave no cluster empty."""
-    random = np.random.default_rng(0)
+    def measured(centre: Column, number: Column) -> Column:
+        squares = sum_of((F.col(axis) - centre[i]) ** 2 for i, axis in enumerate(_AXES))
+        return F.struct(squares.alias("distance"), number.alias("cluster"))
 
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return ((points[:, None] - centres) ** 2).sum(axis=2)
+    return F.array_min(F.transform(centres, measured))
 
-    def run() -> np.ndarray:
-        centres = random.choice(points, 1)
-        while len(centres) < count:
-            gaps = distances(centres).min(axis=1)
-            centres = np.vstack([centres, random.choice(points, p=gaps / gaps.sum())])
-        labels = distances(centres).argmin(axis=1)
-        for _ in range(_MAX_PASSES):
-            moved = np.array([points[labels == label].mean(axis=0) for label in range(count)])
-            labels = distances(moved).argmin(axis=1)
-            if np.array_equal(moved, centres) or len(np.unique(labels)) < count:
-                break
-            centres = moved
-        return centres
 
-    return min((run() for _ in range(_RESTARTS)), key=lambda c: distances(c).min(axis=1).sum())
+def _constant(values: list, kind: str) -> Column:
+    """Nested lists as a single literal, so that new values need no new generated code."""
+    return F.from_json(F.lit(json.dumps(values)), kind)
