@@ -6,11 +6,13 @@ from io import StringIO
 
 import pytest
 
+from wickline.analytics import indicators
 from wickline.operators import candles, feed, ticks
 from wickline.operators.joins import lookup_side
 from wickline.plans.index import PLANS
 from wickline.session import BROADCAST_BYTES, overridden
-from wickline.sources.tables import read_table
+from wickline.sources.tables import read_current_candles, read_table
+from wickline.streaming import minutes
 
 
 def plan_of(frame):
@@ -30,6 +32,34 @@ def test_candles_are_hash_aggregated_around_one_shuffle_of_needed_columns(spark,
     assert "arrived_at" not in plan_of(built) and "GreaterThan(price,0.0)" in plan_of(built)
 
 
+def test_the_stream_reduces_ticks_and_keeps_bad_records_in_one_hashed_pass(spark, small_data):
+    checked = ticks.check(read_table(spark, small_data, "tick_log"))
+    condensed = minutes.condense(minutes.ticks_or_bad_records(checked))
+    merged = condensed.groupBy("product_id", "minute_ms").agg(*candles.merged_measures())
+    heavy = [step for step in steps_of(merged) if re.search("Scan|Aggregate|Sort|Python", step)]
+    assert heavy == ["Scan", *["HashAggregate"] * 4]
+
+
+@pytest.mark.parametrize("name", ["dashboard_metric_series", "dashboard_ohlc_series"])
+def test_charts_multiply_buckets_and_not_candles(spark, small_data, name):
+    steps = steps_of(PLANS[name](spark, small_data).where("grain_minutes > 1"))
+    assert steps[: steps.index("Generate")].count("Exchange") == 2
+
+
+@pytest.mark.parametrize("indicator", [indicators.macd, indicators.rsi_atr])
+def test_indicators_read_the_candles_once(spark, small_data, indicator):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    current = read_current_candles(spark, small_data)
+    found = indicator(current.mapInArrow(counted, current.schema)).collect()
+    assert rows_read.value == len(found)
+
+
 def test_json_is_parsed_once_without_shuffle_or_python(spark, small_data):
     accepted = feed.accepted_ticks(feed.route(read_table(spark, small_data, "feed_messages")))
     decoded = ticks.log_ticks(read_table(spark, small_data, "tick_log"))

@@ -13,6 +13,7 @@ from wickline.operators import series
 from wickline.operators.decay import Decaying, decayed_sums
 from wickline.operators.ranking import order_statistics, percent_position
 from wickline.operators.series import Series
+from wickline.session import SLICE_FAN_OUT, overridden
 
 
 @pytest.fixture(scope="module")
@@ -71,6 +72,14 @@ def test_a_burst_within_one_instant_is_spread_over_slices(points, tiny_limits):
     assert max(Counter(cut.sliced.select(*cut.slice_keys).collect()).values()) <= 16
 
 
+def test_cutting_in_several_steps_keeps_slices_bounded_and_in_order(spark, points, tiny_limits):
+    with overridden(spark, {SLICE_FAN_OUT.key: "3"}):
+        cut = Series.by_size(points, ["key"], ["time", "seq"])
+    slices = cut.sliced.orderBy("key", "time", "seq").select(*cut.slice_keys).collect()
+    assert slices == sorted(slices) and len(slices) == points.count()
+    assert max(Counter(slices).values()) <= 16
+
+
 def test_decayed_sums_follow_the_recurrence_through_long_and_short_slices(spark):
     random = Random(4)
     terms = [1e9, *(random.uniform(-1, 1) for _ in range(1500))]

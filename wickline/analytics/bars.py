@@ -1,10 +1,13 @@
 """Other ways to condense ticks for a chart: by count, by standing time, by extremes, or in full."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline.functions import market
 from wickline.functions.timestamps import MINUTE_MS, bucket_start, floor_div, floor_to
+from wickline.operators.series import SLICE
 from wickline.operators.ticks import TICK_ORDER, only_valid, tick_series
 
 
@@ -68,7 +71,8 @@ def downsample(ticks: DataFrame, bucket_ms: int = 5 * MINUTE_MS) -> DataFrame:
 def price_paths(ticks: DataFrame) -> DataFrame:
     """Each minute's prices in order, the length of their path, and how straight it is.
 
-    A row holds all prices of its product and minute, so its size follows the busiest minute.
+    A row holds all prices of its product and minute, so its size follows the busiest minute. That
+    minute is sorted in slices, and only the bare prices of those come together in one task.
     """
     prices, steps = F.col("prices"), F.size("prices") - 1
     moves = F.zip_with(F.slice(prices, 1, steps), F.slice(prices, 2, steps), lambda a, b: b - a)
@@ -76,9 +80,15 @@ def price_paths(ticks: DataFrame) -> DataFrame:
     net_move = F.abs(F.element_at(prices, -1) - F.element_at(prices, 1))
     minute = bucket_start(F.col("event_ms"), MINUTE_MS).alias("window_start")
     return (
-        only_valid(ticks)
-        .groupBy("product_id", minute)
-        .agg(F.sort_array(F.collect_list(F.struct(*TICK_ORDER, "price")))["price"].alias("prices"))
+        tick_series(ticks, "price")
+        .sliced.groupBy("product_id", minute, SLICE)
+        .agg(_listed_by(TICK_ORDER, "price").alias("stretch"))
+        .groupBy("product_id", "window_start")
+        .agg(F.flatten(_listed_by([SLICE], "stretch")).alias("prices"))
         .withColumn("path_length", length)
         .withColumn("efficiency", F.try_divide(net_move, "path_length"))
     )
+
+
+def _listed_by(order: Sequence[str], value: str) -> Column:
+    return F.sort_array(F.collect_list(F.struct(*order, value)))[value]

@@ -7,6 +7,7 @@ from wickline.functions.timestamps import floor_div
 from wickline.operators.decay import Decaying, decayed_sums
 from wickline.operators.minutes import MINUTE_MICROS, candle_series, with_nearby
 from wickline.schemas import CANDLE_KEY, OHLC
+from wickline.storage import stored
 
 
 def fill_gaps(candles: DataFrame, max_gap_minutes: int = 60) -> DataFrame:
@@ -63,7 +64,7 @@ def macd(candles: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9) ->
         raise ValueError("the three spans must differ")
     close = F.col("price_close")
     decay = {span: 1 - 2 / (span + 1) for span in (fast, slow, signal)}
-    series = candle_series(candles.select(*CANDLE_KEY, close)).with_neighbours(
+    series = candle_series(stored(candles.select(*CANDLE_KEY, close))).with_neighbours(
         lambda window: {"fall": F.lag(close).over(window) - close}, before=1
     )
     smoothed = decayed_sums(
@@ -99,7 +100,7 @@ def rsi_atr(candles: DataFrame, length: int = 14) -> DataFrame:
         """Early values are scaled up by what they will decay, so the first result is their mean."""
         return Decaying(F.when(previous.isNotNull(), value / length / F.pow(decay, wait)), decay)
 
-    series = candle_series(candles.select(*CANDLE_KEY, close, "price_high", "price_low"))
+    series = candle_series(stored(candles.select(*CANDLE_KEY, close, "price_high", "price_low")))
     averages = decayed_sums(
         series.with_neighbours(history, before=length),
         gain=smoothed(F.greatest(close - previous, F.lit(0.0))),

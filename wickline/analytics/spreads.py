@@ -1,6 +1,6 @@
 """The distribution of relative spreads: exact profiles and sketched quantiles."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline.functions.market import spread_bps
@@ -10,27 +10,32 @@ from wickline.operators.ticks import only_valid
 
 # An estimated quantile's rank is off by at most one part in this many.
 _SKETCH_ACCURACY = 2000
+_LEVELS = ("product_hour", "product", "hour", "all")
 
 
 def liquidity_profile(ticks: DataFrame) -> DataFrame:
     """Mean, exact median and greatest spread by product and hour of the day, with subtotals."""
-    level, hour = F.col("group_level"), utc_hour_of_day(F.col("event_ms"))
-    spreads = (
-        only_valid(ticks)
-        .select("product_id", "event_ms", spread_bps().alias("bps"))
-        .withColumn("group_level", F.explode(F.lit(["product_hour", "product", "hour", "all"])))
-        .withColumn("product_id", F.when(level.startswith("product"), F.col("product_id")))
-        .withColumn("hour_of_day", F.when(level.endswith("hour"), hour))
-    )
-    keys = ["group_level", "product_id", "hour_of_day"]
+    hour = utc_hour_of_day(F.col("event_ms")).alias("hour_of_day")
+    spreads = only_valid(ticks).select("product_id", hour, spread_bps().alias("bps"))
+
+    def at_level(own: Column, level: str) -> Column:
+        return F.struct(
+            F.lit(level).alias("group_level"),
+            F.when(F.lit("product" in level), own["product_id"]).alias("product_id"),
+            F.when(F.lit("hour" in level), own["hour_of_day"]).alias("hour_of_day"),
+        )
+
+    keys = ["product_id", "hour_of_day"]
     middles = order_statistics(
         spreads,
         keys,
         "bps",
+        subtotals=lambda own: F.array(*[at_level(own, level) for level in _LEVELS]),
         lower=lambda size: floor_div(size + 1, 2),
         upper=lambda size: floor_div(size + 2, 2),
     )
     return middles.select(
+        "group_level",
         *keys,
         F.col("value_count").alias("tick_count"),
         (F.col("value_sum") / F.col("value_count")).alias("avg_bps"),

@@ -8,7 +8,7 @@ from wickline.functions.market import BASIS_POINTS, spread_bps
 from wickline.functions.timestamps import SECOND_MS
 from wickline.operators.joins import lookup_side
 from wickline.operators.ticks import tick_series
-from wickline.storage import materialize
+from wickline.storage import stored
 
 # Each feature with its least scale, which keeps a pegged product's scores finite.
 _LEAST_SCALES = {"step": 0.5, "spread": 0.5, "pace": 0.25}
@@ -34,7 +34,7 @@ def anomaly_scores(ticks: DataFrame, threshold: float = 8.0) -> DataFrame:
         return {"step": step_bps / F.sqrt(1 + seconds), "pace": F.log1p(seconds)}
 
     series = tick_series(ticks, "price", spread_bps().alias("spread"))
-    measured = materialize(series.with_neighbours(features, before=1).rows)
+    measured = stored(series.with_neighbours(features, before=1).rows)
     usual = measured.groupBy("product_id").agg(
         *[F.percentile_approx(name, _QUANTILES).alias(f"usual_{name}") for name in _LEAST_SCALES]
     )

@@ -11,7 +11,7 @@ from wickline.operators.joins import lookup_side
 from wickline.operators.series import Series, greatest, least
 from wickline.operators.ticks import ALLOWED_DISORDER_MS, TICK_ORDER, only_valid
 from wickline.session import SLICE_ROWS
-from wickline.storage import materialize
+from wickline.storage import materialize, stored
 
 CANDIDATE_DELAYS_SECONDS = (0, 1, 2, 5, 10, 30, 60, 300)
 
@@ -79,7 +79,7 @@ def _minute_ms() -> Column:
 def _with_partition_clock(ticks: DataFrame, disorder_ms: int) -> DataFrame:
     """Add the greatest earlier tick time of the partition, and how far it is past the deadline."""
     span = floor_div(F.col("log_offset"), SLICE_ROWS.of(ticks.sparkSession))
-    series = Series.by_span(materialize(ticks), ["log_partition"], ["log_offset"], span)
+    series = Series.by_span(stored(ticks), ["log_partition"], ["log_offset"], span)
     clocked = series.running(include_own_row=False, clock_ms=greatest(F.col("event_ms"))).rows
     deadline_ms = _minute_ms() + MINUTE_MS + disorder_ms
     return clocked.withColumn("missed_by_ms", F.col("clock_ms") - deadline_ms)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from wickline.functions.timestamps import floor_div
 from wickline.operators.series import SLICE, Series
+from wickline.storage import stored
 
 # Within a block, terms are scaled up by decay ** -position; this bounds the factor's logarithm.
 _MAX_LOG_SCALE = 100
@@ -35,7 +36,8 @@ def decayed_sums(series: Series, **sums: Decaying) -> DataFrame:
 
     block_keys = [*series.slice_keys, "_block"]
     index = F.col("_index")
-    rows = series.sliced.withColumn("_index", F.row_number().over(series.window) - 1).withColumns(
+    rows = stored(series.sliced.withColumn("_index", F.row_number().over(series.window) - 1))
+    rows = rows.withColumns(
         {"_block": floor_div(index, block_rows), "_step": index % block_rows + 1}
     )
     scaled = {

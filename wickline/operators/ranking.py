@@ -36,7 +36,13 @@ def magnitude_cell(value: Column) -> Column:
     return F.signum(value) * F.rint(32 * F.log1p(F.abs(value) * 1e9)) + 0.0
 
 
-def order_statistics(rows: DataFrame, keys: Sequence[str], value: str, **ranks: Rank) -> DataFrame:
+def order_statistics(
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    subtotals: Callable[[Column], Column] | None = None,
+    **ranks: Rank,
+) -> DataFrame:
     """Per group, the exact values at chosen ascending positions, without sorting the group.
 
     Each of `ranks` maps the group's size to a position from 1. The result has the keys,
@@ -45,9 +51,12 @@ def order_statistics(rows: DataFrame, keys: Sequence[str], value: str, **ranks:
 
     A histogram tells which cell holds each position. A second pass then counts the distinct
     values of those cells alone. `rows` is read twice.
+
+    `subtotals` maps the struct of the keys to a list of such structs, the groups that are reported
+    instead. It is applied to the histogram, so the rows themselves are not multiplied.
     """
     values = rows.select(
-        F.struct(*keys).alias("group"),
+        F.struct(*keys).alias("own"),
         magnitude_cell(F.col(value)).alias("cell"),
         F.col(value).alias("value"),
     )
@@ -60,9 +69,14 @@ def order_statistics(rows: DataFrame, keys: Sequence[str], value: str, **ranks:
     ordered = Window.partitionBy("group").orderBy("cell")
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     below = ordered.rowsBetween(Window.unboundedPreceding, -1)
+    histogram = values.groupBy("own", "cell").agg(*tally, F.max("value").alias("max"))
+    if subtotals:
+        shares = materialize(histogram).withColumn("group", F.explode(subtotals(F.col("own"))))
+        histogram = shares.groupBy("group", "cell").agg(
+            F.sum("count").alias("count"), F.sum("sum").alias("sum"), F.max("max").alias("max")
+        )
     wanted_cells = (
-        values.groupBy("group", "cell")
-        .agg(*tally, F.max("value").alias("max"))
+        histogram.withColumnRenamed("own", "group")
         .withColumns(
             {
                 "value_count": F.sum("count").over(whole),
@@ -76,8 +90,12 @@ def order_statistics(rows: DataFrame, keys: Sequence[str], value: str, **ranks:
         .drop("count", "sum", "max")
     )
 
+    if subtotals:
+        sought = wanted_cells.join(shares.select("group", "cell", "own"), ["group", "cell"])
+    else:
+        sought = wanted_cells.withColumn("own", F.col("group"))
     candidates = materialize(
-        values.join(lookup_side(wanted_cells), ["group", "cell"])
+        values.join(lookup_side(sought), ["own", "cell"])
         .groupBy(*wanted_cells.columns, "value")
         .agg(*tally)
     )

@@ -9,19 +9,18 @@ is worked out from one small summary per slice. The results equal those of the p
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wickline.functions.logic import computed_once
-from wickline.session import SLICE_ROWS
+from wickline.operators.joins import lookup_side
+from wickline.session import SLICE_FAN_OUT, SLICE_ROWS
+from wickline.storage import materialize
 
 SLICE = "_slice"
 IS_SPLIT = "_is_split"
 
 _SAMPLES_PER_SLICE = 16
-# Beyond this many samples the slices grow instead, which caps the cuts at about 125,000.
-_MAX_SAMPLES = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -183,30 +182,42 @@ class Series:
 
 
 def _slice_at_samples(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Number each row by how many of its key's cut points it has passed, by binary search."""
-    spark = rows.sparkSession
-    whole = rows.withColumns({SLICE: F.lit(0), IS_SPLIT: F.lit(False)})
-    count, slice_rows = rows.count(), SLICE_ROWS.of(spark)
-    if count <= slice_rows:
-        return whole
-
-    # Any cuts give the right result, so keys with one hash may as well share theirs.
-    key, position = F.xxhash64(F.lit(0), *keys), F.struct(*order)
-    sample = rows.sample(min(1.0, _SAMPLES_PER_SLICE / slice_rows, _MAX_SAMPLES / count), seed=0)
+    """Cut coarsely first and then finer, so slices and their lists of cuts both stay bounded."""
+    spark, count = rows.sparkSession, rows.count()
+    sizes = [SLICE_ROWS.of(spark)]
+    while sizes[-1] < count:
+        sizes.append(sizes[-1] * max(SLICE_FAN_OUT.of(spark), 2))
+    sliced = rows.withColumns({SLICE: F.lit(0), IS_SPLIT: F.lit(False)})
+    for slice_rows in reversed(sizes[:-1]):
+        sliced = _cut_finer(sliced, keys, order, slice_rows)
+    return sliced
+
+
+def _cut_finer(
+    sliced: DataFrame, keys: Sequence[str], order: Sequence[str], slice_rows: int
+) -> DataFrame:
+    """Number each row by how many of its slice's cut points it has passed, by binary search."""
+    # Any cuts give the right result, so slices with one hash may as well share theirs.
+    key, position, passed = F.xxhash64(SLICE, *keys), F.struct(*order), F.col("_passed")
+    sample = sliced.sample(min(1.0, _SAMPLES_PER_SLICE / slice_rows), seed=slice_rows)
     evenly_spaced = F.filter(
         F.sort_array(F.collect_list(position)), lambda _, i: (i + 1) % _SAMPLES_PER_SLICE == 0
     )
     found = sample.groupBy(key.alias("_key")).agg(evenly_spaced.alias("_cuts"))
-    cuts = found.where(F.size("_cuts") > 0).toArrow()
-    if not cuts.num_rows:
-        return whole
+    cuts = materialize(found.where(F.size("_cuts") > 0))
+    most_cuts = cuts.agg(F.max(F.size("_cuts"))).first()[0]
+    if not most_cuts:
+        return sliced
 
-    # The cuts are a small part of a sample of bounded size, so they are safe to broadcast.
-    searched = whole.join(F.broadcast(spark.createDataFrame(cuts)), key == F.col("_key"), "left")
-    most_cuts = pc.max(pc.list_value_length(cuts["_cuts"])).as_py()
+    searched = sliced.join(lookup_side(cuts), key == F.col("_key"), "left")
+    searched = searched.withColumn("_passed", F.lit(0))
     for bit in reversed(range(most_cuts.bit_length())):
-        further = F.col(SLICE) + 2**bit
+        further = passed + 2**bit
         is_passed = F.get("_cuts", further - 1) <= position
-        searched = searched.withColumn(SLICE, F.when(is_passed, further).otherwise(F.col(SLICE)))
-    flagged = searched.select(*rows.columns, F.col("_cuts").isNotNull().alias(IS_SPLIT), SLICE)
-    return flagged.select(*rows.columns, IS_SPLIT, computed_once(F.col(SLICE)))
+        searched = searched.withColumn("_passed", F.when(is_passed, further).otherwise(passed))
+    finer = {
+        SLICE: F.col(SLICE) * (most_cuts + 1) + passed,
+        IS_SPLIT: F.col(IS_SPLIT) | F.col("_cuts").isNotNull(),
+    }
+    others = sliced.drop(SLICE).columns
+    return searched.withColumns(finer).select(*others, computed_once(F.col(SLICE)))

@@ -37,6 +37,8 @@ class Limit:
 
 # Rows of one ordered series that a task sorts; longer series are cut into slices.
 SLICE_ROWS = Limit("spark.wickline.sliceRows", 250_000)
+# Slices into which one is cut at a time; longer series are cut in several steps.
+SLICE_FAN_OUT = Limit("spark.wickline.sliceFanOut", 1024)
 # Measured size up to which the lookup side of a join is broadcast.
 BROADCAST_BYTES = Limit("spark.wickline.broadcastBytes", 64 * 1024 * 1024)
 # Rows that one Python task may hold in memory; larger problems are first reduced by Spark passes.
