@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wickline.analytics import comovement, factors, indicators, patterns, ranges, risk
+from wickline.analytics import backtest, comovement, factors, indicators, patterns, ranges, risk
 from wickline.plans import LEADER
 from wickline.sources.tables import read_current_candles
 
@@ -42,6 +42,11 @@ def range_position_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranges.position_outcomes(read_current_candles(spark, data_dir))
 
 
+def indicator_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the trades of buying near the 24-hour low and selling near the high, net of spread."""
+    return backtest.band_trades(read_current_candles(spark, data_dir))
+
+
 def realized_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each product's hourly volatility from minute returns and minute ranges."""
     return risk.realized_volatility(read_current_candles(spark, data_dir))
