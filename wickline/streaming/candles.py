@@ -92,7 +92,9 @@ def multi_grain_job(
     minute, each grain takes the one that ends where its own candle ends, and so closes with it.
     """
     stream = MinuteStream(table.spark, source, checkpoint, "multi_grain_candles")
-    minutes = stream.closing_minutes()
+    # A tick's order holds only within its minute, so whole minutes are ordered by their start.
+    by_start = dict.fromkeys(("first_tick", "last_tick"), F.unix_millis("window_start"))
+    minutes = stream.closing_minutes().withColumns(by_start)
     width_ms = F.col("grain_minutes").cast("long") * MINUTE_MS
     sliding = F.window("window", f"{max(grains)} minutes", "1 minute")
     closes_ms = F.unix_millis("window.end")

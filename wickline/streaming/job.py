@@ -47,19 +47,20 @@ class Batch:
 class StreamJob:
     """Stream queries that run together, each keeping its progress under `checkpoint`.
 
-    A `feeder` is a job that writes what these queries read. It finishes its backlog before they
-    start, so they get all of that backlog at once.
+    `feeder(in_portions)` makes a job that writes what these queries read. It works through its
+    backlog in portions before they start, so they get all of that backlog at once. Beside them it
+    takes all that waits in each batch, since a portion could make the next one late.
     """
 
     spark: SparkSession
     checkpoint: str
     outputs: Mapping[str, DataStreamWriter]
-    feeder: "StreamJob | None" = None
+    feeder: "Callable[..., StreamJob] | None" = None
 
     def drain(self) -> None:
         """Process everything that is waiting, then stop."""
         if self.feeder:
-            self.feeder.drain()
+            self.feeder(in_portions=True).drain()
         with self._started(availableNow=True) as queries:
             _await(queries, math.inf)
 
@@ -76,8 +77,9 @@ class StreamJob:
         with ExitStack() as started:
             queries = []
             if self.feeder:
-                self.feeder.drain()
-                queries = started.enter_context(self.feeder.running(trigger_seconds))
+                self.feeder(in_portions=True).drain()
+                following = self.feeder(in_portions=False).running(trigger_seconds)
+                queries = started.enter_context(following)
             yield queries + started.enter_context(self._started(processingTime=interval))
 
     @contextmanager

@@ -9,6 +9,7 @@ under a watermark. It starts once the backlog is reduced, so none of a backlog i
 from collections import deque
 from collections.abc import Callable, Sequence
 from contextlib import nullcontext
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,16 +51,20 @@ class MinuteStream:
         self._made: deque[ScratchFolder] = deque()
         self._aging: deque[tuple[int, ScratchFolder]] = deque()
 
-        checked = ticks.check(source.stream(spark, checkpoint, in_portions=True), strict)
-        if max_ahead_ms is not None:
-            checked = ticks.flag_ahead_of_arrival(checked, max_ahead_ms)
-        if not bad_records:
-            checked = checked.where(F.col("status") == ticks.VALID)
-        self._records = ticks_or_bad_records(checked)
+        @cache
+        def records(in_portions: bool) -> DataFrame:
+            checked = ticks.check(source.stream(spark, checkpoint, in_portions), strict)
+            if max_ahead_ms is not None:
+                checked = ticks.flag_ahead_of_arrival(checked, max_ahead_ms)
+            if not bad_records:
+                checked = checked.where(F.col("status") == ticks.VALID)
+            return ticks_or_bad_records(checked)
+
+        self._records = records
 
     def partials(self, disorder_ms: int = ticks.ALLOWED_DISORDER_MS) -> DataFrame:
         """The partial candles, each timed by its newest tick as `event_time`."""
-        schema = condense(self._records, *self._extra).drop(*BAD_RECORD.names).schema
+        schema = condense(self._records(True), *self._extra).drop(*BAD_RECORD.names).schema
         reader = self._spark.readStream.schema(schema).option("recursiveFileLookup", True)
         return with_event_time(reader.parquet(self._folder.path), disorder_ms)
 
@@ -82,8 +87,10 @@ class MinuteStream:
             self._remove_merged_partials(batch)
             store(rows)
 
-        portions = {f"{self._name}_portions": each_batch(self._records, self._reduce)}
-        feeder = StreamJob(self._spark, self._checkpoint, portions)
+        def feeder(in_portions: bool) -> StreamJob:
+            writer = each_batch(self._records(in_portions), self._reduce)
+            return StreamJob(self._spark, self._checkpoint, {f"{self._name}_portions": writer})
+
         outputs = {self._name: each_batch(closed, handle)}
         return StreamJob(self._spark, self._checkpoint, outputs, feeder)
 
