@@ -1,6 +1,7 @@
 """Stored tables: their layout, and what repeated and interrupted writes leave behind."""
 
 import json
+import os
 import shutil
 from pathlib import Path
 
@@ -50,6 +51,15 @@ def test_each_hour_is_one_file_sorted_by_product_and_only_rebuilt_hours_change(s
     assert closes(table) == [1] * 6 + [2]
 
 
+def test_replaced_files_are_kept_unless_this_run_wrote_them(spark, table):
+    table.replace_partitions(frame(spark, "candles", [candle(0, 1)]))
+    os.utime(files_of(table, 0)[0], (0, 0))
+    for close in (2, 3):
+        table.upsert(frame(spark, "candles", [candle(0, close)]))
+    (kept,) = Path(f"{table.path}_superseded").rglob("*.parquet")
+    assert (closes(table), pq.read_table(kept)["price_close"].to_pylist()) == ([3], [1])
+
+
 def test_a_null_in_a_required_column_fails_the_whole_write(spark, table):
     table.append_new(frame(spark, "candles", [candle(0, ind_vlty=None)]))
     with pytest.raises(Exception, match="null in required column avg_volume"):
@@ -93,7 +103,7 @@ def test_a_merge_that_dies_after_dropping_an_hour_loses_nothing(spark, table, mo
         raise OSError("lost the cluster")
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(PartitionedTable, "_write", die_midway)
+        patch.setattr(PartitionedTable, "_publish", die_midway)
         table.upsert(changes)
     table.upsert(changes)
     assert closes(table) == [1, 3, 5, 6]

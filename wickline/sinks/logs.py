@@ -130,16 +130,13 @@ def publish_tick_lines(ticks: DataFrame, path: str) -> None:
 def export_candles(candles: DataFrame, path: str) -> None:
     """Make the export at `path` hold one JSON record per candle, and nothing else.
 
-    The new edition is complete before it takes the place of the old one, which moves to
-    `path`_superseded. So a plain load of `path` never sees half an export or two of them.
+    The new edition is complete before it supersedes the old one, so a plain load of `path` never
+    sees half an export or two of them.
     """
     spark = candles.sparkSession
-    edition = ScratchFolder(spark, f"{path}_pending")
+    edition = ScratchFolder(spark, f"{path}/_pending")
     candle_records.to_records(candles).write.options(**_JSON_OPTIONS).json(edition.path)
-    current = f"{path}/edition=current"
-    if Folder(spark, current).exists():
-        Folder(spark, current).move_to(Folder(spark, f"{path}_superseded/before={edition.name}"))
-    edition.move_to(Folder(spark, current))
+    edition.supersede(Folder(spark, f"{path}/edition=current"), f"{path}_superseded")
 
 
 def read_candle_export(spark: SparkSession, path: str) -> DataFrame:

@@ -87,10 +87,15 @@ class PartitionedTable:
     def replace_partitions(self, rows: DataFrame) -> None:
         """Make `rows` the whole content of the partitions they fall in.
 
-        For rows that can be computed again without this table; otherwise use `rewrite`.
+        The rows are written once, in their final layout but out of sight, so they may come from
+        those very partitions. Renames then swap them in, which `recover` finishes after a crash.
         """
         self.recover()
-        self._write(rows, "overwrite")
+        staged = ScratchFolder(self.spark, f"{self.path}/{_STAGED}")
+        self._write(rows, staged.path)
+        staged.mark(_READY)
+        self._publish(staged)
+        staged.remove()
 
     def append_new(self, rows: DataFrame) -> list[str]:
         """Append the rows whose key is not stored yet. Stored rows never change.
@@ -99,40 +104,40 @@ class PartitionedTable:
         """
         self.recover()
         if self.is_empty():
-            self._write(rows, "append")
+            self._write(rows, self.path)
             return []
         with cached(rows):
             key = F.struct(*self.key)
             labels, stored = self._read_span(rows)
             if labels or not rows.isEmpty():
                 known = stored.select(key.alias("_key"))
-                self._write(rows.join(known, key == F.col("_key"), "left_anti"), "append")
+                self._write(rows.join(known, key == F.col("_key"), "left_anti"), self.path)
             return labels
 
     def upsert(self, changes: DataFrame) -> None:
         """Replace or add one row per key of `changes`. An interrupted call can be repeated."""
         self.recover()
         if self.is_empty():
-            self._write(changes, "append")
+            self._write(changes, self.path)
             return
         with cached(changes):
             labels = self._labels_of(changes)
             if any(self._folder(label).exists() for label in labels):
                 kept = self._read_partitions(labels).join(changes, list(self.key), "left_anti")
-                self.rewrite(kept.unionByName(self._conformed(changes)))
+                self.replace_partitions(kept.unionByName(self._conformed(changes)))
             elif labels:
-                self._write(changes, "append")
+                self._write(changes, self.path)
 
     def compact(self, labels: Sequence[str], spare_files: int = 0) -> None:
         """Rewrite those of these partitions that have over `spare_files` more files than needed."""
 
         def is_scattered(label: str) -> bool:
-            sizes = [size for size, _ in self._folder(label).files()]
+            sizes = self._folder(label).file_sizes()
             return len(sizes) > 1 + sum(sizes) // _SMALL_FILE_BYTES + spare_files
 
         self.recover()
         if scattered := list(filter(is_scattered, labels)):
-            self.rewrite(self._read_partitions(scattered))
+            self.replace_partitions(self._read_partitions(scattered))
 
     def labels(self) -> list[str]:
         """The labels of all partitions, in ascending order."""
@@ -140,32 +145,13 @@ class PartitionedTable:
         names = [folder.name for folder in Folder(self.spark, self.path).children()]
         return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
 
-    def is_from_this_run(self, label: str) -> bool:
-        """Whether all files of a partition were written since the Spark application started."""
-        started_ms = self.spark.sparkContext.startTime
-        return all(written_ms >= started_ms for _, written_ms in self._folder(label).files())
-
     def is_empty(self) -> bool:
         return not Folder(self.spark, self.path).has_child(f"{self.partitioning.column}=")
 
-    def rewrite(self, rows: DataFrame) -> None:
-        """Replace partitions by rows that were computed from those very partitions.
-
-        Spark drops a partition before it moves the new files in, and a crash between the two would
-        lose it. So the rows are first staged beside the table, where `recover` finds them.
-        """
-        staged = ScratchFolder(self.spark, f"{self.path}/{_STAGED}")
-        self._conformed(rows).write.parquet(staged.path)
-        staged.mark(_READY)
-        self._publish(staged)
-        # A folder that is half removed must not look ready.
-        staged.unmark(_READY)
-        staged.remove()
-
     def recover(self) -> None:
-        """Finish a rewrite that was interrupted. Call it before reading rows to rewrite."""
+        """Finish a replacement that was interrupted. Call it before reading rows to rewrite."""
         for staged in Folder(self.spark, f"{self.path}/{_STAGED}").children():
-            if staged.is_marked(_READY) and not staged.is_marked(_PUBLISHED):
+            if staged.is_marked(_READY):
                 self._publish(staged)
 
     @property
@@ -220,10 +206,11 @@ class PartitionedTable:
         return rows.selectExpr(*[f"{value_of(n)} AS `{n}`" for n in self._file_schema.names])
 
     def _publish(self, staged: Folder) -> None:
-        self._write(self.spark.read.schema(self.schema).parquet(staged.path), "overwrite")
-        staged.mark(_PUBLISHED)
+        for new in staged.children():
+            if new.name.startswith(f"{self.partitioning.column}="):
+                new.supersede(Folder(self.spark, self.path) / new.name, f"{self.path}_superseded")
 
-    def _write(self, rows: DataFrame, mode: str) -> None:
+    def _write(self, rows: DataFrame, path: str) -> None:
         """Rebalancing gives a small partition one file and splits a large one over many tasks."""
         column = self.partitioning.column
         # Under Hadoop's default attempt id, a commit also adopts what a killed write left behind.
@@ -234,11 +221,10 @@ class PartitionedTable:
                 .withColumn(column, self._label())
                 .hint("rebalance", column)
                 .sortWithinPartitions(column, *self.key)
-                .write.mode(mode)
-                .option("partitionOverwriteMode", "dynamic")
+                .write.mode("append")
                 .option("mapreduce.job.application.attempt.id", attempt_id)
                 .partitionBy(column)
-                .parquet(self.path)
+                .parquet(path)
             )
 
 
@@ -258,7 +244,7 @@ class VersionedTable(PartitionedTable):
         """Write only the changed rows, and their partitions once in `spare_files` appends."""
         with cached(rows):
             if labels := self._labels_of(rows):
-                self._write(rows, "append")
+                self._write(rows, self.path)
         self.compact(labels, self.spare_files)
 
     def _read_partitions(self, labels: Sequence[str]) -> DataFrame:

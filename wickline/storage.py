@@ -119,15 +119,11 @@ class Folder:
         self._files.mkdirs(self._path)
 
     def children(self) -> list["Folder"]:
-        if not self.exists():
-            return []
-        names = sorted(status.getPath().getName() for status in self._files.listStatus(self._path))
+        names = sorted(status.getPath().getName() for status in self._statuses())
         return [self / name for name in names]
 
-    def files(self) -> list[tuple[int, int]]:
-        """The length of each file in the folder, and when it was written, in epoch milliseconds."""
-        statuses = self._files.listStatus(self._path) if self.exists() else []
-        return [(status.getLen(), status.getModificationTime()) for status in statuses]
+    def file_sizes(self) -> list[int]:
+        return [status.getLen() for status in self._statuses()]
 
     def any_data_file(self) -> "Folder | None":
         """This file, or one that Spark would read somewhere below this folder."""
@@ -166,6 +162,26 @@ class Folder:
             raise OSError(f"could not move {self.path} to {target.path}")
         self.path, self._path = target.path, target._path
 
+    def supersede(self, target: "Folder", archive: str) -> None:
+        """Take the place of `target`, a folder of files that has a single writer.
+
+        The old files are dropped only if this application wrote them all. Those of an earlier run
+        are kept below `archive`.
+        """
+        if not target.exists():
+            self.move_to(target)
+            return
+        started_ms = self.spark.sparkContext.startTime
+        is_own = all(status.getModificationTime() >= started_ms for status in target._statuses())
+        old = ScratchFolder(self.spark, archive)
+        Folder(self.spark, target.path).move_to(old / target.name)
+        self.move_to(target)
+        if is_own:
+            old.remove()
+
+    def _statuses(self) -> list:
+        return list(self._files.listStatus(self._path)) if self.exists() else []
+
 
 class ScratchFolder(Folder):
     """A folder under a fresh random name. Only these can be removed."""
@@ -173,8 +189,5 @@ class ScratchFolder(Folder):
     def __init__(self, spark: SparkSession, parent: str):
         super().__init__(spark, f"{parent}/{uuid.uuid4().hex}")
 
-    def unmark(self, marker: str) -> None:
-        self._files.delete((self / marker)._path, False)
-
     def remove(self) -> None:
         self._files.delete(self._path, True)

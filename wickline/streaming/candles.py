@@ -49,7 +49,7 @@ def candle_job(
 
     `bad_records`, `strict` and `max_ahead_ms` are those of `MinuteStream`. Stored candles are also
     sent to the `warehouse`, at least once, and `constants` fill any further columns of the table.
-    An hour that this run has written minute by minute is compacted once a later hour has a candle.
+    An hour that was written minute by minute is compacted once a later hour has a candle.
     """
     running_hour = ""
 
@@ -58,8 +58,7 @@ def candle_job(
         hours = table.append_new(rows)
         if hours and hours[-1] > running_hour:
             running_hour = hours[-1]
-            closed = [hour for hour in table.labels() if hour < running_hour][-len(hours) :]
-            table.compact(list(filter(table.is_from_this_run, closed)))
+            table.compact([hour for hour in table.labels() if hour < running_hour][-len(hours) :])
 
     def store(rows: DataFrame) -> None:
         if warehouse is None:
