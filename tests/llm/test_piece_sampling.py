@@ -76,7 +76,7 @@ def test_draws_are_without_replacement_and_inclusion_scores_undo_the_bias(model,
 
 def test_odd_texts_round_trip_and_samples_follow_the_key_alone(spark, model_file, library):
     usual = prose(Random(1), 40)
-    texts = [*ODD_TEXTS, "a▁b <s> ", prose(Random(2), 30_000), usual, usual]
+    texts = [*ODD_TEXTS, "a▁b <s> ", "ло" * 300_000, prose(Random(2), 30_000), usual, usual]
     docs = docs_frame(spark, texts, [None, *range(1, len(texts))], clashing=["samples", "ids"])
     found = by_id(sample_pieces(docs, model_file))
     for row in found.values():

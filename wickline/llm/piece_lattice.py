@@ -14,6 +14,9 @@ from wickline.llm.hashing import quick_hashes
 SPACE_MARK = "▁"
 # The node at which a segment has been spelled to its end.
 END = 0
+# Segments are spelled side by side but each step by step, so a run of bytes that has no natural
+# break, such as one letter repeated without end, is cut at this length. No piece spans such a cut.
+MAX_SEGMENT_BYTES = 4096
 # Chances are whole multiples of 1 / CHANCE_UNITS, and log-probabilities of 1 / _LOG_UNITS. Their
 # sums are then exact, so a row's result cannot depend on the rows that share its batch.
 CHANCE_UNITS = 2**36
@@ -133,6 +136,10 @@ def _segments(model: PieceModel, texts: pa.Array) -> tuple[np.ndarray, ...]:
     is_bound[1:-1] = ~model.joined.ravel().take(data[:-1].astype(np.uint16) << 8 | data[1:])
     is_bound[offsets] = True
     bounds = np.flatnonzero(is_bound)
+    if (cuts := (np.diff(bounds) - 1) // MAX_SEGMENT_BYTES).any():
+        wanted = bounds[:-1].repeat(cuts) + MAX_SEGMENT_BYTES * arrays.ranges(1, cuts)
+        characters = np.flatnonzero(data & 0xC0 != 0x80)
+        bounds = np.union1d(bounds, characters[arrays.owner_at(characters, wanted)])
     return data, bounds[:-1], bounds[1:], np.searchsorted(bounds, offsets)
 
 
