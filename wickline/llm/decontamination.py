@@ -39,7 +39,7 @@ def find_contamination(
     Words are runs of letters and digits, with A-Z in lower case. Every `window` consecutive words
     of an item are a pattern; a shorter item is one pattern. The new columns are `n_words`,
     `hit_spans` (the ranges of words inside any occurrence), `n_hit` (their total), `item_ids` (the
-    items that occur, as sorted strings) and `contaminated`.
+    items that occur, as sorted strings) and `contaminated`. They replace any of the same names.
 
     The benchmark is broadcast in shards of at most `shard_bytes` of text, each about eight times
     that size once indexed. Every further shard costs one more scan of the documents.

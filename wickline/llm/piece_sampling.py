@@ -48,7 +48,8 @@ def sample_pieces(
     The draws depend on `seed`, the row's key and its text alone, never on partitioning or retries.
     Repeated rows get equal samples, and a null key is a key like any other. A text with fewer than
     `k` segmentations gets all of them; for null and empty texts that is one empty list. Characters
-    outside the vocabulary are spelled in bytes. An empty table gives no rows.
+    outside the vocabulary are spelled in bytes, and long texts are encoded to their end. An empty
+    table gives no rows. The new columns replace any of the same names.
     """
     if k < 1:
         raise ValueError("k must be at least 1")

@@ -107,7 +107,7 @@ def score_quality(
     """Add `quality_score`, the chance that the text is good, and `kept` from `keep_from` on.
 
     Null and empty texts score 0. Each row is scored alone and on all its words, so repeated rows
-    get equal results and an empty table gives no rows.
+    get equal results and an empty table gives no rows. The new columns replace any of their names.
     """
     shared = broadcast_model(docs.sparkSession, model)
 

@@ -81,7 +81,8 @@ def apply_rules(
 
     Null and empty texts measure 0 throughout. If `lang_col` names a language without a list of
     stop words, `n_stop_words` is null. Each row is judged alone and in full, whatever its length,
-    so repeated rows get equal results and an empty table gives no rows.
+    so repeated rows get equal results and an empty table gives no rows. The new columns replace any
+    of the same names.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     has_list = F.lit(True)

@@ -44,7 +44,7 @@ def remove_repeats(
 
     Words lie between ASCII white space and are compared unchanged, always against the input. The
     text keeps its own white space around the cuts. New columns are `n_words`, `n_removed` and
-    `repeats`, the maximal ranges of removed words.
+    `repeats`, the maximal ranges of removed words. They replace any of the same names.
 
     Ids are integers that identify the texts; repeated rows get equal results. A row with a null
     id neither loses words nor causes a loss. Null and empty texts stay as they are, and long ones

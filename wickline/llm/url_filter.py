@@ -40,7 +40,7 @@ def judge_urls(
     """Add `host`, `path`, the longest fitting `rule`, `log_ratio`, `block_probability`, `verdict`.
 
     The verdict, allow or block, is the rule's. Without one it is block if the probability exceeds
-    `block_above`. `training` goes to `train_url_model`.
+    `block_above`. `training` goes to `train_url_model`. The new columns replace any of their names.
 
     A URL that is null or has no `://` has an empty host and path; null is scored as the empty
     text, and a long URL in full. Repeated rows count again in training and get equal results. If

@@ -25,7 +25,7 @@ BAD, GOOD, ABSTAIN, TOO_SHORT = range(4)
 MAX_LABELLERS = 10
 
 _TOLERANCE = 1e-7
-_MAX_ROUNDS = 20_000
+_MAX_PASSES = 20_000
 
 
 class TextProfile:
@@ -139,14 +139,14 @@ class LabelModel:
         cast = np.eye(4, 3)[_votes(patterns, labellers)]
         tallies = cast.sum(axis=1)
         good = (tallies[:, GOOD] + 0.5) / (tallies[:, GOOD] + tallies[:, BAD] + 1)
-        for _ in range(_MAX_ROUNDS):
+        for _ in range(_MAX_PASSES):
             texts = np.stack([1 - good, good]) * counts
             totals, votes = texts.sum(axis=1) + 1, np.tensordot(texts, cast, axes=1) + 1
             model = cls(totals / totals.sum(), votes / votes.sum(axis=2, keepdims=True))
             good, before = model.posterior(patterns), good
             if np.abs(good - before) @ counts <= _TOLERANCE * counts.sum():
                 return model
-        raise ArithmeticError(f"the label model did not converge in {_MAX_ROUNDS} rounds")
+        raise ArithmeticError(f"the label model did not converge in {_MAX_PASSES} passes")
 
     def posterior(self, patterns: np.ndarray) -> np.ndarray:
         """The chance that a text with each pattern of votes is good."""
