@@ -1,8 +1,10 @@
 """From raw documents to token sequences: filter, deduplicate, decontaminate and encode.
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder. All
-but the last return the columns that they were given. Null and empty texts go at the first stage,
-and an empty table passes through all of them.
+but the last return the columns that they were given. Extra columns pass through unchanged,
+whatever their names. Null and empty texts go at the first stage, though the others accept them as
+texts without words. Long texts count in full, repeated rows share their fate, a row without an id
+is never taken for a copy, and an empty table passes through all stages.
 """
 
 from pyspark.sql import DataFrame, SparkSession
