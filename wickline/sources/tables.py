@@ -14,6 +14,7 @@ from wickline.session import prepare
 from wickline.storage import Folder
 
 _HOUR = timedelta(hours=1)
+_SHORT_RANGE = timedelta(days=31)
 
 
 class MissingColumnError(ValueError):
@@ -91,7 +92,7 @@ def is_hourly(spark: SparkSession, table: str) -> bool:
 
 
 def _hour_folders(table: Folder, start: datetime | None, end: datetime | None) -> list[str]:
-    """With both bounds the folders are named outright, so the table is not even listed."""
+    """The folders of a short range are named outright, so the table is not even listed."""
 
     def name_at(time: datetime) -> str:
         hour = time.astimezone(UTC)
@@ -99,7 +100,7 @@ def _hour_folders(table: Folder, start: datetime | None, end: datetime | None) -
 
     first = name_at(start) if start else f"{HOUR_COLUMN}="
     last = name_at(end - end.resolution) if end else f"{HOUR_COLUMN}=~"
-    if start and end:
+    if start and end and end - start <= _SHORT_RANGE:
         hours = range((end - start) // _HOUR + 2)
         folders = [table / name_at(start.astimezone(UTC) + passed * _HOUR) for passed in hours]
     else:
