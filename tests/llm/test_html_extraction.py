@@ -103,7 +103,7 @@ def test_a_large_host_is_split_and_odd_rows_keep_their_place(spark):
     rows = [(n, f"http://Big.example/{n}", bare_page(n, own)) for n, own in enumerate(written)]
     odd = [(None, None, "<p>a"), (-1, "nowhere", None), (-2, "x://y", ""), (-3, "x://z", long_text)]
     pages = spark.createDataFrame([*rows, rows[0], *odd], PAGES).withColumn("host", F.lit("junk"))
-    found = extract_main_text(pages, group_bytes=1, group_pages=30).collect()
+    found = extract_main_text(pages, group_pages=30).collect()
     expected = {n: " ".join(own) for n, own in enumerate(written)}
     expected |= {None: "a", -1: "", -2: "", -3: long_text}
     assert len(found) == len(rows) + 5

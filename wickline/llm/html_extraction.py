@@ -32,15 +32,14 @@ _GROUP_KEY = ("host", "group")
 _NEARLY_ALL = 0.8
 # Pages with text of their own that it takes to overrule markup which declares an article.
 _PAGES_TO_OVERRULE = 5
-# A group is cut once it is this many times its planned size, as with a heap of identical rows.
-_OVERSIZE = 4
+# A task halves a group that reaches this size, as one of very large pages or identical rows may.
+_GROUP_BYTES = 8 * 1024**2
 
 
 def extract_main_text(
     pages: DataFrame,
     min_tokens: int = 8,
-    group_bytes: int = 2 * 1024**2,
-    group_pages: int = 64,
+    group_pages: int = 256,
     id_col: str = "page_id",
     url_col: str = "url",
     html_col: str = "html",
@@ -51,8 +50,8 @@ def extract_main_text(
     decoded and white space collapsed. The counts are the words that the suffix array removed, and
     those that only the markup did. `min_tokens` is the shortest repeat.
 
-    A large host is dealt at random into groups of about `group_bytes`, or `group_pages` if that is
-    more. Each has its own suffix array and still sees the template, which all pages share.
+    A host of more than `group_pages` pages is dealt at random into groups of at most about that
+    many. Each has its own suffix array and still sees the template, which all pages share.
 
     Null and empty html give the empty text, and long or broken html is read to its end. Pages
     without a host count as one site. Repeated rows and copied pages keep their article. An empty
@@ -62,8 +61,7 @@ def extract_main_text(
         raise ValueError("min_tokens must be at least 1")
     rows = pages.select(id_col, url_col, html_col).toDF("id", "url", "html")
     rows = rows.withColumn("host", host_of(F.col("url")))
-    by_size = F.ceil(F.sum(F.coalesce(F.octet_length("html"), F.lit(0)) + 64) / group_bytes)
-    groups = F.least(by_size, F.floor(F.count("*") / group_pages))
+    groups = F.ceil(F.count("*") / group_pages)
     large_hosts = rows.groupBy("host").agg(groups.alias("groups")).where("groups > 1")
     group = F.pmod(F.xxhash64("id", "url"), F.coalesce("groups", F.lit(1)))
     grouped = rows.join(lookup_side(large_hosts), "host", "left").withColumn("group", group)
@@ -71,8 +69,8 @@ def extract_main_text(
 
     id_type = rows.schema["id"].dataType.simpleString()
     returns = f"id {id_type}, url string, text string, n_template_words long, n_markup_words long"
-    extract = partial(_extract_all, min_tokens, _OVERSIZE * group_bytes, _OVERSIZE * group_pages)
-    return grouped.mapInArrow(extract, returns).withColumnsRenamed({"id": id_col, "url": url_col})
+    extracted = grouped.mapInArrow(partial(_extract_all, min_tokens), returns)
+    return extracted.toDF(id_col, url_col, *extracted.columns[2:])
 
 
 def extract_site(htmls: list[str | None], min_tokens: int) -> dict[str, pa.Array]:
@@ -136,13 +134,11 @@ def _token_stream(blocks: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return pd.factorize(words.hashes() + in_chrome.repeat(words.counts))[0], words.offsets
 
 
-def _extract_all(
-    min_tokens: int, most_bytes: int, most_pages: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _extract_all(min_tokens: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     portions = (batch[rows] for batch in batches for rows in row_portions(batch["html"]))
     pieces = (piece for portion in portions for piece in _split_by_group(portion))
     for _, of_group in groupby(pieces, lambda piece: (piece["host"][0], piece["group"][0])):
-        for site in _gather(of_group, most_bytes, most_pages):
+        for site in _gather(of_group):
             extracted = extract_site(site["html"].to_pylist(), min_tokens)
             yield pa.record_batch({"id": site["id"], "url": site["url"], **extracted})
 
@@ -152,14 +148,11 @@ def _split_by_group(rows: pa.RecordBatch) -> list[pa.RecordBatch]:
     return [rows[start:end] for start, end in zip(bounds, bounds[1:])]
 
 
-def _gather(
-    pieces: Iterator[pa.RecordBatch], most_bytes: int, most_pages: int
-) -> Iterator[pa.RecordBatch]:
-    held = []
+def _gather(pieces: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held = next(pieces)
     for piece in pieces:
-        held.append(piece)
-        if sum(map(len, held)) >= most_pages and sum(rows.nbytes for rows in held) >= most_bytes:
-            yield pa.concat_batches(held)
-            held = []
-    if held:
-        yield pa.concat_batches(held)
+        held = pa.concat_batches([held, piece])
+        while held.nbytes >= _GROUP_BYTES and (half := len(held) // 2):
+            yield held[:half]
+            held = held[half:]
+    yield held
