@@ -55,10 +55,12 @@ def test_each_token_knows_how_many_pages_share_a_repeat_over_it():
     assert Repeats(tokens, pages, 5).page_counts(np.ones(10)).tolist() == expected
 
 
-def test_repeats_alone_find_the_template_and_spare_quotations_and_copies():
+@pytest.mark.parametrize("stripped", ["^$", r" class=\w+"], ids=["named", "unnamed"])
+def test_repeats_alone_find_the_template_and_spare_quotations_and_copies(stripped):
     written = articles(8)
     written[1][1], written[3] = written[0][2], written[2]
-    found = extract_site([bare_page(n, own) for n, own in enumerate(written)], min_tokens=8)
+    htmls = [re.sub(stripped, "", bare_page(n, own)) for n, own in enumerate(written)]
+    found = extract_site(htmls, min_tokens=8)
     assert found["text"].to_pylist() == [" ".join(own) for own in written]
     assert set(found["n_markup_words"].to_pylist()) == {0}
 
@@ -88,11 +90,13 @@ def test_a_site_of_nothing_but_copies_keeps_its_article():
         ("x<article><header><h1>T</h1>by me</header>a<span class=ad>buy</span></article>", "T a"),
         ("<article>a</article><div id=comments><article>first!</article></div>", "a"),
         ('<div class="has-sidebar"><p>a<p hidden>h<div class="cookie-notice">c</div></div>', "a"),
+        ('<div id=content><h2 id="related-work">a b</h2></div><div>c</div>', "a b"),
+        ("<div class=content>a</div><div>b c</div>", "a b c"),
         ("<form><div>search</div><article>a</article></form>", "a"),
         ("<div><a>one</a> <a>two</a></div><section>see <a>it</a> now</section>", "see it now"),
         ("<div>" * 5000 + "deep" + "<b>" * 5000, "deep"),
     ],
-    ids=range(12),
+    ids=range(14),
 )
 def test_a_lone_page_is_read_by_its_markup(html, expected):
     assert texts_of([html]) == [expected]

@@ -5,8 +5,8 @@ from collections import Counter
 from html import unescape
 from typing import NamedTuple
 
-# What the markup says of a place, from page furniture up to the article itself.
-CHROME, UNDECLARED, MAIN, ARTICLE = range(4)
+# What the markup says of a place: page furniture, nothing, main part by its name or tag, article.
+CHROME, UNDECLARED, NAMED, MAIN, ARTICLE = range(5)
 
 # HTML elements, by their part in a page.
 _INLINE = set(
@@ -16,7 +16,7 @@ _INLINE = set(
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 _END_IS_OPTIONAL = set("dd dt li option p td th tr".split())
-_PROSE = _HEADINGS | _END_IS_OPTIONAL | set("blockquote dl ol pre table tbody thead ul".split())
+_PROSE = _HEADINGS | set("blockquote dd dt li p pre".split())
 _CHROME_TAGS = set(
     "aside audio button canvas dialog footer form header iframe label menu nav noscript object "
     "select svg template video".split()
@@ -24,13 +24,19 @@ _CHROME_TAGS = set(
 # Words in a class, id or role that mark page furniture, and whole names that mark the main part.
 _CHROME_WORDS = set(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies footer header masthead menu modal nav navbar "
-    "navigation newsletter notice pagination popup promo related share sidebar social sponsor "
-    "sponsored subscribe widget".split()
+    "complementary consent contentinfo cookie cookies copyright footer gdpr header login masthead "
+    "menu modal nav navbar navigation newsletter notice pagination popup promo related replies "
+    "reply share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar "
+    "widget".split()
+)
+_MAIN_NAMES = set(
+    "article article-body article-content content entry-content main main-content post-body "
+    "post-content".split()
 )
-_MAIN_NAMES = set("article article-body content entry-content main post-content".split())
 # A name such as "has-sidebar" or "tag-cookies" describes the page and not the element.
 _QUALIFIERS = set("category has layout no tag with".split())
+# A layout has a few columns or rows; any more siblings than this are a list.
+_COUNTED_SIBLINGS = 8
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
@@ -71,7 +77,7 @@ class PageReader:
         """The page's blocks, ending with one without text, and its highest declared zone."""
         self._stack, self._open = [_Element("", UNDECLARED, 0, False, {})], Counter()
         self._blocks, self._tags, self._texts, self._link_words = [], [], [], 0
-        self._highest, done = UNDECLARED, 0
+        self._unnamed, self._highest, done = Counter(), UNDECLARED, 0
         for match in _MARKUP.finditer(html):
             self._add_text(html[done : match.start()])
             done = match.end()
@@ -125,14 +131,15 @@ class PageReader:
     def _element(self, tag: str, attributes: str) -> _Element:
         _, zone, slot, in_link, exceptions = self._stack[-1]
         names, is_hidden = _described("" if tag in ("html", "body") else attributes)
-        marks = _chrome_marks(tag, names)
+        # A heading's id is usually made from its words, as in "related-work".
+        marks = set() if tag in _HEADINGS else _chrome_marks(tag, names)
         if is_hidden:
             zone, exceptions = CHROME, {}
         elif tag == "main":
             zone, exceptions = max(zone, MAIN), {}
         elif marks == {"form"} and zone != CHROME:
             zone, exceptions = CHROME, {"article": ARTICLE}
-        elif marks == {"header"} and zone >= MAIN:
+        elif marks == {"header"} and zone >= NAMED:
             zone, exceptions = CHROME, dict.fromkeys(_HEADINGS, zone)
         elif marks:
             zone, exceptions = CHROME, {}
@@ -141,11 +148,17 @@ class PageReader:
         elif tag == "article":
             zone = ARTICLE
         elif tag not in _INLINE and _MAIN_NAMES.intersection(names):
-            zone = max(zone, MAIN)
+            zone = max(zone, NAMED)
         if tag not in _INLINE and (names or tag not in _PROSE):
-            slot = self._slots.setdefault((slot, tag, *names), len(self._slots) + 1)
+            slot = self._slot_within(slot, tag, names)
         return _Element(tag, zone, slot, in_link or tag == "a", exceptions)
 
+    def _slot_within(self, parent: int, tag: str, names: list[str]) -> int:
+        """A container is known by its names, or failing those by its place among its like."""
+        self._unnamed[parent, tag] += not names
+        identity = names or [min(self._unnamed[parent, tag], _COUNTED_SIBLINGS)]
+        return self._slots.setdefault((parent, tag, *identity), len(self._slots) + 1)
+
 
 def _described(attributes: str) -> tuple[list[str], bool]:
     """An element's classes, id and roles without their digits, and whether it is hidden."""

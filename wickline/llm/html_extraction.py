@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from wickline.llm import arrays
 from wickline.llm.batches import group_starts, row_portions
-from wickline.llm.html_blocks import CHROME, MAIN, UNDECLARED, Block, PageReader
+from wickline.llm.html_blocks import CHROME, NAMED, UNDECLARED, Block, PageReader
 from wickline.llm.suffix_array import Repeats
 from wickline.llm.urls import host_of
 from wickline.llm.words import Words
@@ -81,11 +81,7 @@ def extract_site(htmls: list[str | None], min_tokens: int) -> dict[str, pa.Array
     page_offsets = arrays.offsets_of(np.array([len(page) for page in pages]))
     blocks["page"] = arrays.owners(np.diff(page_offsets))
     n_words, is_template = _template_blocks(blocks, min_tokens)
-
-    slot, zone = blocks["slot"].to_numpy(), blocks["zone"].to_numpy()
-    is_link_list = (2 * np.bincount(slot, blocks["link_words"]) > np.bincount(slot, n_words))[slot]
-    is_link = is_link_list & (zone == UNDECLARED) & (2 * blocks["link_words"].to_numpy() > n_words)
-    is_marked = ~is_template & (is_link | (zone < np.repeat(highest, np.diff(page_offsets))))
+    is_marked = ~is_template & _marked_blocks(blocks, n_words * ~is_template, np.array(highest))
     stays = ~is_template & ~is_marked
     texts, bounds = blocks["text"][stays].tolist(), arrays.offsets_of(stays)[page_offsets].tolist()
     return {
@@ -115,13 +111,28 @@ def _template_blocks(blocks: pd.DataFrame, min_tokens: int) -> tuple[np.ndarray,
     seen = n_words * witnesses[page]
     repeated_share = np.bincount(slot, seen * is_repeated) / np.maximum(np.bincount(slot, seen), 1)
     repeated_share[np.bincount(slot, own_words).argmax()] = 0
-    needed_share = np.where(is_repeated & (zone < MAIN), 0.5, _NEARLY_ALL)
+    needed_share = np.where(is_repeated & (zone < NAMED), 0.5, _NEARLY_ALL)
     keeps_its_place = repeated_share[slot] >= needed_share
 
-    is_decidable = (zone < MAIN) | (witnesses.sum() >= _PAGES_TO_OVERRULE)
+    is_decidable = (zone < NAMED) | (witnesses.sum() >= _PAGES_TO_OVERRULE)
     return n_words, is_decidable & (everywhere | keeps_its_place | is_repeated & (zone == CHROME))
 
 
+def _marked_blocks(blocks: pd.DataFrame, words_left: np.ndarray, highest: np.ndarray) -> np.ndarray:
+    """Lists of links, and all that lies outside the `highest` zone which its page declares.
+
+    A name such as "content" is believed only if most of the page's remaining words lie under it.
+    """
+    page, slot, zone = (blocks[name].to_numpy() for name in ("page", "slot", "zone"))
+    links = np.minimum(blocks["link_words"].to_numpy(), words_left)
+    is_link_list = 2 * np.bincount(slot, links) > np.bincount(slot, words_left)
+    is_link = is_link_list[slot] & (zone == UNDECLARED) & (2 * links > words_left)
+
+    named, unnamed = (np.bincount(page, words_left * (zone == z)) for z in (NAMED, UNDECLARED))
+    believed = np.where((highest == NAMED) & (named < unnamed), UNDECLARED, highest)
+    return is_link | (zone < believed[page])
+
+
 def _token_stream(blocks: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The tokens of all pages, and offsets that alternate between a block's tags and its words.
 
