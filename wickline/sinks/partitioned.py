@@ -124,7 +124,7 @@ class PartitionedTable:
             labels = self._labels_of(changes)
             if any(self._folder(label).exists() for label in labels):
                 kept = self._read_partitions(labels).join(changes, list(self.key), "left_anti")
-                self.replace_partitions(kept.unionByName(self._conformed(changes)))
+                self.replace_partitions(kept.unionByName(self._stamped(self._conformed(changes))))
             elif labels:
                 self._write(changes, self.path)
 
@@ -196,14 +196,18 @@ class PartitionedTable:
         return self.spark.read.schema(self._file_schema).parquet(*paths)
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
-        def value_of(name: str) -> str:
-            if self.is_stamped and name in STAMPS and name not in rows.columns:
-                return "now()" if STAMPS[name] == TIMESTAMP else "unix_micros(now())"
-            if name in self.required:
-                return f"coalesce(`{name}`, raise_error('null in required column {name}'))"
-            return f"`{name}`"
-
-        return rows.selectExpr(*[f"{value_of(n)} AS `{n}`" for n in self._file_schema.names])
+        """The table's columns, checked, with those stamps that the rows already have."""
+        checked = "coalesce(`{0}`, raise_error('null in required column {0}')) AS `{0}`"
+        names = [n for n in self._file_schema.names if n in self.schema.names + rows.columns]
+        return rows.selectExpr(
+            *[checked.format(name) if name in self.required else f"`{name}`" for name in names]
+        )
+
+    def _stamped(self, rows: DataFrame) -> DataFrame:
+        if not self.is_stamped:
+            return rows
+        now = {"insert_id": F.unix_micros(F.now()), "inserted_at": F.now()}
+        return rows.withColumns({name: now[name] for name in now if name not in rows.columns})
 
     def _publish(self, staged: Folder) -> None:
         for new in staged.children():
@@ -221,6 +225,7 @@ class PartitionedTable:
                 .withColumn(column, self._label())
                 .hint("rebalance", column)
                 .sortWithinPartitions(column, *self.key)
+                .transform(self._stamped)
                 .write.mode("append")
                 .option("mapreduce.job.application.attempt.id", attempt_id)
                 .partitionBy(column)

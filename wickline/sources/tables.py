@@ -111,7 +111,7 @@ def _hour_folders(table: Folder, start: datetime | None, end: datetime | None) -
 def _read_paths(spark: SparkSession, paths: Sequence[str], name: str) -> DataFrame:
     schema = TABLES[name]
     if paths and (example := Folder(spark, paths[0]).any_data_file()):
-        present = spark.read.parquet(example.path).columns
+        present = example.parquet_columns()
         if missing := [column for column in schema.names if column not in present]:
             raise MissingColumnError(f"{example.path} lacks {', '.join(missing)} of {name}")
     return prepare(spark).read.schema(schema).parquet(*paths).select(*schema.names)

@@ -4,7 +4,7 @@ import atexit
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager, suppress
+from contextlib import closing, contextmanager, suppress
 from functools import cache
 
 from py4j.protocol import Py4JError
@@ -138,6 +138,13 @@ class Folder:
                 return found
         return None
 
+    def parquet_columns(self) -> list[str]:
+        """The columns of a Parquet file, read from its footer without a Spark job."""
+        parquet = self.spark._jvm.org.apache.parquet.hadoop
+        source = parquet.util.HadoopInputFile.fromPath(self._path, self._files.getConf())
+        with closing(parquet.ParquetFileReader.open(source)) as reader:
+            return [field.getName() for field in reader.getFileMetaData().getSchema().getFields()]
+
     def has_child(self, prefix: str) -> bool:
         """Whether any child's name starts with `prefix`; the listing stops at the first."""
         if not self.exists():
