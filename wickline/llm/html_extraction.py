@@ -29,6 +29,8 @@ from wickline.llm.words import Words
 from wickline.operators.joins import lookup_side
 
 _GROUP_KEY = ("host", "group")
+# Tasks follow the number of pages, as parsing costs far more per byte than Spark would assume.
+_TASK_PAGES = 1000
 _NEARLY_ALL = 0.8
 # Pages with text of their own that it takes to overrule markup which declares an article.
 _PAGES_TO_OVERRULE = 5
@@ -65,7 +67,8 @@ def extract_main_text(
     large_hosts = rows.groupBy("host").agg(groups.alias("groups")).where("groups > 1")
     group = F.pmod(F.xxhash64("id", "url"), F.coalesce("groups", F.lit(1)))
     grouped = rows.join(lookup_side(large_hosts), "host", "left").withColumn("group", group)
-    grouped = grouped.repartition(*_GROUP_KEY).sortWithinPartitions(*_GROUP_KEY, "id", "url")
+    tasks = max(rows.count() // _TASK_PAGES, pages.sparkSession.sparkContext.defaultParallelism)
+    grouped = grouped.repartition(tasks, *_GROUP_KEY).sortWithinPartitions(*_GROUP_KEY, "id", "url")
 
     id_type = rows.schema["id"].dataType.simpleString()
     returns = f"id {id_type}, url string, text string, n_template_words long, n_markup_words long"
