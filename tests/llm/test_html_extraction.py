@@ -9,9 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import by_id, prose, table_rows
-from wickline.llm.html_extraction import extract_main_text, extract_site
+from wickline.llm.html_extraction import extract_main_text
 from wickline.llm.queries import page_texts
-from wickline.llm.suffix_array import Repeats, suffix_array
+from wickline.llm.suffix_array import prefix_intervals, suffix_array
 
 PAGES = "page_id long, url string, html string"
 # Furniture that no tag or class gives away.
@@ -23,10 +23,22 @@ ADVERTS = [
     "Buy the finest invented soap in all the land today",
     "Win an imaginary cruise for two now",
 ]
-
-
-def texts_of(htmls):
-    return extract_site(htmls, min_tokens=8)["text"].to_pylist()
+LONE_PAGES = [
+    (None, ""),
+    ("plain 1 < 2 &amp;lt; &#233;&eacute;", "plain 1 < 2 &lt; éé"),
+    ("<p>un<b>bro</b>ken \n\t word<br>next<P>last", "unbroken word next last"),
+    ('<title>t</title><script>x="</p>"</script><!-- <p>c -->a<style>p{}</style>b', "ab"),
+    ("<p title='a>b'>kept</div></span><p>cut off <a href=", "kept cut off"),
+    ("<header>h</header><main>m<aside>s</aside><form>f</form></main><footer>f", "m"),
+    ("x<article><header><h1>T</h1>by me</header>a<span class=ad>buy</span></article>", "T a"),
+    ("<article>a</article><div id=comments><article>first!</article></div>", "a"),
+    ('<div class="has-sidebar"><p>a<p hidden>h<div class="cookie-notice">c</div></div>', "a"),
+    ('<div id=content><h2 id="related-work">a b</h2></div><div>c</div>', "a b"),
+    ("<div class=content>a</div><div>b c</div>", "a b c"),
+    ("<form><div>search</div><article>a</article></form>", "a"),
+    ("<div><a>one</a> <a>two</a></div><section>see <a>it</a> now</section>", "see it now"),
+    ("<div>" * 5000 + "deep" + "<b>" * 5000, "deep"),
+]
 
 
 def articles(count, seed=0):
@@ -46,74 +58,89 @@ def test_suffixes_are_sorted(size, alphabet):
     assert suffix_array(tokens).tolist() == sorted(range(size), key=lambda i: tokens[i:].tolist())
 
 
-def test_each_token_knows_how_many_pages_share_a_repeat_over_it():
-    tokens, pages = np.random.default_rng(1).integers(0, 3, 400), np.arange(400) // 40
-    windows = [tuple(tokens[at : at + 5]) for at in range(396)]
-    holders = [[pages[at] for at, other in enumerate(windows) if other == w] for w in windows]
-    counts = [len(set(own)) if len(own) > 1 else 0 for own in holders]
-    expected = [max(counts[max(at - 4, 0) : at + 1]) for at in range(400)]
-    assert Repeats(tokens, pages, 5).page_counts(np.ones(10)).tolist() == expected
-
-
-@pytest.mark.parametrize("stripped", ["^$", r" class=\w+"], ids=["named", "unnamed"])
-def test_repeats_alone_find_the_template_and_spare_quotations_and_copies(stripped):
-    written = articles(8)
-    written[1][1], written[3] = written[0][2], written[2]
-    htmls = [re.sub(stripped, "", bare_page(n, own)) for n, own in enumerate(written)]
-    found = extract_site(htmls, min_tokens=8)
-    assert found["text"].to_pylist() == [" ".join(own) for own in written]
-    assert set(found["n_markup_words"].to_pylist()) == {0}
-
-
-@pytest.mark.parametrize("layout", ["<body>{}</body>", "<article>{}</article>"])
-def test_a_notice_on_every_page_goes_even_from_among_the_paragraphs(layout):
-    written, notice = articles(6), "Sign up here for our weekly made-up letter"
-    htmls = [layout.format(f"<p>{a}<p>{notice}<p>{b}<p>{c}") for a, b, c in written]
-    assert texts_of(htmls) == [" ".join(own) for own in written]
-
-
-def test_a_site_of_nothing_but_copies_keeps_its_article():
-    (paragraphs,) = articles(1)
-    html = f"<nav>Home</nav><div><p>{'<p>'.join(paragraphs)}</div>"
-    assert texts_of([html] * 9) == [" ".join(paragraphs)] * 9
-
-
-@pytest.mark.parametrize(
-    ("html", "expected"),
-    [
-        (None, ""),
-        ("plain 1 < 2 &amp;lt; &#233;&eacute;", "plain 1 < 2 &lt; éé"),
-        ("<p>un<b>bro</b>ken \n\t word<br>next<P>last", "unbroken word next last"),
-        ('<title>t</title><script>x="</p>"</script><!-- <p>c -->a<style>p{}</style>b', "ab"),
-        ("<p title='a>b'>kept</div></span><p>cut off <a href=", "kept cut off"),
-        ("<header>h</header><main>m<aside>s</aside><form>f</form></main><footer>f", "m"),
-        ("x<article><header><h1>T</h1>by me</header>a<span class=ad>buy</span></article>", "T a"),
-        ("<article>a</article><div id=comments><article>first!</article></div>", "a"),
-        ('<div class="has-sidebar"><p>a<p hidden>h<div class="cookie-notice">c</div></div>', "a"),
-        ('<div id=content><h2 id="related-work">a b</h2></div><div>c</div>', "a b"),
-        ("<div class=content>a</div><div>b c</div>", "a b c"),
-        ("<form><div>search</div><article>a</article></form>", "a"),
-        ("<div><a>one</a> <a>two</a></div><section>see <a>it</a> now</section>", "see it now"),
-        ("<div>" * 5000 + "deep" + "<b>" * 5000, "deep"),
-    ],
-    ids=range(14),
-)
-def test_a_lone_page_is_read_by_its_markup(html, expected):
-    assert texts_of([html]) == [expected]
-
-
-def test_a_large_host_is_split_and_odd_rows_keep_their_place(spark):
-    written, long_text = articles(90), " ".join(prose(Random(1), 50_000).split())
-    rows = [(n, f"http://Big.example/{n}", bare_page(n, own)) for n, own in enumerate(written)]
+def test_suffixes_share_an_interval_exactly_if_they_begin_alike():
+    random = np.random.default_rng(1)
+    tokens, starts = random.integers(0, 3, 400), random.integers(0, 396, 300)
+    heads = [tuple(tokens[at : at + 5]) for at in starts]
+    numbers = prefix_intervals(tokens, starts, 5).tolist()
+    assert len(set(zip(heads, numbers))) == len(set(heads)) == len(set(numbers)) < len(set(starts))
+
+
+def sites_without_telling_markup():
+    """For each host, its pages and the paragraphs that each must keep."""
+    quoting, plain, notice = articles(8), articles(6), "Sign up here for our weekly made-up letter"
+    quoting[1][1], quoting[3] = quoting[0][2], quoting[2]
+    named = [bare_page(n, own) for n, own in enumerate(quoting)]
+    noticed = [f"<p>{a}<p>{notice}<p>{b}<p>{c}" for a, b, c in plain]
+    terms = prose(Random(3), 80)
+    dated = [
+        f"<div class=y><p>{'<p>'.join(own)}</div><div class=z>{f'{n} ' * n}{terms} {n}</div>"
+        for n, own in enumerate(plain)
+    ]
+    return {
+        "named": (named, quoting),
+        "unnamed": ([re.sub(r" class=\w+", "", html) for html in named], quoting),
+        "notice-in-body": ([f"<body>{html}</body>" for html in noticed], plain),
+        "notice-in-article": ([f"<article>{html}</article>" for html in noticed], plain),
+        "terms-that-vary-at-both-ends": (dated, plain),
+    }
+
+
+SITES = sites_without_telling_markup()
+(COPIED,) = articles(1)
+
+
+@pytest.fixture(scope="module", params=[1, 13], ids=["one task", "many tasks"])
+def extracted(spark, request):
+    """The results for each host, in the order of its pages."""
+    hosts = {host: htmls for host, (htmls, _) in SITES.items()}
+    hosts |= {f"lone-{n}": [html] for n, (html, _) in enumerate(LONE_PAGES)}
+    hosts["copies"] = [f"<nav>Home</nav><div><p>{'<p>'.join(COPIED)}</div>"] * 9
+    hosts["near-copies"] = [f"{html}<!-- {n} -->" for n, html in enumerate(hosts["copies"])]
+    rows = [(n, f"x://{host}", html) for host in hosts for n, html in enumerate(hosts[host])]
+    pages = spark.createDataFrame(rows, PAGES).repartition(request.param)
+    found = extract_main_text(pages).orderBy("page_id").collect()
+    return {host: [row for row in found if row.url == f"x://{host}"] for host in hosts}
+
+
+@pytest.mark.parametrize("host", SITES)
+def test_repeats_alone_find_the_template_and_spare_quotations_and_copies(extracted, host):
+    assert [row.text for row in extracted[host]] == [" ".join(own) for own in SITES[host][1]]
+    assert {row.n_markup_words for row in extracted[host]} == {0}
+
+
+@pytest.mark.parametrize("host", ["copies", "near-copies"])
+def test_a_site_of_nothing_but_copies_keeps_its_article(extracted, host):
+    assert [row.text for row in extracted[host]] == [" ".join(COPIED)] * 9
+
+
+@pytest.mark.parametrize("number", range(len(LONE_PAGES)))
+def test_a_lone_page_is_read_by_its_markup(extracted, number):
+    assert [row.text for row in extracted[f"lone-{number}"]] == [LONE_PAGES[number][1]]
+
+
+def test_a_large_host_loses_adverts_that_only_two_pages_share_and_odd_rows_stay(spark):
+    written, long_text = articles(1200), " ".join(prose(Random(1), 50_000).split())
+    htmls = [
+        BARE_LAYOUT.format(advert=prose(Random(10 + n % 600), 12), article="<p>".join(own))
+        for n, own in enumerate(written)
+    ]
+    rows = [(n, f"http://Big.example/{n}", html) for n, html in enumerate(htmls)]
     odd = [(None, None, "<p>a"), (-1, "nowhere", None), (-2, "x://y", ""), (-3, "x://z", long_text)]
-    pages = spark.createDataFrame([*rows, rows[0], *odd], PAGES).withColumn("host", F.lit("junk"))
-    found = extract_main_text(pages, group_pages=30).collect()
+    pages = spark.createDataFrame([*rows, rows[0], *odd], PAGES).repartition(7)
+    pages = pages.withColumns(dict.fromkeys(["site", "page", "template", "text"], F.lit("junk")))
+    found = extract_main_text(pages).collect()
     expected = {n: " ".join(own) for n, own in enumerate(written)}
     expected |= {None: "a", -1: "", -2: "", -3: long_text}
     assert len(found) == len(rows) + 5
     assert {row.page_id: row.text for row in found} == expected
 
 
+def test_a_table_without_any_text(spark):
+    pages = spark.createDataFrame([(1, None, None)], PAGES)
+    assert extract_main_text(pages).collect() == [(1, None, "", 0, 0)]
+
+
 def test_an_empty_table(spark):
     assert extract_main_text(spark.createDataFrame([], PAGES)).collect() == []
 

@@ -5,6 +5,12 @@ from collections import Counter
 from html import unescape
 from typing import NamedTuple
 
+import numpy as np
+import pandas as pd
+import xxhash
+
+from wickline.llm.arrays import owners
+
 # What the markup says of a place: page furniture, nothing, main part by its name or tag, article.
 CHROME, UNDECLARED, NAMED, MAIN, ARTICLE = range(5)
 
@@ -49,7 +55,7 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?"
 
 
 class Block(NamedTuple):
-    """A run of text. `slot` numbers the chain of containers around it, alike on every page."""
+    """A run of text. `slot` is a hash of the chain of containers around it."""
 
     tags_before: str
     text: str
@@ -67,11 +73,15 @@ class _Element(NamedTuple):
     exceptions: dict[str, int]
 
 
-class PageReader:
-    """Reads the pages of one site, forgiving unclosed, stray and cut-off tags."""
+def read_pages(htmls: list[str | None]) -> tuple[pd.DataFrame, np.ndarray]:
+    """The blocks of all pages, each with the number of its `page`, and the pages' highest zones."""
+    pages, highest = zip(*map(PageReader().read, (html or "" for html in htmls)))
+    blocks = pd.DataFrame([block for page in pages for block in page], columns=Block._fields)
+    return blocks.assign(page=owners(np.array(list(map(len, pages))))), np.array(highest)
 
-    def __init__(self):
-        self._slots: dict[tuple, int] = {}
+
+class PageReader:
+    """Reads one page at a time, forgiving unclosed, stray and cut-off tags."""
 
     def read(self, html: str) -> tuple[list[Block], int]:
         """The page's blocks, ending with one without text, and its highest declared zone."""
@@ -157,7 +167,7 @@ class PageReader:
         """A container is known by its names, or failing those by its place among its like."""
         self._unnamed[parent, tag] += not names
         identity = names or [min(self._unnamed[parent, tag], _COUNTED_SIBLINGS)]
-        return self._slots.setdefault((parent, tag, *identity), len(self._slots) + 1)
+        return xxhash.xxh64_intdigest(f"{tag}{identity}".encode(), parent) >> 1
 
 
 def _described(attributes: str) -> tuple[list[str], bool]:

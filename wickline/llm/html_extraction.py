@@ -1,8 +1,9 @@
 """Main-text extraction with a suffix array per host.
 
-The token streams of a host's pages, tags and words alike, are laid end to end. Their suffix array
-shows which long substrings recur on distinct pages, the blocks that those cover are the site's
-template, and the unique runs that remain are the articles. This needs no knowledge of the site.
+A host's suffix array shows which long substrings recur on distinct pages. The blocks that those
+cover are the site's template, and the unique runs that remain are the articles. Every task sorts
+the suffixes of the pages that it reads (`page_suffixes`) and Spark merges these parts, so a repeat
+is found between any two pages of a host although no task ever holds the host.
 
 Repetition alone errs in two ways, which two checks then put right. Articles quote and copy each
 other, so a repeat only counts as template if it keeps its place in the layout or is on nearly every
@@ -10,38 +11,32 @@ page. And reader comments or a lone page's menu never repeat, so what the markup
 be no part of the article goes as well.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable
 from functools import partial
-from itertools import groupby
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickline.llm import arrays
-from wickline.llm.batches import group_starts, row_portions
-from wickline.llm.html_blocks import CHROME, NAMED, UNDECLARED, Block, PageReader
-from wickline.llm.suffix_array import Repeats
+from wickline.llm.batches import array_function, once
+from wickline.llm.html_blocks import CHROME, NAMED, UNDECLARED, read_pages
+from wickline.llm.page_suffixes import BLOCKS, index_pages
 from wickline.llm.urls import host_of
-from wickline.llm.words import Words
-from wickline.operators.joins import lookup_side
+from wickline.session import prepare
+from wickline.storage import scratch_tables, stored
 
-_GROUP_KEY = ("host", "group")
-# Tasks follow the number of pages, as parsing costs far more per byte than Spark would assume.
-_TASK_PAGES = 1000
 _NEARLY_ALL = 0.8
 # Pages with text of their own that it takes to overrule markup which declares an article.
 _PAGES_TO_OVERRULE = 5
-# A task halves a group that reaches this size, as one of very large pages or identical rows may.
-_GROUP_BYTES = 8 * 1024**2
+_EXTRACTED = "text string, n_template_words long, n_markup_words long"
 
 
 def extract_main_text(
     pages: DataFrame,
     min_tokens: int = 8,
-    group_pages: int = 256,
     id_col: str = "page_id",
     url_col: str = "url",
     html_col: str = "html",
@@ -50,75 +45,112 @@ def extract_main_text(
 
     `text` is the remaining blocks in page order, joined by one space, with character references
     decoded and white space collapsed. The counts are the words that the suffix array removed, and
-    those that only the markup did. `min_tokens` is the shortest repeat.
-
-    A host of more than `group_pages` pages is dealt at random into groups of at most about that
-    many. Each has its own suffix array and still sees the template, which all pages share.
+    those that only the markup did. `min_tokens` is the shortest repeat. Every page is judged
+    against all pages of its host, whatever their number and however they are partitioned.
 
     Null and empty html give the empty text, and long or broken html is read to its end. Pages
-    without a host count as one site. Repeated rows and copied pages keep their article. An empty
-    table gives no rows, and other columns are ignored.
+    without a host count as one site. Repeated rows and copied pages count once and keep their
+    article. An empty table gives no rows, and other columns are ignored.
     """
     if min_tokens < 1:
         raise ValueError("min_tokens must be at least 1")
     rows = pages.select(id_col, url_col, html_col).toDF("id", "url", "html")
-    rows = rows.withColumn("host", host_of(F.col("url")))
-    groups = F.ceil(F.count("*") / group_pages)
-    large_hosts = rows.groupBy("host").agg(groups.alias("groups")).where("groups > 1")
-    group = F.pmod(F.xxhash64("id", "url"), F.coalesce("groups", F.lit(1)))
-    grouped = rows.join(lookup_side(large_hosts), "host", "left").withColumn("group", group)
-    tasks = max(rows.count() // _TASK_PAGES, pages.sparkSession.sparkContext.defaultParallelism)
-    grouped = grouped.repartition(tasks, *_GROUP_KEY).sortWithinPartitions(*_GROUP_KEY, "id", "url")
-
-    id_type = rows.schema["id"].dataType.simpleString()
-    returns = f"id {id_type}, url string, text string, n_template_words long, n_markup_words long"
-    extracted = grouped.mapInArrow(partial(_extract_all, min_tokens), returns)
-    return extracted.toDF(id_col, url_col, *extracted.columns[2:])
-
-
-def extract_site(htmls: list[str | None], min_tokens: int) -> dict[str, pa.Array]:
-    """The columns that `extract_main_text` computes, for one group of a host's pages."""
-    reader = PageReader()
-    pages, highest = zip(*(reader.read(html or "") for html in htmls))
-    blocks = pd.DataFrame([block for page in pages for block in page], columns=Block._fields)
-    page_offsets = arrays.offsets_of(np.array([len(page) for page in pages]))
-    blocks["page"] = arrays.owners(np.diff(page_offsets))
-    n_words, is_template = _template_blocks(blocks, min_tokens)
-    is_marked = ~is_template & _marked_blocks(blocks, n_words * ~is_template, np.array(highest))
-    stays = ~is_template & ~is_marked
-    texts, bounds = blocks["text"][stays].tolist(), arrays.offsets_of(stays)[page_offsets].tolist()
-    return {
-        "text": pa.array([" ".join(texts[a:b]) for a, b in zip(bounds, bounds[1:])], pa.string()),
-        "n_template_words": pa.array(arrays.sums(n_words * is_template, page_offsets)),
-        "n_markup_words": pa.array(arrays.sums(n_words * is_marked, page_offsets)),
-    }
-
-
-def _template_blocks(blocks: pd.DataFrame, min_tokens: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each block's number of words, and whether the repeats show it to be template."""
-    page, slot, zone = (blocks[name].to_numpy() for name in ("page", "slot", "zone"))
-    tokens, offsets = _token_stream(blocks)
-    n_words = np.diff(offsets)[1::2] * (blocks["text"] != "").to_numpy()
-    repeats = Repeats(tokens, page.repeat(np.diff(offsets[::2])), min_tokens)
-
-    def mostly(of_tokens: np.ndarray) -> np.ndarray:
-        return 2 * arrays.sums(of_tokens, offsets)[1::2] > n_words
-
-    is_repeated = mostly(repeats.page_counts(np.ones(page[-1] + 1)) >= 2)
-
-    # Copies of one page say nothing about the template; only pages with their own text testify.
-    own_words = n_words * (~is_repeated & (zone != CHROME))
-    witnesses = np.bincount(page, own_words) >= min_tokens
-    everywhere = mostly(repeats.page_counts(witnesses) >= max(2, _NEARLY_ALL * witnesses.sum()))
-
-    seen = n_words * witnesses[page]
-    repeated_share = np.bincount(slot, seen * is_repeated) / np.maximum(np.bincount(slot, seen), 1)
-    repeated_share[np.bincount(slot, own_words).argmax()] = 0
-    needed_share = np.where(is_repeated & (zone < NAMED), 0.5, _NEARLY_ALL)
-    keeps_its_place = repeated_share[slot] >= needed_share
+    rows = rows.withColumn("site", F.xxhash64(host_of(F.col("url"))))
+    rows = rows.withColumn("page", F.xxhash64("site", "html"))
+    with scratch_tables(prepare(pages.sparkSession)) as store:
+        parts = rows.select("site", "page", "html")
+        parts = store(parts.mapInArrow(partial(index_pages, min_tokens), BLOCKS))
+        template = _template_blocks(store(_merged(parts, min_tokens, store)), store)
+        template = stored(template.groupBy("page").agg(F.collect_list("block").alias("template")))
+    cut = once(array_function(_cut, _EXTRACTED)("html", "template"))
+    extracted = rows.join(template, "page", "left").select("id", "url", cut.alias("cut"))
+    return extracted.select(F.col("id").alias(id_col), F.col("url").alias(url_col), "cut.*")
+
+
+def _merged(
+    parts: DataFrame, min_tokens: int, store: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Each distinct page's blocks, with those of their `heads` that another page has too.
 
-    is_decidable = (zone < NAMED) | (witnesses.sum() >= _PAGES_TO_OVERRULE)
-    return n_words, is_decidable & (everywhere | keeps_its_place | is_repeated & (zone == CHROME))
+    Near copies of one page say nothing about the template, so only a page with text of its own
+    `is_witness`.
+    """
+    lone = parts.select("page", "block", F.explode("lone").alias("head"))
+    late = lone.join(store(_shared_across_parts(parts, lone)), "head", "left_semi")
+    late = late.select("page", "block", F.array("head").alias("shared"))
+    blocks = parts.drop("lone").unionByName(late, allowMissingColumns=True).repartition("page")
+    blocks = blocks.groupBy("page", "block").agg(
+        *[F.max(name).alias(name) for name in ("site", "slot", "zone", "n_words", "needed")],
+        F.array_distinct(F.flatten(F.collect_set("shared"))).alias("heads"),
+    )
+    is_repeated = F.size("heads") >= F.col("needed")
+    own_words = F.when(is_repeated | (F.col("zone") == CHROME), 0).otherwise(F.col("n_words"))
+    is_witness = F.sum(own_words).over(Window.partitionBy("page")) >= min_tokens
+    return blocks.withColumns(
+        {"is_repeated": is_repeated, "own_words": own_words, "is_witness": is_witness}
+    )
+
+
+def _shared_across_parts(parts: DataFrame, lone: DataFrame) -> DataFrame:
+    """The heads that are lone in one part, but on another page or shared in another part."""
+    known = parts.select(F.explode("shared").alias("head"))
+    holders = lone.unionByName(known, allowMissingColumns=True).groupBy("head")
+    is_both = F.count("page").between(1, F.count("*") - 1)
+    is_shared = is_both | (F.min("page") < F.max("page"))
+    return holders.agg(is_shared.alias("is_shared")).where("is_shared").select("head")
+
+
+def _template_blocks(blocks: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The blocks that the repeats show to be template. A site's main slot is that of most prose."""
+    is_repeated, is_witness, zone = F.col("is_repeated"), F.col("is_witness"), F.col("zone")
+    seen = F.when(is_witness, F.col("n_words"))
+    slots = blocks.groupBy("site", "slot").agg(
+        F.try_divide(F.sum(F.when(is_repeated, seen)), F.sum(seen)).alias("repeated_share"),
+        F.sum("own_words").alias("own_words"),
+        F.count_if(is_witness & (F.col("block") == 0)).alias("witnesses"),
+    )
+    slots = store(slots)
+    sites = slots.groupBy("site").agg(
+        F.sum("witnesses").alias("witnesses"),
+        F.max(F.struct("own_words", "slot"))["slot"].alias("main_slot"),
+    )
+    sites = store(sites.join(_common_heads(blocks, sites), "site", "left"))
+    repeating = slots.where("repeated_share >= 0.5").select("site", "slot", "repeated_share")
+
+    needed_share = F.when(is_repeated & (zone < NAMED), 0.5).otherwise(_NEARLY_ALL)
+    is_aside = F.col("slot") != F.col("main_slot")
+    keeps_its_place = is_aside & (F.col("repeated_share") >= needed_share)
+    is_everywhere = F.size(F.array_intersect("common", "heads")) >= F.col("needed")
+    is_decidable = (zone < NAMED) | (F.col("witnesses") >= _PAGES_TO_OVERRULE)
+    is_template = keeps_its_place | is_repeated & ((zone == CHROME) | is_everywhere)
+    judged = blocks.join(repeating, ["site", "slot"], "left").join(sites, "site")
+    return judged.where(is_decidable & is_template)
+
+
+def _common_heads(blocks: DataFrame, sites: DataFrame) -> DataFrame:
+    """Each site's heads that nearly all its witnesses have, so hardly more than one page has."""
+    held = blocks.where("is_witness").select("site", "page", F.explode("heads").alias("head"))
+    counts = held.groupBy("site", "head").agg(F.count_distinct("page").alias("holders"))
+    common = counts.where("holders > 1").join(sites, "site")
+    common = common.where(F.col("holders") >= _NEARLY_ALL * F.col("witnesses"))
+    return common.groupBy("site").agg(F.collect_list("head").alias("common"))
+
+
+def _cut(htmls: pa.Array, template: pa.Array) -> pa.StructArray:
+    blocks, highest = read_pages(htmls.to_pylist())
+    page = blocks["page"].to_numpy()
+    offsets = arrays.offsets_of(np.bincount(page))
+    listed = arrays.owners(arrays.list_lengths(template)) << 32 | template.flatten().to_numpy()
+    is_template = np.isin(page << 32 | arrays.ranges(0, np.diff(offsets)), listed)
+    n_words = np.array([text.count(" ") + bool(text) for text in blocks["text"].tolist()])
+    is_marked = ~is_template & _marked_blocks(blocks, n_words * ~is_template, highest)
+    stays = ~is_template & ~is_marked
+    texts, bounds = blocks["text"][stays].tolist(), arrays.offsets_of(stays)[offsets].tolist()
+    return arrays.struct_array(
+        text=pa.array([" ".join(texts[a:b]) for a, b in zip(bounds, bounds[1:])], pa.string()),
+        n_template_words=arrays.sums(n_words * is_template, offsets),
+        n_markup_words=arrays.sums(n_words * is_marked, offsets),
+    )
 
 
 def _marked_blocks(blocks: pd.DataFrame, words_left: np.ndarray, highest: np.ndarray) -> np.ndarray:
@@ -126,47 +158,12 @@ def _marked_blocks(blocks: pd.DataFrame, words_left: np.ndarray, highest: np.nda
 
     A name such as "content" is believed only if most of the page's remaining words lie under it.
     """
-    page, slot, zone = (blocks[name].to_numpy() for name in ("page", "slot", "zone"))
+    page, zone = blocks["page"].to_numpy(), blocks["zone"].to_numpy()
+    place = blocks.groupby(["page", "slot"], sort=False).ngroup().to_numpy()
     links = np.minimum(blocks["link_words"].to_numpy(), words_left)
-    is_link_list = 2 * np.bincount(slot, links) > np.bincount(slot, words_left)
-    is_link = is_link_list[slot] & (zone == UNDECLARED) & (2 * links > words_left)
+    is_link_list = 2 * np.bincount(place, links) > np.bincount(place, words_left)
+    is_link = is_link_list[place] & (zone == UNDECLARED) & (2 * links > words_left)
 
     named, unnamed = (np.bincount(page, words_left * (zone == z)) for z in (NAMED, UNDECLARED))
     believed = np.where((highest == NAMED) & (named < unnamed), UNDECLARED, highest)
     return is_link | (zone < believed[page])
-
-
-def _token_stream(blocks: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The tokens of all pages, and offsets that alternate between a block's tags and its words.
-
-    A token of its own ends each page. Words in declared furniture differ from the same words
-    elsewhere, so that a title does not count as repeated because other pages link to it.
-    """
-    texts = blocks["text"].where(blocks["text"] != "", "<end-" + blocks["page"].astype(str) + ">")
-    words = Words.of(pa.array(np.column_stack([blocks["tags_before"], texts]).ravel(), pa.string()))
-    in_chrome = np.column_stack([np.zeros(len(blocks), bool), blocks["zone"] == CHROME]).ravel()
-    return pd.factorize(words.hashes() + in_chrome.repeat(words.counts))[0], words.offsets
-
-
-def _extract_all(min_tokens: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    portions = (batch[rows] for batch in batches for rows in row_portions(batch["html"]))
-    pieces = (piece for portion in portions for piece in _split_by_group(portion))
-    for _, of_group in groupby(pieces, lambda piece: (piece["host"][0], piece["group"][0])):
-        for site in _gather(of_group):
-            extracted = extract_site(site["html"].to_pylist(), min_tokens)
-            yield pa.record_batch({"id": site["id"], "url": site["url"], **extracted})
-
-
-def _split_by_group(rows: pa.RecordBatch) -> list[pa.RecordBatch]:
-    bounds = [*group_starts(rows, _GROUP_KEY).tolist(), len(rows)]
-    return [rows[start:end] for start, end in zip(bounds, bounds[1:])]
-
-
-def _gather(pieces: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held = next(pieces)
-    for piece in pieces:
-        held = pa.concat_batches([held, piece])
-        while held.nbytes >= _GROUP_BYTES and (half := len(held) // 2):
-            yield held[:half]
-            held = held[half:]
-    yield held

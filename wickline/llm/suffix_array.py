@@ -33,27 +33,14 @@ def common_prefixes(tokens: np.ndarray, order: np.ndarray, limit: int) -> np.nda
     return lengths
 
 
-class Repeats:
-    """The substrings of at least `length` tokens that occur more than once in a stream of pages.
+def prefix_intervals(tokens: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """Give the suffixes at `starts` equal numbers if and only if they share `length` tokens.
 
-    All occurrences of one lie side by side in the suffix array, in an interval whose common
-    prefixes reach `length`.
+    All occurrences of a substring lie side by side in the suffix array, in an interval whose common
+    prefixes reach its length.
     """
-
-    def __init__(self, tokens: np.ndarray, pages: np.ndarray, length: int):
-        order = suffix_array(tokens, length)
-        continues = np.append(common_prefixes(tokens, order, length) == length, False)
-        repeated = continues[:-1] | continues[1:]
-        self._starts, self._intervals = order[repeated], np.cumsum(~continues[:-1][repeated]) - 1
-        self._holders = np.unique(self._intervals << 32 | pages[self._starts])
-        self._size, self._length = len(tokens), length
-
-    def page_counts(self, counted: np.ndarray) -> np.ndarray:
-        """For each token, the most `counted` pages that share a repeat which covers it."""
-        holders = np.bincount(self._holders >> 32, counted[self._holders & 0xFFFFFFFF])
-        at_start = np.zeros(self._size, np.int32)
-        at_start[self._starts] = holders[self._intervals]
-        most = at_start.copy()
-        for step in range(1, self._length):
-            np.maximum(most[step:], at_start[:-step], out=most[step:])
-        return most
+    order = suffix_array(tokens, length)
+    order = order[np.bincount(starts, minlength=len(tokens))[order] > 0]
+    numbers = np.zeros(len(tokens), np.int64)
+    numbers[order] = np.cumsum(common_prefixes(tokens, order, length) < length)
+    return numbers[starts]
