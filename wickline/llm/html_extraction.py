@@ -63,7 +63,9 @@ def extract_main_text(
         template = _template_blocks(store(_merged(parts, min_tokens, store)), store)
         template = stored(template.groupBy("page").agg(F.collect_list("block").alias("template")))
     cut = once(array_function(_cut, _EXTRACTED)("html", "template"))
-    extracted = rows.join(template, "page", "left").select("id", "url", cut.alias("cut"))
+    # With a row per page, the template grows with the input and is no table to broadcast.
+    paired = rows.join(template.hint("merge"), "page", "left")
+    extracted = paired.select("id", "url", cut.alias("cut"))
     return extracted.select(F.col("id").alias(id_col), F.col("url").alias(url_col), "cut.*")
 
 
@@ -77,7 +79,7 @@ def _merged(
     """
     lone = parts.select("page", "block", F.explode("lone").alias("head"))
     late = lone.join(store(_shared_across_parts(parts, lone)), "head", "left_semi")
-    late = late.select("page", "block", F.array("head").alias("shared"))
+    late = store(late).select("page", "block", F.array("head").alias("shared"))
     blocks = parts.drop("lone").unionByName(late, allowMissingColumns=True).repartition("page")
     blocks = blocks.groupBy("page", "block").agg(
         *[F.max(name).alias(name) for name in ("site", "slot", "zone", "n_words", "needed")],
