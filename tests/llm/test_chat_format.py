@@ -67,6 +67,17 @@ def test_a_long_conversation_is_spread_over_records_that_join_to_the_whole(spark
     assert len({part.section for part in parts}) > 10 and whole.is_whole > parts[0].is_whole
 
 
+def test_far_off_turn_numbers_do_not_crowd_the_others_into_one_section(spark):
+    numbers = [-(2**62), *range(200), 10**9, 2**62, None]
+    rows = [(7, number, "user", str(number)) for number in numbers]
+    rows += [(8, None, "user", "tied")] * 30
+    parts = format_chats(turns_frame(spark, rows), record_turns=5).orderBy(*RECORD_KEY).collect()
+    for conv_id in (7, 8):
+        texts = "".join(f"[INST]{row[3]}[/INST]" for row in rows if row[0] == conv_id)
+        assert "".join(part.formatted for part in parts if part.conv_id == conv_id) == f"<s>{texts}"
+    assert {part.part for part in parts if part.conv_id == 7} == {0}
+
+
 def test_an_empty_table(spark):
     assert audit_chats(format_chats(turns_frame(spark, []))).collect() == []
 

@@ -24,6 +24,10 @@ from wickline.storage import stored
 
 RECORD_KEY = ("conv_id", "section", "part")
 
+# A section of more records than this is split again.
+_SECTION_RECORDS = 4
+_TURN_COLUMNS = ["is_first", "role", "text"]
+
 
 def format_chats(
     turns: DataFrame, template: ChatTemplate | None = None, record_turns: int = 512
@@ -32,8 +36,9 @@ def format_chats(
 
     A record has `conv_id`, `section`, `part`, `is_whole`, the `formatted` text, and `loss_spans`,
     the ranges of code points to train on. A conversation of up to `record_turns` turns is one
-    whole record. A longer one is spread over tasks by ranges of turn numbers, and its records of
-    at most that many turns make up its text when joined in the order of section and part.
+    whole record. A longer one is spread over tasks by ranges of turn numbers, however uneven those
+    are. Its records have at most that many turns, and make up its text when joined in the order of
+    section and part.
 
     Turns go by number, null last, and ties by role and text; repeated rows are repeated turns. A
     null role or text is empty, and a long text stays whole. Rows with a null `conv_id` form one
@@ -44,27 +49,13 @@ def format_chats(
         F.col("turn").cast("long"),
         *[F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")],
     )
-    number = F.col("turn").cast("double")
-    long_ones = rows.groupBy(F.col("conv_id").alias("long_id")).agg(
-        F.count("*").alias("n"), F.min(number).alias("first"), F.max(number).alias("last")
-    )
-    long_ones = lookup_side(long_ones.where(F.col("n") > record_turns))
-    rows = rows.join(long_ones, F.col("conv_id").eqNullSafe(F.col("long_id")), "left")
-
-    progress = F.try_divide(number - F.col("first"), F.col("last") - F.col("first"))
-    progress = F.coalesce(progress, F.col("turn").isNull().cast("double"))
-    section = F.coalesce(F.floor(progress * F.col("n") / record_turns), F.lit(0))
     in_order = Window.partitionBy("conv_id", "section")
     in_order = in_order.orderBy(F.asc_nulls_last("turn"), "role", "text")
-    ordered = rows.withColumn("section", section).select(
-        "conv_id",
-        "section",
-        F.floor((F.row_number().over(in_order) - 1) / record_turns).alias("part"),
-        F.col("n").isNull().alias("is_whole"),
-        "role",
-        "text",
+    part = F.floor((F.row_number().over(in_order) - 1) / record_turns).alias("part")
+    ordered = _in_sections(rows, record_turns).select(
+        "conv_id", "section", part, "is_whole", "is_first", "role", "text"
     )
-    keys = ", ".join(f"{name} {kind}" for name, kind in ordered.drop("role", "text").dtypes)
+    keys = ", ".join(f"{name} {kind}" for name, kind in ordered.drop(*_TURN_COLUMNS).dtypes)
     returns = f"{keys}, formatted string, loss_spans {arrays.SPANS}"
     return ordered.mapInArrow(partial(_assemble_all, template or ChatTemplate()), returns)
 
@@ -104,6 +95,39 @@ def audit_chats(records: DataFrame, template: ChatTemplate | None = None) -> Dat
     return whole.union(parts.select(*names).mapInArrow(_digest_parts, whole.schema))
 
 
+def _in_sections(rows: DataFrame, record_turns: int) -> DataFrame:
+    """Add `section`, which rises with the turns, `is_first` for the first one, and `is_whole`.
+
+    A long conversation is cut into equal ranges of turn numbers, each named by its lower end. A
+    range that is still crowded, because the numbers have gaps, is cut in the same way.
+    """
+    number, n, first, last = F.col("turn").cast("double"), F.col("n"), F.col("first"), F.col("last")
+    ranges = F.ceil(n / record_turns)
+    passed = F.floor(F.zeroifnull(F.try_divide(number - first, last - first)) * ranges) / ranges
+    lower_end = F.least(first + passed * (last - first), last)
+    section = F.when(number.isNull(), float("inf")).otherwise(lower_end)
+    finer = {
+        "section": F.when(n.isNull(), F.col("section")).otherwise(section),
+        "is_first": F.col("is_first") & (first.isNull() | (section == first)),
+        "is_whole": F.col("is_whole") & n.isNull(),
+    }
+    key = F.struct("conv_id", "section")
+
+    def split(turns: DataFrame, is_crowded: Column) -> DataFrame:
+        sizes = turns.groupBy("conv_id", "section").agg(
+            F.count("*").alias("n"), F.min(number).alias("first"), F.max(number).alias("last")
+        )
+        crowded = lookup_side(sizes.where(is_crowded).select(key.alias("key"), n, first, last))
+        if crowded.isEmpty():
+            return turns
+        cut = turns.join(crowded, key == F.col("key"), "left").withColumns(finer)
+        is_still_crowded = (n > _SECTION_RECORDS * record_turns) & (first < last)
+        return split(cut.select(turns.columns), is_still_crowded)
+
+    uncut = {"section": F.lit(0.0), "is_first": F.lit(True), "is_whole": F.lit(True)}
+    return split(rows.withColumns(uncut), n > record_turns)
+
+
 def _assemble_all(
     template: ChatTemplate, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -115,9 +139,9 @@ def _assemble_all(
 def _assemble(turns: pa.RecordBatch, template: ChatTemplate) -> pa.RecordBatch:
     """Each turn is six segments, some of them empty: start, header, role, gap, text, footer."""
     firsts = group_starts(turns, RECORD_KEY)
-    records = turns.drop_columns(["role", "text"]).take(firsts)
+    records = turns.drop_columns(_TURN_COLUMNS).take(firsts)
     opens = np.zeros(len(turns), np.int64)
-    opens[firsts] = (records["section"].to_numpy() == 0) & (records["part"].to_numpy() == 0)
+    opens[firsts] = np.asarray(turns["is_first"])[firsts] & (records["part"].to_numpy() == 0)
 
     known, each = len(template.turns), np.arange(len(turns))
     kinds = pc.index_in(turns["role"], pa.array(list(template.turns), pa.string()))
