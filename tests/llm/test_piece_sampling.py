@@ -46,9 +46,9 @@ def all_segmentations(model, library, text):
     return {ids: weight / sum(weights.values()) for ids, weight in weights.items()}
 
 
-def draw(model, texts, k):
+def draw(model, texts, k, alpha=ALPHA):
     keys = np.random.default_rng(0).integers(-(2**63), 2**63, len(texts))
-    return draw_samples(Lattice.of(model, pa.array(texts, pa.string()), ALPHA), keys, k).to_pylist()
+    return draw_samples(Lattice.of(model, pa.array(texts, pa.string()), alpha), keys, k).to_pylist()
 
 
 def test_a_large_k_lists_every_segmentation_once_as_certain(model, library):
@@ -59,6 +59,13 @@ def test_a_large_k_lists_every_segmentation_once_as_certain(model, library):
     assert {s["log_inclusion"] for s in samples} == {0}
 
 
+def test_even_vanishingly_unlikely_segmentations_are_reached(model, library):
+    expected = all_segmentations(model, library, "the cat")
+    (samples,) = draw(model, ["the cat"], k=len(expected), alpha=9)
+    assert {tuple(sample["ids"]) for sample in samples} == set(expected)
+    assert min(sample["log_prob"] for sample in samples) < -200
+
+
 def test_draws_are_without_replacement_and_inclusion_scores_undo_the_bias(model, library):
     chances, runs = all_segmentations(model, library, "the cat"), 30_000
     drawn = draw(model, ["the cat"] * runs, k=3)

@@ -21,26 +21,28 @@ MAX_SEGMENT_BYTES = 4096
 # sums are then exact, so a row's result cannot depend on the rows that share its batch.
 CHANCE_UNITS = 2**36
 _LOG_UNITS = 2**26
+# How far below its rarest piece SentencePiece scores an unknown character.
+_UNKNOWN_PENALTY = 10
 
 
 class PieceModel:
     """The pieces of a model file with their log-probabilities.
 
     A unigram model's scores are used as they are. A BPE model has only a merge order, which
-    follows frequency, so its pieces get probabilities by Zipf's law. The model must be lossless:
-    it has byte fallback, and it changes a text by no more than a leading space.
+    follows frequency, so its pieces get probabilities by Zipf's law. A character that is no piece
+    is spelled in bytes or, without byte fallback, as one unknown piece.
     """
 
     def __init__(self, model_file: str):
         model = SentencePieceProcessor(model_file=model_file)
         ids = range(model.get_piece_size())
-        probe = "A  ﬁ\tb\n"
-        normalized = model.normalize(probe).replace(SPACE_MARK, " ")
-        self.prefix = normalized.removesuffix(probe)
-        self.byte_ids = np.array([model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)])
+        self.prefix = model.normalize("a").replace(SPACE_MARK, " ").removesuffix("a")
+        if self.prefix not in ("", " "):
+            raise ValueError(f"{model_file} must put its space mark before words")
+        self._normalizer = None if _only_adds(model, self.prefix) else model
         self.unknown_id = model.unk_id()
-        if self.prefix not in ("", " ") or self.unknown_id in self.byte_ids:
-            raise ValueError(f"{model_file} needs byte fallback and identity normalization")
+        self.byte_ids = np.array([model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)])
+        self.has_bytes = self.unknown_id not in self.byte_ids
 
         special = (model.is_control, model.is_unknown, model.is_byte, model.is_unused)
         ordinary = [i for i in ids if not any(is_kind(i) for is_kind in special)]
@@ -54,7 +56,18 @@ class PieceModel:
         if np.array_equal(self.scores, self.scores.round()):
             weights = 1 / np.arange(1, len(ordinary) + 1)
             self.scores[ordinary] = np.log(weights / weights.sum())
-        self.scores[self.byte_ids] = self.scores[ordinary].min()
+        self.scores[self.byte_ids] = self.scores[ordinary].min() - _UNKNOWN_PENALTY
+        if self.has_bytes:
+            self.scores[self.byte_ids[0x80:0xC0]] = 0
+
+    def normalize(self, texts: pa.Array) -> pa.Array:
+        """The texts as the model's own rules rewrite them, without the leading space."""
+        texts = texts.fill_null("")
+        if self._normalizer is None:
+            return texts
+        marked = map(self._normalizer.normalize, texts.to_pylist())
+        plain = [text.replace(SPACE_MARK, " ").removeprefix(self.prefix) for text in marked]
+        return pa.array(plain, pa.string())
 
     def _index(self, spellings: dict[int, bytes]) -> None:
         """Build a trie over bytes, whose state is 1 + the position of its last step in `steps`."""
@@ -127,6 +140,13 @@ class Lattice:
         return cls(segment_offsets, roots[kinds], edge_offsets, pieces, targets, log_probs, limits)
 
 
+def _only_adds(model: SentencePieceProcessor, prefix: str) -> bool:
+    """Whether the model keeps runs of spaces and every character of the basic plane as they are."""
+    characters = map(chr, [*range(1, 0xD800), *range(0xE000, 0xFFFE)])
+    probe = "a  " + "".join(characters).replace(SPACE_MARK, "")
+    return model.normalize(probe).replace(SPACE_MARK, " ") == prefix + probe
+
+
 def _segments(model: PieceModel, texts: pa.Array) -> tuple[np.ndarray, ...]:
     """The texts' bytes, the bounds of their segments, and each text's first segment."""
     texts = texts.cast(pa.string())
@@ -164,7 +184,7 @@ def _suffix_nodes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tup
 
 
 def _edges(model: PieceModel, first_bytes: np.ndarray, rests: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Walk the trie from all nodes at once. A character that is no piece is spelled in bytes."""
+    """Walk the trie from all nodes at once. A character that is no piece gets a fallback edge."""
     # Lead bytes of UTF-8 characters of one to four bytes; the second range continues a character.
     char_bytes = np.array([1, 0, 2, 3, 4])[np.digitize(first_bytes, [0x80, 0xC0, 0xE0, 0xF0])]
     is_spelled = np.arange(len(rests)) == END
@@ -179,7 +199,11 @@ def _edges(model: PieceModel, first_bytes: np.ndarray, rests: np.ndarray) -> tup
         going = np.flatnonzero((states > 0) & (at != END))
         origins, at, states = origins[going], at[going], states[going]
     unknown = np.flatnonzero(~is_spelled)
-    found.insert(0, (unknown, model.byte_ids[first_bytes[unknown]], rests[unknown]))
+    after = rests[unknown]
+    if not model.has_bytes:
+        for passed in range(1, 4):
+            after = np.where(char_bytes[unknown] > passed, rests[after], after)
+    found.insert(0, (unknown, model.byte_ids[first_bytes[unknown]], after))
 
     sources = np.concatenate([nodes for nodes, _, _ in found])
     offsets = arrays.offsets_of(np.bincount(sources, minlength=len(rests)))

@@ -25,7 +25,8 @@ _SAMPLED = (
 )
 # Larger portions share more lattice nodes.
 _PORTION_BYTES = 1024 * 1024
-# All branches off a path that has become this unlikely have less weight than a double can resolve.
+# Once a descent has become this unlikely, all further branches together weigh less, beside those
+# that it has passed, than a double can resolve.
 _NEGLIGIBLE_LOG_PROB = -40.0
 
 
@@ -43,21 +44,23 @@ def sample_pieces(
     A segmentation's probability is in proportion to that of its pieces to the power `alpha`. Each
     sample has its `ids`, its `log_prob`, and `log_inclusion`, the log of its chance of being among
     the k, so that weights of exp(log_prob - log_inclusion) give unbiased estimates. `round_trip`
-    says that every sample was decoded and gave the text back.
+    says that every sample was decoded and gave the text back, as the model normalizes it.
 
     The draws depend on `seed`, the row's key and its text alone, never on partitioning or retries.
     Repeated rows get equal samples, and a null key is a key like any other. A text with fewer than
     `k` segmentations gets all of them; for null and empty texts that is one empty list. Characters
-    outside the vocabulary are spelled in bytes, and long texts are encoded to their end. An empty
-    table gives no rows. The new columns replace any of the same names.
+    outside the vocabulary are spelled in bytes; a model without byte fallback loses them, and the
+    round trip fails. Long texts are encoded to their end. An empty table gives no rows. The new
+    columns replace any of the same names.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
     model = broadcast_model(docs.sparkSession, PieceModel(model_file))
 
     def encode(texts: pa.Array, keys: pa.Array) -> pa.StructArray:
+        texts = model.value.normalize(texts)
         samples = draw_samples(Lattice.of(model.value, texts, alpha), keys.to_numpy(), k)
-        originals = texts.fill_null("").take(samples.value_parent_indices())
+        originals = texts.take(samples.value_parent_indices())
         wrong = pc.not_equal(model.value.decode(samples.values.field("ids")), originals)
         failures = arrays.sums(wrong.to_numpy(zero_copy_only=False), samples.offsets.to_numpy())
         return arrays.struct_array(samples=samples, round_trip=failures == 0)
@@ -203,8 +206,8 @@ def _branches(
 ) -> _Hypotheses:
     """The children passed by on the way down, their noise truncated at the path's own score."""
     running = np.append(0, lattice.log_probs[edges].cumsum())
-    before = running[:-1] + (paths.log_prob - running[offsets[:-1]]).repeat(np.diff(offsets))
-    steps = np.flatnonzero(before > _NEGLIGIBLE_LOG_PROB)
+    fallen = running[:-1] - running[offsets[:-1]].repeat(np.diff(offsets))
+    steps = np.flatnonzero(fallen > _NEGLIGIBLE_LOG_PROB)
     degrees = np.diff(lattice.edge_offsets)
     nodes = arrays.owners(degrees)[edges[steps]]
     siblings = arrays.ranges(lattice.edge_offsets[nodes], degrees[nodes])
@@ -213,7 +216,8 @@ def _branches(
     siblings, steps = siblings[passed], steps[passed]
 
     counts = np.diff(np.searchsorted(steps, offsets))
-    path, log_probs = arrays.owners(counts), before[steps] + lattice.log_probs[siblings]
+    path = arrays.owners(counts)
+    log_probs = paths.log_prob[path] + fallen[steps] + lattice.log_probs[siblings]
     noise = _gumbel(arrays.ranges(keys[paths.text].view(np.int64), counts).view(np.uint64))
     return _Hypotheses(
         text=paths.text[path],
