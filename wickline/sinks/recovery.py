@@ -1,11 +1,12 @@
 """Recover the good ticks that were dead-lettered together with a bad sibling."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wickline.functions.timestamps import floor_to
 from wickline.operators import feed
 from wickline.schemas import BOOLEAN, DEAD_LETTERS, STRING, TIMESTAMP, record
-from wickline.sinks.logs import PUBLISHED_TICK, tick_records
+from wickline.sinks.logs import LOG_PARTITIONS, PUBLISHED_TICK, tick_records
 from wickline.sinks.partitioned import PartitionedTable, daily, hashed
 from wickline.storage import cached
 
@@ -13,10 +14,10 @@ from wickline.storage import cached
 def recovered_log(spark: SparkSession, path: str) -> PartitionedTable:
     """Recovered ticks as a tick log, which any of the log's readers can read from its start.
 
-    A tick's position is its letter's id and its place in the letter, which is the same every time.
+    A tick's position follows from its letter's id and its place in the letter, so it never changes.
     """
     schema = record(PUBLISHED_TICK, whole_message=BOOLEAN, tick_time=TIMESTAMP)
-    key = ["log_offset", "log_partition"]
+    key = ["source_id", "event_pos", "ticker_pos"]
     return PartitionedTable(spark, path, schema, key, daily("tick_time"))
 
 
@@ -33,7 +34,7 @@ def replay_letters(
     with cached(feed.route(letters.dropDuplicates(["letter_id"]))) as routed:
         ticks = feed.passing_ticks(routed, "letter_id", "status").withColumns(
             {
-                "log_partition": F.col("tick_pos").cast("long"),
+                "log_partition": _log_partition(),
                 "log_offset": F.col("letter_id"),
                 "whole_message": F.col("status") == "accepted",
                 "tick_time": F.timestamp_millis("event_ms"),
@@ -43,3 +44,9 @@ def replay_letters(
         unresolved.append_new(
             routed.where(F.col("status") == "rejected").select(*unresolved.schema.names)
         )
+
+
+def _log_partition() -> Column:
+    """A letter's ticks share an offset, so they go round the partitions from a random one on."""
+    place = F.col("tick_pos").cast("long")
+    return floor_to(place, LOG_PARTITIONS) + F.pmod(F.hash("letter_id") + place, LOG_PARTITIONS)
