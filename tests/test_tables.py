@@ -1,8 +1,8 @@
 """Stored tables: their layout, and what repeated and interrupted writes leave behind."""
 
 import json
-import os
 import shutil
+from collections import Counter
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql, assert_same_rows, sql_rows
-from tests.rows import MINUTE, at, candle, frame, numbered, request, write_table
+from tests.rows import MINUTE, at, candle, frame, message, numbered, request, ticker, write_table
 from wickline.operators import candle_records
 from wickline.plans import dashboard, feed, upkeep
 from wickline.schemas import CANDLE, CANDLE_KEY
@@ -53,13 +53,25 @@ def test_each_hour_is_one_file_sorted_by_product_and_only_rebuilt_hours_change(s
 
 def test_replaced_files_are_kept_unless_this_run_wrote_them(spark, table):
     table.replace_partitions(frame(spark, "candles", [candle(0, 1)]))
-    os.utime(files_of(table, 0)[0], (0, 0))
+    (written,) = files_of(table, 0)
+    written.rename(written.with_name("part-that-another-run-wrote-just-now.parquet"))
     for close in (2, 3):
         table.upsert(frame(spark, "candles", [candle(0, close)]))
     (kept,) = Path(f"{table.path}_superseded").rglob("*.parquet")
     assert (closes(table), pq.read_table(kept)["price_close"].to_pylist()) == ([3], [1])
 
 
+def test_recovered_ticks_fill_the_partitions_evenly_at_positions_of_their_own(spark, work):
+    texts = [*[message()] * 800, message(*[ticker()] * 40)]
+    letters = numbered(({"raw_message": text, "failed_at": ""} for text in texts), "letter_id")
+    log = recovery.recovered_log(spark, f"{work}/log")
+    unresolved = recovery.unresolved_letters(spark, f"{work}/unresolved")
+    recovery.replay_letters(frame(spark, "dead_letters", letters), log, unresolved)
+    positions = log.read().select("log_partition", "log_offset").collect()
+    assert len(set(positions)) == len(positions) == 840
+    assert max(Counter(partition for partition, _ in positions).values()) < 84
+
+
 def test_a_null_in_a_required_column_fails_the_whole_write(spark, table):
     table.append_new(frame(spark, "candles", [candle(0, ind_vlty=None)]))
     with pytest.raises(Exception, match="null in required column avg_volume"):

@@ -11,7 +11,7 @@ from wickline.session import overridden
 from wickline.sinks.folders import read_folders, write_once
 from wickline.sources.kafka import KafkaTopic
 from wickline.sources.tables import read_as
-from wickline.storage import Folder, ScratchFolder
+from wickline.storage import AS_OWN_FILES, Folder, ScratchFolder
 
 LOG_PARTITIONS = 16
 # In files, a tick's record also says which ticker of which message or letter it came from.
@@ -135,7 +135,8 @@ def export_candles(candles: DataFrame, path: str) -> None:
     """
     spark = candles.sparkSession
     edition = ScratchFolder(spark, f"{path}/_pending")
-    candle_records.to_records(candles).write.options(**_JSON_OPTIONS).json(edition.path)
+    records = candle_records.to_records(candles)
+    records.write.options(**_JSON_OPTIONS, **AS_OWN_FILES).json(edition.path)
     edition.supersede(Folder(spark, f"{path}/edition=current"), f"{path}_superseded")
 
 

@@ -12,7 +12,7 @@ from wickline.functions.timestamps import date_label, hour_label
 from wickline.schemas import HOUR_COLUMN, LONG, STRING, TIMESTAMP, record
 from wickline.session import overridden
 from wickline.sinks.folders import PARQUET_SETTINGS, no_rows, read_folders
-from wickline.storage import Folder, ScratchFolder, cached
+from wickline.storage import AS_OWN_FILES, Folder, ScratchFolder, cached
 
 STAMPS = {"insert_id": LONG, "inserted_at": TIMESTAMP}
 
@@ -20,7 +20,6 @@ STAMPS = {"insert_id": LONG, "inserted_at": TIMESTAMP}
 _SMALL_FILE_BYTES = 16 * 1024**2
 _STAGED = "_staged"
 _READY = "_READY"
-_PUBLISHED = "_PUBLISHED"
 
 
 @dataclass(frozen=True)
@@ -228,6 +227,7 @@ class PartitionedTable:
                 .transform(self._stamped)
                 .write.mode("append")
                 .option("mapreduce.job.application.attempt.id", attempt_id)
+                .options(**AS_OWN_FILES)
                 .partitionBy(column)
                 .parquet(path)
             )

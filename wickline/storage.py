@@ -14,6 +14,10 @@ from wickline.session import is_local, overridden
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# With these write options, files are named after this run, which may then remove them again.
+_OWN_PREFIX = f"part-{uuid.uuid4().hex}"
+AS_OWN_FILES = {"mapreduce.output.basename": _OWN_PREFIX}
+
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -172,14 +176,14 @@ class Folder:
     def supersede(self, target: "Folder", archive: str) -> None:
         """Take the place of `target`, a folder of files that has a single writer.
 
-        The old files are dropped only if this application wrote them all. Those of an earlier run
+        The old files are dropped only if this run wrote them all, `AS_OWN_FILES`. Otherwise they
         are kept below `archive`.
         """
         if not target.exists():
             self.move_to(target)
             return
-        started_ms = self.spark.sparkContext.startTime
-        is_own = all(status.getModificationTime() >= started_ms for status in target._statuses())
+        names = [file.name for file in target.children() if file.name != "_SUCCESS"]
+        is_own = bool(names) and all(name.startswith(_OWN_PREFIX) for name in names)
         old = ScratchFolder(self.spark, archive)
         Folder(self.spark, target.path).move_to(old / target.name)
         self.move_to(target)
