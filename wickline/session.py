@@ -13,6 +13,8 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Merge session windows before the shuffle, so a busy product sends sessions instead of ticks.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    # A batch for Python is held several times over outside the heap, which long texts would fill.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
 SESSION_DEFAULTS = {
