@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline.llm.arrays import list_lengths, portions
+from wickline.session import prepare
 
 # Array code needs some tens of times its input as working memory, and is fastest within the cache.
 PORTION_BYTES = 512 * 1024
@@ -49,7 +50,7 @@ def broadcast_model(spark: SparkSession, model: object) -> Broadcast:
         def __reduce__(self):
             return pickle.loads, (cloudpickle.dumps(model),)
 
-    return spark.sparkContext.broadcast(ByValue())
+    return prepare(spark).sparkContext.broadcast(ByValue())
 
 
 def once(result: Column) -> Column:
