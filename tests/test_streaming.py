@@ -203,6 +203,17 @@ def the_latest_position_is_fixed_at_the_first_start(spark, work):
     assert table.read().select("price_open", "price_low").collect() == [(2, 2)]
 
 
+def a_timed_run_that_ends_between_two_batches_stores_what_has_closed(spark, work):
+    log, table = GrowingLog(work), candle_table(spark, f"{work}/t")
+    log.append(tick(0, 1))
+    candle_job(log.source, table, f"{work}/c").drain()
+    log.append(tick(2 * MINUTE))
+    # Triggers fire at multiples of their interval, so start just after one.
+    time.sleep(-time.time() % 7)
+    candle_job(log.source, table, f"{work}/c").run(seconds=3, trigger_seconds=7)
+    assert table.read().select("price_open").collect() == [(1,)]
+
+
 def a_very_late_tick_revises_its_candle_once(spark, work):
     log, table = GrowingLog(work), revision_table(spark, f"{work}/t")
     log.append(tick(9, 4), tick(MINUTE, 7), tick(9000 * MINUTE, 8))
@@ -408,6 +419,7 @@ def the_archive_resumes_and_can_be_ingested(spark, work):
         a_strict_job_fails_on_a_bad_record,
         a_tick_from_a_wrong_clock_can_be_kept_from_closing_minutes,
         the_latest_position_is_fixed_at_the_first_start,
+        a_timed_run_that_ends_between_two_batches_stores_what_has_closed,
         a_very_late_tick_revises_its_candle_once,
         a_silence_is_reported_only_beyond_its_limits,
         a_burst_spans_a_gap_of_exactly_thirty_seconds,

@@ -68,6 +68,13 @@ class StreamJob:
         """Follow the source for a time, then finish any interrupted batch and what is waiting."""
         with self.running(trigger_seconds) as queries:
             _await(queries, seconds)
+            if self.feeder:
+                # Windows are emitted one batch after they close, and a restarted query runs that
+                # batch only if it has new data. Without the feeder, the wait for it must end.
+                for feeding in queries[: -len(self.outputs)]:
+                    feeding.stop()
+                for fed in queries[-len(self.outputs) :]:
+                    fed.processAllAvailable()
         self.drain()
 
     @contextmanager
