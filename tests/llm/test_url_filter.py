@@ -1,7 +1,8 @@
 """URL rules, and the character models on held-out URLs. All URLs are made up for the tests."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import replace
+from functools import cache
 from random import Random
 
 import numpy as np
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import assert_agrees_with_sql
 from wickline.llm.queries import URL_RULES, url_verdicts
-from wickline.llm.url_filter import character_grams, judge_urls, train_url_model
+from wickline.llm.url_filter import character_grams, judge_urls, split_by_share, train_url_model
 from wickline.llm.urls import UrlRule
 
 TOPICS = {False: "news science garden history recipe", True: "casino jackpot bonus poker slots"}
@@ -28,44 +29,77 @@ def made_up_urls(count, seed, domain="example"):
     return [(url(n % 4 == 0), n % 4 == 0) for n in range(count)]
 
 
-def witten_bell(training, url, order):
-    """The log-probability of each character and of the end, by the textbook recursion."""
+def witten_bell(training, urls, order):
+    """The log-probability of each URL's characters and end, by the textbook recursion."""
 
     def grams(text):
         padded = "^" * order + text.lower() + "$"
         return [padded[at - order : at + 1] for at in range(order, len(padded))]
 
     counts = Counter(gram[cut:] for t in training for gram in grams(t) for cut in range(order + 1))
+    followers = defaultdict(list)
+    for gram, n in counts.items():
+        followers[gram[:-1]].append(n)
 
     def chance(gram):
         if not gram:
             return 1 / 256
-        after = [n for other, n in counts.items() if other[:-1] == gram[:-1]]
+        after = followers[gram[:-1]]
         lower = chance(gram[1:])
         return (counts[gram] + len(after) * lower) / (sum(after) + len(after)) if after else lower
 
-    return [np.log(0.9 * chance(gram) + 0.1 / 256) for gram in grams(url)]
+    return [[np.log(0.9 * chance(gram) + 0.1 / 256) for gram in grams(url)] for url in urls]
 
 
-def test_the_models_follow_the_textbook_and_stay_proper_when_pruned(spark):
+def test_the_models_follow_the_textbook_stay_proper_and_broadcast_a_bounded_part(spark):
+    def log_probs(model, grams):
+        return model.log_probs(spark.createDataFrame([(gram,) for gram in grams], "gram long"))
+
     rows, url = made_up_urls(40, seed=1), "HTTP://casino-qq.example/x"
     labelled = spark.createDataFrame([*rows, ("unlabelled", None)], LABELLED)
-    grams, _ = character_grams(pa.array(["before", url]), 3)
-    found = train_url_model(labelled, order=3).rejected.log_probs(grams)[len("before$") :]
-    assert found == pytest.approx(witten_bell([u for u, rejected in rows if rejected], url, 3))
-
-    pruned = train_url_model(labelled, order=3, min_share=0.02).accepted
-    every_next = [(of_order[12] & ~0xFF) + np.arange(256) for of_order in grams]
-    assert len(pruned.grams) <= 4 / 0.02
-    assert np.exp(pruned.log_probs(every_next)).sum() == pytest.approx(1)
+    grams = character_grams(pa.array(["before", url]), 3)[0][-1].tolist()
+    model = train_url_model(labelled, order=3, min_share=0.02)
+    by_gram = {row.gram: row.rejected for row in log_probs(model, grams).collect()}
+    found = [by_gram[gram] for gram in grams[len("before$") :]]
+    assert found == pytest.approx(witten_bell([u for u, rejected in rows if rejected], [url], 3)[0])
+
+    every_next = log_probs(model, [(grams[12] & ~0xFF) + byte for byte in range(256)])
+    assert np.exp([row.accepted for row in every_next.collect()]).sum() == pytest.approx(1)
+    seen = log_probs(model, character_grams(pa.array([u for u, _ in rows]), 3)[0][-1].tolist())
+    frequent, rare = (part.count() for part in split_by_share(seen, 0.02))
+    assert 0 < frequent <= 1 / 0.02 and frequent + rare == seen.count()
+
+
+def test_rare_hosts_count_in_full_beside_a_hot_one(spark):
+    random = Random(6)
+    names = ["".join(random.choices("abcdefghijklmnopqrstuvwxyz", k=9)) for _ in range(3000)]
+    good, bad = (
+        [f"https://{name}.{domain}/page/{n}" for n, name in enumerate(own + ["hot"] * 7000)]
+        for domain, own in (("good", names[::2]), ("bad", names[1::2]))
+    )
+    assert min(sum(map(len, urls)) for urls in (good, bad)) > 200_000
+    unruled = [f"https://{name}.other/page/1" for name in [*names[:200], "never-seen"]]
+    accepted, rejected = (witten_bell(urls, unruled, 5) for urls in (good, bad))
+    expected = {url: np.mean(r) - np.mean(a) for url, a, r in zip(unruled, accepted, rejected)}
+
+    def ratios(**training):
+        pages = spark.createDataFrame([(url,) for url in good + bad + unruled], "url string")
+        judged = judge_urls(pages, [UrlRule("allow", "good"), UrlRule("block", "bad")], **training)
+        return {row.url: row.log_ratio for row in judged.where("rule IS NULL").collect()}
+
+    found = ratios()
+    assert found == pytest.approx(expected, abs=1e-12)
+    assert ratios(min_share=0.01) == found
 
 
 def test_calibration_matches_the_rate_and_lowers_the_loss_on_fresh_noisy_labels(spark):
     def noisy(count, seed):
         return [(u, r != (n % 9 == 0)) for n, (u, r) in enumerate(made_up_urls(count, seed))]
 
+    @cache
     def chances(model):
-        return model.score(pa.array(urls)).field("block_probability").to_numpy()
+        scored = model.score(spark.createDataFrame(enumerate(urls.tolist()), "n int, url string"))
+        return np.array([row.block_probability for row in scored.orderBy("n").collect()])
 
     def loss(model):
         return -np.log(np.where(rejected, chances(model), 1 - chances(model))).mean()

@@ -2,24 +2,26 @@
 
 One character language model is trained on the accepted URLs and one on the rejected. A URL's score
 is the difference of its two log-likelihoods per character, and Platt scaling on held-out URLs
-turns the score into the probability that it would be rejected.
+turns the score into the probability that it would be rejected. The models keep every sequence that
+was seen, so they grow with the corpus and stay Spark tables.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickline.llm import arrays
-from wickline.llm.batches import array_function, broadcast_model, once, row_portions, with_fields
-from wickline.llm.logistic import SparseMatrix, fit_logistic, sigmoid
+from wickline.llm.batches import array_function, row_portions, unused_name, with_fields
+from wickline.llm.logistic import SparseMatrix, fit_logistic
 from wickline.llm.urls import UrlRule, host_of, longest_rule, path_of
-from wickline.storage import scratch_tables
+from wickline.session import prepare
+from wickline.storage import scratch_tables, stored
 
 # Characters are UTF-8 bytes. These two never occur in UTF-8 and stand before and after a URL.
 _BEFORE, _AFTER = 0xFE, 0xFF
@@ -28,6 +30,9 @@ _HELD_OUT_EVERY = 5
 _SCORE_DECIMALS = 2
 # Both models leave this share to chance, so a character that neither expects favours neither.
 _NOISE = 0.1
+_CLASSES = ("accepted", "rejected")
+# Sums of decimals are exact, so a score cannot depend on the order in which its terms arrive.
+_TERM = "decimal(17, 15)"
 
 
 def judge_urls(
@@ -50,86 +55,115 @@ def judge_urls(
     ruled = with_fields(pages, F.struct(host_of(url).alias("host"), path_of(url).alias("path")))
     ruled = with_fields(ruled, longest_rule(F.col("host"), F.col("path"), rules))
     model = train_url_model(ruled.select(url, F.col("verdict") == "block"), **training)
-    scored = with_fields(ruled, once(model.scores(pages.sparkSession, url)))
+    scored = model.score(ruled, url_col)
     by_model = F.when(F.col("block_probability") > block_above, "block").otherwise("allow")
     return scored.withColumn("verdict", F.coalesce("verdict", by_model))
 
 
 @dataclass(frozen=True)
-class MarkovModel:
-    """A variable-order Markov model with Witten-Bell smoothing.
+class UrlModel:
+    """Two variable-order Markov models with Witten-Bell smoothing, and their calibration.
 
-    P(c | context) = direct[context + c] + backoff[context] * P(c | context less its first byte).
-    Both tables end with the value for a key that they lack, 0 and 1, so rare contexts fall back
-    to shorter ones.
+    `counts` says how often each `gram` occurs in `accepted` and in `rejected` URLs.
     """
 
-    grams: pd.Index
-    direct: np.ndarray
-    contexts: pd.Index
-    backoff: np.ndarray
-
-    @classmethod
-    def of(cls, grams: np.ndarray, direct: np.ndarray) -> "MarkovModel":
-        contexts, owners = np.unique(grams >> 8, return_inverse=True)
-        backoff = 1 - np.bincount(owners, direct)
-        return cls(pd.Index(grams), np.append(direct, 0), pd.Index(contexts), np.append(backoff, 1))
-
-    def log_probs(self, grams_by_order: list[np.ndarray]) -> np.ndarray:
-        chances = 1 / 256
-        for grams in grams_by_order:
-            backoff = self.backoff[self.contexts.get_indexer(grams >> 8)]
-            chances = self.direct[self.grams.get_indexer(grams)] + backoff * chances
-        return np.log((1 - _NOISE) * chances + _NOISE / 256)
-
-
-@dataclass(frozen=True)
-class UrlModel:
     order: int
-    accepted: MarkovModel
-    rejected: MarkovModel
+    counts: DataFrame
+    min_share: float
     slope: float = 1.0
     intercept: float = 0.0
 
-    def scores(self, spark: SparkSession, url: Column) -> Column:
-        """The struct (log_ratio, block_probability) of a URL."""
-        model = broadcast_model(spark, self)
-        returns = "log_ratio double, block_probability double"
-        return array_function(lambda urls: model.value.score(urls), returns)(url)
-
-    def score(self, urls: pa.Array) -> pa.StructArray:
-        grams, offsets = character_grams(urls, self.order)
-        differences = self.rejected.log_probs(grams) - self.accepted.log_probs(grams)
-        ratios = arrays.sums(differences, offsets) / np.diff(offsets)
-        chances = sigmoid(self.slope * ratios + self.intercept)
-        return arrays.struct_array(log_ratio=ratios, block_probability=chances)
+    def score(self, rows: DataFrame, url_col: str = "url") -> DataFrame:
+        """Add `log_ratio` and `block_probability`, in place of any columns of these names."""
+        url, key, ratio = F.coalesce(url_col, F.lit("")), unused_name(), unused_name()
+        with scratch_tables(prepare(rows.sparkSession)) as store:
+            ratios = stored(self._log_ratios(rows.select(url.alias("url")), store))
+        paired = rows.join(ratios.toDF(key, ratio).hint("merge"), url == F.col(key), "left")
+        chance = 1 / (1 + F.exp(-(self.slope * F.col(ratio) + self.intercept)))
+        scores = F.struct(F.col(ratio).alias("log_ratio"), chance.alias("block_probability"))
+        return with_fields(paired, scores).drop(key, ratio)
+
+    def log_probs(
+        self, grams: DataFrame, store: Callable[[DataFrame], DataFrame] = stored
+    ) -> DataFrame:
+        """Each distinct `gram` of full order, its `uses`, and its log-probability in each class.
+
+        P(c | context) = direct + backoff * P(c | context less its first byte). The orders are
+        joined one after the other, so no key has more than 256 rows.
+        """
+        weights = store(self._weights(grams))
+        chances = grams.sparkSession.range(1, 2, numPartitions=1).toDF("gram")
+        chances = chances.withColumns(dict.fromkeys(_CLASSES, F.lit(1 / 256)))
+        for length in range(1, self.order + 2):
+            shorter = chances.select(F.col("gram").alias("shorter"), *_CLASSES)
+            longer = weights.where(F.shiftright("gram", 8 * length) == 1)
+            longer = longer.withColumn("shorter", _ending(length - 1)).join(shorter, "shorter")
+            mixed = [F.expr(f"{c}_direct + {c}_backoff * {c}").alias(c) for c in _CLASSES]
+            chances = longer.select("gram", "uses", *mixed)
+        noisy = {c: F.log((1 - _NOISE) * F.col(c) + _NOISE / 256) for c in _CLASSES}
+        return chances.withColumns(noisy)
+
+    def _weights(self, grams: DataFrame) -> DataFrame:
+        """Each class's two weights for all endings of the grams. A context has at most 256 rows."""
+        endings = F.explode(F.array(*map(_ending, range(1, self.order + 2)))).alias("gram")
+        wanted = grams.groupBy("gram").agg(F.count("*").alias("uses")).select(endings, "uses")
+        table = wanted.unionByName(self.counts, allowMissingColumns=True).fillna(0)
+        table = table.groupBy("gram").agg(*[F.sum(c).alias(c) for c in ("uses", *_CLASSES)])
+        context, weights = Window.partitionBy("context"), []
+        for name in _CLASSES:
+            kinds = F.count_if(F.col(name) > 0).over(context)
+            total = F.sum(name).over(context) + kinds
+            weights += [
+                F.coalesce(F.try_divide(name, total), F.lit(0.0)).alias(f"{name}_direct"),
+                F.coalesce(F.try_divide(kinds, total), F.lit(1.0)).alias(f"{name}_backoff"),
+            ]
+        table = table.withColumn("context", F.shiftright("gram", 8))
+        return table.select("gram", "uses", *weights).where("uses > 0")
+
+    def _log_ratios(self, urls: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Each distinct `url` and its `log_ratio`. Only its rare grams go through a shuffle."""
+        urls = store(urls.distinct().withColumn("id", F.monotonically_increasing_id()))
+        listed = array_function(partial(_gram_lists, self.order), "array<long>")("url")
+        grams = urls.select("id", F.explode_outer(listed).alias("gram"))
+        term = (F.col("rejected") - F.col("accepted")).cast(_TERM).alias("term")
+        terms = store(self.log_probs(grams, store).select("gram", "uses", term))
+        frequent, rare = split_by_share(terms, self.min_share)
+        others = grams.join(F.broadcast(frequent), "gram", "left_anti")
+        found = grams.join(F.broadcast(frequent), "gram")
+        found = found.unionByName(others.join(rare.hint("merge"), "gram"))
+        mean = (F.sum("term").cast("double") / F.count("*")).alias("log_ratio")
+        ratios = found.groupBy("id").agg(mean)
+        return urls.join(ratios.hint("merge"), "id").select("url", "log_ratio")
 
 
 def train_url_model(labelled: DataFrame, order: int = 5, min_share: float = 1e-5) -> UrlModel:
     """Fit on all rows of (url, whether it is rejected); a null label leaves the row out.
 
-    `order` is the longest context. A sequence of characters gets its own estimate if it makes up
-    `min_share` of its length in its class, so each length has at most 1 / `min_share` of them and
-    the model stays that small at any corpus size. The calibration scores a fifth of the URLs with
-    models fitted to the others.
+    `order` is the longest context. In scoring, the sequences that make up `min_share` of those to
+    be scored are broadcast and all others are joined, so `min_share` never changes a result. The
+    calibration scores a fifth of the URLs with models fitted to the others.
     """
     if not 0 <= order <= _MAX_ORDER or min_share <= 0:
         raise ValueError(f"order must be between 0 and {_MAX_ORDER}, and min_share above 0")
-    spark = labelled.sparkSession
+    prepare(labelled.sparkSession)
     labelled = labelled.toDF("url", "rejected").dropna(subset="rejected")
     labelled = labelled.withColumn("held_out", F.xxhash64("url") % _HELD_OUT_EVERY == 0)
-    with scratch_tables(spark) as store:
-        counts = labelled.mapInArrow(
-            partial(_count_grams, order), "rejected boolean, gram long, n_all long, n_fit long"
-        )
-        totals = [F.sum(name).alias(name) for name in ("n_all", "n_fit")]
-        counts = store(counts.groupBy("rejected", "gram").agg(*totals))
-        trial = UrlModel(order, *_estimate(counts, "n_fit", min_share))
-        final = UrlModel(order, *_estimate(counts, "n_all", min_share))
-    score = F.round(trial.scores(spark, F.col("url"))["log_ratio"], _SCORE_DECIMALS)
-    histogram = labelled.where("held_out").groupBy(score, "rejected").count().collect()
+    counts = labelled.mapInArrow(
+        partial(_count_grams, order), "rejected boolean, gram long, n_all long, n_fit long"
+    )
+    totals = [F.sum(name).alias(name) for name in ("n_all", "n_fit")]
+    counts = stored(counts.groupBy("rejected", "gram").agg(*totals))
+    trial = UrlModel(order, _by_class(counts, "n_fit"), min_share)
+    scored, score = trial.score(labelled.where("held_out")), F.round("log_ratio", _SCORE_DECIMALS)
+    histogram = scored.groupBy(score, "rejected").count().collect()
     slope, intercept = _platt_scaling(*np.array(sorted(histogram), float).reshape(-1, 3).T)
-    return replace(final, slope=slope, intercept=intercept)
+    return replace(trial, counts=_by_class(counts, "n_all"), slope=slope, intercept=intercept)
+
+
+def split_by_share(table: DataFrame, min_share: float) -> tuple[DataFrame, DataFrame]:
+    """The rows that have `min_share` of all `uses`, at most 1 / `min_share`, and the others."""
+    is_frequent = F.col("uses") >= min_share * (table.agg(F.sum("uses")).first()[0] or 0)
+    return table.where(is_frequent), table.where(~is_frequent)
 
 
 def character_grams(urls: pa.Array, order: int) -> tuple[list[np.ndarray], np.ndarray]:
@@ -159,17 +193,20 @@ def _count_grams(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
             )
 
 
-def _estimate(counts: DataFrame, count_col: str, min_share: float) -> list[MarkovModel]:
-    """The models of the accepted and the rejected URLs. A context has at most 256 rows."""
-    seen = counts.select("rejected", "gram", F.col(count_col).alias("n")).where("n > 0")
-    context = F.shiftright("gram", 8)
-    totals = dict(seen.where(context == 1).groupBy("rejected").sum("n").collect())
-    in_class = F.when(F.col("rejected"), totals.get(True, 0)).otherwise(totals.get(False, 0))
-    direct = F.col("n") / F.sum(F.col("n") + 1).over(Window.partitionBy("rejected", context))
-    frequent = seen.withColumn("direct", direct).where(F.col("n") >= min_share * in_class)
-    table = frequent.select("rejected", "gram", "direct").toArrow().sort_by("gram")
-    rejected, grams, direct = (column.to_numpy() for column in table.columns)
-    return [MarkovModel.of(grams[own], direct[own]) for own in (~rejected, rejected)]
+def _gram_lists(order: int, urls: pa.Array) -> pa.ListArray:
+    grams_by_order, offsets = character_grams(urls, order)
+    return arrays.list_array(grams_by_order[-1], offsets)
+
+
+def _ending(length: int) -> Column:
+    """The last `length` bytes of `gram`, behind a leading 1."""
+    return F.col("gram").bitwiseAND((1 << 8 * length) - 1).bitwiseOR(1 << 8 * length)
+
+
+def _by_class(counts: DataFrame, count_col: str) -> DataFrame:
+    own = zip(_CLASSES, (~F.col("rejected"), F.col("rejected")))
+    columns = [F.when(is_own, F.col(count_col)).otherwise(0).alias(name) for name, is_own in own]
+    return counts.select("gram", *columns)
 
 
 def _platt_scaling(scores: np.ndarray, rejected: np.ndarray, counts: np.ndarray) -> list[float]:
