@@ -119,6 +119,29 @@ def test_a_lone_page_is_read_by_its_markup(extracted, number):
     assert [row.text for row in extracted[f"lone-{number}"]] == [LONE_PAGES[number][1]]
 
 
+def test_a_notice_within_a_paragraph_is_cut_out_to_the_word(spark):
+    random, rows, expected = Random(7), [], []
+    # Words of the notice and of the paragraph's own, and a comment that leaves two pages to a part.
+    shapes = {"minor": (20, 80, 0), "major": (70, 30, 0), "least": (8, 80, 0), "big": (20, 80, 4e5)}
+    for host, (n_notice, n_own, padding) in shapes.items():
+        # Of ten pages, all have the first notice, just enough the next four, and too few the last.
+        lacking = [(), (0, 1), (0, 2), (0, 3), (0, 4), (5, 6, 7)]
+        notices = [[f"notice{k}-{at}" for at in range(n_notice)] for k in range(len(lacking))]
+        for n in range(10):
+            shown, kept, n_cut = [], [], 0
+            for k, notice in enumerate([[], *notices]):
+                own, at = [f"own{n}-{k}-{at}" for at in range(n_own)], random.randrange(n_own + 1)
+                notice = [] if n in lacking[k - 1] else notice
+                shown.append(" ".join(own[:at] + notice + own[at:]))
+                kept.append(shown[-1] if k == len(notices) else " ".join(own))
+                n_cut += len(notice) * (k < len(notices))
+            html = f"<!--{' ' * int(padding)}--><article><p>{'<p>'.join(shown)}</article>"
+            rows.append((len(rows), f"x://{host}", html))
+            expected.append((" ".join(kept), n_cut, 0))
+    found = extract_main_text(spark.createDataFrame(rows, PAGES)).collect()
+    assert [row[2:] for row in sorted(found)] == expected
+
+
 def test_a_large_host_loses_adverts_that_only_two_pages_share_and_odd_rows_stay(spark):
     written, long_text = articles(1200), " ".join(prose(Random(1), 50_000).split())
     htmls = [

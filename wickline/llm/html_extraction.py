@@ -9,6 +9,9 @@ Repetition alone errs in two ways, which two checks then put right. Articles quo
 other, so a repeat only counts as template if it keeps its place in the layout or is on nearly every
 page. And reader comments or a lone page's menu never repeat, so what the markup itself declares to
 be no part of the article goes as well.
+
+A passage on nearly every page may share a block with the article. It is cut out to the word
+(`site_passages`), and the rest of the block stays.
 """
 
 from collections.abc import Callable
@@ -24,6 +27,7 @@ from wickline.llm import arrays
 from wickline.llm.batches import array_function, once
 from wickline.llm.html_blocks import CHROME, NAMED, UNDECLARED, read_pages
 from wickline.llm.page_suffixes import BLOCKS, index_pages
+from wickline.llm.site_passages import passage_heads, without_passages
 from wickline.llm.urls import host_of
 from wickline.session import prepare
 from wickline.storage import scratch_tables, stored
@@ -43,7 +47,7 @@ def extract_main_text(
 ) -> DataFrame:
     """One row per page: its id, its url, `text`, `n_template_words` and `n_markup_words`.
 
-    `text` is the remaining blocks in page order, joined by one space, with character references
+    `text` is the remaining words in page order, joined by one space, with character references
     decoded and white space collapsed. The counts are the words that the suffix array removed, and
     those that only the markup did. `min_tokens` is the shortest repeat. Every page is judged
     against all pages of its host, whatever their number and however they are partitioned.
@@ -60,9 +64,14 @@ def extract_main_text(
     with scratch_tables(prepare(pages.sparkSession)) as store:
         parts = rows.select("site", "page", "html")
         parts = store(parts.mapInArrow(partial(index_pages, min_tokens), BLOCKS))
-        template = _template_blocks(store(_merged(parts, min_tokens, store)), store)
-        template = stored(template.groupBy("page").agg(F.collect_list("block").alias("template")))
-    cut = once(array_function(_cut, _EXTRACTED)("html", "template"))
+        template = stored(_page_templates(store(_merged(parts, min_tokens, store)), store))
+    with scratch_tables(pages.sparkSession) as store:
+        quorum = (_NEARLY_ALL * F.col("witnesses")).alias("quorum")
+        witnesses = template.where("is_witness AND witnesses > 1").select("site", "page", quorum)
+        template = template.join(passage_heads(rows, witnesses, min_tokens, store), "site", "left")
+        template = stored(template.select("page", "template", "passages", "witnesses"))
+    cut = array_function(partial(_cut, min_tokens), _EXTRACTED)
+    cut = once(cut("html", "template", "passages", "witnesses"))
     # With a row per page, the template grows with the input and is no table to broadcast.
     paired = rows.join(template.hint("merge"), "page", "left")
     extracted = paired.select("id", "url", cut.alias("cut"))
@@ -88,7 +97,7 @@ def _merged(
     is_repeated = F.size("heads") >= F.col("needed")
     own_words = F.when(is_repeated | (F.col("zone") == CHROME), 0).otherwise(F.col("n_words"))
     is_witness = F.sum(own_words).over(Window.partitionBy("page")) >= min_tokens
-    return blocks.withColumns(
+    return blocks.withColumn("is_short", F.col("n_words") < min_tokens).withColumns(
         {"is_repeated": is_repeated, "own_words": own_words, "is_witness": is_witness}
     )
 
@@ -102,8 +111,12 @@ def _shared_across_parts(parts: DataFrame, lone: DataFrame) -> DataFrame:
     return holders.agg(is_shared.alias("is_shared")).where("is_shared").select("head")
 
 
-def _template_blocks(blocks: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The blocks that the repeats show to be template. A site's main slot is that of most prose."""
+def _page_templates(blocks: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Each page's `template`, the blocks that go whole. A site's main slot is that of most prose.
+
+    These are furniture by their place, or too short to hold a passage. Where the article may stand,
+    a longer block with a site-wide passage loses only that passage.
+    """
     is_repeated, is_witness, zone = F.col("is_repeated"), F.col("is_witness"), F.col("zone")
     seen = F.when(is_witness, F.col("n_words"))
     slots = blocks.groupBy("site", "slot").agg(
@@ -124,9 +137,14 @@ def _template_blocks(blocks: DataFrame, store: Callable[[DataFrame], DataFrame])
     keeps_its_place = is_aside & (F.col("repeated_share") >= needed_share)
     is_everywhere = F.size(F.array_intersect("common", "heads")) >= F.col("needed")
     is_decidable = (zone < NAMED) | (F.col("witnesses") >= _PAGES_TO_OVERRULE)
-    is_template = keeps_its_place | is_repeated & ((zone == CHROME) | is_everywhere)
+    is_whole = (zone == CHROME) | is_everywhere & F.col("is_short")
+    is_in_article = (zone >= NAMED) & is_everywhere.eqNullSafe(True)
+    is_template = keeps_its_place & ~is_in_article | is_repeated & is_whole
     judged = blocks.join(repeating, ["site", "slot"], "left").join(sites, "site")
-    return judged.where(is_decidable & is_template)
+    return judged.groupBy("page").agg(
+        *[F.max(name).alias(name) for name in ("site", "is_witness", "witnesses")],
+        F.collect_list(F.when(is_decidable & is_template, F.col("block"))).alias("template"),
+    )
 
 
 def _common_heads(blocks: DataFrame, sites: DataFrame) -> DataFrame:
@@ -138,20 +156,28 @@ def _common_heads(blocks: DataFrame, sites: DataFrame) -> DataFrame:
     return common.groupBy("site").agg(F.collect_list("head").alias("common"))
 
 
-def _cut(htmls: pa.Array, template: pa.Array) -> pa.StructArray:
+def _cut(
+    min_tokens: int, htmls: pa.Array, template: pa.Array, passages: pa.Array, witnesses: pa.Array
+) -> pa.StructArray:
     blocks, highest = read_pages(htmls.to_pylist())
     page = blocks["page"].to_numpy()
     offsets = arrays.offsets_of(np.bincount(page))
     listed = arrays.owners(arrays.list_lengths(template)) << 32 | template.flatten().to_numpy()
     is_template = np.isin(page << 32 | arrays.ranges(0, np.diff(offsets)), listed)
-    n_words = np.array([text.count(" ") + bool(text) for text in blocks["text"].tolist()])
-    is_marked = ~is_template & _marked_blocks(blocks, n_words * ~is_template, highest)
-    stays = ~is_template & ~is_marked
-    texts, bounds = blocks["text"][stays].tolist(), arrays.offsets_of(stays)[offsets].tolist()
+    whole = blocks["text"].to_numpy(object)
+    left = np.where(is_template, "", whole)
+    overrules = witnesses.fill_null(0).to_numpy() >= _PAGES_TO_OVERRULE
+    is_decidable = (blocks["zone"].to_numpy() < NAMED) | overrules[page]
+    if (searched := is_decidable & (arrays.list_lengths(passages) > 0)[page]).any():
+        left[searched] = without_passages(left[searched], page[searched], passages, min_tokens)
+    n_words, n_left = (np.array([t.count(" ") + bool(t) for t in own]) for own in (whole, left))
+    is_marked = _marked_blocks(blocks, n_left, highest)
+    stays = (n_left > 0) & ~is_marked
+    texts, bounds = left[stays].tolist(), arrays.offsets_of(stays)[offsets].tolist()
     return arrays.struct_array(
         text=pa.array([" ".join(texts[a:b]) for a, b in zip(bounds, bounds[1:])], pa.string()),
-        n_template_words=arrays.sums(n_words * is_template, offsets),
-        n_markup_words=arrays.sums(n_words * is_marked, offsets),
+        n_template_words=arrays.sums(n_words - n_left, offsets),
+        n_markup_words=arrays.sums(n_left * is_marked, offsets),
     )
 
 
