@@ -81,6 +81,25 @@ def test_draws_are_without_replacement_and_inclusion_scores_undo_the_bias(model,
             assert counts[ids] / runs == pytest.approx(expected, abs=4.5 * (expected / runs) ** 0.5)
 
 
+@pytest.mark.parametrize("text", ["er" * 10_000, "ло" * 6000], ids=["one byte", "two bytes"])
+def test_a_long_run_without_a_break_is_drawn_from_all_its_segmentations(model, library, text):
+    marked, totals = library.normalize(text), [0.0]
+    longest = max(len(library.id_to_piece(i)) for i in range(library.get_piece_size()))
+    for end in range(1, len(marked) + 1):
+        ids = {at: library.piece_to_id(marked[at:end]) for at in range(max(end - longest, 0), end)}
+        ways = [totals[at] + ALPHA * model.scores[piece] for at, piece in ids.items() if piece]
+        totals.append(np.logaddexp.reduce(ways))
+
+    drawn, bounds = draw(model, [text] * 20 + ["th" * 3000], k=3), Counter()
+    for sample in (sample for samples in drawn[:-1] for sample in samples):
+        expected = ALPHA * model.scores[sample["ids"]].sum() - totals[-1]
+        assert sample["log_prob"] == pytest.approx(expected, abs=1e-4)
+        assert library.decode(sample["ids"]) == text
+        bounds.update(np.cumsum(list(map(len, library.id_to_piece(sample["ids"][:-1])))).tolist())
+    assert max(bounds.values()) < 20 * 3
+    assert draw(model, [text], k=3) == drawn[:1]
+
+
 def test_odd_texts_round_trip_and_samples_follow_the_key_alone(spark, model_file, library):
     usual = prose(Random(1), 40)
     texts = [*ODD_TEXTS, "a▁b <s> ", "ло" * 300_000, prose(Random(2), 30_000), usual, usual]

@@ -1,6 +1,7 @@
 """A SentencePiece vocabulary, and the lattice of all ways to spell texts with it."""
 
 from dataclasses import dataclass
+from math import exp, log
 
 import numpy as np
 import pandas as pd
@@ -14,9 +15,9 @@ from wickline.llm.hashing import quick_hashes
 SPACE_MARK = "▁"
 # The node at which a segment has been spelled to its end.
 END = 0
-# Segments are spelled side by side but each step by step, so a run of bytes that has no natural
-# break, such as one letter repeated without end, is cut at this length. No piece spans such a cut.
-MAX_SEGMENT_BYTES = 4096
+# Segments are spelled side by side for this many steps. Few are longer, such as one letter repeated
+# without end, so they go on from there one at a time, where a plain loop is faster than arrays.
+SHARED_STEPS = 4096
 # Chances are whole multiples of 1 / CHANCE_UNITS, and log-probabilities of 1 / _LOG_UNITS. Their
 # sums are then exact, so a row's result cannot depend on the rows that share its batch.
 CHANCE_UNITS = 2**36
@@ -130,6 +131,7 @@ class Lattice:
             weights[edges] += log_totals[targets[edges]]
             own_offsets = edge_offsets[low:high] - edges.start
             log_totals[low:high] = np.logaddexp.reduceat(weights[edges], own_offsets)
+        _carry_totals(levels[-1], *map(memoryview, (edge_offsets, targets, weights, log_totals)))
         counts = np.diff(edge_offsets)
         log_probs = weights - log_totals.repeat(counts)
 
@@ -156,10 +158,6 @@ def _segments(model: PieceModel, texts: pa.Array) -> tuple[np.ndarray, ...]:
     is_bound[1:-1] = ~model.joined.ravel().take(data[:-1].astype(np.uint16) << 8 | data[1:])
     is_bound[offsets] = True
     bounds = np.flatnonzero(is_bound)
-    if (cuts := (np.diff(bounds) - 1) // MAX_SEGMENT_BYTES).any():
-        wanted = bounds[:-1].repeat(cuts) + MAX_SEGMENT_BYTES * arrays.ranges(1, cuts)
-        characters = np.flatnonzero(data & 0xC0 != 0x80)
-        bounds = np.union1d(bounds, characters[arrays.owner_at(characters, wanted)])
     return data, bounds[:-1], bounds[1:], np.searchsorted(bounds, offsets)
 
 
@@ -167,22 +165,42 @@ def _suffix_nodes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tup
     """Number the distinct suffixes of the segments, shortest first.
 
     Returns each segment's own node, each node's first byte and the node of its other bytes, and
-    the number at which the nodes of each length begin.
+    the number at which the nodes of each length begin. Suffixes of over `SHARED_STEPS` bytes come
+    after the last of these numbers, segment by segment.
     """
     nodes = np.full(len(starts), END)
     live, at = np.arange(len(starts)), ends - 1
     levels, keys = [0, 1], [np.zeros(1, np.int64)]
-    while len(live):
+    while len(live) and len(keys) <= SHARED_STEPS:
         codes, distinct = pd.factorize(nodes[live] << 8 | data[at])
         nodes[live] = levels[-1] + codes
         levels.append(levels[-1] + len(distinct))
         keys.append(distinct)
         longer = at > starts[live]
         live, at = live[longer], at[longer] - 1
+    free = levels[-1]
+    for segment, last in zip(live, at):
+        front = data[starts[segment] : last + 1][::-1]
+        chain = np.append(nodes[segment], free + np.arange(len(front)))
+        keys.append(chain[:-1] << 8 | front)
+        nodes[segment], free = chain[-1], free + len(front)
     keys = np.concatenate(keys)
     return nodes, keys & 0xFF, keys >> 8, np.array(levels)
 
 
+def _carry_totals(
+    first: int, offsets: memoryview, targets: memoryview, weights: memoryview, totals: memoryview
+) -> None:
+    """Complete the logarithmic weights and totals in place, node by node from `first` on."""
+    for node in range(first, len(totals)):
+        low, high = offsets[node], offsets[node + 1]
+        for edge in range(low, high):
+            weights[edge] += totals[targets[edge]]
+        own = weights[low:high].tolist()
+        most = max(own)
+        totals[node] = most + log(sum([exp(weight - most) for weight in own]))
+
+
 def _edges(model: PieceModel, first_bytes: np.ndarray, rests: np.ndarray) -> tuple[np.ndarray, ...]:
     """Walk the trie from all nodes at once. A character that is no piece gets a fallback edge."""
     # Lead bytes of UTF-8 characters of one to four bytes; the second range continues a character.

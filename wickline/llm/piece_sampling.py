@@ -6,6 +6,7 @@ Kool et al., "Stochastic Beams and Where to Find Them", 2019): a partial path is
 best perturbed value of any completion, and that value can be drawn before the completions are.
 """
 
+from bisect import bisect_right
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from wickline.llm import arrays
 from wickline.llm.batches import array_function, broadcast_model, once, with_fields
 from wickline.llm.hashing import mix
-from wickline.llm.piece_lattice import CHANCE_UNITS, END, Lattice, PieceModel
+from wickline.llm.piece_lattice import CHANCE_UNITS, END, SHARED_STEPS, Lattice, PieceModel
 
 _SAMPLED = (
     "samples array<struct<ids: array<int>, log_prob: double, log_inclusion: double>>, "
@@ -167,7 +168,7 @@ def _descend(lattice: Lattice, paths: _Hypotheses, keys: np.ndarray) -> tuple[np
     states = arrays.ranges(keys[paths.text].view(np.int64), remaining).view(np.uint64)
 
     live, taken, counts = np.arange(len(nodes)), [], np.zeros(len(nodes), np.int64)
-    while len(going := np.flatnonzero(nodes != END)):
+    while len(going := np.flatnonzero(nodes != END)) and len(taken) < SHARED_STEPS:
         live, states, edges = live[going], mix(states[going]), lattice.edge_offsets[nodes[going]]
         draws = (states & CHANCE_UNITS - 1).view(np.int64)
         beyond = np.flatnonzero(draws >= lattice.limits[edges])
@@ -176,14 +177,31 @@ def _descend(lattice: Lattice, paths: _Hypotheses, keys: np.ndarray) -> tuple[np
             beyond = beyond[draws[beyond] >= lattice.limits[edges[beyond]]]
         taken.append((live, edges))
         counts[live], nodes = len(taken), lattice.targets[edges]
+    tails = {live[at]: _walk(lattice, nodes[at], states[at]) for at in going}
+    for segment, tail in tails.items():
+        counts[segment] += len(tail)
 
     offsets = arrays.offsets_of(counts)
     in_order = np.empty(offsets[-1], np.int64)
     for step, (live, edges) in enumerate(taken):
         in_order[offsets[live] + step] = edges
+    for segment, tail in tails.items():
+        in_order[offsets[segment] + len(taken) : offsets[segment + 1]] = tail
     return in_order, segments.repeat(counts), offsets[firsts]
 
 
+def _walk(lattice: Lattice, node: int, state: np.uint64) -> np.ndarray:
+    """The edges of one random path from `node` to the end of its segment."""
+    offsets, limits = memoryview(lattice.edge_offsets), memoryview(lattice.limits)
+    targets, edges = memoryview(lattice.targets), []
+    while True:
+        counters = state + np.arange(len(edges), len(edges) + SHARED_STEPS, dtype=np.uint64)
+        for draw in (mix(counters) & CHANCE_UNITS - 1).tolist():
+            edges.append(bisect_right(limits, draw, offsets[node], offsets[node + 1]))
+            if (node := targets[edges[-1]]) == END:
+                return np.array(edges)
+
+
 def _spell(
     paths: _Hypotheses, pool: np.ndarray, tails: np.ndarray, offsets: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
