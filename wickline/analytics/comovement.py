@@ -12,7 +12,7 @@ from wickline.operators.joins import lookup_side
 from wickline.operators.minutes import MINUTE_MICROS, candle_series, minute_returns
 from wickline.operators.ranking import top_k
 from wickline.operators.series import total
-from wickline.operators.tiles import Tile, map_tiles
+from wickline.operators.tiles import Tile, map_tiles, strips
 from wickline.storage import materialize
 
 # Two products have a correlation only if both have returns in this many of the same minutes.
@@ -110,7 +110,8 @@ def comovement_groups(candles: DataFrame, threshold: float = 0.5) -> DataFrame:
     def links_of_tile(tile: Tile) -> pd.DataFrame:
         matrix = tile.correlations(MIN_SHARED_MINUTES)
         is_link = matrix >= threshold
-        forest = _tile_forest(tile, np.where(is_link, matrix, np.nan))
+        matrix[~is_link] = np.nan
+        forest = _tile_forest(tile, matrix)
         products = np.concatenate([tile.left, tile.right])
         links = np.concatenate([is_link.sum(axis=1), is_link.sum(axis=0)])
         return pd.DataFrame([(forest.to_dict("records"), products[links > 0], links[links > 0])])
@@ -164,11 +165,19 @@ def _edges(tile: Tile, matrix: np.ndarray, rows: np.ndarray, columns: np.ndarray
 
 
 def _tile_forest(tile: Tile, matrix: np.ndarray) -> pd.DataFrame:
+    """Each strip's edges compete with the forest so far; an edge that lost can never win later."""
     names, numbers = np.unique(np.concatenate([tile.left, tile.right]), return_inverse=True)
-    rows, columns = np.nonzero(~np.isnan(matrix))
-    a, b = np.sort([numbers[rows], numbers[len(tile.left) + columns]], axis=0)
-    best_first = np.lexsort([b, a, -matrix[rows, columns]])
-    is_kept, _ = forest_in_memory(a[best_first], b[best_first], len(names))
-    kept = best_first[is_kept]
-    edges = _edges(tile, matrix, rows[kept], columns[kept])
-    return edges.assign(product_a=names[a[kept]], product_b=names[b[kept]])
+
+    def ends(cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        left, right = numbers[cells[:, 0]], numbers[len(tile.left) + cells[:, 1]]
+        return np.minimum(left, right), np.maximum(left, right)
+
+    kept = np.empty((0, 2), dtype=np.intp)
+    for strip in strips(len(matrix)):
+        cells = np.concatenate([kept, np.argwhere(~np.isnan(matrix[strip])) + [strip.start, 0]])
+        a, b = ends(cells)
+        best_first = np.lexsort([b, a, -matrix[*cells.T]])
+        is_kept, _ = forest_in_memory(a[best_first], b[best_first], len(names))
+        kept = cells[best_first[is_kept]]
+    a, b = ends(kept)
+    return _edges(tile, matrix, *kept.T).assign(product_a=names[a], product_b=names[b])

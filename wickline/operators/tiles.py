@@ -2,7 +2,8 @@
 
 Products are hashed into blocks, and one task handles one *tile*, a pair of blocks. It streams
 through the tile's days, multiplying dense matrices, and reduces the result before anything leaves
-the task. Pairs of products never become rows, and a task's memory depends on the block size alone.
+the task. Pairs of products never become rows, and a task's memory depends on the block size alone:
+it holds the tile's sums once and one day of values, and works on a *strip* of rows at a time.
 """
 
 import math
@@ -21,6 +22,7 @@ from wickline.session import BLOCK_PRODUCTS
 from wickline.storage import materialize
 
 _MIN_BLOCK_PRODUCTS = 16
+_STRIP_ROWS = 96
 # A variance this small against the mean square is what rounding leaves of a constant series.
 _CONSTANT = 1e-12
 
@@ -44,17 +46,32 @@ class Tile:
 
     def correlations(self, min_shared: int) -> np.ndarray:
         """Pearson correlations; NaN for too few minutes, a constant side, or a repeated pair."""
-        left_spread = self.shared * self.left_squares - self.left_sum**2
-        right_spread = self.shared * self.right_squares - self.right_sum**2
+        matrix = np.empty(self.shared.shape)
+        for strip in strips(len(matrix)):
+            matrix[strip] = self._strip_correlations(strip, min_shared)
+        return matrix
+
+    def _strip_correlations(self, strip: slice, min_shared: int) -> np.ndarray:
+        shared, cross = self.shared[strip], self.cross[strip]
+        left_sum, left_squares = self.left_sum[strip], self.left_squares[strip]
+        right_sum, right_squares = self.right_sum[strip], self.right_squares[strip]
+        left_spread = shared * left_squares - left_sum**2
+        right_spread = shared * right_squares - right_sum**2
         is_defined = (
-            (self.shared >= min_shared)
-            & (left_spread > _CONSTANT * self.shared * self.left_squares)
-            & (right_spread > _CONSTANT * self.shared * self.right_squares)
+            (shared >= min_shared)
+            & (left_spread > _CONSTANT * shared * left_squares)
+            & (right_spread > _CONSTANT * shared * right_squares)
         )
         if self.is_diagonal:
-            is_defined = np.triu(is_defined, k=1)
+            is_defined = np.triu(is_defined, k=strip.start + 1)
         scale = np.sqrt(np.where(is_defined, left_spread * right_spread, np.nan))
-        return np.clip((self.shared * self.cross - self.left_sum * self.right_sum) / scale, -1, 1)
+        return np.clip((shared * cross - left_sum * right_sum) / scale, -1, 1)
+
+
+def strips(rows: int) -> list[slice]:
+    """Cut the rows of a matrix evenly into strips, whose temporary arrays stay small."""
+    count = math.ceil(rows / _STRIP_ROWS)
+    return [slice(rows * n // count, rows * (n + 1) // count) for n in range(count)]
 
 
 def map_tiles(
@@ -106,32 +123,55 @@ def map_tiles(
 
 
 def _accumulate(rows: Iterable[tuple], first: int, second: int) -> Tile:
-    left_slots: dict[str, int] = {}
-    right_slots: dict[str, int] = {}
-    sums = np.zeros((6, 0, 0))
+    slots: dict[int, dict[str, int]] = {first: {}, second: {}}
+    # Separate arrays, so that growing or reordering them copies only one at a time.
+    sums = [np.zeros((0, 0)) for _ in range(6)]
     for _, day_rows in groupby(rows, attrgetter("day")):
-        day = list(day_rows)
-        times = np.unique(np.concatenate([row.times for row in day]))
-        x, has_x = _dense([row for row in day if row.block == first], left_slots, times)
-        y, has_y = _dense([row for row in day if row.block == second], right_slots, times)
-        factors = [(has_x, has_y), (x, y), (x, has_y), (has_x, y), (x * x, has_y), (has_x, y * y)]
-        earlier, sums = sums, np.stack([a @ b.T for a, b in factors])
-        sums[:, : earlier.shape[1], : earlier.shape[2]] += earlier
-
-    left, right = (np.array(list(slots), dtype=object) for slots in (left_slots, right_slots))
+        _add_day(sums, slots, list(day_rows), first, second)
+
+    left, right = (np.array(list(slots[block]), dtype=object) for block in (first, second))
     rows_in_order, columns_in_order = np.argsort(left), np.argsort(right)
-    sums = sums[:, rows_in_order][:, :, columns_in_order]
+    for n in range(len(sums)):
+        sums[n] = sums[n][np.ix_(rows_in_order, columns_in_order)]
     return Tile(left[rows_in_order], right[columns_in_order], first == second, *sums)
 
 
-def _dense(
-    rows: list[tuple], slots: dict[str, int], times: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """One day of a block as a matrix of values and one of presence. New products get new rows."""
-    for row in rows:
-        slots.setdefault(row.product_id, len(slots))
-    values, present = np.zeros((2, len(slots), len(times)))
-    for row in rows:
-        cells = slots[row.product_id], np.searchsorted(times, row.times)
-        values[cells], present[cells] = row.numbers, 1.0
+def _add_day(
+    sums: list[np.ndarray],
+    slots: dict[int, dict[str, int]],
+    day: list[tuple],
+    first: int,
+    second: int,
+) -> None:
+    left, right = (_by_slot(day, block, slots[block]) for block in (first, second))
+    height, width = sums[0].shape
+    if (height, width) != (len(left), len(right)):
+        for n in range(len(sums)):
+            sums[n] = np.pad(sums[n], [(0, len(left) - height), (0, len(right) - width)])
+
+    times = np.empty(0, dtype=np.int64)
+    for strip in strips(len(day)):
+        times = np.unique(np.concatenate([times, *(row.times for row in day[strip])]))
+    y, has_y = _dense(right, times)
+    yy = y * y
+    for strip in strips(len(left)):
+        x, has_x = _dense(left[strip], times)
+        factors = [(has_x, has_y), (x, y), (x, has_y), (has_x, y), (x * x, has_y), (has_x, yy)]
+        for total, (a, b) in zip(sums, factors):
+            total[strip] += a @ b.T
+
+
+def _by_slot(day: list[tuple], block: int, slots: dict[str, int]) -> list[tuple | None]:
+    """The day's row of each product of a block, or None. New products get new slots."""
+    found = {slots.setdefault(r.product_id, len(slots)): r for r in day if r.block == block}
+    return [found.get(slot) for slot in range(len(slots))]
+
+
+def _dense(rows: list[tuple | None], times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One day of some products as a matrix of values and one of presence."""
+    values, present = (np.zeros((len(rows), len(times))) for _ in range(2))
+    for slot, row in enumerate(rows):
+        if row is not None:
+            cells = slot, np.searchsorted(times, row.times)
+            values[cells], present[cells] = row.numbers, 1.0
     return values, present
