@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 
 from tests.test_analytics import kruskal
-from wickline.analytics.comovement import _tile_forest
+from wickline.analytics.comovement import _row_leaders, _tile_forest
 from wickline.operators.tiles import _accumulate
 from wickline.session import BLOCK_PRODUCTS
 
@@ -69,6 +69,22 @@ def test_a_tile_forest_never_lists_all_pairs(full_tile):
     assert peak_bytes(_tile_forest, full_tile, full_tile.correlations(20)) < 2 * MATRIX_BYTES
 
 
+def test_row_leaders_never_sort_a_whole_tile(full_tile):
+    matrix = full_tile.correlations(20)
+    for side in (matrix, matrix.T):
+        assert peak_bytes(_row_leaders, side, 5) < MATRIX_BYTES / 2
+
+
+@pytest.mark.parametrize("shape", [(250, 40), (250, 3), (0, 4), (4, 0)])
+def test_row_leaders_skip_gaps_and_take_the_leftmost_of_ties(shape):
+    matrix = np.random.default_rng(10).choice([np.nan, -0.5, 0.0, 0.5], shape)
+    expected = []
+    for row, values in enumerate(matrix):
+        ranked = sorted((-value, n) for n, value in enumerate(values) if not np.isnan(value))
+        expected += [(row, column) for _, column in ranked[:5]]
+    assert list(zip(*_row_leaders(matrix, 5))) == expected
+
+
 @pytest.mark.parametrize("blocks", [1, 2])
 def test_correlations_of_many_products_with_gaps(blocks):
     returns = made_up_returns(250 * blocks)

@@ -148,7 +148,9 @@ def _map_return_tiles(
 
 def _row_leaders(matrix: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """The cells of each row's `k` greatest values; of equal ones, the leftmost."""
-    columns = np.argsort(-matrix, axis=1, kind="stable")[:, :k]
+    columns = np.empty(matrix[:, :k].shape, dtype=np.intp)
+    for strip in strips(len(matrix)):
+        columns[strip] = np.argsort(-matrix[strip], axis=1, kind="stable")[:, :k]
     rows, places = np.nonzero(~np.isnan(np.take_along_axis(matrix, columns, axis=1)))
     return rows, columns[rows, places]
 
