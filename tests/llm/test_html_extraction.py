@@ -9,6 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import by_id, prose, table_rows
+from tests.test_query_plans import plan_of
+from wickline import storage
 from wickline.llm.html_extraction import extract_main_text
 from wickline.llm.queries import page_texts
 from wickline.llm.suffix_array import prefix_intervals, suffix_array
@@ -159,6 +161,24 @@ def test_a_large_host_loses_adverts_that_only_two_pages_share_and_odd_rows_stay(
     assert {row.page_id: row.text for row in found} == expected
 
 
+def test_suffixes_are_merged_in_one_pass_over_repeated_and_null_rows(spark, monkeypatch):
+    plans, stored = [], storage.stored
+
+    def noted(rows, parent):
+        plans.append(plan_of(rows))
+        return stored(rows, parent)
+
+    monkeypatch.setattr(storage, "stored", noted)
+    written = articles(6)
+    rows = [(n % 5, None, bare_page(n, own)) for n, own in enumerate(written)]
+    # One advert is on two pages of the first part, and on one of the second.
+    rows = [*rows, rows[1], (None, None, None), (6, None, "")]
+    pages = spark.createDataFrame(spark.sparkContext.parallelize(rows, 3), PAGES)
+    expected = [" ".join(own) for own in [*written, written[1], [], []]]
+    assert sorted(row.text for row in extract_main_text(pages).collect()) == sorted(expected)
+    assert "".join(plans).count("explode(lone") == 1
+
+
 def test_a_table_without_any_text(spark):
     pages = spark.createDataFrame([(1, None, None)], PAGES)
     assert extract_main_text(pages).collect() == [(1, None, "", 0, 0)]

Shuffle suffix digests once in page_texts

Symptom: page_texts shuffled 4.15 times its input, 593 MB written and read for 0.14 GB of pages.
Evidence: every digest that is alone in its part was shuffled twice, 95 MB to find the repeated ones and 96 MB to join those back to their blocks.
Fix: one window over the digest does both. Its largest group has one page per part, as digests that repeat within a part are made distinct first.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 576 -> 571 s, shuffle 0.67 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.84 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 101 -> 72 MB; at 6 GB of input CPU 3205 -> 2495 s, shuffle 8.23 -> 5.26 GB, spill 0.00 -> 0.00 GB, read 9.01 -> 8.41 GB, longest task 61 -> 67 s, peak JVM execution memory of a task 403 -> 268 MB; with hot keys, at 0.6 GB of input CPU 493 -> 370 s, shuffle 0.28 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.32 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -87,8 +87,8 @@ def _merged(
     `is_witness`.
     """
     lone = parts.select("page", "block", F.explode("lone").alias("head"))
-    late = lone.join(store(_shared_across_parts(parts, lone)), "head", "left_semi")
-    late = store(late).select("page", "block", F.array("head").alias("shared"))
+    late = store(_shared_across_parts(parts, lone))
+    late = late.select("page", "block", F.array("head").alias("shared"))
     blocks = parts.drop("lone").unionByName(late, allowMissingColumns=True).repartition("page")
     blocks = blocks.groupBy("page", "block").agg(
         *[F.max(name).alias(name) for name in ("site", "slot", "zone", "n_words", "needed")],
@@ -103,12 +103,17 @@ def _merged(
 
 
 def _shared_across_parts(parts: DataFrame, lone: DataFrame) -> DataFrame:
-    """The heads that are lone in one part, but on another page or shared in another part."""
-    known = parts.select(F.explode("shared").alias("head"))
-    holders = lone.unionByName(known, allowMissingColumns=True).groupBy("head")
-    is_both = F.count("page").between(1, F.count("*") - 1)
-    is_shared = is_both | (F.min("page") < F.max("page"))
-    return holders.agg(is_shared.alias("is_shared")).where("is_shared").select("head")
+    """The rows of `lone` whose head is on another page, or shared in another part.
+
+    A head is lone on one page of a part at most, so even the commonest makes a small window.
+    """
+    known = parts.select(F.explode("shared").alias("head")).distinct()
+    holders = lone.unionByName(known, allowMissingColumns=True)
+    same_head = Window.partitionBy("head")
+    is_known = F.bool_or(F.isnull("page")).over(same_head)
+    is_shared = is_known | (F.min("page").over(same_head) < F.max("page").over(same_head))
+    holders = holders.withColumn("is_shared", is_shared)
+    return holders.where("is_shared AND page IS NOT NULL").select(lone.columns)
 
 
 def _page_templates(blocks: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
