@@ -1,6 +1,7 @@
 """The suffix array against sorting, and extraction from sites that are made up for the tests."""
 
 import re
+from collections import Counter
 from html import unescape
 from random import Random
 
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import by_id, prose, table_rows
 from tests.test_query_plans import plan_of
 from wickline import storage
+from wickline.llm import site_passages
 from wickline.llm.html_extraction import extract_main_text
 from wickline.llm.queries import page_texts
 from wickline.llm.suffix_array import prefix_intervals, suffix_array
@@ -179,6 +181,54 @@ def test_suffixes_are_merged_in_one_pass_over_repeated_and_null_rows(spark, monk
     assert "".join(plans).count("explode(lone") == 1
 
 
+NOTICE = "Sign up here for our weekly made-up letter today"
+
+
+def noticed_page(host, number, has_notice=True):
+    own = [f"own{number}-{at}" for at in range(40)]
+    return number, f"x://{host}", " ".join(own[:20] + [NOTICE] * has_notice + own[20:])
+
+
+def in_parts(spark, parts):
+    rows = spark.sparkContext.parallelize(parts, len(parts)).flatMap(list)
+    return spark.createDataFrame(rows, PAGES)
+
+
+@pytest.mark.parametrize("broadcast_sites", [1, 2])
+def test_hosts_whose_pages_are_read_together_are_not_sorted(spark, monkeypatch, broadcast_sites):
+    sorted_pages, sort = [], site_passages._sorted_by_site
+
+    def noted(pages, chosen):
+        sorted_pages.append(pages.count())
+        return sort(pages, chosen)
+
+    monkeypatch.setattr(site_passages, "_sorted_by_site", noted)
+    monkeypatch.setattr(site_passages, "_BROADCAST_SITES", broadcast_sites, raising=False)
+    rows = [noticed_page("large", n) for n in range(30)]
+    rows += [noticed_page("plain", n, has_notice=False) for n in range(9)]
+    rows += [noticed_page("scattered", n) for n in range(3)]
+    found = extract_main_text(in_parts(spark, [rows[k::3] for k in range(3)])).collect()
+    expected = [(n, url, html.replace(f"{NOTICE} ", "")) for n, url, html in rows]
+    assert sorted(row[:3] for row in found) == sorted(expected)
+    assert sorted_pages == [{1: 12, 2: 3}[broadcast_sites]]
+
+
+def test_copies_and_pages_without_text_of_their_own_do_not_tip_a_notice(spark):
+    def host(name, n_noticed):
+        return [noticed_page(name, n, n < n_noticed) for n in range(10)]
+
+    stubs = [(10 + n, "x://stubs", f"{NOTICE}<!-- {n} -->") for n in range(5)]
+    blanks = [(None, "x://blanks", html) for html in (None, "", "<p>")]
+    split = host("split", 8)
+    # Eight of a host's ten articles make a notice site-wide, and seven do not.
+    first = [*host("copied", 7), *host("stubs", 7), *stubs, *host("blanks", 8), *blanks, *split[1:]]
+    second = [*host("copied", 7)[:4], split[0]]
+    found = extract_main_text(in_parts(spark, [first, second])).collect()
+    assert len(found) == len(first) + len(second)
+    kept = Counter(row.url for row in found if NOTICE in row.text)
+    assert kept == {"x://copied": 7 + 4, "x://stubs": 7 + 5}
+
+
 def test_a_table_without_any_text(spark):
     pages = spark.createDataFrame([(1, None, None)], PAGES)
     assert extract_main_text(pages).collect() == [(1, None, "", 0, 0)]

Count site-wide passages where page_texts reads the pages

Symptom: page_texts still shuffled 3.53 times its input, 504 MB written and read for 0.14 GB of pages.
Evidence: all html was sorted by host (159 MB) and parsed again, only to count the passages that nearly every page of a host has.
Fix: the first parse counts them too, which bounds each count from both sides. Hosts that the bounds leave in doubt are sorted as before; the others are dropped ahead of the shuffle by a broadcast of at most 100,000 ids. Texts do not change.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 576 -> 571 s, shuffle 0.67 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.84 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 101 -> 72 MB; at 6 GB of input CPU 3205 -> 2495 s, shuffle 8.23 -> 5.26 GB, spill 0.00 -> 0.00 GB, read 9.01 -> 8.41 GB, longest task 61 -> 67 s, peak JVM execution memory of a task 403 -> 268 MB; with hot keys, at 0.6 GB of input CPU 493 -> 370 s, shuffle 0.28 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.32 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from wickline.llm import arrays
 from wickline.llm.batches import array_function, once
 from wickline.llm.html_blocks import CHROME, NAMED, UNDECLARED, read_pages
-from wickline.llm.page_suffixes import BLOCKS, index_pages
-from wickline.llm.site_passages import passage_heads, without_passages
+from wickline.llm.page_suffixes import BLOCKS_AND_COUNTS, index_pages
+from wickline.llm.site_passages import passage_heads, summed_counts, without_passages
 from wickline.llm.urls import host_of
 from wickline.session import prepare
 from wickline.storage import scratch_tables, stored
@@ -61,14 +61,18 @@ def extract_main_text(
     rows = pages.select(id_col, url_col, html_col).toDF("id", "url", "html")
     rows = rows.withColumn("site", F.xxhash64(host_of(F.col("url"))))
     rows = rows.withColumn("page", F.xxhash64("site", "html"))
-    with scratch_tables(prepare(pages.sparkSession)) as store:
-        parts = rows.select("site", "page", "html")
-        parts = store(parts.mapInArrow(partial(index_pages, min_tokens), BLOCKS))
-        template = stored(_page_templates(store(_merged(parts, min_tokens, store)), store))
-    with scratch_tables(pages.sparkSession) as store:
+    with scratch_tables(prepare(pages.sparkSession)) as keep:
+        with scratch_tables(pages.sparkSession) as store:
+            parts = rows.select("site", "page", "html")
+            parts = store(parts.mapInArrow(partial(index_pages, min_tokens), BLOCKS_AND_COUNTS))
+            counts = keep(summed_counts(parts.where("page IS NULL")))
+            blocks = store(_merged(parts.where("page IS NOT NULL"), min_tokens, store))
+            template = keep(_page_templates(blocks, store))
         quorum = (_NEARLY_ALL * F.col("witnesses")).alias("quorum")
-        witnesses = template.where("is_witness AND witnesses > 1").select("site", "page", quorum)
-        template = template.join(passage_heads(rows, witnesses, min_tokens, store), "site", "left")
+        witnesses = template.where("is_witness AND witnesses > 1")
+        witnesses = witnesses.select("site", "page", "witnesses", quorum)
+        passages = passage_heads(rows, witnesses, counts, min_tokens, keep)
+        template = template.join(passages, "site", "left")
         template = stored(template.select("page", "template", "passages", "witnesses"))
     cut = array_function(partial(_cut, min_tokens), _EXTRACTED)
     cut = once(cut("html", "template", "passages", "witnesses"))

@@ -16,6 +16,7 @@ from wickline.llm import arrays
 from wickline.llm.batches import row_portions
 from wickline.llm.hashing import window_hashes
 from wickline.llm.html_blocks import CHROME, read_pages
+from wickline.llm.site_passages import COUNT_COLUMNS, count_as_read
 from wickline.llm.suffix_array import prefix_intervals
 from wickline.llm.words import Words
 
@@ -25,20 +26,24 @@ BLOCKS = (
     "site long, page long, block int, slot long, zone int, n_words int, needed int, "
     "shared array<long>, lone array<long>"
 )
+# The same parse also gives the counts for `site_passages`, in rows that have no page.
+BLOCKS_AND_COUNTS = f"{BLOCKS}, {COUNT_COLUMNS}"
 
 _PORTION_BYTES = 1024 * 1024
 _NEVER_LEAST = np.uint64(2**64 - 1)
 
 
 def index_pages(min_tokens: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn rows of (site, page, html) into `BLOCKS`."""
+    """Turn rows of (site, page, html) into `BLOCKS_AND_COUNTS`."""
     for pages in (b[rows] for b in batches for rows in row_portions(b["html"], _PORTION_BYTES)):
         _, distinct = np.unique(pages["page"].to_numpy(), return_index=True)
-        yield _index(pages.take(distinct), min_tokens)
+        part = pages.take(distinct)
+        blocks, _ = read_pages(part["html"].to_pylist())
+        found = [_index(part, blocks, min_tokens), *count_as_read(part, blocks, min_tokens)]
+        yield from pa.concat_tables(map(pa.table, found), promote_options="default").to_batches()
 
 
-def _index(pages: pa.RecordBatch, min_tokens: int) -> pa.RecordBatch:
-    blocks, _ = read_pages(pages["html"].to_pylist())
+def _index(pages: pa.RecordBatch, blocks: pd.DataFrame, min_tokens: int) -> pa.RecordBatch:
     page = blocks["page"].to_numpy()
     site = pages["site"].to_numpy()[page]
     tokens, offsets = _token_stream(blocks, site)

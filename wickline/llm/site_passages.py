@@ -1,9 +1,11 @@
 """The passages that nearly all pages of a site have, to the word and wherever in a block.
 
 The sparse suffix array tells which blocks repeat, but not where a repeat begins and ends. So here
-the head of every suffix is counted, among pages that are sorted by site to keep the counts few.
+the head of every suffix is counted: first where the pages are read, which settles the sites whose
+pages mostly meet there. The other sites' pages are then sorted by site, to keep their counts few.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from functools import partial
 
@@ -19,14 +21,71 @@ from wickline.llm.hashing import window_hashes
 from wickline.llm.html_blocks import CHROME, read_pages
 from wickline.llm.words import Words
 
-_COUNTS = "site long, head long, holders long, terse_parts long"
+COUNT_COLUMNS = "head long, holders long, terse_parts long"
+
+_COUNTS = f"site long, {COUNT_COLUMNS}"
 _PORTION_BYTES = 1024 * 1024
+# The most site ids that are broadcast to drop pages early. It has no bearing on the result.
+_BROADCAST_SITES = 100_000
+
+
+def count_as_read(
+    pages: pa.RecordBatch, blocks: pd.DataFrame, min_tokens: int
+) -> Iterator[pa.RecordBatch]:
+    """The `_COUNTS` of an unsorted part, always without the heads that only one page has."""
+    has_company = pd.Index(pages["site"].to_numpy()).duplicated(keep=False)
+    return _part_counts(pages, blocks[has_company[blocks["page"]]], min_tokens, terse_from=1)
+
+
+def summed_counts(counts: DataFrame, *keep: str) -> DataFrame:
+    """The `_COUNTS` of all parts together."""
+    sums = [F.sum(name).alias(name) for name in ("holders", "terse_parts")]
+    return counts.groupBy("site", "head", *keep).agg(*sums)
 
 
 def passage_heads(
-    pages: DataFrame, witnesses: DataFrame, min_tokens: int, store: Callable[[DataFrame], DataFrame]
+    pages: DataFrame,
+    witnesses: DataFrame,
+    counts_as_read: DataFrame,
+    min_tokens: int,
+    store: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Each site's `passages`: all heads on at least `quorum` of its `witnesses`."""
+    sites = counts_as_read.where("head IS NULL")
+    sites = sites.selectExpr("site", "holders AS pages", "terse_parts AS all_terse")
+    sites = store(sites.join(witnesses.drop("page").distinct(), "site", "left"))
+    settled = store(_settled_as_read(counts_as_read, sites))
+    unsettled = store(witnesses.join(settled, "site", "left_anti"))
+    others = _settled_by_sorting(pages, unsettled, sites, min_tokens, store)
+    return store(settled.where("size(passages) > 0").union(others))
+
+
+def _settled_as_read(counts: DataFrame, sites: DataFrame) -> DataFrame:
+    """The sites about whose `passages` the counts of unsorted parts leave no doubt.
+
+    These counts include copies and pages that are no witnesses, so they only bound the witnesses
+    that have a head. At most these are its holders and a page of each part that left it out. At
+    least they are all witnesses, less one for each of the site's pages that is no holder.
+    """
+    counts = counts.join(sites.where("all_terse < quorum"), "site")
+    # The row without a head always passes, and so keeps a site that has no passage.
+    possible = counts.where("holders + all_terse - terse_parts >= quorum")
+    is_certain = F.expr("witnesses - (pages - holders) >= quorum")
+    judged = possible.groupBy("site").agg(
+        F.collect_list(F.when(is_certain, F.col("head"))).alias("passages"),
+        F.bool_and(is_certain).alias("is_settled"),
+    )
+    return judged.where("is_settled").select("site", "passages")
+
+
+def _settled_by_sorting(
+    pages: DataFrame,
+    witnesses: DataFrame,
+    sizes: DataFrame,
+    min_tokens: int,
+    store: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
-    """Each site's `passages`: all heads on at least `quorum` of its `witnesses`.
+    """The `passages` of the sites of `witnesses`, counted among exactly those pages.
 
     A part with several pages of a site is terse: it leaves out the heads that only one of them has.
     A head that all parts leave out is thus on half of the pages at most, short of any quorum. Where
@@ -35,10 +94,10 @@ def passage_heads(
 
     def counted(chosen: DataFrame, may_be_terse: bool) -> DataFrame:
         count = partial(_count_heads, min_tokens, may_be_terse)
-        return _sorted_by_site(pages, chosen).mapInArrow(count, _COUNTS)
+        needed = _without_other_sites(pages, chosen, sizes)
+        return _sorted_by_site(needed, chosen).mapInArrow(count, _COUNTS)
 
-    sums = [F.sum(name).alias(name) for name in ("holders", "terse_parts")]
-    counts = store(counted(witnesses, True).groupBy("site", "head").agg(*sums))
+    counts = store(summed_counts(counted(witnesses, True)))
     parts = counts.where("head IS NULL").select("site", F.col("terse_parts").alias("all_terse"))
     sites = witnesses.select("site", "quorum").distinct().join(parts, "site", "left").fillna(0)
     counts = counts.where("head IS NOT NULL").join(store(sites), "site")
@@ -47,9 +106,9 @@ def passage_heads(
     doubtful = counts.where("holders < quorum").select("site", "head", "quorum")
     if not doubtful.isEmpty():
         again = counted(witnesses.join(doubtful, "site", "left_semi"), False)
-        again = again.join(store(doubtful), ["site", "head"]).groupBy(doubtful.columns).agg(*sums)
+        again = summed_counts(again.join(store(doubtful), ["site", "head"]), "quorum")
         common = common.union(again.where("holders >= quorum").select("site", "head"))
-    return store(common.groupBy("site").agg(F.collect_list("head").alias("passages")))
+    return common.groupBy("site").agg(F.collect_list("head").alias("passages"))
 
 
 def without_passages(
@@ -68,6 +127,13 @@ def without_passages(
     return texts
 
 
+def _without_other_sites(pages: DataFrame, chosen: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Spare the largest sites without a chosen page the shuffle. Smaller ones drop out after it."""
+    others = sizes.join(chosen.select("site").distinct(), "site", "left_anti")
+    largest = others.orderBy(F.desc("pages"), "site").limit(_BROADCAST_SITES)
+    return pages.join(F.broadcast(largest.select("site")), "site", "left_anti")
+
+
 def _sorted_by_site(pages: DataFrame, chosen: DataFrame) -> DataFrame:
     """One row of each chosen page: that which follows its mark. A large site spans many tasks."""
     pages = pages.select("site", "page", "html")
@@ -87,25 +153,36 @@ def _drop_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _count_heads(
     min_tokens: int, may_be_terse: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Turn distinct pages into `_COUNTS`. Each terse part also gives one row without a head."""
+    """Turn distinct pages into `_COUNTS`."""
     for pages in (b[rows] for b in batches for rows in row_portions(b["html"], _PORTION_BYTES)):
         blocks, _ = read_pages(pages["html"].to_pylist())
-        blocks = blocks[blocks["zone"] != CHROME]
-        words, _, heads = _all_heads(blocks["text"].to_numpy(object), min_tokens)
-        page = blocks["page"].to_numpy().repeat(np.maximum(words.counts - min_tokens + 1, 0))
-        site, sites = pd.factorize(pages["site"].to_numpy())
-        terse = ((np.bincount(site) > 1) & may_be_terse).astype(np.int64)
-
-        codes, distinct = pd.factorize(heads + site[page])
-        holders = np.bincount(pd.unique(page * len(distinct) + codes) % max(len(distinct), 1))
-        examples = np.zeros(len(distinct), np.int64)
-        examples[codes] = np.arange(len(codes))
-        own = site[page[examples]]
-        names = ["site", "head", "holders", "terse_parts"]
-        counts = pa.record_batch([sites[own], heads[examples], holders, terse[own]], names)
-        yield counts.filter(holders > terse[own])
-        no_heads = pa.nulls(len(sites), pa.int64())
-        yield pa.record_batch([sites, no_heads, 0 * terse, terse], names).filter(terse > 0)
+        yield from _part_counts(pages, blocks, min_tokens, 2 if may_be_terse else math.inf)
+
+
+def _part_counts(
+    pages: pa.RecordBatch, blocks: pd.DataFrame, min_tokens: int, terse_from: float
+) -> Iterator[pa.RecordBatch]:
+    """One part's `_COUNTS`, terse about the sites of which it has `terse_from` pages or more.
+
+    Each of those also gets one row without a head, whose holders are all of its pages in the part.
+    """
+    blocks = blocks[blocks["zone"] != CHROME]
+    words, _, heads = _all_heads(blocks["text"].to_numpy(object), min_tokens)
+    page = blocks["page"].to_numpy().repeat(np.maximum(words.counts - min_tokens + 1, 0))
+    site, sites = pd.factorize(pages["site"].to_numpy())
+    sizes = np.bincount(site)
+    terse = (sizes >= terse_from).astype(np.int64)
+
+    codes, distinct = pd.factorize(heads + site[page])
+    holders = np.bincount(pd.unique(page * len(distinct) + codes) % max(len(distinct), 1))
+    examples = np.zeros(len(distinct), np.int64)
+    examples[codes] = np.arange(len(codes))
+    own = site[page[examples]]
+    names = ["site", "head", "holders", "terse_parts"]
+    counts = pa.record_batch([sites[own], heads[examples], holders, terse[own]], names)
+    yield counts.filter(holders > terse[own])
+    no_heads = pa.nulls(len(sites), pa.int64())
+    yield pa.record_batch([sites, no_heads, sizes, terse], names).filter(terse > 0)
 
 
 def _all_heads(texts: np.ndarray, min_tokens: int) -> tuple[Words, np.ndarray, np.ndarray]:
