@@ -9,10 +9,14 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tests.compare import assert_same_rows, sql_rows
-from tests.rows import ABSENT, frame, log_records, naive, payload, tick
+from tests.counters import with_row_counter
+from tests.rows import ABSENT, frame, log_records, naive, numbered, payload, tick, write_table
+from wickline.functions.timestamps import DAY_MS
 from wickline.operators import ticks
 from wickline.plans.ticks import republish_ticks
 from wickline.schemas import TICK, TICK_NUMBERS, TICK_PAYLOAD
+from wickline.session import overridden
+from wickline.sinks.logs import publish_tick_lines
 
 TICK_ROW = tick(0)
 GOOD = payload(TICK_ROW)
@@ -113,3 +117,44 @@ def test_republishing_twice_leaves_one_line_per_valid_tick(spark, odd_data, work
     files = Path(work, "tick_lines").rglob("part-*")
     written = [line for file in files for line in file.read_text("utf-8").splitlines()]
     assert sorted(written) == sorted(row.payload for row in result.collect())
+
+
+@pytest.fixture
+def four_tasks(spark):
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    with overridden(spark, {"spark.sql.shuffle.partitions": "4", merging: "false"}):
+        yield
+
+
+def published_files(work):
+    files = Path(work, "tick_lines").rglob("part-*")
+    return [list(map(json.loads, file.read_text("utf-8").splitlines())) for file in files]
+
+
+def test_a_few_days_are_read_once_for_the_ledger_and_once_for_the_lines(spark, work, four_tasks):
+    rows = numbered([tick(n % 3 * DAY_MS + n % 4, price=n + 1) for n in range(60)], "seq")
+    archived, rows_read = with_row_counter(frame(spark, "tick_archive", rows[::-1]))
+    publish_tick_lines(archived, f"{work}/tick_lines")
+    assert rows_read.value == 2 * len(rows)
+    files = [[(t["timestamp"], t["price"]) for t in file] for file in published_files(work)]
+    assert sorted(sum(files, [])) == sorted((row["event_ms"], row["price"]) for row in rows)
+    assert all(file == sorted(file) for file in files)
+    assert sum(len(dict(file)) for file in files) == len({row["event_ms"] for row in rows})
+
+
+def test_many_days_are_not_each_split_among_all_tasks(spark, work, four_tasks):
+    rows = numbered([tick(day * DAY_MS + ms) for day in range(20) for ms in range(10)], "seq")
+    publish_tick_lines(frame(spark, "tick_archive", rows), f"{work}/tick_lines")
+    files = published_files(work)
+    assert sum(map(len, files)) == len(rows) and len(files) < 20 + 4
+
+
+def test_an_empty_archive_and_then_null_and_repeated_rows_are_republished(spark, work):
+    write_table(work, "tick_archive", [])
+    assert republish_ticks(spark, work, work).collect() == published_files(work) == []
+    odd = [tick(0, 1), tick(0, 1, seq=0), tick(0, 2, event_ms=None), tick(0, 3, tick_type=None)]
+    odd += [tick(0, 4, seq=None), tick(0, 5, product=None)]
+    write_table(work, "tick_archive", numbered(odd, "seq"))
+    result = republish_ticks(spark, work, work).collect()
+    assert sorted(row.price for row in result) == [1, 1, 2, 3, 4]
+    assert sorted(t["price"] for file in published_files(work) for t in file) == [1, 1, 2, 3, 4]

@@ -1,9 +1,9 @@
 """JSON outputs: the tick log, the dead letters and exported candle records."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from wickline.functions.timestamps import date_label
+from wickline.functions.timestamps import date_label, utc_date
 from wickline.operators import candle_records
 from wickline.operators.ticks import TICK_ORDER, encode_payload, payload_fields
 from wickline.schemas import CANDLE_RECORD, INT, LONG, STRING, TICK_LOG, record
@@ -27,6 +27,8 @@ _JSON_OPTIONS = {
 }
 # Readers number the lines of a file by reading it whole, so files are kept to some tens of MB.
 _SHORT_FILES = {"spark.sql.files.maxRecordsPerFile": "100000"}
+# A full task writes about a dozen such files anyway, so it can afford some for each of a few days.
+_FEW_DAYS = 7
 _SEQ = record(seq=LONG)
 
 
@@ -123,8 +125,10 @@ def publish_tick_lines(ticks: DataFrame, path: str) -> None:
         ticks = ticks.join(read_folders(spark, ledger, _SEQ), "seq", "left_anti")
         if ticks.isEmpty():
             return
-    write_once(ticks.select("seq"), ledger, f"{len(noted) + 1:08d}")
-    _write_lines(ticks, path, f"{len(noted) + 1:08d}")
+    batch, seen = f"{len(noted) + 1:08d}", Observation()
+    days = F.approx_count_distinct(utc_date(F.col("event_ms"))).alias("days")
+    entry = write_once(ticks.observe(seen, days).select("seq"), ledger, batch)
+    _write_lines(ticks, path, batch, has_few_days=bool(entry) and seen.get["days"] <= _FEW_DAYS)
 
 
 def export_candles(candles: DataFrame, path: str) -> None:
@@ -144,10 +148,15 @@ def read_candle_export(spark: SparkSession, path: str) -> DataFrame:
     return read_folders(spark, path, CANDLE_RECORD, "json")
 
 
-def _write_lines(ticks: DataFrame, path: str, batch: str) -> None:
-    """In a folder per UTC day and in order of time, so that ties keep the order of their `seq`."""
+def _write_lines(ticks: DataFrame, path: str, batch: str, has_few_days: bool = False) -> None:
+    """In a folder per UTC day, each file in order of time, so that ties keep the order of `seq`.
+
+    Ranges of time keep each task from writing files for every day. Finding them takes another scan
+    of the ticks, which only pays for a batch of many days.
+    """
+    deal = ticks.repartition if has_few_days else ticks.repartitionByRange
     lines = (
-        ticks.repartitionByRange("event_ms", "product_id")
+        deal("event_ms", "product_id")
         .withColumn("day", date_label(F.col("event_ms")))
         .sortWithinPartitions("day", *TICK_ORDER)
         .select(encode_payload().alias("payload"), "day")
