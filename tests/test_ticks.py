@@ -142,6 +142,18 @@ def test_a_few_days_are_read_once_for_the_ledger_and_once_for_the_lines(spark, w
     assert sum(len(dict(file)) for file in files) == len({row["event_ms"] for row in rows})
 
 
+def test_a_rerun_looks_for_new_ticks_only_to_write_them(spark, work):
+    rows = numbered([tick(n, price=n + 1) for n in range(10)], "seq")
+    publish_tick_lines(frame(spark, "tick_archive", rows[:6]), f"{work}/tick_lines")
+    for expected_scans in (2, 1):
+        archived, rows_read = with_row_counter(frame(spark, "tick_archive", rows))
+        publish_tick_lines(archived, f"{work}/tick_lines")
+        assert rows_read.value == expected_scans * len(rows)
+        assert sorted(t["price"] for file in published_files(work) for t in file) == [*range(1, 11)]
+        for output in ("tick_lines", "tick_lines_ledger"):
+            assert len(list(Path(work, output).glob("batch=*"))) == 2
+
+
 def test_many_days_are_not_each_split_among_all_tasks(spark, work, four_tasks):
     rows = numbered([tick(day * DAY_MS + ms) for day in range(20) for ms in range(10)], "seq")
     publish_tick_lines(frame(spark, "tick_archive", rows), f"{work}/tick_lines")

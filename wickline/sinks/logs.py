@@ -123,11 +123,12 @@ def publish_tick_lines(ticks: DataFrame, path: str) -> None:
         interrupted = ticks.join(read_folders(spark, noted[-1].path, _SEQ), "seq", "left_semi")
         _write_lines(interrupted, path, f"{len(noted):08d}")
         ticks = ticks.join(read_folders(spark, ledger, _SEQ), "seq", "left_anti")
-        if ticks.isEmpty():
-            return
     batch, seen = f"{len(noted) + 1:08d}", Observation()
     days = F.approx_count_distinct(utc_date(F.col("event_ms"))).alias("days")
     entry = write_once(ticks.observe(seen, days).select("seq"), ledger, batch)
+    if noted and entry and read_folders(spark, entry.path, _SEQ).isEmpty():
+        entry.remove()
+        return
     _write_lines(ticks, path, batch, has_few_days=bool(entry) and seen.get["days"] <= _FEW_DAYS)
 
 
